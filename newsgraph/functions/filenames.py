@@ -16,12 +16,13 @@ ENGLISH = "eng"
 TRANSLINGUAL = "translingual"
 ENGLISH_SUFFIX = ".kg.csv"
 TRANSLINGUAL_SUFFIX = ".translation.kg.csv"
+ARCHIVE_SUFFIX = ".zip"
 STAMP_DIGITS = 14
-STAMP_FORMAT = "%Y%m%d%H%M%S"
 FEED_INTERVAL_SECONDS = 15 * 60
 
 # The files of one batch share this many leading digits of their stamps.
 BATCH_KEY_DIGITS = {"15min": 12, "hourly": 10, "daily": 8}
+PERIOD_SECONDS = {"15min": FEED_INTERVAL_SECONDS, "hourly": 60 * 60, "daily": 24 * 60 * 60}
 
 _NAME_SHAPE = re.compile(f"[0-9]{{14}}(?:{re.escape(ENGLISH_SUFFIX)}|{re.escape(TRANSLINGUAL_SUFFIX)})")
 

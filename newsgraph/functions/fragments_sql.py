@@ -3,6 +3,7 @@
 DAY = "(published_at AT TIME ZONE 'UTC')::DATE"
 WEEK = f"date_trunc('week', {DAY})::DATE"
 FINITE_TONE = "CASE WHEN isfinite(tone.tone) THEN tone.tone END"
+IS_POINT = "abs(p.latitude) <= 90 AND abs(p.longitude) <= 180 AND (p.latitude <> 0 OR p.longitude <> 0)"
 
 
 def stamp_time(text: str) -> str:

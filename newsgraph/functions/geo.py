@@ -14,6 +14,11 @@ def is_point(place: Column) -> Column:
     return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
 
 
+def may_be_within(place: Column, latitude: float, radius_km: float) -> Column:
+    """A cheap test by latitude alone that every place within the radius of a point passes."""
+    return F.abs(place["latitude"].cast("double") - latitude) <= math.degrees(radius_km / EARTH_RADIUS_KM) + 1e-6
+
+
 def distance_km(place: Column, latitude: float, longitude: float) -> Column:
     """The great-circle distance from a place to a fixed point, by the haversine formula."""
     place_latitude = place["latitude"].cast("double")

@@ -1,6 +1,4 @@
-"""The lists of a record that name things, seen as one list of mentions."""
-
-from collections.abc import Callable, Iterable
+"""The lists of a record that name things."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,24 +20,12 @@ def terms_of(kind: str) -> Column:
     return distinct_values(".".join(MENTION_LISTS[kind]))
 
 
-def distinct_terms(kinds: Iterable[str] = MENTION_LISTS) -> Column:
-    """A record's distinct non-empty terms as a list of (kind, term)."""
-
-    def labelled(kind: str) -> Column:
-        return F.transform(terms_of(kind), lambda term: F.struct(F.lit(kind).alias("kind"), term.alias("term")))
-
-    return _joined(labelled, kinds)
-
-
-def positioned_mentions(kinds: Iterable[str] = MENTION_LISTS) -> Column:
-    """All of a record's mentions, placeholders included, as a list of (kind, term, char_offset)."""
-
-    def labelled(kind: str) -> Column:
-        column, member = MENTION_LISTS[kind]
-        return F.expr(f"transform({column}, m -> struct('{kind}' AS kind, m.{member} AS term, m.char_offset))")
-
-    return _joined(labelled, kinds)
+def mentions_of(kind: str) -> Column:
+    """All of a record's mentions of one kind, placeholders included, as a list of (term, char_offset)."""
+    column, member = MENTION_LISTS[kind]
+    return F.arrays_zip(F.col(f"{column}.{member}").alias("term"), F.col(f"{column}.char_offset").alias("char_offset"))
 
 
-def _joined(list_of: Callable[[str], Column], kinds: Iterable[str]) -> Column:
-    return F.concat(*(F.coalesce(list_of(kind), F.array()) for kind in kinds))
+def countries() -> Column:
+    """The distinct codes of the countries in which a record mentions a place."""
+    return distinct_values("locations_v2.country_code")

@@ -3,10 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsgraph.functions.values import computed_once
+
 _ANCHOR = -1
 
 
-def locate(offsets: Column, anchors: Column) -> Column:
+def landmarks(mentions: str, member: str) -> Column:
+    """The mentions that have an offset and a non-empty ``member``, as a list of (offset, label) in text order.
+
+    Of several mentions at one offset, only the first in the list is kept. Offsets are widened, so that the
+    difference of two cannot overflow.
+    """
+    mark = f"struct(bigint(mention.char_offset) AS offset, position, mention.{member} AS label)"
+    marks = f"transform(arrays_zip({mentions}.char_offset, {mentions}.{member}), (mention, position) -> {mark})"
+    usable = f"sort_array(filter({marks}, mark -> mark.offset IS NOT NULL AND mark.label <> ''))"
+    firsts = "filter(marks, (mark, rank) -> rank = 0 OR mark.offset <> marks[rank - 1].offset)"
+    return F.expr(computed_once("marks", usable, f"transform({firsts}, mark -> struct(mark.offset, mark.label))"))
+
+
+def locate(offsets: str, anchors: str) -> Column:
     """Find where each of ``offsets`` falls among ``anchors``, which must not hold nulls.
 
     Returns a list of (index, preceding): an offset's position in its list, from 0, and the number of anchors at or
@@ -15,11 +30,8 @@ def locate(offsets: Column, anchors: Column) -> Column:
 
     Both lists are sorted together once, so a record costs n log n steps rather than one per pair, and no shuffle.
     """
-    anchor_marks = F.transform(anchors, lambda offset: F.struct(offset.alias("offset"), F.lit(_ANCHOR).alias("index")))
-    offset_marks = F.transform(offsets, lambda offset, index: F.struct(offset.alias("offset"), index.alias("index")))
-    merged = F.sort_array(F.concat(F.coalesce(anchor_marks, F.array()), offset_marks))
-    ranked = F.transform(merged, lambda mark, rank: F.struct(mark["index"].alias("index"), rank.alias("rank")))
-    return F.transform(
-        F.filter(ranked, lambda mark: mark["index"] != _ANCHOR),
-        lambda mark, earlier: F.struct(mark["index"].alias("index"), (mark["rank"] - earlier).alias("preceding")),
-    )
+    anchor_marks = f"transform({anchors}, at -> struct(bigint(at) AS offset, {_ANCHOR} AS index))"
+    offset_marks = f"transform({offsets}, (at, index) -> struct(bigint(at) AS offset, index))"
+    merged = f"sort_array(concat(coalesce({anchor_marks}, array()), {offset_marks}))"
+    ranked = f"filter(transform({merged}, (mark, rank) -> struct(mark.index, rank)), mark -> mark.index <> {_ANCHOR})"
+    return F.expr(f"transform({ranked}, (mark, earlier) -> struct(mark.index, mark.rank - earlier AS preceding))")

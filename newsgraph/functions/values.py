@@ -31,11 +31,6 @@ def finite_tone() -> Column:
     return F.when(is_finite("tone.tone"), F.col("tone.tone"))
 
 
-def present_values(texts: Column | str) -> Column:
-    """The non-empty values of a list of texts, with their repeats."""
-    return F.filter(texts, non_empty)
-
-
 def distinct_values(texts: Column | str) -> Column:
     """The non-empty values of a list of texts, each once."""
     return F.array_except(texts, F.expr("array('', NULL)"))
@@ -49,3 +44,8 @@ def holds(values: Column | str, wanted: str) -> Column:
 def sum_or_zero(number: Column | str) -> Column:
     """Aggregate: the sum, which is 0 over nothing."""
     return F.coalesce(F.sum(number), F.lit(0))
+
+
+def computed_once(name: str, value: str, body: str) -> str:
+    """Spark SQL for ``body`` with ``name`` bound to ``value``, which Spark would compute again in every branch."""
+    return f"transform(array({value}), {name} -> {body})[0]"

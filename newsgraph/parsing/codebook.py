@@ -7,7 +7,7 @@ from newsgraph.functions.literals import read_value
 from newsgraph.reporting import report_totals
 from newsgraph.schema import CODEBOOK_ENTRY
 from newsgraph.sources.filesystem import output_folder
-from newsgraph.sources.tables import read_table
+from newsgraph.sources.tables import Tables, read_table
 from newsgraph.sources.versioned import publish
 
 
@@ -57,6 +57,6 @@ def publish_codebook(lines: DataFrame, output: str | None = None) -> DataFrame:
     return entries
 
 
-def load_codebook(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_codebook(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Turn the raw codebook into a typed table with one row per line, setting the text of invalid lines aside."""
-    return publish_codebook(read_table(spark, data_dir, "codebook_lines"), output)
+    return publish_codebook(read_table(spark, tables, "codebook_lines"), output)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from newsgraph.functions.literals import default_value, read_value
+from newsgraph.functions.values import computed_once
 from newsgraph.schema import INT, LONG, RECORD
 
 # The kinds of source that the codes of the third field stand for.
@@ -52,11 +53,6 @@ def _default_struct(kind: StructType) -> str:
     return _struct({member.name: default_value(member.dataType) for member in kind})
 
 
-def _with_parts(parts: str, body: str) -> str:
-    """Evaluate ``parts`` once for ``body``; Spark would repeat it in every conditional branch that names it."""
-    return f"transform(array({parts}), parts -> {body})[0]"
-
-
 @dataclass(frozen=True)
 class Texts:
     """A list of texts. A closed list also ends in its separator, so whatever follows the last one is dropped."""
@@ -67,7 +63,7 @@ class Texts:
     def __call__(self, raw: str, kind: DataType) -> str:
         pieces = _split(raw, self.separator)
         if self.closed:
-            pieces = _with_parts(pieces, "slice(parts, 1, size(parts) - 1)")
+            pieces = computed_once("parts", pieces, "slice(parts, 1, size(parts) - 1)")
         return f"CASE WHEN {raw} <> '' THEN {pieces} END"
 
 
@@ -103,7 +99,7 @@ def _record_id(raw: str, kind: StructType) -> str:
         "translingual": translingual,
         "number_in_batch": read_value(f"substring(get(parts, 1), if({translingual}, 2, 1))", INT),
     }
-    parsed = _with_parts(_split(raw, "-"), _struct(members))
+    parsed = computed_once("parts", _split(raw, "-"), _struct(members))
     return f"CASE WHEN {raw} <> '' THEN {parsed} WHEN {raw} = '' THEN {_default_struct(kind)} END"
 
 
@@ -118,7 +114,7 @@ def _optional_text(raw: str, kind: DataType) -> str:
 
 def _tone(raw: str, kind: StructType) -> str:
     members = {member.name: read_value(f"get(parts, {i})", member.dataType) for i, member in enumerate(kind)}
-    parsed = _with_parts(_split(raw, ","), _struct(members))
+    parsed = computed_once("parts", _split(raw, ","), _struct(members))
     return f"CASE WHEN {raw} <> '' THEN {parsed} WHEN {raw} = '' THEN {_default_struct(kind)} END"
 
 
@@ -138,7 +134,7 @@ def _translation_info(raw: str, kind: StructType) -> str:
         "source_lang": f"CASE WHEN size(parts) = 2 THEN {source_lang} WHEN {raw} <> '' THEN '' END",
         "engine": f"CASE WHEN size(parts) = 2 THEN {engine} END",
     }
-    return f"CASE WHEN {raw} IS NOT NULL THEN {_with_parts(_split(raw, ';'), _struct(members))} END"
+    return f"CASE WHEN {raw} IS NOT NULL THEN {computed_once('parts', _split(raw, ';'), _struct(members))} END"
 
 
 def _tag_pieces(raw: str) -> str:
@@ -156,7 +152,7 @@ def _extras(raw: str, kind: StructType) -> str:
         texts = f"transform(filter(parts, {_is_tagged(PAGE_TAGS[member.name])}), piece -> {text})"
         value = f"CASE WHEN text <> '' THEN {read_value('text', member.dataType)} END"
         members[member.name] = f"try_element_at(transform({texts}, text -> {value}), -1)"
-    return f"CASE WHEN {raw} IS NOT NULL THEN {_with_parts(_tag_pieces(raw), _struct(members))} END"
+    return f"CASE WHEN {raw} IS NOT NULL THEN {computed_once('parts', _tag_pieces(raw), _struct(members))} END"
 
 
 _OPEN = Texts()

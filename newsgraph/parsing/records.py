@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsgraph.parsing.fields import fault_test, typed_value
 from newsgraph.schema import RECORD
-from newsgraph.sources.tables import read_table
+from newsgraph.sources.tables import Tables, read_table
 from newsgraph.sources.versioned import publish
 
 FIELD_COUNT = len(RECORD)
@@ -62,71 +62,71 @@ def list_faults(checked: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Write and return the faults of all raw lines, each with the line's original text so that it can be repaired."""
-    faults = list_faults(parse_and_check_lines(read_table(spark, data_dir, "feed_lines")))
+    faults = list_faults(parse_and_check_lines(read_table(spark, tables, "feed_lines", spread=True)))
     return publish(faults.select("line_id", "field_no", "reason", "file_name", "line").hint("rebalance"), output)
 
 
-def _parsed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return parse_lines(read_table(spark, data_dir, "feed_lines"), columns).drop("file_name", "line")
+def _parsed(spark: SparkSession, tables: Tables, *columns: str) -> DataFrame:
+    return parse_lines(read_table(spark, tables, "feed_lines", spread=True), columns).drop("file_name", "line")
 
 
-def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_records(spark: SparkSession, tables: Tables) -> DataFrame:
     """All 27 typed columns of each raw line."""
-    return _parsed(spark, data_dir, *RECORD.names)
+    return _parsed(spark, tables, *RECORD.names)
 
 
-def parse_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_header_fields(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's record id, time, kind of source, outlet and document id."""
-    return _parsed(spark, data_dir, "record_id", "published_at", "source_kind", "source_name", "doc_id")
+    return _parsed(spark, tables, "record_id", "published_at", "source_kind", "source_name", "doc_id")
 
 
-def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The head counts that each raw line reports, with their places."""
-    return _parsed(spark, data_dir, "counts_v1", "counts_v2")
+    return _parsed(spark, tables, "counts_v1", "counts_v2")
 
 
-def parse_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_themes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's theme codes and positioned theme mentions."""
-    return _parsed(spark, data_dir, "themes_v1", "themes_v2")
+    return _parsed(spark, tables, "themes_v1", "themes_v2")
 
 
-def parse_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_locations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's geocoded places and positioned place mentions."""
-    return _parsed(spark, data_dir, "locations_v1", "locations_v2")
+    return _parsed(spark, tables, "locations_v1", "locations_v2")
 
 
-def parse_named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_named_entities(spark: SparkSession, tables: Tables) -> DataFrame:
     """The people, organisations and other proper names of each raw line."""
-    return _parsed(spark, data_dir, "persons_v1", "persons_v2", "orgs_v1", "orgs_v2", "all_names")
+    return _parsed(spark, tables, "persons_v1", "persons_v2", "orgs_v1", "orgs_v2", "all_names")
 
 
-def parse_tone_and_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_tone_and_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's tone measures and content-analysis scores."""
-    return _parsed(spark, data_dir, "tone", "scores")
+    return _parsed(spark, tables, "tone", "scores")
 
 
-def parse_dates_and_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_dates_and_amounts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The dates and numeric amounts that each raw line mentions."""
-    return _parsed(spark, data_dir, "date_mentions", "amounts")
+    return _parsed(spark, tables, "date_mentions", "amounts")
 
 
-def parse_media_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_media_links(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's sharing image, related images and embedded social images and videos."""
-    return _parsed(spark, data_dir, "share_image", "related_images", "social_images", "social_videos")
+    return _parsed(spark, tables, "share_image", "related_images", "social_images", "social_videos")
 
 
-def parse_quotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_quotations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's quoted statements with their position, length and introducing verb."""
-    return _parsed(spark, data_dir, "quotations")
+    return _parsed(spark, tables, "quotations")
 
 
-def parse_translation_info(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_translation_info(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's original language and translation engine."""
-    return _parsed(spark, data_dir, "translation_info")
+    return _parsed(spark, tables, "translation_info")
 
 
-def parse_page_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_page_extras(spark: SparkSession, tables: Tables) -> DataFrame:
     """The title, author, links, alternative URLs and own time of each raw line's page."""
-    return _parsed(spark, data_dir, "extras")
+    return _parsed(spark, tables, "extras")

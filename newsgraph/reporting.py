@@ -19,3 +19,10 @@ def report_rows(title: str, ordered: DataFrame, limit: int) -> None:
     if log.isEnabledFor(logging.INFO):
         shown = ordered.limit(limit).toPandas()
         log.info("%s:\n%s", title, "none" if shown.empty else shown.to_string(index=False))
+
+
+def report_each(title: str, rows: DataFrame) -> None:
+    """Log every row on a line of its own, fetching one partition at a time."""
+    if log.isEnabledFor(logging.INFO):
+        for row in rows.toLocalIterator():
+            log.info("%s: %s", title, ", ".join(f"{name} {value}" for name, value in row.asDict().items()))

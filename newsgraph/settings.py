@@ -1,5 +1,8 @@
 """Size limits of the operators. Each can be overridden as a Spark setting; none changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.newsgraph.broadcastBytes"
@@ -19,3 +22,16 @@ def rows_per_key(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width for shuffles that feed heavy work, which adaptive execution must not narrow by input size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the Spark settings that the session's owner has not chosen."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

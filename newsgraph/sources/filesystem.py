@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -28,34 +31,49 @@ class Folder:
     def _system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @property
-    def name(self) -> str:
-        """The last part of the URI."""
-        return self.uri.rpartition("/")[2]
-
     def qualified_uri(self) -> str:
         """The URI with its scheme, which means the same on every machine."""
-        return self._system.makeQualified(self._path).toString()
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def child(self, name: str) -> Folder:
         """The folder at a relative path below this one."""
         return Folder(self.spark, f"{self.uri}/{name}")
 
-    def has(self, name: str) -> bool:
-        """Whether a file or folder exists at a relative path below this one."""
-        return self._system.exists(self._path.suffix(f"/{name}"))
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path.suffix(f"/{pattern}"))
+
+    def has(self, pattern: str) -> bool:
+        """Whether a file or folder below this one matches a relative path or glob pattern."""
+        return bool(self._matches(pattern))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the entries that match a glob pattern."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
+    def file_sizes(self) -> Iterator[int]:
+        """The sizes of the files at any depth, listed only as far as they are asked for."""
+        pending = [self._path]
+        while pending:
+            for entry in self._system.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                else:
+                    yield entry.getLen()
+
+    def create(self) -> None:
+        """Make the folder exist."""
+        self._system.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the direct entries in ascending order; none if the folder is missing."""
-        if not self._system.exists(self._path):
-            return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    def create_file(self, name: str, text: str = "") -> None:
+        """Write a small text file, failing if it exists."""
+        with closing(self._system.create(self._path.suffix(f"/{name}"), False)) as stream:
+            stream.write(text.encode())
 
-    def mark(self, name: str) -> None:
-        """Create an empty marker file."""
-        self._system.createNewFile(self._path.suffix(f"/{name}"))
+    def read_file(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._system.open(self._path.suffix(f"/{name}"))) as stream:
+            return stream.readAllBytes().decode()
 
 
 class OwnFolder(Folder):
@@ -63,33 +81,38 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.create()
 
-    def remove(self) -> None:
-        """Remove the folder with everything in it."""
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *failure) -> None:
         self._system.delete(self._path, True)
 
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends."""
+    def until_exit(self) -> OwnFolder:
+        """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._path)
+        return self
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_folder(spark: SparkSession) -> Folder:
+    """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="newsgraph-"))
-    return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(shared or _local_folder(spark).uri)
+    return Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir())
+
+
+def _local_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(Folder(spark, Path(tempfile.gettempdir()).as_uri()), "newsgraph").until_exit()
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = OwnFolder(Folder(spark, _checkpoint_root(spark)), "newsgraph")
-    folder.remove_at_exit()
-    return folder
+    return OwnFolder(checkpoint_folder(spark), "newsgraph").until_exit()
 
 
 def output_folder(spark: SparkSession, uri: str | None) -> Folder:

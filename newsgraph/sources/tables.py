@@ -1,8 +1,15 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet`` that lie in one data folder."""
+"""The input tables of the jobs."""
+
+from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsgraph import schema
+from newsgraph.sources.filesystem import Folder
+
+# A folder of Parquet files or folders named ``<table>.parquet``, or the DataFrames themselves by table name.
+Tables = str | Mapping[str, DataFrame]
 
 TABLES = {
     "articles": schema.RECORD,
@@ -15,12 +22,36 @@ TABLES = {
     "saved_searches": schema.SEARCH_CONDITION,
 }
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_MIN_TASK_BYTES = 256 * 1024
+
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of :data:`TABLES` with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+def read_table(spark: SparkSession, tables: Tables, name: str, spread: bool = False) -> DataFrame:
+    """Read one of :data:`TABLES` with its declared schema.
 
+    A Parquet row group is read by a single task. Jobs with much work per row ask to ``spread`` the rows, which
+    shuffles them only if the table has too few row groups to keep half of the cores busy.
+    """
+    if isinstance(tables, Mapping):
+        return tables[name].selectExpr(*TABLES[name].names)
+    folder = Folder(spark, f"{tables}/{name}.parquet")
+    rows = spark.read.schema(TABLES[name]).parquet(folder.uri)
+    if not spread:
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    sizes = list(islice(filter(None, folder.file_sizes()), cores))
+    row_groups = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
+    tasks = min(cores, sum(sizes) // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * row_groups else rows
 
-def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def read_articles(spark: SparkSession, tables: Tables, spread: bool = False) -> DataFrame:
     """Read the table of typed records."""
-    return read_table(spark, data_dir, "articles")
+    return read_table(spark, tables, "articles", spread)
+
+
+def register_views(spark: SparkSession, tables: Tables) -> None:
+    """Make the tables that are present available to ``spark.sql`` under their names."""
+    for name in TABLES:
+        if name in tables if isinstance(tables, Mapping) else Folder(spark, tables).has(f"{name}.parquet"):
+            read_table(spark, tables, name).createOrReplaceTempView(name)

@@ -1,95 +1,78 @@
-"""Parquet tables that can be replaced while they are being read.
+"""Parquet tables that can be replaced while they are being read."""
 
-Overwriting a Parquet folder deletes it first, so a stop loses the table. Here each write goes to a new numbered
-folder that counts only once it holds a marker file, which is atomic on HDFS and on object stores alike. A table
-expects one writer at a time.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Iterator, Sequence
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from newsgraph.sources.filesystem import Folder, OwnFolder, output_folder
-
-COMMITTED = "_COMMITTED"
-
-
-def commit_folder(root: Folder, number: int, write: Callable[[Folder], None]) -> OwnFolder:
-    """Let ``write`` fill a new numbered folder under ``root``, and mark the folder once it is complete."""
-    folder = OwnFolder(root, f"{number:010d}")
-    try:
-        write(folder)
-    except Exception:
-        folder.remove()
-        raise
-    folder.mark(COMMITTED)
-    return folder
-
+from newsgraph.schema import INT, combined, struct
+from newsgraph.sources.commits import WRITE_NO, CommitLog
+from newsgraph.sources.filesystem import Folder, output_folder
 
-def committed_folders(root: Folder) -> Iterator[Folder]:
-    """The complete folders under ``root``, highest number first."""
-    for name in reversed(root.names()):
-        if name[0].isdigit() and root.has(f"{name}/{COMMITTED}"):
-            yield root.child(name)
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimiser knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {c.dataType.simpleString()}) {c.name}" for c in schema)).limit(0)
 
-def next_number(root: Folder) -> int:
-    """The number that follows that of the newest complete folder under ``root``, or 0."""
-    newest = next(committed_folders(root), None)
-    return 0 if newest is None else int(newest.name.partition("-")[0]) + 1
 
-
-def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[Folder]) -> DataFrame:
-    """The Parquet files of some folders as one DataFrame, which is empty for no folders."""
-    return spark.read.schema(schema).parquet(*(folder.uri for folder in folders))
+def read_folders(root: Folder, schema: StructType, names: Sequence[str]) -> DataFrame:
+    """The rows in those of the named folders below ``root`` that exist, with the number of their write."""
+    schema = combined(schema, struct(**{WRITE_NO: INT}))
+    uris = [root.child(name).uri for name in names if root.has(name)]
+    if not uris:
+        return empty_frame(root.spark, schema)
+    return root.spark.read.schema(schema).option("basePath", root.uri).parquet(*uris).selectExpr(*schema.names)
 
 
 class VersionedTable:
-    """A table whose content is its newest complete version. A table that was never written is empty."""
+    """A table with one folder per write. A table that was never written is empty."""
 
     def __init__(self, root: Folder, schema: StructType, partition_by: Sequence[str] = ()):
-        self.spark = root.spark
         self.root = root
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.log = CommitLog(root)
 
-    def current(self) -> Folder | None:
-        """The plain Parquet folder that holds the table now."""
-        return next(committed_folders(self.root), None)
-
-    def superseded(self) -> list[Folder]:
-        """Earlier versions, newest first. They stay for readers still at work; expiring them is up to the owner."""
-        return list(committed_folders(self.root))[1:]
+    def folders(self) -> list[str]:
+        """The names of the plain Parquet folders that hold the table now. The owner may expire the others."""
+        names = (f"{WRITE_NO}={number}" for number in self.log.snapshot().writes())
+        return [name for name in names if self.root.has(name)]
 
     def read(self) -> DataFrame:
-        """The current rows. Later replacements do not affect the returned DataFrame."""
-        current = self.current()
-        return read_folders(self.spark, self.schema, [current] if current else [])
+        """The current rows. Later writes do not affect the returned DataFrame."""
+        return read_folders(self.root, self.schema, self.folders()).drop(WRITE_NO)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        with self.log.commit() as number:
+            self._write(rows, number)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this very table, its whole content."""
-        commit_folder(self.root, next_number(self.root), lambda folder: self._writer(rows).parquet(folder.uri))
+        with self.log.commit(replaces_all=True) as number:
+            self._write(rows, number)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add data files to the current version."""
-        current = self.current() or commit_folder(self.root, 0, lambda folder: None)
-        self._writer(rows).parquet(current.uri)
+    def clear(self) -> None:
+        """Make the table empty."""
+        with self.log.commit(replaces_all=True):
+            pass
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.mode("append").partitionBy(self.partition_by)
+    def _write(self, rows: DataFrame, number: int) -> None:
+        writer = rows.selectExpr(*self.schema.names).write.partitionBy(self.partition_by)
+        writer.parquet(self.root.child(f"{WRITE_NO}={number}").uri)
 
 
-def publish(rows: DataFrame, output: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, output: str | None) -> DataFrame:
     """Replace the versioned table at ``output``, or a scratch table, with ``rows``, and return what was written."""
-    table = VersionedTable(output_folder(rows.sparkSession, output), rows.schema, partition_by)
+    table = VersionedTable(output_folder(rows.sparkSession, output), rows.schema)
     table.replace(rows)
-    return table.read().selectExpr(*rows.columns)
+    return table.read()
 
 
 def read_published(spark: SparkSession, uri: str) -> DataFrame:
     """The current rows of a table that :func:`publish` wrote."""
-    current = next(committed_folders(Folder(spark, uri)), None)
-    if current is None:
+    root = Folder(spark, uri)
+    writes = CommitLog(root).snapshot().writes()
+    if not writes:
         raise FileNotFoundError(f"nothing has been published at {uri}")
-    return spark.read.parquet(current.uri)
+    return spark.read.parquet(*(root.child(f"{WRITE_NO}={number}").uri for number in writes))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.functions.values import distinct_values, non_empty
+from newsgraph.functions.vectors import dense_array
 from newsgraph.operators.materialise import materialise, measure
 from newsgraph.operators.neighbours import nearest_neighbours
 from newsgraph.operators.skew import join_lookup
@@ -50,16 +51,13 @@ def _entries(profiles: DataFrame) -> DataFrame:
 
 
 def _hashed_features(profiles: DataFrame) -> DataFrame:
-    zeros_before = "array_repeat(0D, entry.slot - nvl(get(entries, at - 1).slot, -1) - 1)"
-    filled = f"flatten(transform(entries, (entry, at) -> array_append({zeros_before}, entry.weight)))"
-    zeros_after = f"array_repeat(0D, {HASHED_FEATURES - 1} - array_max(entries.slot))"
     return (
         _entries(profiles)
         .groupBy("source_name", F.pmod(F.hash("term"), HASHED_FEATURES).alias("slot"))
         .agg(F.sum("weight").alias("weight"))
         .groupBy("source_name")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"))
-        .select("source_name", array_to_vector(F.expr(f"concat({filled}, {zeros_after})")).alias("features"))
+        .agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
+        .select("source_name", array_to_vector(dense_array("entries", HASHED_FEATURES)).alias("features"))
     )
 
 
@@ -69,7 +67,8 @@ def cluster_sources(spark: SparkSession, tables: Tables, clusters: int = 12, see
     if not profiles.count:
         return profiles.rows.selectExpr("source_name", "records", "0 AS cluster_no", "0D AS centre_distance")
     features = materialise(_hashed_features(profiles.rows))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(features)
+    # The row solver, unlike the default for dense vectors, copes with fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_no").fit(features)
     members = materialise(profiles.rows.join(model.transform(features).drop("features"), "source_name"))
 
     sums = measure(_entries(members).groupBy("cluster_no", "term").agg(F.sum("weight").alias("term_sum")))

@@ -7,15 +7,18 @@ model is then fitted to all training rows on short vectors, so nothing that is b
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgraph.functions.scores import WORD_COUNT_PREFIX, score_per_dimension
+from newsgraph.functions.scores import WORD_COUNT_PREFIX
 from newsgraph.functions.times import in_utc
+from newsgraph.functions.values import is_finite, non_empty
+from newsgraph.functions.vectors import dense_array
 from newsgraph.operators.correlation import sparse_correlations
+from newsgraph.operators.materialise import materialise
 from newsgraph.sources.tables import Tables, read_articles
 
 TRAIN_BEFORE = datetime(2024, 3, 4, tzinfo=UTC)
@@ -45,19 +48,38 @@ def _split(records: DataFrame, train_before: datetime) -> tuple[DataFrame, DataF
     return records.where(is_past), records.where(~is_past)
 
 
-def _features(training: DataFrame, scale: Scale, count: int) -> Column | None:
-    """The vector of the dimensions most correlated with ``target``, or ``None`` if none is."""
-    cells = training.select("*", F.inline(score_per_dimension())).withColumn("value", scale(F.col("dim_id"), F.col("score")))
+def _strongest_dimensions(training: DataFrame, scale: Scale, count: int) -> list[str]:
+    """The dimensions most correlated with ``target``; none if the target is constant."""
+    cells = (
+        training.select("*", F.inline("scores"))
+        .where(non_empty("dim_id") & is_finite("score"))
+        .withColumn("value", scale(F.col("dim_id"), F.col("score")))
+    )
     strongest = sparse_correlations(cells, training, "dim_id").dropna().orderBy(F.abs("correlation").desc(), "dim_id")
-    chosen = [row.dim_id for row in strongest.take(count)]
-    if not chosen:
-        return None
+    return [row.dim_id for row in strongest.take(count)]
+
+
+def _with_features(records: DataFrame, scale: Scale, dimensions: list[str]) -> DataFrame:
+    """Add the list ``features``, with one number for each of the dimensions."""
+
+    def slotted(entry: Column) -> Column:
+        slot = F.array_position(F.lit(dimensions), entry["dim_id"]).cast("int") - 1
+        return F.struct(slot.alias("slot"), scale(entry["dim_id"], entry["score"]).alias("weight"))
+
+    known = F.filter("scores", lambda entry: entry["dim_id"].isin(dimensions) & is_finite(entry["score"]))
+    entries = records.withColumn("entries", F.transform(known, slotted))
+    return entries.withColumn("features", dense_array("entries", len(dimensions)))
+
+
+def _examples(training: DataFrame) -> DataFrame:
+    """Materialised, since every fit passes over them at least twice."""
+    return materialise(training.select(F.col("target").alias("label"), array_to_vector(F.col("features")).alias("features")))
 
-    def vector(scores: Column) -> Column:
-        return F.transform(F.lit(chosen), lambda dim_id: scale(dim_id, F.coalesce(scores[dim_id], F.lit(0.0))))
 
-    known = F.filter(score_per_dimension(), lambda entry: entry["dim_id"].isin(chosen))
-    return array_to_vector(F.transform(F.array(F.map_from_entries(known)), vector)[0])
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model as an expression, which runs in generated code rather than as a function per row."""
+    terms = (f"features[{at}] * {weight!r}D" for at, weight in enumerate(model.coefficients.toArray().tolist()))
+    return F.expr(" + ".join(terms)) + model.intercept
 
 
 def predict_tone(
@@ -71,15 +93,13 @@ def predict_tone(
         .where(F.array_size("scores") > 0)
     )
     training, later = _split(eligible, train_before)
-    features = _features(training, _per_word, dimensions)
-    if features is None:
-        scored = later.withColumn("prediction", training.agg(F.coalesce(F.avg("target"), F.lit(0.0))).scalar())
+    if chosen := _strongest_dimensions(training, _per_word, dimensions):
+        training, later = _split(_with_features(eligible, _per_word, chosen), train_before)
+        model = LinearRegression(solver="normal", regParam=0.001).fit(_examples(training))
+        estimate = _clipped(_linear_score(model), TONE_LIMIT)
     else:
-        regression = LinearRegression(labelCol="target", solver="normal", regParam=0.001)
-        model = regression.fit(training.select("target", features.alias("features")))
-        scored = model.transform(later.withColumn("features", features))
-    estimate = _clipped(F.col("prediction"), TONE_LIMIT)
-    return scored.select("record_id", "doc_id", F.col("target").alias("actual_tone"), estimate.alias("predicted_tone"))
+        estimate = training.agg(F.coalesce(F.avg("target"), F.lit(0.0))).scalar()
+    return later.select("record_id", "doc_id", F.col("target").alias("actual_tone"), estimate.alias("predicted_tone"))
 
 
 def tag_hazard_articles(
@@ -93,12 +113,10 @@ def tag_hazard_articles(
         .select("record_id", "doc_id", "published_at", "scores", is_hazard.cast("double").alias("target"))
     )
     training, later = _split(eligible, train_before)
-    features = _features(training, _damped, dimensions)
-    if features is None:
-        scored = later.withColumn("hazard_score", F.lit(0.5))
+    if chosen := _strongest_dimensions(training, _damped, dimensions):
+        training, later = _split(_with_features(eligible, _damped, chosen), train_before)
+        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(_examples(training))
+        likelihood = 1 / (1 + F.exp(-_linear_score(model)))
     else:
-        regression = LogisticRegression(labelCol="target", regParam=0.01, maxIter=30, tol=1e-4)
-        model = regression.fit(training.select("target", features.alias("features")))
-        scored = model.transform(later.withColumn("features", features))
-        scored = scored.withColumn("hazard_score", vector_to_array(F.col("probability"))[1])
-    return scored.select("record_id", "doc_id", (F.col("target") == 1).alias("is_hazard"), "hazard_score")
+        likelihood = F.lit(0.5)
+    return later.select("record_id", "doc_id", F.expr("target = 1 AS is_hazard"), likelihood.alias("hazard_score"))

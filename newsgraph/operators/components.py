@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgraph.operators.materialise import measure
+from newsgraph.operators.materialise import Measured, materialise_as_table, measure
 from newsgraph.operators.skew import join_lookup
 
+# A link brings at most two nodes, and a node with its parent is at most twice as wide as one of its links.
+_PARENTS_PER_LINK = 4
 
-def _distinct_links(links: DataFrame, first: str, second: str) -> DataFrame:
+
+def _distinct_links(links: DataFrame, first: str, second: str) -> Measured:
     ends = F.least(first, second).alias("first"), F.greatest(first, second).alias("second")
-    return links.where(F.col(first) != F.col(second)).select(*ends).distinct()
+    return measure(links.where(F.col(first) != F.col(second)).select(*ends).distinct(), materialise_as_table)
+
+
+def _parents(links: DataFrame) -> DataFrame:
+    lower = "least(struct(xxhash64(first), first AS parent), struct(xxhash64(second), second AS parent))"
+    ends = links.selectExpr("explode(array(first, second)) AS node", f"{lower} AS lower")
+    return ends.groupBy("node").agg(F.expr("min(lower).parent AS parent"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,18 +29,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     however its nodes are named, so the number of rounds is logarithmic and each works on fewer links than the last.
     """
     merges = []
-    remaining = measure(_distinct_links(links, "first", "second"))
+    remaining = _distinct_links(links, "first", "second")
     while remaining.count:
-        lower = F.expr("least(struct(xxhash64(first), first AS parent), struct(xxhash64(second), second AS parent))")
-        ends = remaining.rows.select(F.explode(F.array("first", "second")).alias("node"), lower.alias("lower"))
-        parents = measure(ends.groupBy("node").agg(F.min("lower")["parent"].alias("parent")))
+        parents = remaining.derive(_parents(remaining.rows), _PARENTS_PER_LINK)
         merges.append(parents.rows)
         moved = join_lookup(remaining.rows, parents.named("first", "first_parent"), ["first"])
         moved = join_lookup(moved, parents.named("second", "second_parent"), ["second"])
-        remaining = measure(_distinct_links(moved, "first_parent", "second_parent"))
+        remaining = _distinct_links(moved, "first_parent", "second_parent")
 
     components = (merges.pop() if merges else remaining.rows).toDF("node", "component")
     for parents in reversed(merges):
         joined = join_lookup(parents, components.toDF("parent", "component"), ["parent"], "left")
-        components = joined.select("node", F.coalesce("component", "parent").alias("component"))
+        components = joined.selectExpr("node", "nvl(component, parent) AS component")
     return components

@@ -29,7 +29,7 @@ def sparse_correlations(cells: DataFrame, targets: DataFrame, feature: str) -> D
         .selectExpr(
             feature,
             "records",
-            "records / overall.size AS share",
+            "least(records / overall.size, 1) AS share",
             "overall.varies AND (lowest < highest OR (records < overall.size AND lowest <> 0)) AS both_vary",
             "share * (covariance + mean * (target_mean - overall.mean)) AS joint",
             "sqrt(share * (variance + (1 - share) * mean * mean)) * overall.spread AS separate",

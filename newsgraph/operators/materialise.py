@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from newsgraph.settings import broadcast_bytes
-from newsgraph.sources.filesystem import checkpoint_folder
+from newsgraph.sources.filesystem import checkpoint_folder, scratch_folder
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -17,9 +18,19 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_as_table(rows: DataFrame) -> DataFrame:
+    """The same through Parquet files, which take longer to set up but give the optimiser their real size.
+
+    A checkpoint keeps the estimate of its plan. In a loop of self-joins that soon has millions of digits.
+    """
+    uri = scratch_folder(rows.sparkSession).child("rows").uri
+    rows.write.parquet(uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+
+
 @dataclass(frozen=True)
 class Measured:
-    """Materialised rows with their number and their size in memory."""
+    """Rows with their number and their size in memory."""
 
     rows: DataFrame
     count: int
@@ -31,6 +42,12 @@ class Measured:
         """Whether the rows may be sent to every executor."""
         return self.size_bytes <= broadcast_bytes(self.rows.sparkSession)
 
+    def derive(self, rows: DataFrame, at_most_times: int) -> Measured:
+        """Rows known to be at most a multiple of these in size. They are only measured if that may be too much."""
+        limits = (figure * at_most_times for figure in (self.count, self.size_bytes, self.widest_row_bytes))
+        bounded = Measured(rows, *limits)
+        return bounded if bounded.fits_broadcast else measure(rows)
+
     def named(self, *columns: str) -> Measured:
         """The leading columns under other names."""
         return replace(self, rows=self.rows.select(self.rows.columns[: len(columns)]).toDF(*columns))
@@ -47,10 +64,10 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def measure(rows: DataFrame) -> Measured:
+def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialise) -> Measured:
     """Materialise the rows, then count and size them."""
     # An Observation would save the second pass, but in Spark 4.1 it leaves the session unable to apply ML models.
-    stored = materialise(rows)
+    stored = store(rows)
     width = " + ".join(["8L", *(_bytes_of(f"`{column.name}`", column.dataType) for column in rows.schema)])
     figures = stored.selectExpr("count(*)", f"nvl(sum({width}), 0)", f"nvl(max({width}), 0)").first()
     return Measured(stored, *figures)

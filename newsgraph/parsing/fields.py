@@ -122,7 +122,11 @@ def _scores(raw: str, kind: ArrayType) -> str:
     score = read_value("parts[1]", kind.elementType["score"].dataType)
     members = {"dim_id": "parts[0]", "score": f"CASE WHEN size(parts) > 1 THEN {score} WHEN parts[0] = '' THEN 0D END"}
     split_pieces = f"transform({Texts(',')(raw, kind)}, piece -> {_split('piece', ':')})"
-    return f"transform({split_pieces}, parts -> {_struct(members)})"
+    careful = f"transform({split_pieces}, parts -> {_struct(members)})"
+    # This is by far the longest list, and one test of the whole field nearly always spares a test per score.
+    is_regular = rf"{raw} RLIKE '^(?:[^:,]*+:-?[0-9.]++(?:,(?!\\z)|\\z))++\\z'"
+    regular = {"dim_id": "substring_index(piece, ':', 1)", "score": "try_cast(substring_index(piece, ':', -1) AS double)"}
+    return f"if({is_regular}, transform({_split(raw, ',')}, piece -> {_struct(regular)}), {careful})"
 
 
 def _translation_info(raw: str, kind: StructType) -> str:

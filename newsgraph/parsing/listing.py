@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgraph.functions.filenames import ARCHIVE_SUFFIX, is_record_file
+from newsgraph.functions.filenames import ARCHIVE_SUFFIX, ENGLISH_SUFFIX, is_record_file
 from newsgraph.sources.filesystem import Folder
 
 MASTER = "master"
@@ -32,6 +32,11 @@ def read_lists(spark: SparkSession, lists_dir: str) -> DataFrame:
 
 def listed_archives(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the ``url`` and ``file_name`` of the record file it offers, skipping all other lines."""
-    url = F.regexp_extract("line", r"^[^ ]* [^ ]* ([^ ]*)\z", 1)
-    file_name = F.regexp_extract("url", rf"/([^/]*)\Q{ARCHIVE_SUFFIX}\E\z", 1)
-    return lines.withColumn("url", url).withColumn("file_name", file_name).where(is_record_file()).drop("line")
+    has_three_pieces = F.col("line").rlike(r"^[^ ]*+ [^ ]*+ [^ /]*+/[^ ]*+\z")
+    file_name = F.expr(f"substring_index(left(line, length(line) - {len(ARCHIVE_SUFFIX)}), '/', -1)")
+    return (
+        lines.where(F.col("line").endswith(ENGLISH_SUFFIX + ARCHIVE_SUFFIX) & has_three_pieces)
+        .withColumns({"url": F.substring_index("line", " ", -1), "file_name": file_name})
+        .where(is_record_file())
+        .drop("line")
+    )

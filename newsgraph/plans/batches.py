@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.functions.filenames import BATCH_KEY_DIGITS, batch_key, file_family, is_record_file
-from newsgraph.sources.tables import Tables, read_table
+from newsgraph.sources.tables import Tables, read_or_empty, read_table
 
 
 def pending_files(files: DataFrame, published: DataFrame, staged: DataFrame) -> DataFrame:
@@ -33,5 +33,5 @@ def plan_ingest_batches(
     spark: SparkSession, tables: Tables, periods: Sequence[str] = tuple(BATCH_KEY_DIGITS)
 ) -> DataFrame:
     """The batches in which the pending files would be loaded, for each of the batch periods."""
-    inputs = (read_table(spark, tables, name) for name in ("landed_files", "load_ledger", "ledger_staging"))
-    return plan_batches(pending_files(*inputs), periods)
+    published, staged = (read_or_empty(spark, tables, name) for name in ("load_ledger", "ledger_staging"))
+    return plan_batches(pending_files(read_table(spark, tables, "landed_files"), published, staged), periods)

@@ -32,7 +32,7 @@ from newsgraph.reporting import log, report_each
 from newsgraph.sources.filesystem import output_folder
 from newsgraph.sources.landing import read_landed_lines
 from newsgraph.sources.ledger import report_ledger
-from newsgraph.sources.store import RecordStore, day_folder, file_day, filed_by_name
+from newsgraph.sources.store import RecordStore, day_folder, file_day, filed_by_name, share_out
 from newsgraph.sources.tables import Tables, read_table
 from newsgraph.sources.warehouse import Warehouse
 
@@ -54,15 +54,14 @@ def to_records(lines: DataFrame, period: str) -> DataFrame:
 
     The lines are shuffled before they are parsed, while they are still compact.
     """
-    placed = lines.select("file_name", "line", file_family().alias("family"), batch_key(period).alias("batch_key"))
-    checked = parse_and_check_lines(filed_by_name(placed.hint("rebalance", "family", "batch_key")))
+    checked = parse_and_check_lines(share_out(filed_by_name(lines.select("file_name", "line")), batch_key(period)))
     suffix = F.when(F.col("record_id.translingual"), TRANSLINGUAL_SUFFIX).otherwise(ENGLISH_SUFFIX)
     names_file = F.col("record_id").isNotNull() & F.left("line", F.lit(STAMP_DIGITS + 1)).rlike("^[0-9]{14}-")
     origin = {
         "claimed_file": F.when(names_file, F.concat(F.left("line", F.lit(STAMP_DIGITS)), suffix)),
         "faulty_line": F.when(F.size("faulty_fields") > 0, F.col("line")),
     }
-    return checked.withColumns(origin).drop("line", "batch_key")
+    return checked.withColumns(origin).drop("line")
 
 
 def judge_batches(lines: DataFrame, period: str) -> DataFrame:
@@ -127,14 +126,12 @@ def load_pending_files(
     days = _store_pending(store, landing_dir, pending.rows, period, strict)
 
     stored = store.read(days).groupBy("file_name", "claimed_file").count().join(pending.rows, "file_name", "semi")
-    counts = materialise(
-        stored.groupBy(F.col("claimed_file").alias("file_name")).agg(F.sum("count").alias("total_rows"))
-    )
-    entries = measure(ledger_entries(pending.rows, counts, run_at))
-    if entries.count:
-        ledger.stage(entries.rows)
+    counts = stored.groupBy(F.col("claimed_file").alias("file_name")).agg(F.sum("count").alias("total_rows"))
+    claims = materialise(counts.join(pending.rows, "file_name", "left"))
+    lines_stored, new_entries = claims.agg(sum_or_zero("total_rows"), F.count("file_ts")).first()
+    if new_entries:
+        ledger.stage(ledger_entries(claims.dropna(subset="file_ts"), run_at))
     ledger.publish()
-    lines_stored = counts.agg(sum_or_zero("total_rows")).first()[0]
     return LoadReport(pending.count, lines_stored, report_ledger(ledger.published.read()))
 
 

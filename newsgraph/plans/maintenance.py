@@ -17,7 +17,7 @@ from newsgraph.parsing.fields import typed_value
 from newsgraph.parsing.records import has_all_fields, parse_lines
 from newsgraph.schema import TEXT, struct
 from newsgraph.sources.filesystem import output_folder
-from newsgraph.sources.store import DAY_FOLDER, RecordStore, day_folders, file_day, filed_by_id
+from newsgraph.sources.store import DAY_FOLDER, RecordStore, day_folders, file_day, filed_by_id, share_out
 from newsgraph.sources.tables import Tables, read_articles, read_table
 from newsgraph.sources.versioned import publish
 
@@ -47,6 +47,13 @@ def in_full_files(rows: DataFrame, records_per_file: int) -> DataFrame:
     return join_lookup(numbered, shifts, run, "left").repartition("folder_hash", file_no).select(rows.columns)
 
 
+def fragmented_days(store: RecordStore) -> list[str]:
+    """The day folders with more data files than their records need."""
+    files = store.read().select(*DAY_FOLDER.names, F.input_file_name().alias("data_file"))
+    surplus = F.count_distinct("data_file") - F.ceil(F.count("*") / store.records_per_file)
+    return day_folders(files.groupBy(DAY_FOLDER.names).agg(surplus.alias("surplus")).where("surplus > 0"))
+
+
 def compact_days(store: RecordStore, days: Collection[str] | None = None) -> None:
     """Rewrite the small files that frequent loads left in some day folders, or in all, as full ones."""
     store.replace(in_full_files(store.read(days), store.records_per_file), days)
@@ -85,10 +92,10 @@ def newest_issues(lines: DataFrame) -> DataFrame:
 def merge_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
     """Replace or add to filed records by ``record_id``, noting each row's ``outcome``."""
     stored_ids = stored.select("record_id", F.lit(REPLACED).alias("outcome")).distinct()
-    incoming = issues.join(stored_ids, "record_id", "left").selectExpr("line", f"nvl(outcome, '{INSERTED}') AS outcome")
+    incoming = issues.join(stored_ids, "record_id", "left").fillna({"outcome": INSERTED})
+    parsed = parse_lines(share_out(filed_by_id(incoming).drop("record_id"))).drop("line")
     kept = join_lookup(stored, issues.select("record_id"), ["record_id"], "anti").withColumn("outcome", F.lit(KEPT))
-    merged = kept.unionByName(filed_by_id(parse_lines(incoming)), allowMissingColumns=True)
-    return merged.hint("rebalance", *DAY_FOLDER.names)
+    return kept.hint("rebalance", *DAY_FOLDER.names).unionByName(parsed, allowMissingColumns=True)
 
 
 def upsert_lines(store: RecordStore, lines: DataFrame) -> None:

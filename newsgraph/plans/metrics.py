@@ -10,7 +10,7 @@ from newsgraph.functions.times import in_utc, whole_seconds
 from newsgraph.reporting import report_rows, report_totals
 from newsgraph.schema import LEDGER_ENTRY, MEGABYTES
 from newsgraph.sources.ledger import report_ledger
-from newsgraph.sources.tables import Tables, read_table
+from newsgraph.sources.tables import Tables, read_articles, read_or_empty, read_table
 from newsgraph.sources.versioned import empty_frame
 from newsgraph.sources.warehouse import Warehouse
 
@@ -44,16 +44,9 @@ def refresh_download_metrics(warehouse: Warehouse, landed: DataFrame) -> DataFra
     return snapshot
 
 
-def rows_per_file(records: DataFrame) -> DataFrame:
-    """The number of records, as ``total_rows``, whose id names each ``file_stamp`` and family."""
-    ids = records.select("record_id.file_stamp", "record_id.translingual").dropna()
-    return ids.groupBy("file_stamp", "translingual").agg(F.count("*").alias("total_rows"))
-
-
-def ledger_entries(metrics: DataFrame, counts: DataFrame, run_at: datetime) -> DataFrame:
-    """Join download metrics with ``total_rows`` on the other columns of ``counts``. Files without rows drop out."""
-    joined = metrics.join(counts, [column for column in counts.columns if column != "total_rows"])
-    return joined.withColumn("loaded_at", F.lit(in_utc(run_at))).selectExpr(*LEDGER_ENTRY.names)
+def ledger_entries(counted: DataFrame, run_at: datetime) -> DataFrame:
+    """Ledger entries from download metrics that have been joined with their files' ``total_rows``."""
+    return counted.withColumn("loaded_at", F.lit(in_utc(run_at))).selectExpr(*LEDGER_ENTRY.names)
 
 
 def snapshot_download_metrics(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -69,15 +62,22 @@ def record_file_metrics(
     This rebuilds a lost ledger from the record store alone.
     """
     metrics = download_metrics(read_table(spark, tables, "landed_files"))
-    counts = rows_per_file(read_table(spark, tables, "articles"))
+    counts = (
+        read_articles(spark, tables)
+        .groupBy("record_id.file_stamp", "record_id.translingual")
+        .agg(F.count("*").alias("total_rows"))
+        .withColumnRenamed("file_stamp", "stamp_no")
+    )
+    counted = metrics.withColumn("stamp_no", F.col("file_stamp").try_cast("bigint")).join(counts, counts.columns[:2])
     ledger = Warehouse(spark, output).ledger
-    ledger.stage(ledger_entries(metrics, counts.withColumn("file_stamp", F.format_string("%014d", "file_stamp")), run_at))
+    ledger.stage(ledger_entries(counted, run_at))
     return ledger.staging.read()
 
 
 def publish_ledger(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge an exported ledger and its staged entries into the ledger at ``output``, the latest entry winning."""
     ledger = Warehouse(spark, output).ledger
-    ledger.stage(read_table(spark, tables, "load_ledger").unionByName(read_table(spark, tables, "ledger_staging")))
+    published, staged = (read_or_empty(spark, tables, name) for name in ("load_ledger", "ledger_staging"))
+    ledger.stage(published.unionByName(staged))
     ledger.publish()
     return report_ledger(ledger.published.read())

@@ -19,18 +19,22 @@ def match_searches(records: DataFrame, conditions: DataFrame, *columns: str) ->
     Records are joined with a single condition of each search, and the others are then checked within the row. That
     needs no record id and no aggregation, so ``records`` may also be a stream.
     """
-    rarity = F.array_position(F.lit(list(_RAREST_FIRST)), F.col("kind")).alias("rarity")
-    searches = (
-        conditions.groupBy("search_id")
-        .agg(F.sort_array(F.collect_set(F.struct(rarity, "kind", "term"))).alias("needs"))
-        .selectExpr("search_id", "needs[0].kind AS kind", "needs[0].term AS term", "slice(needs, 2, size(needs)) AS rest")
+    rarity = F.array_position(F.lit(list(_RAREST_FIRST)), F.col("kind"))
+    needs = (
+        F.collect_set(F.when(F.col("kind") == kind, F.coalesce("term", F.lit("")))).alias(f"{kind}_needs")
+        for kind in MENTION_LISTS
     )
+    # A condition of an unknown kind comes first and joins no record, as it should.
+    searches = conditions.groupBy("search_id").agg(F.min(F.struct(rarity, "kind", "term")).alias("rarest"), *needs)
     lists = {kind: f"{kind}_terms" for kind in MENTION_LISTS}
     listed = records.select(*columns, *(terms_of(kind).alias(name) for kind, name in lists.items()))
-    candidates = join_lookup(explode_kinds(listed, lists, "term"), searches, ["kind", "term"])
-    terms = " ".join(f"WHEN '{kind}' THEN {name}" for kind, name in lists.items())
-    meets_rest = f"forall(rest, need -> array_contains(CASE need.kind {terms} END, need.term))"
-    return candidates.where(meets_rest).select("search_id", *columns)
+    candidates = join_lookup(
+        explode_kinds(listed, lists, "term"),
+        searches.select("rarest.kind", "rarest.term", "*").drop("rarest"),
+        ["kind", "term"],
+    )
+    met = (f"(size({kind}_needs) = 0 OR size(array_except({kind}_needs, {name})) = 0)" for kind, name in lists.items())
+    return candidates.where(" AND ".join(met)).select("search_id", *columns)
 
 
 def run_saved_searches(spark: SparkSession, tables: Tables) -> DataFrame:

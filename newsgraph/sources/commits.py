@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, field
 from newsgraph.sources.filesystem import Folder
 
 WRITE_NO = "write_no"
+ANY_WRITE = f"{WRITE_NO}=*"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class Snapshot:
         """The numbers of the writes that count."""
         return [number for number in range(self.first, self.last + 1) if number not in self.abandoned]
 
+    def supersedes(self, path: str) -> bool:
+        """Whether the folder of a write, given by its path in the table, can never count again."""
+        folder, _, number = path.rpartition(f"{WRITE_NO}=")
+        return int(number) in self.abandoned or int(number) < self.rewritten.get(folder.rstrip("/"), self.first)
+
 
 class CommitLog:
     """The markers of one table, kept in a folder that Spark's readers skip."""

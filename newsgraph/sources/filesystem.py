@@ -51,6 +51,11 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._matches(pattern) or ()]
+
     def file_sizes(self) -> Iterator[int]:
         """The sizes of the files at any depth, listed only as far as they are asked for."""
         pending = [self._path]

@@ -12,7 +12,7 @@ from newsgraph.functions.literals import read_stamp
 from newsgraph.functions.times import utc_date
 from newsgraph.parsing.records import list_faults
 from newsgraph.schema import INT, RECORD, TEXT, combined, struct
-from newsgraph.sources.commits import WRITE_NO, CommitLog, Snapshot
+from newsgraph.sources.commits import ANY_WRITE, WRITE_NO, CommitLog, Snapshot
 from newsgraph.sources.filesystem import Folder
 from newsgraph.sources.versioned import read_folders
 
@@ -25,6 +25,7 @@ ORIGIN = struct(file_name=TEXT, claimed_file=TEXT, faulty_fields=ArrayType(INT),
 
 FAULT = struct(file_name=TEXT, field_no=INT, reason=TEXT, line=TEXT)
 
+_ANY_DAY = "/".join(f"{name}=*" for name in DAY_FOLDER.names)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -44,6 +45,16 @@ def filed_by_id(records: DataFrame) -> DataFrame:
     return _filed_under(records, family_name(F.col("record_id.translingual")), time)
 
 
+def share_out(lines: DataFrame, *within_day: Column) -> DataFrame:
+    """Divide filed raw lines evenly among tasks, keeping each folder in as few of them as its size allows.
+
+    Ranges are cut by rows, which is what parsing costs. Adaptive execution goes by compressed bytes, and would leave
+    a large file of similar lines to one task.
+    """
+    drawn = lines.withColumn("draw", F.xxhash64("line", F.spark_partition_id()))
+    return drawn.repartitionByRange(*DAY_FOLDER.names, *within_day, "draw").drop("draw")
+
+
 def day_folder() -> Column:
     """The path of a row's family and day below the root of the store."""
     parts = (f"concat('{name}=', coalesce(string({name}), '{_NULL_FOLDER}'))" for name in DAY_FOLDER.names)
@@ -98,6 +109,11 @@ class RecordStore:
         counts = _is_finished(self.log.snapshot())
         return read_folders(self._quarantine, FAULT, [""]).where(counts).drop(WRITE_NO)
 
+    def superseded(self) -> list[str]:
+        """The URIs of the folders that the owner may expire once their last readers have finished."""
+        is_superseded, writes = self.log.snapshot().supersedes, self._records.find(f"{_ANY_DAY}/{ANY_WRITE}")
+        return [self._records.child(path).uri for path in writes if is_superseded(path)]
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add records and quarantine their faulty lines, all or nothing. A micro-batch stored already is skipped."""
         if batch_id is not None and batch_id <= self.log.snapshot().batch_id:
@@ -117,6 +133,6 @@ class RecordStore:
 
     def _set_faults_aside(self, write: str) -> None:
         """Reading three columns back is far cheaper than parsing the lines again or caching the records."""
-        written = read_folders(self._records, ORIGIN, [f"family=*/year=*/month=*/day=*/{write}"])
+        written = read_folders(self._records, ORIGIN, [f"{_ANY_DAY}/{write}"])
         faults = list_faults(written.withColumnRenamed("faulty_line", "line").where(F.col("line").isNotNull()))
         faults.select(FAULT.names).hint("rebalance").write.parquet(self._quarantine.child(write).uri)

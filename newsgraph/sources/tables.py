@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsgraph import schema
 from newsgraph.sources.filesystem import Folder
+from newsgraph.sources.versioned import empty_frame
 
 # A folder of Parquet files or folders named ``<table>.parquet``, or the DataFrames themselves by table name.
 Tables = str | Mapping[str, DataFrame]
@@ -33,7 +34,7 @@ def read_table(spark: SparkSession, tables: Tables, name: str, spread: bool = Fa
     shuffles them only if the table has too few row groups to keep half of the cores busy.
     """
     if isinstance(tables, Mapping):
-        return tables[name].selectExpr(*TABLES[name].names)
+        return tables[name].select(TABLES[name].names)
     folder = Folder(spark, f"{tables}/{name}.parquet")
     rows = spark.read.schema(TABLES[name]).parquet(folder.uri)
     if not spread:
@@ -45,13 +46,26 @@ def read_table(spark: SparkSession, tables: Tables, name: str, spread: bool = Fa
     return rows.repartition(tasks) if tasks > 2 * row_groups else rows
 
 
+def _has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
+    return name in tables if isinstance(tables, Mapping) else Folder(spark, tables).has(f"{name}.parquet")
+
+
+def read_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """Read a table that counts as empty until it is first written."""
+    return read_table(spark, tables, name) if _has_table(spark, tables, name) else empty_frame(spark, TABLES[name])
+
+
 def read_articles(spark: SparkSession, tables: Tables, spread: bool = False) -> DataFrame:
     """Read the table of typed records."""
     return read_table(spark, tables, "articles", spread)
 
 
+def available_tables(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    """Those of :data:`TABLES` that are present."""
+    return {name: read_table(spark, tables, name) for name in TABLES if _has_table(spark, tables, name)}
+
+
 def register_views(spark: SparkSession, tables: Tables) -> None:
-    """Make the tables that are present available to ``spark.sql`` under their names."""
-    for name in TABLES:
-        if name in tables if isinstance(tables, Mapping) else Folder(spark, tables).has(f"{name}.parquet"):
-            read_table(spark, tables, name).createOrReplaceTempView(name)
+    """Make the tables available to ``spark.sql`` under their names, DataFrames with any further columns they have."""
+    for name, rows in (tables if isinstance(tables, Mapping) else available_tables(spark, tables)).items():
+        rows.createOrReplaceTempView(name)

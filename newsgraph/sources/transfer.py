@@ -79,8 +79,10 @@ def unpack(archive_uri: str, folder_uri: str, name: str) -> dict:
             with archive.open(name) as source, create_file(folder_uri, name) as target:
                 shutil.copyfileobj(source, target, CHUNK_BYTES)
                 return {"size_bytes": target.tell()}
-    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ValueError) as error:
-        return {"error": type(error).__name__}
+    except KeyError:
+        return {"error": "MissingMember"}
+    except (zipfile.BadZipFile, zlib.error, EOFError, ValueError):
+        return {"error": "BadZipFile"}
 
 
 def fingerprint(uri: str) -> dict:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsgraph.schema import INT, combined, struct
-from newsgraph.sources.commits import WRITE_NO, CommitLog
+from newsgraph.sources.commits import ANY_WRITE, WRITE_NO, CommitLog
 from newsgraph.sources.filesystem import Folder, output_folder
 
 
@@ -34,10 +34,14 @@ class VersionedTable:
         self.log = CommitLog(root)
 
     def folders(self) -> list[str]:
-        """The names of the plain Parquet folders that hold the table now. The owner may expire the others."""
+        """The names of the plain Parquet folders that hold the table now."""
         names = (f"{WRITE_NO}={number}" for number in self.log.snapshot().writes())
         return [name for name in names if self.root.has(name)]
 
+    def superseded(self) -> list[str]:
+        """The URIs of the folders that the owner may expire once their last readers have finished."""
+        return [self.root.child(name).uri for name in filter(self.log.snapshot().supersedes, self.root.find(ANY_WRITE))]
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
         return read_folders(self.root, self.schema, self.folders()).drop(WRITE_NO)

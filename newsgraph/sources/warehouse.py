@@ -21,8 +21,10 @@ class Warehouse:
 
     def tables(self) -> dict[str, DataFrame]:
         """The warehouse as input tables, for any job that takes ``tables``."""
+        landed = "file_name", "bigint(size_mb * 1000000) AS size_bytes", "downloaded_at AS modified_at"
         return {
             "articles": self.store.read(),
+            "landed_files": self.download_metrics.read().selectExpr(*landed),
             "load_ledger": self.ledger.published.read(),
             "ledger_staging": self.ledger.staging.read(),
         }

@@ -16,6 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.driver.memory": "4g",
         },
     )
@@ -44,6 +45,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def reports(caplog):
+    """The log, with the run reports switched on."""
+    caplog.set_level("INFO", "newsgraph")
+    return caplog
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Lower the size limits until small tables take the code paths meant for large, skewed ones."""

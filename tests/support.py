@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import zipfile
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -42,8 +43,13 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def records_frame(spark, rows):
-    return frame(spark, RECORD, rows)
+def tables_of(spark, **tables):
+    """Input tables from lists of dictionaries."""
+    return {name: frame(spark, TABLES[name], rows) for name, rows in tables.items()}
+
+
+def record_id(file_stamp, number, translingual=False):
+    return {"file_stamp": file_stamp, "translingual": translingual, "number_in_batch": number}
 
 
 def feed_line(**fields):
@@ -52,6 +58,35 @@ def feed_line(**fields):
     return "\t".join(given.get(name, "") for name in RECORD.names)
 
 
+def own_lines(file_name, count):
+    """Clean lines whose ids name the given file."""
+    prefix = f"{file_name[:14]}-{'T' if 'translation' in file_name else ''}"
+    return [feed_line(record_id=f"{prefix}{number}", doc_id=f"{prefix}{number}") for number in range(count)]
+
+
+def write_lines(path, lines):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def write_archive(folder, file_name, lines):
+    folder.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(folder / f"{file_name}.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr(file_name, "".join(f"{line}\n" for line in lines))
+
+
+def files_under(folder):
+    return sorted(str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*arguments, **named):
+    raise Stop
+
+
 def rows_of(result):
     """The rows of a DataFrame as dictionaries, with times in UTC."""
     return result.toArrow().to_pylist()
@@ -109,6 +144,12 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(rows_of(result), expected.to_pylist())
 
 
+def assert_is_quantile(estimate, values, quantile, error):
+    assert estimate in values
+    assert sum(value < estimate for value in values) <= (quantile + error) * len(values)
+    assert sum(value <= estimate for value in values) >= (quantile - error) * len(values)
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -63,6 +63,9 @@ CASES = [
     ("tone", "-6.5,1e1,-INF,1d", (-6.5, 10, -math.inf, None, None, None, None), True),
     ("date_mentions", "1#0#0#1999#1965;", [(1, 0, 0, 1999, 1965), (0, 0, 0, 0, 0)], False),
     ("scores", "wc:432,,c1:2:3", [("wc", 432), ("", 0), ("c1", 2)], False),
+    ("scores", "wc:432,v1:-.5", [("wc", 432), ("v1", -0.5)], False),
+    ("scores", "wc:432,", [("wc", 432), ("", 0)], False),
+    ("scores", "wc:4.3.2", [("wc", None)], True),
     ("scores", "wc", [("wc", None)], True),
     ("scores", "17,:", [("17", None), ("", None)], True),
     ("share_image", "a;b", "a;b", False),
@@ -116,6 +119,12 @@ def test_wrong_field_count_gives_an_all_null_record(spark):
         assert row["faulty_fields"] == [records.WHOLE_LINE]
 
 
+def test_a_very_long_list_is_parsed_whole(spark):
+    line = feed_line(scores=",".join(f"c{number}:{number}" for number in range(50_000)))
+    parsed = records.parse_lines(spark.createDataFrame([(line,)], "line string"), ["scores"])
+    assert tuples_of(parsed.select("scores.score")) == [(list(range(50_000)),)]
+
+
 def test_field_count_test_agrees_with_splitting(spark, odd_dir):
     lines = read_table(spark, odd_dir, "feed_lines").select("line", records.has_all_fields())
     assert all(complete == (line.count("\t") == 26) for line, complete in tuples_of(lines))

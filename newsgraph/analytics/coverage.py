@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsgraph.functions.mentions import terms_of
 from newsgraph.functions.times import utc_date
-from newsgraph.functions.values import distinct_values, empty_as_null, non_empty, sum_or_zero
+from newsgraph.functions.values import distinct_values, empty_as_null, is_dated, non_empty, sum_or_zero
 from newsgraph.operators.lists import explode_kinds
 from newsgraph.operators.ranks import leading_value, top_per_group
 from newsgraph.sources.tables import Tables, read_articles
@@ -48,7 +48,7 @@ def coverage_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _dated_documents(spark: SparkSession, tables: Tables) -> DataFrame:
-    records = read_articles(spark, tables).where(F.col("published_at").isNotNull() & non_empty("doc_id"))
+    records = read_articles(spark, tables, spread=True).where(is_dated() & non_empty("doc_id"))
     return records.withColumn("day_utc", utc_date("published_at"))
 
 
@@ -86,7 +86,7 @@ def reported_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     # One pass groups by figure and by outlet. Only the groups of figures have a quantity.
     return (
         read_articles(spark, tables)
-        .dropna(subset="published_at")
+        .where(is_dated())
         .select(
             utc_date("published_at").alias("day_utc"),
             empty_as_null("source_name").alias("outlet"),

@@ -13,7 +13,8 @@ HAVING count(*) > 0
 
 TOP_ENTITIES_PER_DAY_SQL = f"""
 WITH {MENTIONS}
-SELECT day_utc, kind, (row_number() OVER (PARTITION BY day_utc, kind ORDER BY documents DESC, entity))::INTEGER AS rank_no,
+SELECT day_utc, kind,
+       (row_number() OVER (PARTITION BY day_utc, kind ORDER BY documents DESC, entity))::INTEGER AS rank_no,
        entity, documents
 FROM (
     SELECT {DAY} AS day_utc, kind, term AS entity, count(DISTINCT doc_id) AS documents

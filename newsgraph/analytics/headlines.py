@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsgraph.functions.times import utc_day_number
-from newsgraph.functions.values import non_empty
+from newsgraph.functions.values import is_dated, non_empty
 from newsgraph.operators.skew import HotKeys
 from newsgraph.sources.tables import Tables, read_articles
 
@@ -58,7 +58,7 @@ def document_history(spark: SparkSession, tables: Tables) -> DataFrame:
     crawls = (
         read_articles(spark, tables)
         .select("doc_id", "published_at", "extras.title")
-        .where(F.col("published_at").isNotNull() & non_empty("doc_id"))
+        .where(is_dated() & non_empty("doc_id"))
     )
     sightings = crawls.where(non_empty("title")).groupBy("doc_id", "published_at").agg(F.min("title").alias("title"))
     hot = HotKeys(crawls, ["doc_id"])

@@ -12,6 +12,6 @@ WITH seen AS (
 )
 SELECT doc_id, (row_number() OVER in_order)::INTEGER AS version_no, title, valid_from,
        lead(valid_from) OVER in_order AS valid_to, sightings
-FROM (SELECT doc_id, title, min(published_at) AS valid_from, count(*) AS sightings FROM runs GROUP BY doc_id, title, run)
+FROM (SELECT doc_id, title, run, min(published_at) AS valid_from, count(*) AS sightings FROM runs GROUP BY ALL)
 WINDOW in_order AS (PARTITION BY doc_id ORDER BY valid_from)
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsgraph.functions.mentions import terms_of
 from newsgraph.functions.times import MICROS_PER_DAY, micros_between, utc_day_number
-from newsgraph.functions.values import empty_as_null, finite_tone, non_empty
+from newsgraph.functions.values import empty_as_null, finite_tone, is_dated, mean_tone, non_empty, tone_totals
 from newsgraph.operators.materialise import measure
 from newsgraph.operators.network import breadth_first, page_rank, propagate_labels
 from newsgraph.operators.pairs import documents_per_pair
@@ -59,9 +59,9 @@ def person_org_affinity(spark: SparkSession, tables: Tables, count: int = 3) ->
     )
 
 
-def person_influence(spark: SparkSession, tables: Tables, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def person_influence(spark: SparkSession, tables: Tables, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each connected person's number of neighbours and weighted PageRank."""
-    return page_rank(_joint_mentions(spark, tables), rounds, damping).toDF("person", "neighbours", "influence")
+    return page_rank(_joint_mentions(spark, tables), iterations, damping).toDF("person", "neighbours", "influence")
 
 
 def person_reach(spark: SparkSession, tables: Tables, origin: str = "Ilvane Torquessa") -> DataFrame:
@@ -69,9 +69,9 @@ def person_reach(spark: SparkSession, tables: Tables, origin: str = "Ilvane Torq
     return breadth_first(_joint_mentions(spark, tables), origin).toDF("person", "hops", "reached_via")
 
 
-def person_communities(spark: SparkSession, tables: Tables, rounds: int = 10) -> DataFrame:
+def person_communities(spark: SparkSession, tables: Tables, iterations: int = 10) -> DataFrame:
     """Circles of people who are mostly covered together, found by label propagation."""
-    members = propagate_labels(_joint_mentions(spark, tables), rounds).toDF("person", "community")
+    members = propagate_labels(_joint_mentions(spark, tables), iterations).toDF("person", "community")
     sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
     return join_lookup(members, sizes, ["community"]).select("person", "community", "community_size")
 
@@ -82,35 +82,31 @@ def coverage_episodes(spark: SparkSession, tables: Tables) -> DataFrame:
     No such silence fits within a calendar day, so episodes are cut on one row per person and day, and the most
     covered person costs the window no more than any other.
     """
-    by_outlet = (
-        read_articles(spark, tables)
-        .dropna(subset="published_at")
-        .withColumn("person", F.explode(terms_of("person")))
-        .groupBy("person", utc_day_number("published_at").alias("day"), empty_as_null("source_name").alias("outlet"))
-        .agg(
-            F.min("published_at").alias("started_at"),
-            F.max("published_at").alias("ended_at"),
-            F.count("*").alias("records"),
-            F.sum(finite_tone()).alias("tone_sum"),
-            F.count(finite_tone()).alias("tone_count"),
+    sightings = (
+        read_articles(spark, tables, spread=True)
+        .where(is_dated())
+        .select(
+            F.explode(terms_of("person")).alias("person"),
+            utc_day_number("published_at").alias("day"),
+            empty_as_null("source_name").alias("outlet"),
+            F.col("published_at").alias("started_at"),
+            F.col("published_at").alias("ended_at"),
+            finite_tone().alias("tone"),
         )
     )
     span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     in_order = Window.partitionBy("person").orderBy("day")
     silence = micros_between(F.lag("ended_at").over(in_order), "started_at")
     episodes = (
-        by_outlet.groupBy("person", "day")
+        sightings.groupBy("person", "day")
         .agg(*span)
         .withColumn("follows_silence", silence > MICROS_PER_DAY)
         .select("person", "day", (F.count_if("follows_silence").over(in_order) + 1).cast("int").alias("episode_no"))
     )
     return (
-        by_outlet.join(episodes, ["person", "day"])
+        sightings.groupBy("person", "day", "outlet")
+        .agg(*span, F.count("*").alias("records"), *tone_totals(F.col("tone")))
+        .join(episodes, ["person", "day"])
         .groupBy("person", "episode_no")
-        .agg(
-            *span,
-            F.sum("records").alias("records"),
-            F.count_distinct("outlet").alias("sources"),
-            F.try_divide(F.sum("tone_sum"), F.sum("tone_count")).alias("avg_tone"),
-        )
+        .agg(*span, F.sum("records").alias("records"), F.count_distinct("outlet").alias("sources"), mean_tone())
     )

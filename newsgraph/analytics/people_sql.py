@@ -87,8 +87,9 @@ WITH seen AS (
     SELECT published_at, source_name, {FINITE_TONE} AS t, unnest({_PEOPLE}) AS person FROM articles
     WHERE published_at IS NOT NULL
 ), cut AS (
-    SELECT *, published_at > lag(published_at) OVER (PARTITION BY person ORDER BY published_at) + INTERVAL 24 HOUR AS is_new
+    SELECT *, published_at > lag(published_at) OVER in_order + INTERVAL 24 HOUR AS is_new
     FROM seen
+    WINDOW in_order AS (PARTITION BY person ORDER BY published_at)
 )
 SELECT person, episode_no::INTEGER AS episode_no, min(published_at) AS started_at, max(published_at) AS ended_at,
        count(*) AS records, count(DISTINCT nullif(source_name, '')) AS sources, avg(t) AS avg_tone

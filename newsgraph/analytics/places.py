@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsgraph.functions.geo import is_point
+from newsgraph.functions.geo import is_point, named_points
 from newsgraph.functions.mentions import countries
 from newsgraph.functions.offsets import landmarks, locate
 from newsgraph.functions.times import utc_day_number, utc_week_start
-from newsgraph.functions.values import empty_as_null, finite_tone, is_finite, non_empty
+from newsgraph.functions.values import empty_as_null, finite_tone, is_dated, is_finite, mean_tone, non_empty, tone_totals
 from newsgraph.operators.lists import explode_marking_first
 from newsgraph.operators.pairs import expand_tiles, tiles
 from newsgraph.operators.ranks import leading_value
@@ -25,15 +25,6 @@ def _country_tones(spark: SparkSession, tables: Tables, *columns: Column) -> Dat
     return toned.withColumn("country_code", F.explode(countries())).drop("locations_v2")
 
 
-def _tone_totals(tone: Column) -> list[Column]:
-    """Aggregates from which a later aggregation can take :func:`_mean_tone`."""
-    return [F.sum(tone).alias("tone_sum"), F.count(tone).alias("tone_count")]
-
-
-def _mean_tone() -> Column:
-    return F.try_divide(F.sum("tone_sum"), F.sum("tone_count")).alias("avg_tone")
-
-
 def country_tone_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """The daily tone of each country's coverage, with a seven-day moving mean and the tone of the day before."""
     by_day = Window.partitionBy("country_code").orderBy("day")
@@ -41,7 +32,7 @@ def country_tone_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     avg_tone = F.col("tone_sum") / F.col("records")
     return (
         _country_tones(spark, tables, utc_day_number("published_at").alias("day"))
-        .dropna(subset="day")
+        .where(F.col("day").isNotNull())
         .groupBy("country_code", "day")
         .agg(F.count("*").alias("records"), F.sum("tone").alias("tone_sum"))
         .select(
@@ -88,7 +79,7 @@ def country_pair_tone(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often and in what tone two countries are covered together each week, with the count of the week before."""
     tiled = (
         read_articles(spark, tables)
-        .where(F.col("published_at").isNotNull() & (F.array_size("locations_v2.country_code") > 1))
+        .where(is_dated() & (F.array_size("locations_v2.country_code") > 1))
         .select(
             utc_week_start("published_at").alias("week_start"),
             F.sort_array(countries()).alias("countries"),
@@ -96,13 +87,13 @@ def country_pair_tone(spark: SparkSession, tables: Tables) -> DataFrame:
         )
         .select("week_start", "tone", tiles("countries"))
         .groupBy("week_start", "lefts", "rights")
-        .agg(F.count("*").alias("records"), *_tone_totals(F.col("tone")))
+        .agg(F.count("*").alias("records"), *tone_totals(F.col("tone")))
     )
     week_before = Window.partitionBy("country_a", "country_b").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return (
         expand_tiles(tiled, within_one_list=True)
         .groupBy("week_start", F.col("first").alias("country_a"), F.col("second").alias("country_b"))
-        .agg(F.sum("records").alias("records"), _mean_tone())
+        .agg(F.sum("records").alias("records"), mean_tone())
         .withColumn("previous_records", F.zeroifnull(F.sum("records").over(week_before)))
     )
 
@@ -115,21 +106,21 @@ def geo_grid(spark: SparkSession, tables: Tables) -> DataFrame:
         cell = F.struct(lat_cell.alias("lat_cell"), lon_cell.alias("lon_cell"))
         return F.when(is_point(place), F.struct(cell.alias("cell"), place["full_name"].alias("name")))
 
-    places = F.arrays_zip("locations_v2.latitude", "locations_v2.longitude", "locations_v2.full_name")
-    listed = read_articles(spark, tables).select(F.transform(places, in_cell).alias("points"), finite_tone().alias("tone"))
+    points = F.transform(named_points(), in_cell).alias("points")
+    listed = read_articles(spark, tables, spread=True).select(points, finite_tone().alias("tone"))
     return (
         explode_marking_first(listed, "points", "point", by="cell")
         .groupBy("point.cell.lat_cell", "point.cell.lon_cell", empty_as_null("point.name").alias("place"))
         .agg(
             F.count("*").alias("mentions"),
             F.count_if("is_first").alias("records"),
-            *_tone_totals(F.when(F.col("is_first"), F.col("tone"))),
+            *tone_totals(F.when(F.col("is_first"), F.col("tone"))),
         )
         .groupBy("lat_cell", "lon_cell")
         .agg(
             F.sum("mentions").alias("mentions"),
             F.sum("records").alias("records"),
-            _mean_tone(),
+            mean_tone(),
             leading_value("place", "mentions").alias("top_place"),
         )
     )

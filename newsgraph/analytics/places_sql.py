@@ -21,7 +21,9 @@ GROUP BY country_code, d.day_utc
 
 LANGUAGE_TONE_GAP_SQL = f"""
 WITH english AS (
-    SELECT country_code, count(*) AS n, avg(t) AS english_tone FROM {COUNTRY_TONES} WHERE source_lang IS NULL GROUP BY ALL
+    SELECT country_code, count(*) AS n, avg(t) AS english_tone FROM {COUNTRY_TONES}
+    WHERE source_lang IS NULL
+    GROUP BY ALL
 )
 SELECT country_code, if(starts_with(source_lang, 'srclc: '), source_lang[8:], source_lang) AS language_code,
        count(*) AS records, avg(t) AS avg_tone, coalesce(n, 0) AS english_records, english_tone

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsgraph.functions.offsets import landmarks, locate
 from newsgraph.functions.times import MICROS_PER_DAY, micros_between
-from newsgraph.functions.values import distinct_values, empty_as_null, non_empty
+from newsgraph.functions.values import distinct_values, empty_as_null, is_dated, non_empty
 from newsgraph.operators.components import connected_components
 from newsgraph.operators.materialise import materialise, measure
 from newsgraph.operators.skew import join_lookup
@@ -44,7 +44,7 @@ def quote_attribution(spark: SparkSession, tables: Tables, max_gap: int = 500) -
 
 def quote_spread(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each quotation that several outlets carry: who had it first, and how many followed, and within a day."""
-    records = read_articles(spark, tables).where(F.col("published_at").isNotNull() & non_empty("source_name"))
+    records = read_articles(spark, tables).where(is_dated() & non_empty("source_name"))
     carried = _quoted(records, "source_name", "doc_id", "published_at")
     by_outlet = materialise(
         carried.groupBy("quote_text", "source_name").agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsgraph.functions.mentions import terms_of
 from newsgraph.functions.times import utc_date, utc_day_number, utc_week_start
-from newsgraph.functions.values import distinct_values, empty_as_null, finite_tone, non_empty
+from newsgraph.functions.values import distinct_values, empty_as_null, finite_tone, is_dated, non_empty
 from newsgraph.operators.lists import explode_marking_first
 from newsgraph.sources.tables import Tables, read_articles
 
@@ -17,7 +17,7 @@ SKETCH_BITS = 14
 
 def daily_theme_tone(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each day and theme: its records and mentions, their tone, and its share of the day's records."""
-    dated = read_articles(spark, tables).dropna(subset="published_at").withColumn("day_utc", utc_date("published_at"))
+    dated = read_articles(spark, tables).where(is_dated()).withColumn("day_utc", utc_date("published_at"))
     listed = dated.select("day_utc", finite_tone().alias("tone"), F.col("themes_v2.theme").alias("themes"))
     record_tone = F.when(F.col("is_first"), F.col("tone"))
     themes = (
@@ -40,7 +40,7 @@ def theme_spikes(spark: SparkSession, tables: Tables, factor: float = 3, min_rec
 
     The first week of the table has no full week before it and is not judged.
     """
-    dated = read_articles(spark, tables).dropna(subset="published_at").withColumn("day", utc_day_number("published_at"))
+    dated = read_articles(spark, tables).where(is_dated()).withColumn("day", utc_day_number("published_at"))
     week_before = Window.partitionBy("theme").orderBy("day").rangeBetween(-SPIKE_DAYS, -1)
     weekly_pace = SPIKE_DAYS * F.col("records")
     return (
@@ -66,16 +66,16 @@ def approx_theme_reach(spark: SparkSession, tables: Tables) -> DataFrame:
     Only HyperLogLog sketches are shuffled, and the overall figures come from merging those of the weeks.
     """
 
-    def once_per_record(column: str) -> Column:
+    def per_record(column: str) -> Column:
         return F.when(F.coalesce("position", F.lit(0)) == 0, F.col(column))
 
     def hashed(text: Column) -> Column:
         return F.when(text.isNotNull(), F.xxhash64(text))
 
-    reached = {"documents": once_per_record("document"), "sources": once_per_record("source"), "people": F.col("person")}
+    reached = {"documents": per_record("document"), "sources": per_record("source"), "people": F.col("person")}
     return (
         read_articles(spark, tables, spread=True)
-        .dropna(subset="published_at")
+        .where(is_dated())
         .select(
             utc_week_start("published_at").alias("week_start"),
             hashed(empty_as_null("doc_id")).alias("document"),

@@ -80,9 +80,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
-    list_urls = {MASTER: options.master_list, LAST_UPDATE: options.last_update_list}
     cycle = CycleOptions(
-        lists_dir=options.lists,
+        lists=options.lists or {MASTER: options.master_list, LAST_UPDATE: options.last_update_list},
         landing_dir=options.landing,
         warehouse_dir=options.warehouse,
         wanted=DownloadRange(options.start_date, options.end_date, options.resume),
@@ -90,7 +89,6 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
         strict=options.strict,
         download=options.download,
         mirror=options.mirror,
-        list_urls={name: urls for name, urls in list_urls.items() if urls},
     )
     run_cycle(spark, cycle).show()
 
@@ -134,9 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     cycle = command("cycle", _cycle, "download what is new and load it", loading)
-    cycle.add_argument("--lists", required=True, help="folder of saved file lists")
-    cycle.add_argument("--master-list", action="append", metavar="URL", help="refresh the full list from here")
-    cycle.add_argument("--last-update-list", action="append", metavar="URL", help="refresh the short list from here")
+    lists = cycle.add_mutually_exclusive_group(required=True)
+    lists.add_argument("--lists", help="folder of saved file lists")
+    lists.add_argument("--master-list", action="append", metavar="URL", help="a family's list of all files")
+    cycle.add_argument("--last-update-list", action="append", metavar="URL", help="a family's list of the newest files")
     cycle.add_argument("--start-date", default=DownloadRange.start_date, metavar="YYYY-MM-DD")
     cycle.add_argument("--end-date", default=DownloadRange.end_date, metavar="YYYY-MM-DD|now")
     cycle.add_argument("--no-resume", dest="resume", action="store_false", help="start at the start date, to backfill")

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
+def named_points() -> Column:
+    """A record's place mentions with only their coordinates and name, so that the other members are not read."""
+    return F.arrays_zip("locations_v2.latitude", "locations_v2.longitude", "locations_v2.full_name")
+
+
 def is_point(place: Column) -> Column:
     """Holds if a place has coordinates on the globe other than (0, 0), which stands for unknown."""
     latitude, longitude = place["latitude"], place["longitude"]

@@ -26,11 +26,26 @@ def is_finite(number: Column | str) -> Column:
     return F.abs(number) < math.inf
 
 
+def is_dated() -> Column:
+    """Holds for a record with a time of publication."""
+    return F.col("published_at").isNotNull()
+
+
 def finite_tone() -> Column:
     """A record's overall tone, or null unless it is finite."""
     return F.when(is_finite("tone.tone"), F.col("tone.tone"))
 
 
+def tone_totals(tone: Column) -> list[Column]:
+    """Aggregates from which a later aggregation can take the :func:`mean_tone`."""
+    return [F.sum(tone).alias("tone_sum"), F.count(tone).alias("tone_count")]
+
+
+def mean_tone() -> Column:
+    """Aggregate: the mean of all the tones behind some :func:`tone_totals`, null if there is none."""
+    return F.try_divide(F.sum("tone_sum"), F.sum("tone_count")).alias("avg_tone")
+
+
 def distinct_values(texts: Column | str) -> Column:
     """The non-empty values of a list of texts, each once."""
     return F.array_except(texts, F.expr("array('', NULL)"))

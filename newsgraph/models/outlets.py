@@ -31,11 +31,11 @@ def theme_profiles(records: DataFrame) -> DataFrame:
         .groupBy("source_name")
         .agg(
             F.sum("records").alias("records"),
-            F.sqrt(F.sum(F.col("holding") ** 2)).alias("length"),
+            F.sqrt(F.sum(F.col("holding") ** 2)).alias("norm"),
             F.sort_array(F.collect_list(F.struct("theme", "holding"))).alias("mix"),
         )
         .where(F.col("records") >= MIN_RECORDS)
-        .selectExpr("source_name", "records", "mix.theme AS terms", "transform(mix.holding, n -> n / length) AS weights")
+        .selectExpr("source_name", "records", "mix.theme AS terms", "transform(mix.holding, n -> n / norm) AS weights")
     )
 
 
@@ -47,7 +47,8 @@ def similar_sources(spark: SparkSession, tables: Tables, count: int = 5, toleran
 
 
 def _entries(profiles: DataFrame) -> DataFrame:
-    return profiles.select("*", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")).drop("terms", "weights")
+    entries = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
+    return profiles.select("*", entries).drop("terms", "weights")
 
 
 def _hashed_features(profiles: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def _with_features(records: DataFrame, scale: Scale, dimensions: list[str]) -> D
 
 def _examples(training: DataFrame) -> DataFrame:
     """Materialised, since every fit passes over them at least twice."""
-    return materialise(training.select(F.col("target").alias("label"), array_to_vector(F.col("features")).alias("features")))
+    return materialise(training.select("target", array_to_vector(F.col("features"))).toDF("label", "features"))
 
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:

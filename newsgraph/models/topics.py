@@ -11,8 +11,9 @@ from newsgraph.functions.values import distinct_values
 from newsgraph.operators.materialise import measure
 from newsgraph.sources.tables import Tables, read_articles
 
-# The expected number of articles behind each update of online variational Bayes (Hoffman, Blei and Bach, 2010).
-MINI_BATCH = 2000
+# The updates of online variational Bayes (Hoffman, Blei and Bach, 2010) share out all articles between them, but each
+# takes at least this many, so a small table is passed over several times.
+MIN_BATCH = 2000
 LABEL_TERMS = 6
 
 
@@ -29,8 +30,8 @@ def discover_topics(
     The model knows the ``vocabulary_size`` most common terms. An article with none of them has equal shares.
     """
     lists = (F.coalesce(terms, F.array()) for terms in (distinct_values("themes_v1"), terms_of("name")))
-    listed = read_articles(spark, tables, spread=True).select("record_id", "doc_id", F.array_union(*lists).alias("terms"))
-    articles = measure(listed.where(F.size("terms") > 0))
+    listed = read_articles(spark, tables, spread=True).withColumn("terms", F.array_union(*lists))
+    articles = measure(listed.select("record_id", "doc_id", "terms").where(F.size("terms") > 0))
     if not articles.count:
         no_topics = "array(0D) AS topic_shares", "0 AS main_topic", "array('') AS topic_terms"
         return articles.rows.selectExpr("record_id", "doc_id", *no_topics)
@@ -38,10 +39,8 @@ def discover_topics(
     usage = articles.rows.select(F.explode("terms").alias("term")).groupBy("term").count()
     vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").take(vocabulary_size)]
     corpus = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(articles.rows)
-    allocation = LDA(
-        k=topics, maxIter=updates, seed=seed, subsamplingRate=min(MINI_BATCH / articles.count, 1.0), learningOffset=1.0
-    )
-    model = allocation.fit(corpus)
+    share = min(max(1 / updates, MIN_BATCH / articles.count), 1.0)
+    model = LDA(k=topics, maxIter=updates, seed=seed, subsamplingRate=share, learningOffset=1.0).fit(corpus)
 
     described = model.describeTopics(LABEL_TERMS).collect()
     labels = [[vocabulary[index] for index in topic.termIndices] for topic in sorted(described)]

@@ -24,9 +24,9 @@ def _parents(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node that ``links`` (``first``, ``second``) tie to another: (``node``, ``component``).
 
-    A component is named after an arbitrary one of its nodes. In each round every node merges into the member of its
+    A component is named after an arbitrary one of its nodes. In each step every node merges into the member of its
     neighbourhood with the lowest hash. That collapses a star at once, and shortens a chain by a constant factor
-    however its nodes are named, so the number of rounds is logarithmic and each works on fewer links than the last.
+    however its nodes are named, so the number of steps is logarithmic and each works on fewer links than the last.
     """
     merges = []
     remaining = _distinct_links(links, "first", "second")

@@ -11,8 +11,11 @@ def sparse_correlations(cells: DataFrame, targets: DataFrame, feature: str) -> D
     feature present in a row; ``records`` counts these. The zeros are never materialised: the centred moments of the
     cells are corrected for them. The correlation is null if either side is constant.
     """
-    everything = F.expr(
-        "struct(count(*) AS size, avg(target) AS mean, stddev_pop(target) AS spread, min(target) < max(target) AS varies)"
+    everything = F.struct(
+        F.count("*").alias("size"),
+        F.avg("target").alias("mean"),
+        F.stddev_pop("target").alias("spread"),
+        (F.min("target") < F.max("target")).alias("varies"),
     )
     return (
         cells.groupBy(feature)

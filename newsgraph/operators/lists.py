@@ -26,5 +26,6 @@ def explode_marking_first(rows: DataFrame, values: Column | str, name: str, by:
 
 def explode_kinds(rows: DataFrame, lists: Mapping[str, Column | str], name: str) -> DataFrame:
     """One row per element of several lists of one type, as ``name``, with the ``kind`` that labels its list."""
-    labelled = (F.struct(F.lit(kind).alias("kind"), as_column(values).alias("values")) for kind, values in lists.items())
-    return rows.select("*", F.inline(F.array(*labelled))).withColumn(name, F.explode("values")).drop("values")
+    labelled = F.array(*(F.struct(F.lit(kind), as_column(values).alias("values")) for kind, values in lists.items()))
+    by_kind = rows.select("*", F.inline(labelled).alias("kind", "values"))
+    return by_kind.withColumn(name, F.explode("values")).drop("values")

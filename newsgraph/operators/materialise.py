@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from newsgraph.settings import broadcast_bytes
+from newsgraph.settings import broadcast_bytes, rows_per_key, shuffle_partitions
 from newsgraph.sources.filesystem import checkpoint_folder, scratch_folder
 
 
@@ -42,6 +42,12 @@ class Measured:
         """Whether the rows may be sent to every executor."""
         return self.size_bytes <= broadcast_bytes(self.rows.sparkSession)
 
+    @property
+    def tasks(self) -> int:
+        """The number of partitions that the rows are worth."""
+        spark = self.rows.sparkSession
+        return min(2 + self.count // rows_per_key(spark), shuffle_partitions(spark))
+
     def derive(self, rows: DataFrame, at_most_times: int) -> Measured:
         """Rows known to be at most a multiple of these in size. They are only measured if that may be too much."""
         limits = (figure * at_most_times for figure in (self.count, self.size_bytes, self.widest_row_bytes))

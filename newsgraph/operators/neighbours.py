@@ -25,6 +25,7 @@ MAX_PIVOTS = 256
 PIVOT_TERMS = 256
 _VISITORS_PER_MEMBER = 8
 
+_PLACED = "key string, terms array<string>, weights array<double>, angles array<double>"
 _MATCH = "key string, neighbour string, similarity double"
 
 # Tasks receive this module with their closure, so executors do not need the package installed.
@@ -71,7 +72,7 @@ def _with_pivot_angles(vectors: DataFrame, pivot_count: int) -> DataFrame:
             angles = np.arccos(np.clip(_dot_products(pa.table(batch), pivots) / lengths, -1, 1))
             yield batch.append_column("angles", pa.array(list(angles)))
 
-    return vectors.mapInArrow(add_angles, "key string, terms array<string>, weights array<double>, angles array<double>")
+    return vectors.mapInArrow(add_angles, _PLACED)
 
 
 def nearest_neighbours(vectors: DataFrame, count: int, tolerance: float, block_size: int = BLOCK_SIZE) -> DataFrame:

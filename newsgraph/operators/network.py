@@ -1,11 +1,9 @@
 """Algorithms on an undirected weighted graph, given as rows (``first``, ``second``, ``weight``), one per edge.
 
-Each round joins one value per node to the edges and aggregates by neighbour. The edges are computed once and never
-shuffled again.
+Each iteration joins one value per node to the edges, which are computed once, and aggregates by neighbour.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -17,59 +15,66 @@ from newsgraph.operators.ranks import leading_value
 from newsgraph.operators.skew import SALT, HotKeys, join_lookup
 from newsgraph.settings import broadcast_bytes, shuffle_partitions
 
-_ROUNDS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 5
 _LEVELS_PER_CHECKPOINT = 32
 
 
 def _arcs(links: DataFrame) -> DataFrame:
     both_ways = "array(struct(first AS node, second AS neighbour), struct(second AS node, first AS neighbour))"
-    return materialise(links).selectExpr(f"inline({both_ways})", "weight")
+    return links.selectExpr(f"inline({both_ways})", "weight")
 
 
-@contextmanager
-def _sender(arcs: DataFrame, nodes: Measured) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins per-node values, no wider than the widest row of ``nodes``, to the arcs."""
-    spark = arcs.sparkSession
-    if nodes.count * nodes.widest_row_bytes <= broadcast_bytes(spark):
-        yield lambda values: arcs.join(F.broadcast(values), "node")
-        return
+def _place(arcs: DataFrame, nodes: Measured, tasks: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Partition the arcs so that no iteration shuffles them, and say how values then reach them.
+
+    Values that fit are broadcast to arcs grouped by neighbour; a hub then has no more arcs than there are such
+    values. Otherwise the values travel to arcs grouped by node, with those of hubs spread over several tasks.
+    """
+    if nodes.count * nodes.widest_row_bytes <= broadcast_bytes(arcs.sparkSession):
+        by_neighbour = arcs.repartition(tasks, "neighbour")
+        return by_neighbour, lambda values: by_neighbour.join(F.broadcast(values), "node")
     hubs = HotKeys(arcs, ["node"])
-    placed = hubs.scatter(arcs).repartition(shuffle_partitions(spark), "node", SALT).persist()
-    try:
-        placed.count()
-        yield lambda values: placed.join(hubs.replicate(values).hint("shuffle_hash"), ["node", SALT])
-    finally:
-        placed.unpersist()
+    by_node = hubs.scatter(arcs).repartition(shuffle_partitions(arcs.sparkSession), "node", SALT)
+    return by_node, lambda values: by_node.join(hubs.replicate(values).hint("shuffle_hash"), ["node", SALT])
 
 
-def _iterate(arcs: DataFrame, start: Measured, rounds: int, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _iterate(
+    arcs: DataFrame, start: Measured, tasks: int, iterations: int, gather: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Update per-node values, which must never be wider than the widest row of ``start``."""
+    placed, send = _place(arcs, start, tasks)
     values = start.rows
-    with _sender(arcs, start) as send:
-        for round_no in range(1, rounds + 1 if start.count else 0):
+    try:
+        has_arcs = placed.persist().count() > 0
+        for done in range(1, iterations + 1) if has_arcs else ():
             values = gather(send(values)).withColumnRenamed("neighbour", "node")
-            if round_no % _ROUNDS_PER_CHECKPOINT == 0 or round_no == rounds:
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 values = materialise(values)
+    finally:
+        placed.unpersist()
     return values
 
 
-def page_rank(links: DataFrame, rounds: int, damping: float) -> DataFrame:
+def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank from a uniform start: (``node``, ``degree``, ``rank``), the ranks summing to 1."""
-    arcs = _arcs(links)
+    edges = measure(links)
+    arcs = _arcs(edges.rows)
     # Every edge runs both ways, so each round can recount these instead of joining them back in.
-    edge_totals = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
-    start = measure(arcs.groupBy("node").agg(*edge_totals, F.lit(1.0).alias("mass")))
+    totals = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
+    start = measure(arcs.groupBy("node").agg(*totals, F.lit(1.0).alias("mass")))
     mass = (1 - damping + damping * F.sum(F.col("mass") * F.col("weight") / F.col("strength"))).alias("mass")
-    final = _iterate(arcs, start, rounds, lambda sent: sent.groupBy("neighbour").agg(*edge_totals, mass))
+    final = _iterate(arcs, start, edges.tasks, iterations, lambda sent: sent.groupBy("neighbour").agg(*totals, mass))
     return final.select("node", "degree", (F.col("mass") / start.count).alias("rank"))
 
 
-def propagate_labels(links: DataFrame, rounds: int) -> DataFrame:
+def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     """Synchronous label propagation: (``node``, ``label``).
 
     Neighbours vote with the weight of their edge, and a node votes for its own label with that of its heaviest
     edge, which keeps two nodes from swapping labels for ever. Ties go to the smallest label.
     """
-    arcs = _arcs(links)
+    edges = measure(links)
+    arcs = _arcs(edges.rows)
     start = measure(arcs.groupBy("node").agg(F.max("weight").alias("heaviest")).withColumn("label", F.col("node")))
     loops = start.rows.selectExpr("node", "node AS neighbour", "heaviest AS weight")
     votes, winner = F.sum("weight").alias("votes"), leading_value("label", "votes").alias("label")
@@ -77,12 +82,12 @@ def propagate_labels(links: DataFrame, rounds: int) -> DataFrame:
     def gather(sent: DataFrame) -> DataFrame:
         return sent.groupBy("neighbour", "label").agg(votes).groupBy("neighbour").agg(winner)
 
-    return _iterate(arcs.unionByName(loops), start, rounds, gather).select("node", "label")
+    return _iterate(arcs.unionByName(loops), start, edges.tasks, iterations, gather).select("node", "label")
 
 
 def breadth_first(links: DataFrame, origin: str) -> DataFrame:
     """All nodes connected to ``origin``: (``node``, ``hops``, ``via``), ``via`` the smallest neighbour a hop closer."""
-    arcs = _arcs(links)
+    arcs = _arcs(materialise(links))
     start = arcs.where(F.col("node") == origin).selectExpr("node", "0 AS hops", "string(NULL) AS via").distinct()
     previous = frontier = measure(start)
     levels = [frontier.rows]

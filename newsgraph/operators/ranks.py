@@ -24,7 +24,9 @@ def leading_value(value: str, weight: str) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(weight), value)))[value]
 
 
-def values_at_ranks(rows: DataFrame, key: str, value: str, ranks: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def values_at_ranks(
+    rows: DataFrame, key: str, value: str, ranks: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
     """Exact order statistics: for each key, the values at some ranks among its finite, non-null values.
 
     ``ranks`` maps the name of each result column to a function from the number of values to a rank, counted from 1.

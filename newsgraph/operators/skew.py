@@ -47,8 +47,8 @@ class HotKeys:
     def _with_tasks(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows.withColumn("tasks", F.lit(self._other_tasks))
-        hot = self._spark.createDataFrame(pa.table({"key_hash": list(self._tasks), "tasks": list(self._tasks.values())}))
-        joined = rows.join(F.broadcast(hot), self._hash == F.col("key_hash"), "left")
+        hot = pa.table({"key_hash": list(self._tasks), "tasks": list(self._tasks.values())})
+        joined = rows.join(F.broadcast(self._spark.createDataFrame(hot)), self._hash == F.col("key_hash"), "left")
         return joined.withColumn("tasks", F.coalesce("tasks", F.lit(1))).drop("key_hash")
 
     def scatter(self, rows: DataFrame) -> DataFrame:

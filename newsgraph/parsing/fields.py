@@ -125,7 +125,10 @@ def _scores(raw: str, kind: ArrayType) -> str:
     careful = f"transform({split_pieces}, parts -> {_struct(members)})"
     # This is by far the longest list, and one test of the whole field nearly always spares a test per score.
     is_regular = rf"{raw} RLIKE '^(?:[^:,]*+:-?[0-9.]++(?:,(?!\\z)|\\z))++\\z'"
-    regular = {"dim_id": "substring_index(piece, ':', 1)", "score": "try_cast(substring_index(piece, ':', -1) AS double)"}
+    regular = {
+        "dim_id": "substring_index(piece, ':', 1)",
+        "score": "try_cast(substring_index(piece, ':', -1) AS double)",
+    }
     return f"if({is_regular}, transform({_split(raw, ',')}, piece -> {_struct(regular)}), {careful})"
 
 

@@ -1,33 +1,27 @@
 """The feed's file lists, whose lines read ``<bytes> <checksum> <url>``."""
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.functions.filenames import ARCHIVE_SUFFIX, ENGLISH_SUFFIX, is_record_file
-from newsgraph.sources.filesystem import Folder
 
 MASTER = "master"
 LAST_UPDATE = "last_update"
 
+# Gives the lines of the list with that name. A run needs only one, and the master list is long.
+ListReader = Callable[[str], DataFrame]
 
-def list_folder(list_name: str) -> str:
-    """The name of the folder for the text files of one list. The feed has one such file per family."""
-    return f"list_name={list_name}"
 
+def saved_lists(spark: SparkSession, lists_dir: str) -> ListReader:
+    """Lists that lie as text files, one per family, in folders such as ``lists_dir``/list_name=master."""
+    return lambda list_name: spark.read.text(f"{lists_dir}/list_name={list_name}").toDF("line")
 
-def read_lists(spark: SparkSession, lists_dir: str) -> DataFrame:
-    """The lines of the saved lists as (``list_name``, ``line``). Filtering by name leaves the other list unread."""
-    root = Folder(spark, lists_dir)
-    lists = [
-        spark.read.text(root.child(list_folder(name)).uri).select(F.lit(name), "value")
-        for name in (MASTER, LAST_UPDATE)
-        if root.has(list_folder(name))
-    ]
-    if not lists:
-        raise FileNotFoundError(f"{lists_dir} holds neither {list_folder(MASTER)} nor {list_folder(LAST_UPDATE)}")
-    return reduce(DataFrame.union, lists).toDF("list_name", "line")
+
+def tabled_lists(listing: DataFrame) -> ListReader:
+    """Lists that are rows (``list_name``, ``line``) of one table."""
+    return lambda list_name: listing.where(F.col("list_name") == list_name).select("line")
 
 
 def listed_archives(lines: DataFrame) -> DataFrame:

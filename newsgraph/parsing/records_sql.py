@@ -37,7 +37,8 @@ def _mentions(pieces: str, member: str) -> str:
 
 
 def _place(at: int) -> str:
-    return f"place_type: {integer(f'p[{at}]')}, full_name: p[{at + 1}], country_code: p[{at + 2}], adm1_code: p[{at + 3}]"
+    place_type = integer(f"p[{at}]")
+    return f"place_type: {place_type}, full_name: p[{at + 1}], country_code: p[{at + 2}], adm1_code: p[{at + 3}]"
 
 
 def _point(at: int) -> str:

@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 
 from newsgraph.functions.filenames import ARCHIVE_SUFFIX, is_record_file
 from newsgraph.operators.materialise import materialise
-from newsgraph.parsing.listing import list_folder
+from newsgraph.parsing.listing import MASTER, ListReader
 from newsgraph.reporting import report_rows, report_totals
 from newsgraph.schema import LONG, TEXT, struct
 from newsgraph.sources import transfer
-from newsgraph.sources.filesystem import Folder, OwnFolder
+from newsgraph.sources.filesystem import Folder, OwnFolder, scratch_folder
 from newsgraph.sources.landing import list_files
 
 HELD, FETCHED, UNPACKED, FAILED = "held", "fetched", "unpacked", "failed"
@@ -28,7 +28,7 @@ _OUTCOME = struct(file_name=TEXT, size_bytes=LONG, error=TEXT)
 _FINGERPRINT = struct(file_name=TEXT, size_bytes=LONG, line_count=LONG, content_md5=TEXT)
 
 
-def _per_file(files: DataFrame, action: Callable[..., dict], arguments: Sequence[Column], result: StructType) -> DataFrame:
+def _per_file(files: DataFrame, action: Callable, arguments: Sequence[Column], result: StructType) -> DataFrame:
     """Call ``action`` once per file. The result is materialised, so that using it touches no file again."""
     schema = to_arrow_schema(result)
 
@@ -60,7 +60,8 @@ def _with_held(outcome: DataFrame, files: DataFrame, held: DataFrame) -> DataFra
 
 
 def _base_uri(spark: SparkSession, location: str) -> str:
-    return location.rstrip("/") if location.startswith(transfer.WEB_SCHEMES) else Folder(spark, location).qualified_uri()
+    is_web = location.startswith(transfer.WEB_SCHEMES)
+    return location.rstrip("/") if is_web else Folder(spark, location).qualified_uri()
 
 
 def _archive_name() -> Column:
@@ -122,15 +123,15 @@ def fingerprint_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _per_file(list_files(spark, landing_dir).where(is_record_file()), transfer.fingerprint, [uri], _FINGERPRINT)
 
 
-def download_lists(spark: SparkSession, list_urls: Mapping[str, Sequence[str]], lists_dir: str) -> None:
-    """Save fresh copies of the feed's file lists, given by list name, and fail unless all of them arrive."""
-    root = _base_uri(spark, lists_dir)
-    lists = [
-        {"file_name": url, "folder": f"{root}/{list_folder(list_name)}", "copy": f"list-{position}.txt"}
-        for list_name, urls in list_urls.items()
-        for position, url in enumerate(urls)
-    ]
-    arguments = [F.col("file_name"), F.col("folder"), F.col("copy")]
-    outcome = _transfer(spark.createDataFrame(pa.Table.from_pylist(lists)), transfer.download, arguments, FETCHED)
-    if failure := outcome.where(F.col("status") == FAILED).first():
-        raise OSError(f"the list {failure.file_name} could not be downloaded: {failure.error}")
+def served_lists(spark: SparkSession, list_urls: Mapping[str, Sequence[str]]) -> ListReader:
+    """Lists that are downloaded afresh from their URLs, one per family. The master list stands in for a missing one."""
+
+    def download(list_name: str) -> DataFrame:
+        urls = spark.createDataFrame(pa.table({"file_name": list_urls.get(list_name) or list_urls[MASTER]}))
+        folder = scratch_folder(spark)
+        arguments = [F.col("file_name"), F.lit(folder.qualified_uri()), F.md5("file_name")]
+        if failure := _transfer(urls, transfer.download, arguments, FETCHED).where(F.col("status") == FAILED).first():
+            raise OSError(f"the list {failure.file_name} could not be downloaded: {failure.error}")
+        return spark.read.text(folder.uri).toDF("line")
+
+    return download

@@ -19,7 +19,7 @@ from newsgraph.sources.tables import Tables, read_articles, read_table
 def reconcile_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare the landing folder, the ledger and the record store, with one row and ``status`` per file."""
     file = file_stamp().cast("bigint").alias("file_stamp"), is_translingual().alias("translingual")
-    landed = read_table(spark, tables, "landed_files").where(is_record_file()).select(*file, F.lit(True).alias("landed"))
+    landed = read_table(spark, tables, "landed_files").where(is_record_file()).select(*file, F.lit(1).alias("landed"))
     entered = read_table(spark, tables, "load_ledger").where(is_record_file()).select(*file, "total_rows")
     stored = read_articles(spark, tables).selectExpr("record_id.file_stamp", "record_id.translingual", "1 AS stored")
     status = F.expr("""

@@ -17,9 +17,9 @@ def pending_files(files: DataFrame, published: DataFrame, staged: DataFrame) ->
 
 def plan_batches(pending: DataFrame, periods: Sequence[str]) -> DataFrame:
     """Group files by period, batch key and family. A batch never spans more than one day of one family."""
-    batches = [F.struct(F.lit(period).alias("batch_period"), batch_key(period).alias("batch_key")) for period in periods]
+    batches = [F.struct(F.lit(period), batch_key(period)) for period in periods]
     return (
-        pending.select("*", F.inline(F.array(*batches)))
+        pending.select("*", F.inline(F.array(*batches)).alias("batch_period", "batch_key"))
         .groupBy("batch_period", "batch_key", file_family().alias("family"))
         .agg(
             F.sort_array(F.collect_list("file_name")).alias("file_names"),

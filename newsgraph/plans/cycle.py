@@ -1,7 +1,7 @@
 """The entry point for a scheduler: download what is new, refresh the download metrics, and load."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from newsgraph.functions.filenames import check_period
 from newsgraph.functions.values import sum_or_zero
 from newsgraph.operators.materialise import measure
-from newsgraph.parsing.listing import read_lists
-from newsgraph.plans.archives import download_files, download_lists
+from newsgraph.parsing.listing import saved_lists
+from newsgraph.plans.archives import download_files, served_lists
 from newsgraph.plans.ingest import load_pending_files
 from newsgraph.plans.metrics import refresh_download_metrics
 from newsgraph.plans.selection import DownloadRange, choose_downloads
@@ -23,11 +23,11 @@ from newsgraph.sources.warehouse import Warehouse
 class CycleOptions:
     """Where a cycle works and what it does.
 
-    ``list_urls`` gives the addresses of the feed's lists by list name; without it the copies in ``lists_dir`` are
-    read as they are. With ``download`` off, files are chosen and reported but some other tool has to land them.
+    ``lists`` is a folder of saved lists, or the URLs of the lists by list name. With ``download`` off, files are
+    chosen and reported but some other tool has to land them.
     """
 
-    lists_dir: str
+    lists: str | Mapping[str, Sequence[str]]
     landing_dir: str
     warehouse_dir: str
     wanted: DownloadRange = DownloadRange()
@@ -35,7 +35,6 @@ class CycleOptions:
     strict: bool = False
     download: bool = True
     mirror: str | None = None
-    list_urls: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self):
         check_period(self.period)
@@ -53,9 +52,8 @@ def run_cycle(
     warehouse = Warehouse(spark, options.warehouse_dir)
     landed = list_files(spark, options.landing_dir) if inventory is None else inventory
 
-    if options.list_urls:
-        download_lists(spark, options.list_urls, options.lists_dir)
-    chosen = measure(choose_downloads(read_lists(spark, options.lists_dir), landed, options.wanted, run_at))
+    lists = (served_lists if isinstance(options.lists, Mapping) else saved_lists)(spark, options.lists)
+    chosen = measure(choose_downloads(lists, landed, options.wanted, run_at))
     if options.download and chosen.count:
         download_files(chosen.rows, options.landing_dir, options.mirror)
         landed = list_files(spark, options.landing_dir)

@@ -101,8 +101,9 @@ def merge_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
 def upsert_lines(store: RecordStore, lines: DataFrame) -> None:
     """Merge raw lines (``line_id``, ``line``) into a store, rewriting only the days that gain or lose a record."""
     issues = materialise(newest_issues(lines))
-    outdated = join_lookup(store.read().select("record_id", *DAY_FOLDER.names), issues.select("record_id"), ["record_id"])
-    days = day_folders(outdated.unionByName(filed_by_id(issues.select("record_id"))))
+    ids = issues.select("record_id")
+    outdated = join_lookup(store.read().select("record_id", *DAY_FOLDER.names), ids, ["record_id"], "semi")
+    days = day_folders(outdated.unionByName(filed_by_id(ids)))
     store.replace(merge_issues(store.read(days), issues).drop("outcome"), days)
 
 

@@ -18,7 +18,7 @@ from newsgraph.functions.filenames import (
     is_record_file,
 )
 from newsgraph.functions.times import in_utc
-from newsgraph.parsing.listing import LAST_UPDATE, MASTER, listed_archives
+from newsgraph.parsing.listing import LAST_UPDATE, MASTER, ListReader, listed_archives, tabled_lists
 from newsgraph.reporting import report_rows, report_totals
 from newsgraph.sources.tables import Tables, read_table
 
@@ -62,7 +62,7 @@ def newest_file_time(landed: DataFrame) -> datetime | None:
     return None if seconds is None else datetime.fromtimestamp(seconds, UTC)
 
 
-def choose_downloads(lists: DataFrame, landed: DataFrame, wanted: DownloadRange, run_at: datetime) -> DataFrame:
+def choose_downloads(lists: ListReader, landed: DataFrame, wanted: DownloadRange, run_at: datetime) -> DataFrame:
     """The distinct listed URLs in the range whose files are not held.
 
     The short list covers only the newest quarter-hour, so it is read only when resuming from a file that fresh.
@@ -71,13 +71,13 @@ def choose_downloads(lists: DataFrame, landed: DataFrame, wanted: DownloadRange,
     start = (wanted.resume and newest_file_time(landed)) or wanted.start()
     list_name = LAST_UPDATE if wanted.resume and run_at - start < FEED_INTERVAL else MASTER
     chosen = (
-        listed_archives(lists.where(F.col("list_name") == list_name))
+        listed_archives(lists(list_name))
         .where(file_time().between(start, wanted.end(run_at)))
         .join(landed, "file_name", "anti")
         .select(
             "url",
             "file_name",
-            "list_name",
+            F.lit(list_name).alias("list_name"),
             file_stamp().cast("bigint").alias("numeric_date_time"),
             F.concat(file_suffix(), F.lit(ARCHIVE_SUFFIX)).alias("url_suffix"),
         )
@@ -88,20 +88,20 @@ def choose_downloads(lists: DataFrame, landed: DataFrame, wanted: DownloadRange,
     return chosen
 
 
-def choose_downloads_at(lists: DataFrame, landed: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
-    """What a run that resumes from the newest file held would download at each of several times."""
+def choose_downloads_at(lists: ListReader, landed: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """What a run that resumes from the newest file held would download at each of several times, oldest first."""
     choices = (
         choose_downloads(lists, landed, DownloadRange(), run_at).select(F.lit(in_utc(run_at)).alias("run_at"), "*")
         for run_at in run_times
     )
-    return reduce(DataFrame.unionByName, choices).drop("file_name")
+    return reduce(DataFrame.unionByName, choices).drop("file_name").orderBy("run_at", "numeric_date_time", "url")
 
 
 def select_backfill_downloads(
     spark: SparkSession, tables: Tables, start_date: str = "2024-02-10", end_date: str = "2024-03-01"
 ) -> DataFrame:
     """The URLs of the files of a date range that are not held, whatever was downloaded last."""
-    lists, landed = read_table(spark, tables, "feed_listing"), read_table(spark, tables, "landed_files")
+    lists, landed = tabled_lists(read_table(spark, tables, "feed_listing")), read_table(spark, tables, "landed_files")
     chosen = choose_downloads(lists, landed, DownloadRange(start_date, end_date, resume=False), datetime.now(UTC))
     return chosen.select("url", "numeric_date_time", "url_suffix")
 
@@ -118,8 +118,8 @@ def held_archive_urls(
     spark: SparkSession, tables: Tables, base_url: str = "http://data.newsfeed.example/v2/"
 ) -> DataFrame:
     """The URL that each record file held came from, and whether the master list still offers it there."""
-    lists = read_table(spark, tables, "feed_listing").where(F.col("list_name") == MASTER)
-    offered = listed_archives(lists).select("url", F.lit(True).alias("is_listed")).distinct()
+    lists = tabled_lists(read_table(spark, tables, "feed_listing"))
+    offered = listed_archives(lists(MASTER)).select("url", F.lit(True).alias("is_listed")).distinct()
     held = read_table(spark, tables, "landed_files").where(is_record_file())
     urls = held.select("file_name", F.concat(F.lit(base_url), "file_name", F.lit(ARCHIVE_SUFFIX)).alias("url"))
     return urls.join(offered, "url", "left").fillna({"is_listed": False})

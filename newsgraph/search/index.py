@@ -25,8 +25,9 @@ def _index_table(spark: SparkSession, uri: str | None) -> VersionedTable:
 def build_entity_index(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Replace the index at ``output`` and return it: one row per kind, term and record, with the first offset."""
     key = ["kind", "term", *RECORD_ID.names]
+    mentions = {kind: mentions_of(kind) for kind in MENTION_LISTS}
     entries = (
-        explode_kinds(read_articles(spark, tables), {kind: mentions_of(kind) for kind in MENTION_LISTS}, "mention")
+        explode_kinds(read_articles(spark, tables, spread=True), mentions, "mention")
         .select("record_id.*", "kind", "mention.*")
         .dropna(subset=RECORD_ID.names)
         .where(non_empty("term"))

@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgraph.functions.geo import distance_km, is_point, may_be_within
+from newsgraph.functions.geo import distance_km, is_point, may_be_within, named_points
 from newsgraph.functions.values import holds
 from newsgraph.schema import RECORD
 from newsgraph.sources.tables import Tables, read_articles
@@ -56,7 +56,7 @@ def records_by_person(
     listed_names: Sequence[str] = ("ilvane torquessa", "maëlith dravonne"),
     mentioned_names: Sequence[str] = ("Ilvane Torquessa",),
 ) -> DataFrame:
-    """The records with any of ``listed_names`` in the lower-case list of people, or a mention of ``mentioned_names``."""
+    """The records that have any of some people in their lower-case list, or among their mentions."""
 
     def any_of(column: str, names: Sequence[str]) -> Column:
         return F.coalesce(F.arrays_overlap(column, F.lit(list(names))), F.lit(False))
@@ -184,11 +184,10 @@ def records_near_point(
         candidate = may_be_within(place, latitude, radius_km) & is_point(place)
         return F.when(candidate, F.struct(distance, position, place["full_name"].alias("nearest_place")))
 
-    places = F.arrays_zip("locations_v2.latitude", "locations_v2.longitude", "locations_v2.full_name")
-    near = F.filter(F.transform(places, measured), lambda place: place["distance_km"] <= radius_km)
+    near = F.filter(F.transform(named_points(), measured), lambda place: place["distance_km"] <= radius_km)
     # Passing the list through a generator keeps Spark from computing it again for the filter.
     return (
-        read_articles(spark, tables)
+        read_articles(spark, tables, spread=True)
         .select("record_id", "doc_id", F.explode(F.array(near)).alias("near"))
         .where(F.array_size("near") > 0)
         .select("record_id", "doc_id", F.array_min("near").alias("nearest"), F.size("near").alias("near_mentions"))

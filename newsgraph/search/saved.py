@@ -40,7 +40,7 @@ def match_searches(records: DataFrame, conditions: DataFrame, *columns: str) ->
 def run_saved_searches(spark: SparkSession, tables: Tables) -> DataFrame:
     """The volume, reach, latest hit and tone of every standing search, from one pass over the records."""
     conditions = read_table(spark, tables, "saved_searches")
-    records = read_articles(spark, tables).withColumn("tone", finite_tone())
+    records = read_articles(spark, tables, spread=True).withColumn("tone", finite_tone())
     totals = (
         match_searches(records, conditions, "source_name", "published_at", "tone")
         .groupBy("search_id")

@@ -4,7 +4,9 @@ from newsgraph.functions.fragments_sql import FINITE_TONE, MENTIONS
 
 SEARCH_MATCHES = f"""(
     WITH {MENTIONS},
-    conditions AS (SELECT *, count(*) OVER (PARTITION BY search_id) AS needed FROM (SELECT DISTINCT * FROM saved_searches)),
+    conditions AS (
+        SELECT *, count(*) OVER (PARTITION BY search_id) AS needed FROM (SELECT DISTINCT * FROM saved_searches)
+    ),
     met AS (
         SELECT search_id, row_no
         FROM conditions JOIN (SELECT DISTINCT row_no, kind, term FROM mentions) USING (kind, term)

@@ -31,7 +31,9 @@ def stream_period_counts(
     return keep_current(counts, key, output, pace)
 
 
-def stream_theme_tone(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_theme_tone(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each theme's volume and tone over 24 hours, in windows that start every six hours."""
     moving = (
         read_table_stream(spark, data_dir, "articles", pace)

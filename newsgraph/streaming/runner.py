@@ -52,7 +52,8 @@ def run_stream(writer: DataStreamWriter, root: Folder, pace: Pace) -> None:
     """Run a stream from where it last stopped. Its progress is kept beside its output, under ``root``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     # Spark would otherwise start a task for every file of a micro-batch just to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(root.spark.sparkContext.defaultParallelism)}
+    cores = root.spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
     with with_defaults(root.spark, _STATE_ON_DISK | listing):
         writer.option("checkpointLocation", root.child("_progress").uri).trigger(**trigger).start().awaitTermination()
 

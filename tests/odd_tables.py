@@ -185,8 +185,9 @@ def write_odd_tables(folder, rows, seed=7):
     """Write all input tables, the two large ones with about ``rows`` rows; with 0, every table is empty."""
     rng = random.Random(seed)
     header = "c1.2\t1\t2\tType\tLanguage\tDictionary\tDimension\tCitation"
-    codebook = [header, "", "c1.1\tx\t1\t\t\t\t\t", 'c1.1\t 1\t+1\tCOUNT\teng\t"A\t b \t', "c1.1\t1\t1\tVALUE\t\tB\tc\t"]
-    codebook += [header, "c8.19\t1\t1\t\t\t\t", "v19.1\t4294967296\t1\t\t\t\t\t", "wc\t1\t1\t\t\t\t\t\t", ""]
+    codebook = [header, "", "c1.1\tx\t1\t\t\t\t\t", 'c1.1\t 1\t+1\tCOUNT\teng\t"A\t b \t']
+    codebook += ["c1.1\t1\t1\tVALUE\t\tB\tc\t", header, "c8.19\t1\t1\t\t\t\t"]
+    codebook += ["v19.1\t4294967296\t1\t\t\t\t\t", "wc\t1\t1\t\t\t\t\t\t", ""]
     terms = {"person": PEOPLE[:5], "org": ORGS, "theme": THEMES, "place": POOLS["full_name"], "name": ORGS}
     kinds = rng.choices([*terms, *terms, *terms, "other", None], k=60)
     tables = {

@@ -14,7 +14,7 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 def test_a_feed_is_loaded_tidied_and_queried(spark, tmp_path, capsys, reports):
     names = ["20240301000000.kg.csv", "20240301001500.kg.csv"]
     warehouse = f"--warehouse={tmp_path}/warehouse"
-    folders = [f"--{name}={tmp_path}/{name}" for name in ("lists", "landing", "mirror")]
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("landing", "mirror")]
     write_lines(tmp_path / "feed.args", [warehouse, *folders, f"--master-list={(tmp_path / 'served').as_uri()}"])
     for published, name in enumerate(names, start=1):
         write_archive(tmp_path / "mirror", name, [feed_line(record_id=f"{name[:14]}-0", themes_v1=f"{published};")] * 2)

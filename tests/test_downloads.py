@@ -8,11 +8,20 @@ import zipfile
 
 import pytest
 
-from newsgraph.parsing.listing import read_lists
+from newsgraph.parsing.listing import saved_lists
 from newsgraph.plans import archives, selection, selection_sql
 from newsgraph.plans.selection import DownloadRange
 from newsgraph.sources import transfer
-from tests.support import assert_matches_sql, files_under, job_name, tables_of, tuples_of, utc, write_archive, write_lines
+from tests.support import (
+    assert_matches_sql,
+    files_under,
+    job_name,
+    tables_of,
+    tuples_of,
+    utc,
+    write_archive,
+    write_lines,
+)
 
 JOBS = [
     (selection.select_backfill_downloads, selection_sql.SELECT_BACKFILL_DOWNLOADS_SQL),
@@ -34,11 +43,12 @@ def chosen_files(spark, names):
 
 @pytest.fixture
 def lists(spark, tmp_path):
-    damaged = ["", "12 ab", url(NEXT), f"1 ab {url('20241301000000.kg.csv')}", f"1 ab {url('20240301121500.events.csv')}"]
+    no_record_files = ["20241301000000.kg.csv", "20240301121500.events.csv"]
+    damaged = ["", "12 ab", url(NEXT), *(f"1 ab {url(name)}" for name in no_record_files)]
     master = [f"1 ab {url(name)}" for name in (OLD, HELD, TWIN, TWIN, NEXT, LAST, TOMORROW)]
     write_lines(tmp_path / "list_name=master/all.txt", damaged + master)
     write_lines(tmp_path / "list_name=last_update/newest.txt", damaged + master[1:3])
-    return read_lists(spark, str(tmp_path))
+    return saved_lists(spark, str(tmp_path))
 
 
 @pytest.fixture
@@ -143,12 +153,11 @@ def test_only_a_complete_web_response_leaves_a_file(tmp_path, monkeypatch, statu
     assert files_under(tmp_path) == ([] if "error" in outcome else ["copy"])
 
 
-def test_fresh_lists_are_saved_or_the_run_fails(spark, tmp_path):
-    write_lines(tmp_path / "served.txt", ["a line"])
-    served, saved = (tmp_path / "served.txt").as_uri(), str(tmp_path / "lists")
-    with pytest.raises(FileNotFoundError):
-        read_lists(spark, saved)
-    archives.download_lists(spark, {"master": [served, served]}, saved)
-    with pytest.raises(OSError, match="served.txt.gone"):
-        archives.download_lists(spark, {"master": [f"{served}.gone"]}, saved)
-    assert tuples_of(read_lists(spark, saved)) == [("master", "a line")] * 2
+def test_only_the_list_that_is_needed_is_downloaded_and_all_of_it_must_arrive(spark, tmp_path):
+    urls = [(tmp_path / name).as_uri() for name in ("english", "translated", "gone")]
+    for name in ("english", "translated"):
+        write_lines(tmp_path / name, [name])
+    lists = archives.served_lists(spark, {"master": urls[:2], "last_update": urls[1:]})
+    assert tuples_of(lists("master")) == [("english",), ("translated",)]
+    with pytest.raises(OSError, match="gone"):
+        lists("last_update")

@@ -11,7 +11,16 @@ from newsgraph.sources.filesystem import Folder
 from newsgraph.sources.store import RecordStore, filed_by_id
 from newsgraph.sources.tables import available_tables, read_articles
 from newsgraph.sources.versioned import read_published
-from tests.support import assert_matches_sql, assert_same_rows, feed_line, frame, job_name, rows_of, spark_settings, tuples_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    feed_line,
+    frame,
+    job_name,
+    rows_of,
+    spark_settings,
+    tuples_of,
+)
 
 JOBS = [
     (maintenance.compact_store, maintenance_sql.COMPACT_STORE_SQL),

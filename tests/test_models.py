@@ -71,7 +71,9 @@ def test_hazards_are_ranked_above_other_articles(spark, sample, area_under_curve
     assert (np.sign(hazards[:, None] - others).mean() + 1) / 2 >= area_under_curve
 
 
-@pytest.mark.parametrize(("job", "eligible", "limits"), [(predict_tone, TONED, (-100, 100)), (tag_hazard_articles, THEMED, (0, 1))])
+@pytest.mark.parametrize(
+    ("job", "eligible", "limits"), [(predict_tone, TONED, (-100, 100)), (tag_hazard_articles, THEMED, (0, 1))]
+)
 def test_every_later_article_is_scored_without_its_own_label(spark, odd_dir, job, eligible, limits):
     def estimates(tables):
         return [[list(row.values())[-1]] for row in rows_of(job(spark, tables))]

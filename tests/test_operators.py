@@ -15,6 +15,8 @@ from newsgraph.operators.ranks import top_per_group, values_at_ranks
 from newsgraph.operators.skew import SALT, HotKeys, join_lookup
 from tests.support import physical_plan, tuples_of
 
+EDGE = "first string, second string, weight long"
+
 
 @pytest.fixture
 def skewed(spark):
@@ -97,7 +99,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 def test_a_search_follows_a_chain_to_its_end(spark):
     chain = [f"n{number}" for number in range(36)]
     edges = [(*pair, 1) for pair in [*pairwise(chain), ("far", "away")]]
-    reached = breadth_first(spark.createDataFrame(edges, "first string, second string, weight long"), "n0")
+    reached = breadth_first(spark.createDataFrame(edges, EDGE), "n0")
     assert set(tuples_of(reached)) == set(zip(chain, range(36), [None, *chain], strict=False))
 
 
@@ -109,7 +111,7 @@ def test_page_rank_equals_the_power_iteration(spark):
     ranks = np.full(6, 1 / 6)
     for _ in range(7):
         ranks = 0.2 / 6 + 0.8 * weights @ (ranks / weights.sum(axis=1))
-    links = spark.createDataFrame([(str(a), str(b), w) for a, b, w in edges], "first string, second string, weight long")
+    links = spark.createDataFrame([(str(a), str(b), w) for a, b, w in edges], EDGE)
     assert [rank for _, _, rank in tuples_of(page_rank(links, 7, 0.8))] == pytest.approx(list(ranks))
 
 

@@ -72,9 +72,9 @@ def test_results_come_in_order(spark, odd_dir, job, column, descending):
 
 def test_search_terms_are_plain_text(spark):
     text = "it's \"100%\" \\ (.*) ' OR true"
-    quoted = [{"doc_id": doc, "quotations": [{"quote_text": quote}]} for doc, quote in [("a", text), ("b", text.upper())]]
+    quoted = [{"doc_id": quote, "quotations": [{"quote_text": quote}]} for quote in (text, text.upper())]
     found = records.records_by_quotation(spark, tables_of(spark, articles=quoted), text)
-    assert tuples_of(found.select("doc_id")) == [("a",)]
+    assert tuples_of(found.select("doc_id")) == [(text,)]
 
 
 def test_unknown_kinds_and_columns_are_refused(spark, odd_dir):
@@ -106,7 +106,8 @@ def test_summary_equals_brute_force(spark, data_dir):
         if not values:
             assert figures == [None] * 7
             continue
-        assert figures[:4] == pytest.approx([statistics.mean(values), statistics.stdev(values), min(values), max(values)])
+        exact = [statistics.mean(values), statistics.stdev(values), min(values), max(values)]
+        assert figures[:4] == pytest.approx(exact)
         for estimate, quantile in zip(figures[4:], [0.25, 0.5, 0.75], strict=True):
             assert_is_quantile(estimate, values, quantile, 0.001)
 

@@ -46,7 +46,8 @@ def stop_before_marking(monkeypatch):
 
 
 def filed(spark, **stamps):
-    return filed_by_id(frame(spark, RECORD, [{"record_id": record_id(at, 0), "doc_id": doc} for doc, at in stamps.items()]))
+    rows = [{"record_id": record_id(stamp, 0), "doc_id": doc} for doc, stamp in stamps.items()]
+    return filed_by_id(frame(spark, RECORD, rows))
 
 
 def documents(records):

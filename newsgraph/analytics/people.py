@@ -71,9 +71,7 @@ def person_reach(spark: SparkSession, tables: Tables, origin: str = "Ilvane Torq
 
 def person_communities(spark: SparkSession, tables: Tables, iterations: int = 10) -> DataFrame:
     """Circles of people who are mostly covered together, found by label propagation."""
-    members = propagate_labels(_joint_mentions(spark, tables), iterations).toDF("person", "community")
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return join_lookup(members, sizes, ["community"]).select("person", "community", "community_size")
+    return propagate_labels(_joint_mentions(spark, tables), iterations).toDF("person", "community", "community_size")
 
 
 def coverage_episodes(spark: SparkSession, tables: Tables) -> DataFrame:

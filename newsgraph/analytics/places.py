@@ -7,7 +7,15 @@ from newsgraph.functions.geo import is_point, named_points
 from newsgraph.functions.mentions import countries
 from newsgraph.functions.offsets import landmarks, locate
 from newsgraph.functions.times import utc_day_number, utc_week_start
-from newsgraph.functions.values import empty_as_null, finite_tone, is_dated, is_finite, mean_tone, non_empty, tone_totals
+from newsgraph.functions.values import (
+    empty_as_null,
+    finite_tone,
+    is_dated,
+    is_finite,
+    mean_tone,
+    non_empty,
+    tone_totals,
+)
 from newsgraph.operators.lists import explode_marking_first
 from newsgraph.operators.pairs import expand_tiles, tiles
 from newsgraph.operators.ranks import leading_value

@@ -38,7 +38,7 @@ def daily_theme_tone(spark: SparkSession, tables: Tables) -> DataFrame:
 def theme_spikes(spark: SparkSession, tables: Tables, factor: float = 3, min_records: int = 3) -> DataFrame:
     """The days on which a theme has at least ``factor`` times its daily mean of the week before.
 
-    The first week of the table has no full week before it and is not judged.
+    The first week of the table has no full week before it and is left out.
     """
     dated = read_articles(spark, tables).where(is_dated()).withColumn("day", utc_day_number("published_at"))
     week_before = Window.partitionBy("theme").orderBy("day").rangeBetween(-SPIKE_DAYS, -1)

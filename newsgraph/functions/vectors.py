@@ -7,9 +7,8 @@ from newsgraph.functions.values import computed_once
 
 
 def dense_array(entries: str, length: int) -> Column:
-    """A list of (slot, weight) as ``length`` numbers, 0 in the other slots. A repeated slot has its least weight."""
-    gap = "entry.slot - nvl(get(sorted, at - 1).slot, -1) - 1"
-    with_zeros = f"concat(array_repeat(0D, {gap}), array(entry.weight))"
-    filled = f"transform(sorted, (entry, at) -> if({gap} < 0, array(), {with_zeros}))"
+    """A list of (slot, weight) with distinct slots as ``length`` numbers, 0 in the other slots."""
+    zeros = "array_repeat(0D, entry.slot - nvl(get(sorted, at - 1).slot, -1) - 1)"
+    filled = f"transform(sorted, (entry, at) -> concat({zeros}, array(entry.weight)))"
     padding = f"array_repeat(0D, {length - 1} - nvl(array_max(sorted.slot), -1))"
     return F.expr(computed_once("sorted", f"sort_array({entries})", f"concat(flatten({filled}), {padding})"))

@@ -1,4 +1,4 @@
-"""Models that judge an article by its content-analysis scores. They learn from the past and score what came later.
+"""Models that assess an article by its content-analysis scores. They learn from the past and score later ones.
 
 Of the thousands of dimensions, one pass over all training rows picks those most correlated with the target. The
 model is then fitted to all training rows on short vectors, so nothing that is broadcast grows with the data.
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from newsgraph.functions.scores import WORD_COUNT_PREFIX
 from newsgraph.functions.times import in_utc
 from newsgraph.functions.values import is_finite, non_empty
-from newsgraph.functions.vectors import dense_array
 from newsgraph.operators.correlation import sparse_correlations
 from newsgraph.operators.materialise import materialise
 from newsgraph.sources.tables import Tables, read_articles
@@ -60,15 +59,20 @@ def _strongest_dimensions(training: DataFrame, scale: Scale, count: int) -> list
 
 
 def _with_features(records: DataFrame, scale: Scale, dimensions: list[str]) -> DataFrame:
-    """Add the list ``features``, with one number for each of the dimensions."""
+    """Add the list ``features``, from a record's first finite score for each of the dimensions."""
 
-    def slotted(entry: Column) -> Column:
-        slot = F.array_position(F.lit(dimensions), entry["dim_id"]).cast("int") - 1
-        return F.struct(slot.alias("slot"), scale(entry["dim_id"], entry["score"]).alias("weight"))
+    def features(known: Column) -> Column:
+        def feature(dim_id: Column) -> Column:
+            position = F.array_position(known["ids"], dim_id).cast("int")
+            return F.coalesce(F.get(known["values"], position - 1), F.lit(0.0))
 
-    known = F.filter("scores", lambda entry: entry["dim_id"].isin(dimensions) & is_finite(entry["score"]))
-    entries = records.withColumn("entries", F.transform(known, slotted))
-    return entries.withColumn("features", dense_array("entries", len(dimensions)))
+        return F.transform(F.lit(dimensions), feature)
+
+    usable = F.filter("scores", lambda entry: entry["dim_id"].isin(dimensions) & is_finite(entry["score"]))
+    values = F.transform("usable", lambda entry: scale(entry["dim_id"], entry["score"]))
+    # The list of one element has the scores scaled once per record rather than once per dimension.
+    known = F.array(F.struct(F.col("usable.dim_id").alias("ids"), values.alias("values")))
+    return records.withColumn("usable", usable).withColumn("features", F.transform(known, features)[0])
 
 
 def _examples(training: DataFrame) -> DataFrame:

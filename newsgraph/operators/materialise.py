@@ -30,12 +30,11 @@ def materialise_as_table(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Rows with their number and their size in memory."""
+    """Rows with their number and their size in memory, or upper bounds for both."""
 
     rows: DataFrame
     count: int
     size_bytes: int
-    widest_row_bytes: int
 
     @property
     def fits_broadcast(self) -> bool:
@@ -50,8 +49,7 @@ class Measured:
 
     def derive(self, rows: DataFrame, at_most_times: int) -> Measured:
         """Rows known to be at most a multiple of these in size. They are only measured if that may be too much."""
-        limits = (figure * at_most_times for figure in (self.count, self.size_bytes, self.widest_row_bytes))
-        bounded = Measured(rows, *limits)
+        bounded = Measured(rows, self.count * at_most_times, self.size_bytes * at_most_times)
         return bounded if bounded.fits_broadcast else measure(rows)
 
     def named(self, *columns: str) -> Measured:
@@ -75,5 +73,4 @@ def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materiali
     # An Observation would save the second pass, but in Spark 4.1 it leaves the session unable to apply ML models.
     stored = store(rows)
     width = " + ".join(["8L", *(_bytes_of(f"`{column.name}`", column.dataType) for column in rows.schema)])
-    figures = stored.selectExpr("count(*)", f"nvl(sum({width}), 0)", f"nvl(max({width}), 0)").first()
-    return Measured(stored, *figures)
+    return Measured(stored, *stored.selectExpr("count(*)", f"nvl(sum({width}), 0)").first())

@@ -1,7 +1,4 @@
-"""Algorithms on an undirected weighted graph, given as rows (``first``, ``second``, ``weight``), one per edge.
-
-Each iteration joins one value per node to the edges, which are computed once, and aggregates by neighbour.
-"""
+"""Algorithms on an undirected weighted graph, given as rows (``first``, ``second``, ``weight``), one per edge."""
 
 from collections.abc import Callable
 from functools import reduce
@@ -10,79 +7,101 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgraph.operators.materialise import Measured, materialise, measure
+from newsgraph.operators.materialise import materialise, measure
 from newsgraph.operators.ranks import leading_value
 from newsgraph.operators.skew import SALT, HotKeys, join_lookup
-from newsgraph.settings import broadcast_bytes, shuffle_partitions
+from newsgraph.settings import shuffle_partitions
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _LEVELS_PER_CHECKPOINT = 32
 
-
-def _arcs(links: DataFrame) -> DataFrame:
-    both_ways = "array(struct(first AS node, second AS neighbour), struct(second AS node, first AS neighbour))"
-    return links.selectExpr(f"inline({both_ways})", "weight")
-
-
-def _place(arcs: DataFrame, nodes: Measured, tasks: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Partition the arcs so that no iteration shuffles them, and say how values then reach them.
-
-    Values that fit are broadcast to arcs grouped by neighbour; a hub then has no more arcs than there are such
-    values. Otherwise the values travel to arcs grouped by node, with those of hubs spread over several tasks.
-    """
-    if nodes.count * nodes.widest_row_bytes <= broadcast_bytes(arcs.sparkSession):
-        by_neighbour = arcs.repartition(tasks, "neighbour")
-        return by_neighbour, lambda values: by_neighbour.join(F.broadcast(values), "node")
-    hubs = HotKeys(arcs, ["node"])
-    by_node = hubs.scatter(arcs).repartition(shuffle_partitions(arcs.sparkSession), "node", SALT)
-    return by_node, lambda values: by_node.join(hubs.replicate(values).hint("shuffle_hash"), ["node", SALT])
-
-
-def _iterate(
-    arcs: DataFrame, start: Measured, tasks: int, iterations: int, gather: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Update per-node values, which must never be wider than the widest row of ``start``."""
-    placed, send = _place(arcs, start, tasks)
-    values = start.rows
-    try:
-        has_arcs = placed.persist().count() > 0
-        for done in range(1, iterations + 1) if has_arcs else ():
-            values = gather(send(values)).withColumnRenamed("neighbour", "node")
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                values = materialise(values)
-    finally:
-        placed.unpersist()
-    return values
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _arcs(links: DataFrame, first: str = "first", second: str = "second") -> DataFrame:
+    both_ways = F.array(F.struct(first, second), F.struct(F.col(second).alias(first), F.col(first).alias(second)))
+    return links.select(F.inline(both_ways).alias("node", "neighbour"), "weight")
+
+
+class _Network:
+    """A graph whose nodes are numbered in the order of their names, since numbers join and group much faster."""
+
+    def __init__(self, links: DataFrame):
+        edges = measure(links)
+        self.nodes = measure(
+            _arcs(edges.rows)
+            .groupBy(F.col("node").alias("name"))
+            .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"), F.max("weight").alias("heaviest"))
+            .orderBy("name")
+            .select("name", F.monotonically_increasing_id().alias("node"), "degree", "strength", "heaviest")
+        )
+        numbered = edges.rows
+        for end in ("first", "second"):
+            numbered = join_lookup(numbered, self.nodes.named(end, f"{end}_no"), [end])
+        self.arcs = _arcs(numbered if self.nodes.fits_broadcast else materialise(numbered), "first_no", "second_no")
+        self._tasks = edges.tasks
+
+    def _place(self, arcs: DataFrame) -> tuple[DataFrame, Step]:
+        """Partition the arcs so that no iteration shuffles them, and say how values then reach them.
+
+        Values that fit are broadcast to arcs grouped by neighbour; a hub then has no more arcs than there are such
+        values. Otherwise the values travel to arcs grouped by node, with those of hubs spread over several tasks.
+        """
+        if self.nodes.fits_broadcast:
+            by_neighbour = arcs.repartition(self._tasks, "neighbour")
+            return by_neighbour, lambda values: by_neighbour.join(F.broadcast(values), "node")
+        hubs = HotKeys(arcs, ["node"])
+        by_node = hubs.scatter(arcs).repartition(shuffle_partitions(arcs.sparkSession), "node", SALT)
+        return by_node, lambda values: by_node.join(hubs.replicate(values).hint("shuffle_hash"), ["node", SALT])
+
+    def iterate(self, arcs: DataFrame, values: DataFrame, iterations: int, gather: Step) -> DataFrame:
+        """Repeatedly send one row per node along the arcs and ``gather`` new ones by neighbour.
+
+        The rows must be no wider than those of ``nodes``, whose size decides whether they are broadcast.
+        """
+        placed, send = self._place(arcs)
+        try:
+            placed.persist().count()
+            for done in range(1, iterations + 1):
+                values = gather(send(values)).withColumnRenamed("neighbour", "node")
+                if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                    values = materialise(values)
+        finally:
+            placed.unpersist()
+        return values
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank from a uniform start: (``node``, ``degree``, ``rank``), the ranks summing to 1."""
-    edges = measure(links)
-    arcs = _arcs(edges.rows)
-    # Every edge runs both ways, so each round can recount these instead of joining them back in.
-    totals = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
-    start = measure(arcs.groupBy("node").agg(*totals, F.lit(1.0).alias("mass")))
+    """Weighted PageRank from a uniform start: (``name``, ``degree``, ``rank``), the ranks summing to 1."""
+    network = _Network(links)
     mass = (1 - damping + damping * F.sum(F.col("mass") * F.col("weight") / F.col("strength"))).alias("mass")
-    final = _iterate(arcs, start, edges.tasks, iterations, lambda sent: sent.groupBy("neighbour").agg(*totals, mass))
-    return final.select("node", "degree", (F.col("mass") / start.count).alias("rank"))
+    # Every edge runs both ways, so an iteration can recount the strength instead of joining it back in.
+    strength = F.sum("weight").alias("strength")
+    start = network.nodes.rows.selectExpr("node", "strength", "1D AS mass")
+    final = network.iterate(network.arcs, start, iterations, lambda sent: sent.groupBy("neighbour").agg(strength, mass))
+    rank = (F.col("mass") / network.nodes.count).alias("rank")
+    return network.nodes.rows.join(final, "node").select("name", "degree", rank)
 
 
 def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
-    """Synchronous label propagation: (``node``, ``label``).
+    """Synchronous label propagation: (``name``, ``label``, ``members``), the last counting the label's nodes.
 
     Neighbours vote with the weight of their edge, and a node votes for its own label with that of its heaviest
     edge, which keeps two nodes from swapping labels for ever. Ties go to the smallest label.
     """
-    edges = measure(links)
-    arcs = _arcs(edges.rows)
-    start = measure(arcs.groupBy("node").agg(F.max("weight").alias("heaviest")).withColumn("label", F.col("node")))
-    loops = start.rows.selectExpr("node", "node AS neighbour", "heaviest AS weight")
-    votes, winner = F.sum("weight").alias("votes"), leading_value("label", "votes").alias("label")
+    network = _Network(links)
+    nodes = network.nodes.rows
+    votes, winner = F.sum("weight").alias("votes"), leading_value("choice", "votes").alias("choice")
 
     def gather(sent: DataFrame) -> DataFrame:
-        return sent.groupBy("neighbour", "label").agg(votes).groupBy("neighbour").agg(winner)
+        return sent.groupBy("neighbour", "choice").agg(votes).groupBy("neighbour").agg(winner)
 
-    return _iterate(arcs.unionByName(loops), start, edges.tasks, iterations, gather).select("node", "label")
+    voters = network.arcs.union(nodes.select("node", "node", "heaviest"))
+    final = network.iterate(voters, nodes.selectExpr("node", "node AS choice"), iterations, gather)
+    sizes = final.groupBy("choice").agg(F.count("*").alias("members"))
+    labels = sizes.join(nodes.selectExpr("node AS choice", "name AS label"), "choice")
+    labelled = join_lookup(nodes.join(final, "node"), network.nodes.derive(labels, 1), ["choice"])
+    return labelled.select("name", "label", "members")
 
 
 def breadth_first(links: DataFrame, origin: str) -> DataFrame:
@@ -95,8 +114,8 @@ def breadth_first(links: DataFrame, origin: str) -> DataFrame:
         if not frontier.count:
             return reduce(DataFrame.unionByName, levels)
         # In an undirected graph, a neighbour that was seen before lies on this level or the one before it.
-        seen = previous.rows.unionByName(frontier.rows).select("node", "hops", "via")
-        reached = join_lookup(arcs, frontier, ["node"], "semi").selectExpr("neighbour", str(hops), "node")
+        seen = previous.rows.union(frontier.rows)
+        reached = join_lookup(arcs, frontier, ["node"], "semi").select("neighbour", F.lit(hops), "node")
         nearest = seen.union(reached).groupBy("node").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
         previous, frontier = frontier, measure(nearest.where(F.col("hops") == hops))
         levels.append(frontier.rows)

@@ -21,8 +21,8 @@ WHOLE_LINE = 0
 
 
 def has_all_fields() -> Column:
-    """Whether the column ``line`` has exactly 27 fields, without splitting it."""
-    return F.col("line").rlike(rf"^(?:[^\t]*+\t){{{FIELD_COUNT - 1}}}[^\t]*+\z")
+    """Whether the column ``line`` has exactly 27 fields."""
+    return F.size(F.split("line", "\t")) == FIELD_COUNT
 
 
 def _with_typed_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,10 +4,9 @@ A write to the store is all or nothing, and each record notes the file it came f
 the store alone which pending files an earlier run stored before it stopped, and may be repeated at any point.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +22,23 @@ from newsgraph.functions.filenames import (
     is_record_file,
 )
 from newsgraph.functions.values import empty_as_null, sum_or_zero
-from newsgraph.operators.materialise import materialise, measure
+from newsgraph.operators.materialise import materialise
 from newsgraph.operators.skew import join_lookup
 from newsgraph.parsing.records import has_bad_value, parse_and_check_lines
 from newsgraph.plans.batches import pending_files, plan_batches
 from newsgraph.plans.metrics import ledger_entries
 from newsgraph.reporting import log, report_each
+from newsgraph.schema import TEXT, struct
 from newsgraph.sources.filesystem import output_folder
 from newsgraph.sources.landing import read_landed_lines
 from newsgraph.sources.ledger import report_ledger
 from newsgraph.sources.store import RecordStore, day_folder, file_day, filed_by_name, share_out
 from newsgraph.sources.tables import Tables, read_table
+from newsgraph.sources.versioned import empty_frame
 from newsgraph.sources.warehouse import Warehouse
 
-# One job loads many batches at once, so that it fills the cluster; a long backfill commits after this many.
-BATCHES_PER_WRITE = 1000
+# One job loads many batches at once, so that it fills the cluster; a long backfill commits after this many files.
+FILES_PER_WRITE = 20_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def to_records(lines: DataFrame, period: str) -> DataFrame:
     return checked.withColumns(origin).drop("line")
 
 
-def judge_batches(lines: DataFrame, period: str) -> DataFrame:
+def check_batches(lines: DataFrame, period: str) -> DataFrame:
     """Count the lines of each batch and those with an unreadable value, any of which refuses the batch."""
     return (
         parse_and_check_lines(lines)
@@ -76,7 +77,7 @@ def judge_batches(lines: DataFrame, period: str) -> DataFrame:
 
 def store_clean_batches(store: RecordStore, lines: DataFrame, period: str) -> DataFrame:
     """Strict mode: store the batches without an unreadable value, report the others, and return all verdicts."""
-    verdicts = materialise(judge_batches(lines, period))
+    verdicts = materialise(check_batches(lines, period))
     report_each("Refused batch", verdicts.where("NOT accepted").select("family", "batch_key", "bad_lines"))
     batch = {"family": file_family(), "batch_key": batch_key(period)}
     clean = join_lookup(lines.withColumns(batch), verdicts.where("accepted").select(*batch), list(batch), "semi")
@@ -84,13 +85,28 @@ def store_clean_batches(store: RecordStore, lines: DataFrame, period: str) -> Da
     return verdicts
 
 
-def _store_files(
-    store: RecordStore, landing_dir: str, names: set[str], days: Collection[str], period: str, strict: bool
-) -> None:
-    stored = store.read(days).where(is_among(names)).select("file_name").distinct()
-    missing = names - {row.file_name for row in stored.collect()}
-    log.info("Loading %d files; an earlier run stored %d more", len(missing), len(names) - len(missing))
-    lines = read_landed_lines(store.root.spark, landing_dir, missing)
+def _writes(pending: DataFrame, period: str) -> Iterator[dict[str, str]]:
+    """The names and day folders of the files of each write: whole batches, oldest first."""
+    batches = plan_batches(pending.selectExpr("file_name", "bigint(size_mb * 1000000) AS size_bytes"), [period])
+    filed = filed_by_name(batches.withColumn("file_name", F.col("file_names")[0]))
+    files = {}
+    for names, day in filed.orderBy("batch_key").select("file_names", day_folder()).toLocalIterator():
+        files |= dict.fromkeys(names, day)
+        if len(files) >= FILES_PER_WRITE:
+            yield files
+            files = {}
+    if files:
+        yield files
+
+
+def _stored_records(store: RecordStore, files: Mapping[str, str]) -> DataFrame:
+    return store.read(set(files.values())).where(is_among(files))
+
+
+def _store_files(store: RecordStore, landing_dir: str, files: Mapping[str, str], period: str, strict: bool) -> None:
+    stored = {row.file_name for row in _stored_records(store, files).select("file_name").distinct().collect()}
+    log.info("Loading %d files, of which an earlier run stored %d", len(files), len(stored))
+    lines = read_landed_lines(store.root.spark, landing_dir, files.keys() - stored)
     if lines.isEmpty():
         return
     if strict:
@@ -99,19 +115,6 @@ def _store_files(
         store.append(to_records(lines, period))
 
 
-def _store_pending(store: RecordStore, landing_dir: str, pending: DataFrame, period: str, strict: bool) -> set[str]:
-    """Store the pending files, oldest first, and return the folders they belong to."""
-    batches = plan_batches(pending.selectExpr("file_name", "bigint(size_mb * 1000000) AS size_bytes"), [period])
-    filed = filed_by_name(batches.withColumn("file_name", F.col("file_names")[0]))
-    queue = filed.orderBy("batch_key").select("file_names", day_folder().alias("day")).toLocalIterator()
-    all_days = set()
-    while write := list(islice(queue, BATCHES_PER_WRITE)):
-        days = {batch.day for batch in write}
-        _store_files(store, landing_dir, {name for batch in write for name in batch.file_names}, days, period, strict)
-        all_days |= days
-    return all_days
-
-
 def load_pending_files(
     warehouse: Warehouse, landing_dir: str, run_at: datetime, period: str = "daily", strict: bool = False
 ) -> LoadReport:
@@ -122,17 +125,22 @@ def load_pending_files(
     """
     check_period(period)
     store, ledger = warehouse.store, warehouse.ledger
-    pending = measure(pending_files(warehouse.download_metrics.read(), ledger.published.read(), ledger.staging.read()))
-    days = _store_pending(store, landing_dir, pending.rows, period, strict)
+    entered = ledger.published.read(), ledger.staging.read()
+    pending = materialise(pending_files(warehouse.download_metrics.read(), *entered))
+
+    files_pending, stored = 0, empty_frame(warehouse.spark, struct(file_name=TEXT))
+    for files in _writes(pending, period):
+        _store_files(store, landing_dir, files, period, strict)
+        files_pending += len(files)
+        stored = stored.union(_stored_records(store, files).select("claimed_file"))
 
-    stored = store.read(days).groupBy("file_name", "claimed_file").count().join(pending.rows, "file_name", "semi")
-    counts = stored.groupBy(F.col("claimed_file").alias("file_name")).agg(F.sum("count").alias("total_rows"))
-    claims = materialise(counts.join(pending.rows, "file_name", "left"))
+    counts = stored.groupBy("file_name").agg(F.count("*").alias("total_rows"))
+    claims = materialise(counts.join(pending, "file_name", "left"))
     lines_stored, new_entries = claims.agg(sum_or_zero("total_rows"), F.count("file_ts")).first()
     if new_entries:
         ledger.stage(ledger_entries(claims.dropna(subset="file_ts"), run_at))
     ledger.publish()
-    return LoadReport(pending.count, lines_stored, report_ledger(ledger.published.read()))
+    return LoadReport(files_pending, lines_stored, report_ledger(ledger.published.read()))
 
 
 def summarise_store(store: RecordStore, *by: str) -> DataFrame:

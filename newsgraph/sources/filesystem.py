@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from newsgraph.settings import is_local
+
 
 class Folder:
     """A folder on the file system that its URI names. It need not exist, and it cannot be removed."""
@@ -105,7 +106,7 @@ def checkpoint_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not shared and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or _local_folder(spark).uri)
     return Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir())

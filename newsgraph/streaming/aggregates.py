@@ -1,45 +1,66 @@
-"""Live tables over the feed. No row is dropped for lateness, so none depends on the order in which rows arrive."""
+"""Live tables over the feed.
+
+No row is dropped for lateness, so no table depends on the order in which rows arrive. The windowed ones can instead
+be given a ``max_lateness`` such as ``"30 days"``, after which a window is final and its state is released.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.functions.filenames import PERIOD_SECONDS, file_family, file_time, is_record_file
-from newsgraph.functions.values import distinct_values, finite_tone, non_empty
+from newsgraph.functions.values import distinct_values, finite_tone, is_dated, non_empty
 from newsgraph.parsing.records import has_all_fields
 from newsgraph.streaming.runner import CATCH_UP, Pace, keep_current, read_table_stream
 
 
+def _within(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
+    return rows.withWatermark(time, max_lateness) if max_lateness else rows
+
+
 def stream_period_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Count each family's lines per quarter-hour, hour and day, by the time in the name of their file."""
-    seconds = F.col("seconds")
+    lines = (
+        read_table_stream(spark, data_dir, "feed_lines", pace)
+        .where(is_record_file())
+        .select(file_family().alias("family"), file_time().alias("file_ts"), (~has_all_fields()).alias("is_corrupt"))
+    )
+    seconds = F.unix_seconds("file_ts")
     windows = (
-        F.struct(F.lit(period).alias("batch_period"), F.timestamp_seconds(seconds - F.pmod(seconds, length)))
+        F.struct(F.lit(period), F.timestamp_seconds(seconds - F.pmod(seconds, length)))
         for period, length in PERIOD_SECONDS.items()
     )
     key = ["batch_period", "window_start", "family"]
+    # The shorter windows nest in their day, so one aggregation serves all periods and expires them together.
     counts = (
-        read_table_stream(spark, data_dir, "feed_lines", pace)
-        .where(is_record_file())
-        .select(file_family(), F.unix_seconds(file_time()), ~has_all_fields())
-        .toDF("family", "seconds", "is_corrupt")
+        _within(lines, "file_ts", max_lateness)
         .select("*", F.inline(F.array(*windows)).alias("batch_period", "window_start"))
-        .groupBy(key)
+        .groupBy(F.window("file_ts", "1 day"), *key)
         .agg(F.count("*").alias("line_count"), F.count_if("is_corrupt").alias("corrupt_lines"))
     )
-    return keep_current(counts, key, output, pace)
+    return keep_current(counts.drop("window"), key, output, pace)
 
 
 def stream_theme_tone(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Each theme's volume and tone over 24 hours, in windows that start every six hours."""
+    records = read_table_stream(spark, data_dir, "articles", pace).where(is_dated())
     moving = (
-        read_table_stream(spark, data_dir, "articles", pace)
-        .select("published_at", finite_tone().alias("tone"), F.explode(distinct_values("themes_v1")).alias("theme"))
-        .groupBy(F.window("published_at", "24 hours", "6 hours")["start"].alias("window_start"), "theme")
+        _within(records.select("published_at", "themes_v1", finite_tone().alias("tone")), "published_at", max_lateness)
+        .withColumn("theme", F.explode(distinct_values("themes_v1")))
+        .groupBy(F.window("published_at", "24 hours", "6 hours"), "theme")
         .agg(F.count("*").alias("records"), F.avg("tone").alias("avg_tone"))
+        .selectExpr("window.start AS window_start", "theme", "records", "avg_tone")
     )
     return keep_current(moving, ["window_start", "theme"], output, pace)
 
@@ -52,7 +73,7 @@ def stream_document_register(
     latest_first = F.struct(-F.unix_micros("published_at"), title.isNull(), title.alias("title"))
     register = (
         read_table_stream(spark, data_dir, "articles", pace)
-        .where(F.col("published_at").isNotNull() & non_empty("doc_id"))
+        .where(is_dated() & non_empty("doc_id"))
         .groupBy("doc_id")
         .agg(
             F.min("published_at").alias("first_seen"),

@@ -6,7 +6,7 @@ from newsgraph.functions.filenames import check_period
 from newsgraph.plans.ingest import to_records
 from newsgraph.sources.landing import stream_landed_lines
 from newsgraph.sources.store import RecordStore
-from newsgraph.streaming.runner import CATCH_UP, Pace, run_stream
+from newsgraph.streaming.runner import CATCH_UP, PROGRESS, Pace, run_stream
 
 
 def ingest_landing_folder(store: RecordStore, landing_dir: str, period: str = "daily", pace: Pace = CATCH_UP) -> None:
@@ -15,6 +15,8 @@ def ingest_landing_folder(store: RecordStore, landing_dir: str, period: str = "d
     The store notes the number of each micro-batch in the same commit as its records, and so skips a replayed one.
     """
     check_period(period)
+    if store.log.snapshot().batch_id >= 0 and not store.root.has(PROGRESS):
+        raise FileNotFoundError(f"{store.root.uri} has lost its {PROGRESS}, so new files cannot be told from old ones")
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
         store.append(to_records(lines, period), batch_id)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from newsgraph.settings import with_defaults
+from newsgraph.settings import is_local, shuffle_partitions, with_defaults
 from newsgraph.sources.commits import WRITE_NO
 from newsgraph.sources.filesystem import Folder, output_folder
 from newsgraph.sources.landing import stream_options
 from newsgraph.sources.tables import TABLES
 from newsgraph.sources.versioned import VersionedTable, read_folders
 
-# Late rows are never dropped, so state is never evicted: it belongs on disk rather than on the heap.
+# By default no row is too late, so state is never evicted: it belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +24,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+PROGRESS = "_progress"
 UPDATES_PER_REWRITE = 32
 
 
@@ -50,12 +51,15 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace)
 
 def run_stream(writer: DataStreamWriter, root: Folder, pace: Pace) -> None:
     """Run a stream from where it last stopped. Its progress is kept beside its output, under ``root``."""
+    spark, cores = root.spark, root.spark.sparkContext.defaultParallelism
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    # Every shuffle partition has a state store of its own, which adaptive execution cannot merge.
+    state_stores = {"spark.sql.shuffle.partitions": str(cores if is_local(spark) else shuffle_partitions(spark))}
     # Spark would otherwise start a task for every file of a micro-batch just to look up its size.
-    cores = root.spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-    with with_defaults(root.spark, _STATE_ON_DISK | listing):
-        writer.option("checkpointLocation", root.child("_progress").uri).trigger(**trigger).start().awaitTermination()
+    with with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}):
+        with with_defaults(spark, _STATE_ON_DISK | state_stores):
+            query = writer.option("checkpointLocation", root.child(PROGRESS).uri).trigger(**trigger).start()
+        query.awaitTermination()
 
 
 class UpsertTable:

@@ -127,7 +127,9 @@ def test_stored_records_equal_the_parsed_lines(landing, warehouse, load, odd_dir
         (VersionedTable, "clear", True),
     ],
 )
-def test_a_stopped_load_resumes_without_losing_or_doubling(landing, warehouse, load, monkeypatch, owner, step, has_ledger):
+def test_a_stopped_load_resumes_without_losing_or_doubling(
+    landing, warehouse, load, monkeypatch, owner, step, has_ledger
+):
     write_lines(landing / FIRST, own_lines(FIRST, 1))
     if has_ledger:
         load()
@@ -147,7 +149,7 @@ def test_a_stopped_load_resumes_without_losing_or_doubling(landing, warehouse, l
 
 
 def test_a_long_backfill_commits_in_several_writes(landing, warehouse, load, monkeypatch):
-    monkeypatch.setattr(ingest, "BATCHES_PER_WRITE", 2)
+    monkeypatch.setattr(ingest, "FILES_PER_WRITE", 2)
     for name in (LATE, FIRST, SECOND, THIRD):
         write_lines(landing / name, own_lines(name, 1) + own_lines(THIRD, 1))
     load(period="hourly")

@@ -47,7 +47,7 @@ def test_even_exact_copies_of_a_hot_key_are_spread(skewed, as_if_large):
 
 def test_the_measured_size_includes_nested_text(spark):
     measured = measure(spark.range(4).selectExpr("array(struct(repeat('x', 1000 * id)), NULL) AS nested"))
-    assert measured.count == 4 and 6000 < measured.size_bytes < 7000 and 3000 < measured.widest_row_bytes < 3200
+    assert measured.count == 4 and 6000 < measured.size_bytes < 7000
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):

@@ -11,10 +11,21 @@ from pyspark.errors import StreamingQueryException
 from newsgraph.plans.ingest import summarise_store
 from newsgraph.sources.filesystem import Folder
 from newsgraph.sources.store import RecordStore
+from newsgraph.sources.tables import TABLES
 from newsgraph.streaming import aggregates, aggregates_sql, alerts, alerts_sql, ledger, ledger_sql, runner
 from newsgraph.streaming.ingest import ingest_landing_folder
 from newsgraph.streaming.runner import Pace
-from tests.support import Stop, assert_matches_sql, files_under, job_name, own_lines, tuples_of, write_lines
+from tests.support import (
+    Stop,
+    arrow_table,
+    assert_matches_sql,
+    files_under,
+    job_name,
+    own_lines,
+    tuples_of,
+    utc,
+    write_lines,
+)
 
 STREAMS = [
     (aggregates.stream_period_counts, aggregates_sql.STREAM_PERIOD_COUNTS_SQL, "feed_lines"),
@@ -56,6 +67,25 @@ def test_late_rows_restarts_and_replays_change_nothing(spark, odd_dir, tmp_path,
     assert_matches_sql(arrive_and_run(1), sql, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "counted", "windows"),
+    [
+        (aggregates.stream_period_counts, "feed_lines", "line_count", 3),
+        (aggregates.stream_theme_tone, "articles", "records", 4),
+    ],
+)
+def test_windows_older_than_the_allowed_lateness_are_final(spark, tmp_path, job, source, counted, windows):
+    (tmp_path / f"{source}.parquet").mkdir()
+    for arrival, days in enumerate([(1, 20), (1, 19)]):
+        rows = [
+            {"file_name": f"202403{day:02}000000.kg.csv", "published_at": utc(2024, 3, day), "themes_v1": ["TRADE"]}
+            for day in days
+        ]
+        pq.write_table(arrow_table(TABLES[source], rows), tmp_path / f"{source}.parquet/{arrival}.parquet")
+        result = job(spark, str(tmp_path), str(tmp_path / "output"), max_lateness="7 days")
+    assert tuples_of(result.groupBy().sum(counted)) == [(3 * windows,)]
+
+
 def test_too_many_searches_to_broadcast_raise_the_same_alerts(spark, odd_dir, as_if_large):
     assert_matches_sql(alerts.stream_search_alerts(spark, odd_dir), alerts_sql.STREAM_SEARCH_ALERTS_SQL, odd_dir)
 
@@ -96,3 +126,7 @@ def test_landed_files_are_stored_exactly_once(spark, tmp_path):
     before = files_under(tmp_path)
     ingest_landing_folder(store, str(landing))
     assert files_under(tmp_path) == before
+
+    shutil.copytree(tmp_path / "store", tmp_path / "restored", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(FileNotFoundError, match="_progress"):
+        ingest_landing_folder(RecordStore(Folder(spark, tmp_path / "restored")), str(landing))

@@ -82,21 +82,23 @@ def publication_lag(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def _normalised(host: Column) -> Column:
+def _lowered(host: str) -> Column:
     """Only ASCII letters are lowered, so that the result does not depend on a Unicode version or a locale."""
-    return F.regexp_replace(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), r"^www\.", "")
+    by_table = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(host) == F.length(host), F.lower(host)).otherwise(by_table).alias(host)
 
 
 def source_link_graph(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which outlets link to which other hosts, how often, and whether they are linked back."""
-    linked_host = F.regexp_extract("link", "^(?i:https?)://([^/?#:]*)", 1)
+    outlet = F.regexp_replace("source_name", r"^(?i:www\.)", "")
+    linked_hosts = F.regexp_extract_all("extras.links", F.lit(r"(?:^|;)(?i:https?://(?:www\.)?)([^/?#:;]*)"), 1)
     either_way = Window.partitionBy(F.least("from_host", "to_host"), F.greatest("from_host", "to_host"))
     return (
         _outlet_records(spark, tables)
         .where(non_empty("extras.links"))
-        .select(_normalised(F.col("source_name")).alias("from_host"), "doc_id", "extras.links")
-        .withColumn("link", F.explode(F.split("links", ";")))
-        .withColumn("to_host", F.explode(F.array(_normalised(linked_host))))
+        .withColumn("from_host", outlet)
+        .withColumn("to_host", F.explode(linked_hosts))
+        .select(_lowered("from_host"), _lowered("to_host"), "doc_id")
         .where(non_empty("from_host") & non_empty("to_host") & (F.col("from_host") != F.col("to_host")))
         .groupBy("from_host", "to_host")
         .agg(F.count("*").alias("links"), F.count_distinct(empty_as_null("doc_id")).alias("documents"))

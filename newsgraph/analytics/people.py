@@ -8,14 +8,11 @@ from newsgraph.functions.times import MICROS_PER_DAY, micros_between, utc_day_nu
 from newsgraph.functions.values import empty_as_null, finite_tone, is_dated, mean_tone, non_empty, tone_totals
 from newsgraph.operators.materialise import measure
 from newsgraph.operators.network import breadth_first, page_rank, propagate_labels
-from newsgraph.operators.pairs import documents_per_pair
+from newsgraph.operators.pairs import recurring_pairs
 from newsgraph.operators.ranks import top_per_group
 from newsgraph.operators.skew import join_lookup
 from newsgraph.sources.tables import Tables, read_articles
 
-# A single joint mention is taken for chance.
-MIN_SHARED_DOCUMENTS = 2
-
 
 def _documents_naming(spark: SparkSession, tables: Tables, people: int) -> DataFrame:
     return read_articles(spark, tables).where(non_empty("doc_id") & (F.array_size("persons_v2.person") >= people))
@@ -27,14 +24,14 @@ def _documents_per_person(spark: SparkSession, tables: Tables) -> DataFrame:
         .select("doc_id", F.explode(terms_of("person")).alias("person"))
         .groupBy("person")
         .agg(F.count_distinct("doc_id").alias("all_documents"))
-        .where(F.col("all_documents") >= MIN_SHARED_DOCUMENTS)
+        .where("all_documents > 1")
     )
 
 
 def _joint_mentions(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The edges of the network of people: (``first``, ``second``, ``weight``), weighted by shared documents."""
-    pairs = documents_per_pair(_documents_naming(spark, tables, people=2), terms_of("person"))
-    return pairs.where(F.col("documents") >= MIN_SHARED_DOCUMENTS).withColumnRenamed("documents", "weight")
+    """The edges of the network of people, weighted by shared documents. A single one is taken for chance."""
+    pairs = recurring_pairs(_documents_naming(spark, tables, people=2), terms_of("person"))
+    return pairs.withColumnRenamed("documents", "weight")
 
 
 def person_cooccurrence(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -50,10 +47,9 @@ def person_cooccurrence(spark: SparkSession, tables: Tables) -> DataFrame:
 def person_org_affinity(spark: SparkSession, tables: Tables, count: int = 3) -> DataFrame:
     """The organisations most often named with each person, and their share of the person's documents."""
     records = _documents_naming(spark, tables, people=1).where(F.array_size("orgs_v2.org") > 0)
-    pairs = documents_per_pair(records, terms_of("person"), terms_of("org")).toDF("person", "org", "documents")
-    shared = pairs.where(F.col("documents") >= MIN_SHARED_DOCUMENTS)
+    pairs = recurring_pairs(records, terms_of("person"), terms_of("org")).toDF("person", "org", "documents")
     return (
-        top_per_group(shared, ["person"], [F.desc("documents"), "org"], count)
+        top_per_group(pairs, ["person"], [F.desc("documents"), "org"], count)
         .join(_documents_per_person(spark, tables), "person")
         .selectExpr("person", "rank_no", "org", "documents", "documents / all_documents AS person_share")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsgraph.functions.geo import is_point, named_points
 from newsgraph.functions.mentions import countries
-from newsgraph.functions.offsets import landmarks, locate
+from newsgraph.functions.offsets import mentions_around
 from newsgraph.functions.times import utc_day_number, utc_week_start
 from newsgraph.functions.values import (
     empty_as_null,
@@ -136,21 +136,14 @@ def geo_grid(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def theme_location_proximity(spark: SparkSession, tables: Tables, max_distance: int = 500) -> DataFrame:
     """Tie each theme mention to the place named nearest to it in the text, and count them by theme and country."""
-    theme = F.col("themes_v2")[F.col("index")]
-
-    def neighbour(position: Column) -> Column:
-        place = F.get("places", position)
-        distance = F.abs(place["offset"] - theme["char_offset"])
-        return F.when(place.isNotNull(), F.struct(distance.alias("distance"), place.alias("place")))
-
-    # Structs compare by distance and then by offset, so a tie goes to the earlier place.
-    nearest = F.least(neighbour(F.col("preceding") - 1), neighbour(F.col("preceding")))
+    places = mentions_around("themes_v2.char_offset", "locations_v2", "country_code")
+    is_before = "place.after.gap IS NULL OR place.before.gap <= place.after.gap"
     return (
         read_articles(spark, tables, spread=True)
-        .select("themes_v2", landmarks("locations_v2", "country_code").alias("places"))
-        .select("*", F.inline(locate("themes_v2.char_offset", "places.offset")))
-        .select(theme["theme"].alias("theme"), nearest.alias("nearest"))
-        .where(non_empty("theme") & (F.col("nearest.distance") <= max_distance))
-        .groupBy("theme", F.col("nearest.place.label").alias("country_code"))
-        .agg(F.count("*").alias("mentions"), F.avg("nearest.distance").alias("avg_distance"))
+        .where(F.array_size("locations_v2.char_offset") > 0)
+        .select(F.inline(F.arrays_zip("themes_v2.theme", places.alias("place"))))
+        .selectExpr("theme", f"if({is_before}, place.before, place.after) AS nearest")
+        .where(non_empty("theme") & (F.col("nearest.gap") <= max_distance))
+        .groupBy("theme", F.col("nearest.label").alias("country_code"))
+        .agg(F.count("*").alias("mentions"), F.avg("nearest.gap").alias("avg_distance"))
     )

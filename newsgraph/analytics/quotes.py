@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgraph.functions.offsets import landmarks, locate
+from newsgraph.functions.offsets import mentions_around
 from newsgraph.functions.times import MICROS_PER_DAY, micros_between
 from newsgraph.functions.values import distinct_values, empty_as_null, is_dated, non_empty
 from newsgraph.operators.components import connected_components
@@ -18,27 +18,22 @@ def _quoted(records: DataFrame, *columns: str) -> DataFrame:
 
 def quote_attribution(spark: SparkSession, tables: Tables, max_gap: int = 500) -> DataFrame:
     """Attribute each quotation to the person named last before it, if within ``max_gap`` characters."""
-    quotation, speaker = F.col("quotations")[F.col("index")], F.get("people", F.col("preceding") - 1)
-    gap = quotation["char_offset"] - speaker["offset"]
+    people = mentions_around("quotations.char_offset", "persons_v2", "person")
+    quotations = F.arrays_zip("quotations.quote_text", people["before"].alias("person"))
+    speaker = F.when(F.col("quotation.person.gap") <= max_gap, F.col("quotation.person"))
     return (
         read_articles(spark, tables)
-        .where(F.col("quotations").isNotNull())
+        .where(F.array_size("quotations.quote_text") > 0)
+        .select("record_id", "doc_id", F.posexplode(quotations).alias("position", "quotation"))
+        .where(non_empty("quotation.quote_text"))
         .select(
             "record_id",
             "doc_id",
-            F.arrays_zip("quotations.char_offset", "quotations.quote_text").alias("quotations"),
-            landmarks("persons_v2", "person").alias("people"),
+            (F.col("position") + 1).alias("quote_no"),
+            "quotation.quote_text",
+            speaker["label"].alias("speaker"),
+            speaker["gap"].cast("int").alias("gap_chars"),
         )
-        .select("*", F.inline(locate("quotations.char_offset", "people.offset")))
-        .select(
-            "record_id",
-            "doc_id",
-            (F.col("index") + 1).alias("quote_no"),
-            quotation["quote_text"].alias("quote_text"),
-            F.when(gap <= max_gap, speaker["label"]).alias("speaker"),
-            F.when(gap <= max_gap, gap).cast("int").alias("gap_chars"),
-        )
-        .where(non_empty("quote_text"))
     )
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from newsgraph.functions.mentions import terms_of
 from newsgraph.functions.times import utc_date, utc_day_number, utc_week_start
-from newsgraph.functions.values import distinct_values, empty_as_null, finite_tone, is_dated, non_empty
+from newsgraph.functions.values import distinct_values, finite_tone, is_dated, non_empty
 from newsgraph.operators.lists import explode_marking_first
+from newsgraph.operators.pairs import TILE_LENGTH, expand_tiles, tiles
 from newsgraph.sources.tables import Tables, read_articles
 
 SPIKE_DAYS = 7
@@ -63,28 +64,33 @@ def theme_spikes(spark: SparkSession, tables: Tables, factor: float = 3, min_rec
 def approx_theme_reach(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate the documents, outlets and people that each theme reaches per week and, with a null week, overall.
 
-    Only HyperLogLog sketches are shuffled, and the overall figures come from merging those of the weeks.
+    Records are folded into HyperLogLog sketches, and the overall figures come from merging those of the weeks.
     """
 
-    def per_record(column: str) -> Column:
-        return F.when(F.coalesce("position", F.lit(0)) == 0, F.col(column))
+    def hashed(text: str) -> Column:
+        return F.when(non_empty(text), F.xxhash64(text))
 
-    def hashed(text: Column) -> Column:
-        return F.when(text.isNotNull(), F.xxhash64(text))
-
-    reached = {"documents": per_record("document"), "sources": per_record("source"), "people": F.col("person")}
-    return (
+    records = (
         read_articles(spark, tables, spread=True)
         .where(is_dated())
         .select(
             utc_week_start("published_at").alias("week_start"),
-            hashed(empty_as_null("doc_id")).alias("document"),
-            hashed(empty_as_null("source_name")).alias("source"),
+            hashed("doc_id").alias("document"),
+            hashed("source_name").alias("source"),
+            distinct_values("themes_v1").alias("themes"),
             F.transform(terms_of("person"), lambda person: F.xxhash64(person)).alias("people"),
-            "themes_v1",
+            (F.array_size("persons_v2.person") > TILE_LENGTH).alias("is_crowded"),
         )
-        .withColumn("theme", F.explode(distinct_values("themes_v1")))
-        .select("*", F.posexplode_outer("people").alias("position", "person"))
+    )
+    # The people of the few crowded records take a path of their own, on which copies of a record count once.
+    crowds = records.where("is_crowded").select("week_start", tiles("themes", "people")).distinct()
+    crowd_mentions = expand_tiles(crowds, within_one_list=False).toDF("week_start", "theme", "person")
+    mentions = records.withColumn("theme", F.explode("themes")).withColumn(
+        "person", F.explode_outer(F.when(~F.col("is_crowded"), F.col("people")))
+    )
+    reached = {"documents": "document", "sources": "source", "people": "person"}
+    return (
+        mentions.unionByName(crowd_mentions, allowMissingColumns=True)
         .groupBy("theme", "week_start")
         .agg(*(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in reached.items()))
         .groupingSets([["theme", "week_start"], ["theme"]], "theme", "week_start")

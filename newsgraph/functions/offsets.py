@@ -5,33 +5,26 @@ from pyspark.sql import functions as F
 
 from newsgraph.functions.values import computed_once
 
-_ANCHOR = -1
 
-
-def landmarks(mentions: str, member: str) -> Column:
-    """The mentions that have an offset and a non-empty ``member``, as a list of (offset, label) in text order.
-
-    Of several mentions at one offset, only the first in the list is kept. Offsets are widened, so that the
-    difference of two cannot overflow.
-    """
+def _landmarks(mentions: str, member: str) -> str:
     mark = f"struct(bigint(mention.char_offset) AS offset, position, mention.{member} AS label)"
     marks = f"transform(arrays_zip({mentions}.char_offset, {mentions}.{member}), (mention, position) -> {mark})"
     usable = f"sort_array(filter({marks}, mark -> mark.offset IS NOT NULL AND mark.label <> ''))"
-    firsts = "filter(marks, (mark, rank) -> rank = 0 OR mark.offset <> marks[rank - 1].offset)"
-    return F.expr(computed_once("marks", usable, f"transform({firsts}, mark -> struct(mark.offset, mark.label))"))
+    firsts = "filter(usable, (mark, rank) -> rank = 0 OR mark.offset <> usable[rank - 1].offset)"
+    return computed_once("usable", usable, firsts)
 
 
-def locate(offsets: str, anchors: str) -> Column:
-    """Find where each of ``offsets`` falls among ``anchors``, which must not hold nulls.
+def mentions_around(offsets: str, mentions: str, member: str) -> Column:
+    """For each of ``offsets``, the last mention at or ``before`` it and the first ``after`` it, as (gap, label).
 
-    Returns a list of (index, preceding): an offset's position in its list, from 0, and the number of anchors at or
-    before it. With sorted anchors, ``preceding - 1`` and ``preceding`` therefore index its two neighbours. A null
-    offset precedes all anchors.
+    Only mentions with an offset and a non-empty ``member``, the label, count, and of several at one offset only the
+    first in the list. Gap and label are null where there is none, and the gap is null for a null offset.
 
-    Both lists are sorted together once, so a record costs n log n steps rather than one per pair, and no shuffle.
+    The mentions are found by binary search, so a record costs n log n steps rather than one per pair, and no shuffle.
     """
-    anchor_marks = f"transform({anchors}, at -> struct(bigint(at) AS offset, {_ANCHOR} AS index))"
-    offset_marks = f"transform({offsets}, (at, index) -> struct(bigint(at) AS offset, index))"
-    merged = f"sort_array(concat(coalesce({anchor_marks}, array()), {offset_marks}))"
-    ranked = f"filter(transform({merged}, (mark, rank) -> struct(mark.index, rank)), mark -> mark.index <> {_ANCHOR})"
-    return F.expr(f"transform({ranked}, (mark, earlier) -> struct(mark.index, mark.rank - earlier AS preceding))")
+    steps = "transform(sequence(int(log2(greatest(size(marks), 1) + 0.5D)), 0), bit -> shiftleft(1, bit))"
+    advance = "(found, step) -> if(get(marks, found + step - 1).offset <= at, found + step, found)"
+    before = "struct(at - get(marks, found - 1).offset AS gap, get(marks, found - 1).label) AS before"
+    after = "struct(get(marks, found).offset - at AS gap, get(marks, found).label) AS after"
+    around = f"transform({offsets}, at -> aggregate(steps, 0, {advance}, found -> struct({before}, {after})))"
+    return F.expr(computed_once("marks", _landmarks(mentions, member), computed_once("steps", steps, around)))

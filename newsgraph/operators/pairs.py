@@ -7,11 +7,15 @@ before their pairs are formed, and long lists are cut into tiles that different
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsgraph.operators.lists import explode_kinds
 from newsgraph.operators.materialise import materialise
 from newsgraph.operators.skew import join_lookup
 
 TILE_LENGTH = 16
 
+# Above this many items, the pairs of a record are worth an extra pass to rule most of them out beforehand.
+LONG_LIST = 256
+
 
 def tiles(left: str, right: str | None = None) -> Column:
     """Generator: rows (``lefts``, ``rights``) that between them cover the pairs of two lists once.
@@ -29,8 +33,26 @@ def expand_tiles(tiled: DataFrame, within_one_list: bool) -> DataFrame:
     return (pairs.where("first < second") if within_one_list else pairs).drop("lefts", "rights")
 
 
-def documents_per_pair(rows: DataFrame, left: Column, right: Column | None = None) -> DataFrame:
-    """For each pair (``first``, ``second``), the number of distinct ``doc_id`` values of the rows naming both.
+def _by_document(listed: DataFrame, is_long: Column) -> DataFrame:
+    least, greatest = F.min("lists"), F.max("lists")
+    summary = least.alias("lists"), (least != greatest).alias("varies"), F.max(is_long).alias("has_long")
+    return materialise(listed.groupBy("doc_id").agg(*summary))
+
+
+def _shortened(listed: DataFrame, is_long: Column) -> DataFrame:
+    """Take out of long lists the items that only one document names, since no pair of theirs can recur."""
+    sides = listed.schema["lists"].dataType.names
+    identified = listed.withColumn("long_list", F.when(is_long, F.sha2(F.to_json("lists"), 256)))
+    items = explode_kinds(identified, {side: f"lists.{side}" for side in sides}, "item").drop("lists")
+    recurring = items.groupBy("kind", "item").agg((F.min("doc_id") != F.max("doc_id")).alias("recurs")).where("recurs")
+    kept = join_lookup(items.where(F.col("long_list").isNotNull()).distinct(), recurring, ["kind", "item"], "semi")
+    lists = (F.sort_array(F.collect_list(F.when(F.col("kind") == side, F.col("item")))).alias(side) for side in sides)
+    shortened = kept.groupBy("doc_id", "long_list").agg(F.struct(*lists).alias("lists"))
+    return identified.where(F.col("long_list").isNull()).unionByName(shortened).drop("long_list")
+
+
+def recurring_pairs(rows: DataFrame, left: Column, right: Column | None = None) -> DataFrame:
+    """The pairs (``first``, ``second``) that rows of at least two ``documents`` name, told apart by ``doc_id``.
 
     Most documents have the same lists in all their rows, and simply add one to each of their pairs. Only the others
     need their ``doc_id`` carried through a shuffle of pairs.
@@ -39,10 +61,13 @@ def documents_per_pair(rows: DataFrame, left: Column, right: Column | None = Non
     lists = F.struct(*(F.sort_array(side).alias(name) for name, side in sides.items()))
     listed = rows.select("doc_id", lists.alias("lists"))
     tile = tiles(*(f"lists.{name}" for name in sides))
+    is_long = sum(F.array_size(f"lists.{name}") for name in sides) > LONG_LIST
+
+    documents = _by_document(listed, is_long)
+    if not documents.where("has_long").isEmpty():
+        listed = materialise(_shortened(listed, is_long))
+        documents = _by_document(listed, is_long)
 
-    documents = materialise(
-        listed.groupBy("doc_id").agg(F.min("lists").alias("lists"), (F.min("lists") != F.max("lists")).alias("varies"))
-    )
     steady = documents.where("NOT varies").select(tile).groupBy("lefts", "rights").agg(F.count("*").alias("documents"))
     varied = join_lookup(listed, documents.where("varies").select("doc_id"), ["doc_id"], "semi").select("doc_id", tile)
     varied_pairs = expand_tiles(varied.distinct(), right is None).distinct()
@@ -51,4 +76,5 @@ def documents_per_pair(rows: DataFrame, left: Column, right: Column | None = Non
         .unionByName(varied_pairs.select("first", "second", F.lit(1).alias("documents")))
         .groupBy("first", "second")
         .agg(F.sum("documents").alias("documents"))
+        .where("documents > 1")
     )

@@ -71,17 +71,15 @@ def _archive_name() -> Column:
 def fetch_archives(chosen: DataFrame, held: DataFrame, archive_dir: str, mirror: str | None = None) -> DataFrame:
     """Download the archive of each chosen (``url``, ``file_name``) that is not held. Failed requests are skipped.
 
-    ``mirror`` is a web address or folder to take the archives from instead. Without one only web URLs are followed,
-    since the lists come from outside and must not make the cluster read its own storage.
+    ``mirror`` is a web address or folder to take the archives from instead.
     """
     spark = chosen.sparkSession
+    files = chosen.where(is_record_file()).groupBy("file_name").agg(F.max("url").alias("url"))
+    source, download = F.col("url"), transfer.download_from_web
     if mirror:
-        source = F.concat(F.lit(f"{_base_uri(spark, mirror)}/"), _archive_name())
-    else:
-        source = F.when(F.col("url").rlike(f"^({'|'.join(transfer.WEB_SCHEMES)})"), F.col("url")).otherwise("")
-    files = chosen.where(is_record_file()).groupBy("file_name").agg(F.max(source).alias("source"))
-    arguments = [F.col("source"), F.lit(_base_uri(spark, archive_dir)), _archive_name()]
-    outcome = _transfer(files.join(held, "file_name", "anti"), transfer.download, arguments, FETCHED)
+        source, download = F.concat(F.lit(f"{_base_uri(spark, mirror)}/"), _archive_name()), transfer.download
+    arguments = [source, F.lit(_base_uri(spark, archive_dir)), _archive_name()]
+    outcome = _transfer(files.join(held, "file_name", "anti"), download, arguments, FETCHED)
     return _with_held(outcome, files, held)
 
 

@@ -55,7 +55,8 @@ def to_records(lines: DataFrame, period: str) -> DataFrame:
 
     The lines are shuffled before they are parsed, while they are still compact.
     """
-    checked = parse_and_check_lines(share_out(filed_by_name(lines.select("file_name", "line")), batch_key(period)))
+    filed = filed_by_name(lines.select("file_name", "line"))
+    checked = parse_and_check_lines(share_out(filed, lines.count(), batch_key(period)))
     suffix = F.when(F.col("record_id.translingual"), TRANSLINGUAL_SUFFIX).otherwise(ENGLISH_SUFFIX)
     names_file = F.col("record_id").isNotNull() & F.left("line", F.lit(STAMP_DIGITS + 1)).rlike("^[0-9]{14}-")
     origin = {

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.functions.values import empty_as_null, sum_or_zero
-from newsgraph.operators.materialise import materialise
+from newsgraph.operators.materialise import materialise_as_table
 from newsgraph.operators.ranks import top_per_group
 from newsgraph.operators.skew import join_lookup
 from newsgraph.parsing.fields import typed_value
@@ -79,9 +79,9 @@ def compact_store(spark: SparkSession, tables: Tables, output: str | None = None
 
 
 def newest_issues(lines: DataFrame) -> DataFrame:
-    """The last (``record_id``, ``line``) for each well-formed id. Superseded lines are never parsed."""
+    """The last (``record_id``, ``line``) for each well-formed id, kept as a table so that the ids can be read alone."""
     well_formed = F.col("raw_id").rlike(r"^[0-9]{14}-T?[0-9]{1,9}\z") & has_all_fields()
-    return (
+    return materialise_as_table(
         lines.withColumn("raw_id", F.substring_index("line", "\t", 1))
         .where(well_formed)
         .groupBy(F.expr(typed_value("record_id", "raw_id")).alias("record_id"))
@@ -93,14 +93,14 @@ def merge_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
     """Replace or add to filed records by ``record_id``, noting each row's ``outcome``."""
     stored_ids = stored.select("record_id", F.lit(REPLACED).alias("outcome")).distinct()
     incoming = issues.join(stored_ids, "record_id", "left").fillna({"outcome": INSERTED})
-    parsed = parse_lines(share_out(filed_by_id(incoming).drop("record_id"))).drop("line")
+    parsed = parse_lines(share_out(filed_by_id(incoming).drop("record_id"), issues.count())).drop("line")
     kept = join_lookup(stored, issues.select("record_id"), ["record_id"], "anti").withColumn("outcome", F.lit(KEPT))
     return kept.hint("rebalance", *DAY_FOLDER.names).unionByName(parsed, allowMissingColumns=True)
 
 
 def upsert_lines(store: RecordStore, lines: DataFrame) -> None:
     """Merge raw lines (``line_id``, ``line``) into a store, rewriting only the days that gain or lose a record."""
-    issues = materialise(newest_issues(lines))
+    issues = newest_issues(lines)
     ids = issues.select("record_id")
     outdated = join_lookup(store.read().select("record_id", *DAY_FOLDER.names), ids, ["record_id"], "semi")
     days = day_folders(outdated.unionByName(filed_by_id(ids)))
@@ -109,7 +109,7 @@ def upsert_lines(store: RecordStore, lines: DataFrame) -> None:
 
 def upsert_reissued_records(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Write the records merged with the raw lines, the newest line of an id winning, and return each row's fate."""
-    issues = materialise(newest_issues(read_table(spark, tables, "feed_lines")))
+    issues = newest_issues(read_table(spark, tables, "feed_lines"))
     store = RecordStore(output_folder(spark, output), extra=struct(outcome=TEXT))
     store.replace(merge_issues(filed_by_id(read_articles(spark, tables)), issues))
     return store.read().select("record_id", "source_name", "doc_id", "outcome")

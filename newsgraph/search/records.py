@@ -42,8 +42,8 @@ def _find_in_either(spark: SparkSession, tables: Tables, v1: Column, v2: Column,
 
 
 def _sorted(found: DataFrame, order: Column) -> DataFrame:
-    """Ties are broken by document, so that a very common value is still sorted by many tasks."""
-    return found.orderBy(order, "doc_id")
+    """Ties are broken by document and by input partition, so that even many copies are sorted by many tasks."""
+    return found.orderBy(order, "doc_id", F.spark_partition_id())
 
 
 def _most_charged_first(found: DataFrame) -> DataFrame:

@@ -12,12 +12,18 @@ from newsgraph.functions.literals import read_stamp
 from newsgraph.functions.times import utc_date
 from newsgraph.parsing.records import list_faults
 from newsgraph.schema import INT, RECORD, TEXT, combined, struct
+from newsgraph.settings import shuffle_partitions
 from newsgraph.sources.commits import ANY_WRITE, WRITE_NO, CommitLog, Snapshot
 from newsgraph.sources.filesystem import Folder
 from newsgraph.sources.versioned import read_folders
 
 RECORDS_PER_FILE = 30_000
 
+# A task gets about one file's worth of lines, but even a small load is shared among a few tasks.
+_LINES_PER_TASK = 25_000
+_MIN_LINES_PER_TASK = 1_000
+_SMALL_LOAD_TASKS = 8
+
 DAY_FOLDER = struct(family=TEXT, year=INT, month=INT, day=INT)
 
 # What a load notes beside each record: the file it was read from, the file its id names, and what was wrong with it.
@@ -45,14 +51,16 @@ def filed_by_id(records: DataFrame) -> DataFrame:
     return _filed_under(records, family_name(F.col("record_id.translingual")), time)
 
 
-def share_out(lines: DataFrame, *within_day: Column) -> DataFrame:
+def share_out(lines: DataFrame, line_count: int, *within_day: Column) -> DataFrame:
     """Divide filed raw lines evenly among tasks, keeping each folder in as few of them as its size allows.
 
     Ranges are cut by rows, which is what parsing costs. Adaptive execution goes by compressed bytes, and would leave
     a large file of similar lines to one task.
     """
+    wanted = max(line_count // _LINES_PER_TASK + 1, min(line_count // _MIN_LINES_PER_TASK, _SMALL_LOAD_TASKS))
+    tasks = min(wanted, shuffle_partitions(lines.sparkSession))
     drawn = lines.withColumn("draw", F.xxhash64("line", F.spark_partition_id()))
-    return drawn.repartitionByRange(*DAY_FOLDER.names, *within_day, "draw").drop("draw")
+    return drawn.repartitionByRange(tasks, *DAY_FOLDER.names, *within_day, "draw").drop("draw")
 
 
 def day_folder() -> Column:

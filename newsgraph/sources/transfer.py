@@ -68,6 +68,11 @@ def download(url: str, folder_uri: str, name: str) -> dict:
         return {"error": f"{type(error).__name__} {getattr(error, 'code', '')}".strip()}
 
 
+def download_from_web(url: str, folder_uri: str, name: str) -> dict:
+    """The same for a URL that comes from outside, and so must not make the cluster read its own storage."""
+    return download(url, folder_uri, name) if url.startswith(WEB_SCHEMES) else {"error": "NotAWebAddress"}
+
+
 def unpack(archive_uri: str, folder_uri: str, name: str) -> dict:
     """Copy the member ``name`` of a ZIP archive into a folder. Returns ``size_bytes``, or the ``error`` of damage.
 

@@ -1,25 +1,32 @@
 """Alerts for the documents that meet a standing search."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsgraph.functions.values import non_empty
 from newsgraph.search.saved import match_searches
-from newsgraph.sources.filesystem import output_folder
 from newsgraph.sources.tables import read_table
-from newsgraph.streaming.runner import CATCH_UP, Pace, read_table_stream, run_stream
+from newsgraph.streaming.runner import CATCH_UP, Pace, keep_current, read_table_stream
 
 
 def stream_search_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append one alert per search and matching document to ``output``/alerts, and return all alerts so far.
+    """Store one alert per search and matching document, with the time it was raised, and return all alerts so far.
 
     The alerts already raised are the stream's state, so a document that comes again raises no second one. The
     searches are read when the stream starts.
     """
-    root = output_folder(spark, output)
+    key = ["search_id", "doc_id"]
     records = read_table_stream(spark, data_dir, "articles", pace).where(non_empty("doc_id"))
-    alerts = match_searches(records, read_table(spark, data_dir, "saved_searches"), "doc_id").dropDuplicates()
-    stored = root.child("alerts").uri
-    run_stream(alerts.writeStream.format("parquet").option("path", stored), root, pace)
-    return spark.read.schema(alerts.schema).parquet(stored)
+    # Unlike dropDuplicates, an aggregation merges the copies of a much repeated document before it shuffles them.
+    # In a stream the current time is that of the micro-batch, and stays the same if the batch is replayed.
+    alerts = (
+        match_searches(records, read_table(spark, data_dir, "saved_searches"), "doc_id")
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(key)
+        .agg(F.min("seen_at").alias("raised_at"), F.max("seen_at").alias("seen_at"))
+        .where("raised_at = seen_at")
+        .drop("seen_at")
+    )
+    return keep_current(alerts, key, output, pace).select(key)

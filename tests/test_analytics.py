@@ -94,6 +94,17 @@ def test_tone_quantiles_are_close_in_rank(spark, data_dir):
             assert_is_quantile(row[column], country["tones"], quantile, 0.01)
 
 
+def test_the_speaker_is_found_in_lists_of_any_length(spark):
+    def record(length):
+        people = [{"person": str(at), "char_offset": 10 * at} for at in reversed(range(length))]
+        quotations = [{"quote_text": str(at), "char_offset": 10 * at + 9} for at in range(length)]
+        return {"persons_v2": people, "quotations": quotations}
+
+    lengths = [*range(18), 255, 256, 257, 2048]
+    found = quotes.quote_attribution(spark, tables_of(spark, articles=map(record, lengths)))
+    assert found.where("speaker = quote_text AND gap_chars = 9").count() == found.count() == sum(lengths)
+
+
 def test_exactly_a_day_of_silence_continues_an_episode(spark):
     times = [START, START, START + timedelta(days=1), START + timedelta(days=2, microseconds=1)]
     tables = tables_of(spark, articles=[{"published_at": time, "persons_v2": [{"person": "p"}] * 2} for time in times])

@@ -112,7 +112,8 @@ def test_downloading_skips_held_and_failed_files_and_leaves_no_archive(spark, tm
 def test_a_list_cannot_point_at_the_clusters_own_files(spark, tmp_path):
     write_archive(tmp_path, NEXT, ["private"])
     chosen = spark.createDataFrame([((tmp_path / f"{NEXT}.zip").as_uri(), NEXT)], "url string, file_name string")
-    assert tuples_of(archives.download_files(chosen, str(tmp_path / "landing")).select("status")) == [("failed",)]
+    outcome = archives.download_files(chosen, str(tmp_path / "landing"))
+    assert tuples_of(outcome) == [(NEXT, "failed", None, "NotAWebAddress")]
 
 
 def test_unpacking_changes_no_byte_and_happens_once(spark, tmp_path):

@@ -10,7 +10,7 @@ from newsgraph.operators.components import connected_components
 from newsgraph.operators.materialise import measure
 from newsgraph.operators.neighbours import nearest_neighbours
 from newsgraph.operators.network import breadth_first, page_rank
-from newsgraph.operators.pairs import TILE_LENGTH, documents_per_pair
+from newsgraph.operators.pairs import TILE_LENGTH, recurring_pairs
 from newsgraph.operators.ranks import top_per_group, values_at_ranks
 from newsgraph.operators.skew import SALT, HotKeys, join_lookup
 from tests.support import physical_plan, tuples_of
@@ -81,10 +81,20 @@ def test_pairs_are_counted_whole_across_tiles(spark, any_size):
 
     def expected(pairs_of):
         shared = {(doc, pair) for doc, left, right in rows for pair in pairs_of(sorted(left or []), right or [])}
-        return sorted(((*pair, count) for pair, count in Counter(pair for _, pair in shared).items()), key=repr)
+        counts = Counter(pair for _, pair in shared)
+        return sorted(((*pair, count) for pair, count in counts.items() if count > 1), key=repr)
 
-    assert tuples_of(documents_per_pair(records, F.col("left"))) == expected(lambda left, _: combinations(left, 2))
-    assert tuples_of(documents_per_pair(records, F.col("left"), F.col("right"))) == expected(product)
+    assert tuples_of(recurring_pairs(records, F.col("left"))) == expected(lambda left, _: combinations(left, 2))
+    assert tuples_of(recurring_pairs(records, F.col("left"), F.col("right"))) == expected(product)
+
+
+def test_a_huge_list_of_strangers_is_not_paired_up(spark):
+    strangers = F.expr("transform(sequence(1, 100000), n -> concat(doc_id, n))")
+    rows = [("roll call", ["a", "b"]), ("roll call", ["c"]), ("other", ["a", "b", "c"])]
+    named = F.when(F.col("doc_id") == "roll call", F.concat("known", strangers)).otherwise(F.col("known"))
+    records = spark.createDataFrame(rows, "doc_id string, known array<string>")
+    assert tuples_of(recurring_pairs(records, named)) == [("a", "b", 2)]
+    assert len(tuples_of(recurring_pairs(records, named, named))) == 2 * 2 + 1
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -86,6 +86,18 @@ def test_windows_older_than_the_allowed_lateness_are_final(spark, tmp_path, job,
     assert tuples_of(result.groupBy().sum(counted)) == [(3 * windows,)]
 
 
+def test_a_document_that_comes_again_is_not_written_again(spark, tmp_path):
+    search = {"search_id": 1, "kind": "theme", "term": "TRADE"}
+    pq.write_table(arrow_table(TABLES["saved_searches"], [search]), tmp_path / "saved_searches.parquet")
+    (tmp_path / "articles.parquet").mkdir()
+    for arrival, documents in enumerate(["aab", "bc"]):
+        rows = [{"doc_id": doc_id, "themes_v2": [{"theme": "TRADE"}]} for doc_id in documents]
+        pq.write_table(arrow_table(TABLES["articles"], rows), tmp_path / f"articles.parquet/{arrival}.parquet")
+        alerts.stream_search_alerts(spark, str(tmp_path), str(tmp_path / "output"))
+    written = spark.read.parquet(str(tmp_path / "output")).select("doc_id", "write_no")
+    assert tuples_of(written) == [("a", 0), ("b", 0), ("c", 1)]
+
+
 def test_too_many_searches_to_broadcast_raise_the_same_alerts(spark, odd_dir, as_if_large):
     assert_matches_sql(alerts.stream_search_alerts(spark, odd_dir), alerts_sql.STREAM_SEARCH_ALERTS_SQL, odd_dir)
 

@@ -71,6 +71,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
+    if options.warehouse and "data_dir" in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} follows the files of a --data folder, and cannot read a warehouse")
     _deliver(job(spark, _tables(spark, options), **_job_arguments(job, options.set)), options)
 
 

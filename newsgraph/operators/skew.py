@@ -53,8 +53,8 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a ``salt`` that divides each overfull key. It ignores row order, so a retried task draws the same."""
-        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return self._with_tasks(rows).withColumn(SALT, F.pmod(draw, "tasks")).drop("tasks")
+        draw = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "tasks")
+        return self._with_tasks(rows).withColumn(SALT, F.when(F.col("tasks") > 1, draw).otherwise(0)).drop("tasks")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for every ``salt`` of its key."""

@@ -160,7 +160,7 @@ def summarise_store(store: RecordStore, *by: str) -> DataFrame:
 def strict_batch_load(
     spark: SparkSession, tables: Tables, output: str | None = None, period: str = "15min"
 ) -> DataFrame:
-    """Load a table of raw lines in strict mode, and return each batch's verdict with what the store holds of it."""
+    """Append a table of raw lines to a store in strict mode; return each batch's verdict and what is stored of it."""
     store = RecordStore(output_folder(spark, output))
     lines = read_table(spark, tables, "feed_lines", spread=True).where(is_record_file())
     verdicts = store_clean_batches(store, lines, period)

@@ -54,9 +54,9 @@ def fragmented_days(store: RecordStore) -> list[str]:
     return day_folders(files.groupBy(DAY_FOLDER.names).agg(surplus.alias("surplus")).where("surplus > 0"))
 
 
-def compact_days(store: RecordStore, days: Collection[str] | None = None) -> None:
-    """Rewrite the small files that frequent loads left in some day folders, or in all, as full ones."""
-    store.replace(in_full_files(store.read(days), store.records_per_file), days)
+def compact_days(store: RecordStore, days: Collection[str]) -> None:
+    """Rewrite the small files that frequent loads left in some day folders as full ones."""
+    store.rewrite(days, lambda records: in_full_files(records, store.records_per_file))
 
 
 def compact_store(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def upsert_lines(store: RecordStore, lines: DataFrame) -> None:
     ids = issues.select("record_id")
     outdated = join_lookup(store.read().select("record_id", *DAY_FOLDER.names), ids, ["record_id"], "semi")
     days = day_folders(outdated.unionByName(filed_by_id(ids)))
-    store.replace(merge_issues(store.read(days), issues).drop("outcome"), days)
+    store.rewrite(days, lambda records: merge_issues(records, issues).drop("outcome"))
 
 
 def upsert_reissued_records(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -133,10 +133,12 @@ def remove_repeats(store: RecordStore) -> None:
     """Keep one record per usable id in a store, rewriting only the days with repeats. Other rows stay."""
     ids = store.read().where(has_usable_id()).select("record_id", *DAY_FOLDER.names)
     repeated = ids.groupBy("record_id").count().where("count > 1")
-    days = day_folders(join_lookup(ids, repeated, ["record_id"], "semi"))
-    records = store.read(days)
-    cleaned = surviving_records(records).unionByName(records.where(~has_usable_id()))
-    store.replace(cleaned.hint("rebalance", *DAY_FOLDER.names), days)
+
+    def without_repeats(records: DataFrame) -> DataFrame:
+        cleaned = surviving_records(records).unionByName(records.where(~has_usable_id()))
+        return cleaned.hint("rebalance", *DAY_FOLDER.names)
+
+    store.rewrite(day_folders(join_lookup(ids, repeated, ["record_id"], "semi")), without_repeats)
 
 
 def dedupe_store(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

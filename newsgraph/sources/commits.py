@@ -3,7 +3,7 @@
 Spark moves the files of a write into place one by one, and deletes a folder before it overwrites it, so a stop can
 leave half a write or nothing at all. Here each write goes to folders named by its number, and counts only once an
 empty marker file exists, which appears atomically on HDFS and on object stores alike. Nothing is ever deleted.
-A table expects one writer at a time.
+A table expects one writer at a time, and a write that notices another fails rather than undo it.
 """
 
 import json
@@ -17,6 +17,10 @@ WRITE_NO = "write_no"
 ANY_WRITE = f"{WRITE_NO}=*"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A write overlapped with another one and does not count. Its job can be run again."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The writes that make up a table: those from ``first`` to ``last`` that were not ``abandoned`` halfway.
@@ -70,4 +74,6 @@ class CommitLog:
         )
         self._folder.create_file(f"{number:010d}.json", json.dumps(asdict(after)))
         yield number
+        if (self._last(".json"), self._last(".done")) != (number, before.last):
+            raise ConcurrentWriteError(f"another job has written to {self._folder.uri} since write {number} began")
         self._folder.create_file(f"{number:010d}.done")

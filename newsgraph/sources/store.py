@@ -1,7 +1,7 @@
 """The record store: Parquet in folders ``family=/year=/month=/day=/write_no=``, with a quarantine beside them."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,11 +130,17 @@ class RecordStore:
             self._write(rows, number)
             self._set_faults_aside(f"{WRITE_NO}={number}")
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of the whole store, or of some :func:`day_folders`, in one step."""
-        with self.log.commit(replaces_all=days is None, replaces=days or ()) as number:
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the whole store, in one step."""
+        with self.log.commit(replaces_all=True) as number:
             self._write(rows, number)
 
+    def rewrite(self, days: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the records of some :func:`day_folders` by what ``change`` makes of them, in one step."""
+        if days:
+            with self.log.commit(replaces=days) as number:
+                self._write(change(self.read(days)), number)
+
     def _write(self, rows: DataFrame, number: int) -> None:
         writer = rows.withColumn(WRITE_NO, F.lit(number)).write.partitionBy(*DAY_FOLDER.names, WRITE_NO)
         writer.mode("append").option("maxRecordsPerFile", self.records_per_file).parquet(self._records.uri)

@@ -13,7 +13,7 @@ from newsgraph.sources.commits import WRITE_NO
 from newsgraph.sources.filesystem import Folder, output_folder
 from newsgraph.sources.landing import stream_options
 from newsgraph.sources.tables import TABLES
-from newsgraph.sources.versioned import VersionedTable, read_folders
+from newsgraph.sources.versioned import VersionedTable, read_folders, read_published
 
 # By default no row is too late, so state is never evicted: it belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -89,6 +89,11 @@ class UpsertTable:
             self._table.replace(self.read())
 
 
+def read_current(spark: SparkSession, output: str, key: Sequence[str]) -> DataFrame:
+    """The rows that a stream, which may still be running, has stored at ``output`` under that key."""
+    return UpsertTable(Folder(spark, output), read_published(spark, output).schema, key).read()
+
+
 def keep_current(aggregate: DataFrame, key: Sequence[str], output: str | None, pace: Pace) -> DataFrame:
     """Run a streaming aggregation into the :class:`UpsertTable` at ``output``, and return the stored rows."""
     root = output_folder(aggregate.sparkSession, output)

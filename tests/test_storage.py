@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from newsgraph.operators.materialise import materialise
 from newsgraph.schema import LONG, RECORD, struct
+from newsgraph.sources.commits import ConcurrentWriteError
 from newsgraph.sources.filesystem import Folder, OwnFolder, checkpoint_folder, scratch_folder
 from newsgraph.sources.landing import list_files
 from newsgraph.sources.store import RecordStore, day_folders, filed_by_id
@@ -88,7 +89,7 @@ def test_the_store_ignores_the_files_of_stopped_writes(spark, store, stop_before
     store.append(filed(spark, a=MARCH_1))
     stop_before_marking(store.append, filed(spark, x=MARCH_1))
     stop_before_marking(store.replace, filed(spark, y=MARCH_1))
-    stop_before_marking(store.replace, filed(spark, z=MARCH_1), day_folders(store.read()))
+    stop_before_marking(store.rewrite, day_folders(store.read()), lambda _: filed(spark, z=MARCH_1))
     assert documents(store.read()) == "a"
     store.append(filed(spark, b=MARCH_1))
     assert documents(store.read()) == "ab"
@@ -101,7 +102,7 @@ def test_single_days_are_read_and_replaced_without_the_others(spark, store, tmp_
     assert documents(store.read(days)) == "ac"
     assert not any("day=2" in name for name in store.read(days).inputFiles())
 
-    store.replace(filed(spark, d=MARCH_1), days)
+    store.rewrite(days, lambda _: filed(spark, d=MARCH_1))
     store.append(filed(spark, e=MARCH_1))
 
     assert documents(store.read()) == "bde"
@@ -109,6 +110,17 @@ def test_single_days_are_read_and_replaced_without_the_others(spark, store, tmp_
     assert documents(spark.read.parquet(*store.superseded())) == "ac"
 
 
+def test_a_rewrite_does_not_undo_a_load_that_overtakes_it(spark, store):
+    def overtaken(records):
+        store.append(filed(spark, b=MARCH_1))
+        return records
+
+    store.append(filed(spark, a=MARCH_1))
+    with pytest.raises(ConcurrentWriteError):
+        store.rewrite(day_folders(store.read()), overtaken)
+    assert documents(store.read()) == "ab"
+
+
 def test_a_micro_batch_is_stored_once(spark, store):
     for batch_id, doc in [(0, "a"), (0, "x"), (1, "b")]:
         store.append(filed(spark, **{doc: MARCH_1}), batch_id)

@@ -84,6 +84,8 @@ def test_windows_older_than_the_allowed_lateness_are_final(spark, tmp_path, job,
         pq.write_table(arrow_table(TABLES[source], rows), tmp_path / f"{source}.parquet/{arrival}.parquet")
         result = job(spark, str(tmp_path), str(tmp_path / "output"), max_lateness="7 days")
     assert tuples_of(result.groupBy().sum(counted)) == [(3 * windows,)]
+    key = result.columns[: result.columns.index(counted)]
+    assert tuples_of(runner.read_current(spark, str(tmp_path / "output"), key)) == tuples_of(result)
 
 
 def test_a_document_that_comes_again_is_not_written_again(spark, tmp_path):

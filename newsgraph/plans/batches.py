@@ -11,8 +11,8 @@ from newsgraph.sources.tables import Tables, read_or_empty, read_table
 
 def pending_files(files: DataFrame, published: DataFrame, staged: DataFrame) -> DataFrame:
     """The record files without a ledger entry. Until a ledger has been published, the staged entries stand in."""
-    ledger = staged if published.isEmpty() else published
-    return files.where(is_record_file()).join(ledger.select("file_name").distinct(), "file_name", "anti")
+    ledger = staged.select("file_name").distinct() if published.isEmpty() else published
+    return files.where(is_record_file()).join(ledger, "file_name", "anti")
 
 
 def plan_batches(pending: DataFrame, periods: Sequence[str]) -> DataFrame:

@@ -80,10 +80,19 @@ def story_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     links = join_lookup(carried, documents.where("has_several"), ["doc_id"]).select("node", "quote_text")
     components = connected_components(links.toDF("first", "second"))
-    members = materialise(
-        join_lookup(documents, components, ["node"], "left").selectExpr("doc_id", "nvl(component, node) AS component")
+    by_first_quotation = materialise(
+        documents.groupBy("node")
+        .agg(F.min("doc_id").alias("least_doc"), F.count("*").alias("documents"))
+        .join(components, "node", "left")
     )
-    stories = members.groupBy("component").agg(F.min("doc_id").alias("story_id"), F.count("*").alias("story_size"))
-    return join_lookup(members, stories.where("story_size > 1"), ["component"], "left").selectExpr(
+    linked_stories = (
+        by_first_quotation.where(F.col("component").isNotNull())
+        .groupBy("component")
+        .agg(F.min("least_doc").alias("story_id"), F.sum("documents").alias("story_size"))
+    )
+    stories = join_lookup(by_first_quotation, linked_stories, ["component"], "left").selectExpr(
+        "node", "nvl(story_id, least_doc) AS story_id", "nvl(story_size, documents) AS story_size"
+    )
+    return join_lookup(documents, stories.where("story_size > 1"), ["node"], "left").selectExpr(
         "doc_id", "nvl(story_id, doc_id) AS story_id", "nvl(story_size, 1) AS story_size"
     )

@@ -1,54 +1,76 @@
 """Broad topics, learnt as mixtures of themes and names by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from newsgraph.functions.mentions import terms_of
 from newsgraph.functions.values import distinct_values
-from newsgraph.operators.materialise import measure
+from newsgraph.operators.materialise import materialise
+from newsgraph.schema import DOUBLE, INT, TEXTS, struct
 from newsgraph.sources.tables import Tables, read_articles
+from newsgraph.sources.versioned import publish
 
-# The updates of online variational Bayes (Hoffman, Blei and Bach, 2010) share out all articles between them, but each
-# takes at least this many, so a small table is passed over several times.
+# The updates of online variational Bayes (Hoffman, Blei and Bach, 2010) draw as many articles as there are, but each
+# draws at least this many, so a small table is passed over several times.
 MIN_BATCH = 2000
-LABEL_TERMS = 6
+LEADING_TERMS = 6
+
+TOPIC = struct(topic_no=INT, terms=TEXTS, weights=ArrayType(DOUBLE))
+
+
+def _mixtures(spark: SparkSession, model: LDAModel, vocabulary: list[str]) -> DataFrame:
+    """One row per topic with all terms and their weights, heaviest first."""
+    mixtures = []
+    for topic_no, counts in enumerate(model.topicsMatrix().toArray().T):
+        order = (-counts).argsort(kind="stable")
+        terms = [vocabulary[index] for index in order]
+        mixtures.append({"topic_no": topic_no, "terms": terms, "weights": counts[order] / counts.sum()})
+    return spark.createDataFrame(pa.Table.from_pylist(mixtures), TOPIC)
 
 
 def discover_topics(
     spark: SparkSession,
     tables: Tables,
+    output: str | None = None,
     topics: int = 12,
     vocabulary_size: int = 10_000,
     updates: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Give each article with a theme or name its ``topic_shares``, its ``main_topic`` and that topic's leading terms.
+    """Give each article its ``topic_shares``, its ``main_topic`` and that topic's leading terms.
 
-    The model knows the ``vocabulary_size`` most common terms. An article with none of them has equal shares.
+    The model knows the ``vocabulary_size`` most common terms. An article with none of them has equal shares and no
+    main topic. With an ``output``, the topics themselves are published there.
     """
     lists = (F.coalesce(terms, F.array()) for terms in (distinct_values("themes_v1"), terms_of("name")))
     listed = read_articles(spark, tables, spread=True).withColumn("terms", F.array_union(*lists))
-    articles = measure(listed.select("record_id", "doc_id", "terms").where(F.size("terms") > 0))
-    if not articles.count:
-        no_topics = "array(0D) AS topic_shares", "0 AS main_topic", "array('') AS topic_terms"
-        return articles.rows.selectExpr("record_id", "doc_id", *no_topics)
-
-    usage = articles.rows.select(F.explode("terms").alias("term")).groupBy("term").count()
+    articles = materialise(listed.select("record_id", "doc_id", "terms"))
+    usage = articles.select(F.explode("terms").alias("term")).groupBy("term").count()
     vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").take(vocabulary_size)]
-    corpus = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(articles.rows)
-    share = min(max(1 / updates, MIN_BATCH / articles.count), 1.0)
+    equal_shares = F.array_repeat(F.lit(1 / topics), topics)
+    if not vocabulary:
+        no_topic = F.lit(None).cast(INT).alias("main_topic"), F.lit(None).cast(TEXTS).alias("topic_terms")
+        return articles.select("record_id", "doc_id", equal_shares.alias("topic_shares"), *no_topic)
+
+    corpus = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(articles)
+    share = min(max(1 / updates, MIN_BATCH / articles.count()), 1.0)
     model = LDA(k=topics, maxIter=updates, seed=seed, subsamplingRate=share, learningOffset=1.0).fit(corpus)
+    mixtures = _mixtures(spark, model, vocabulary)
+    if output:
+        publish(mixtures, output)
 
-    described = model.describeTopics(LABEL_TERMS).collect()
-    labels = [[vocabulary[index] for index in topic.termIndices] for topic in sorted(described)]
-    shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(F.array_repeat(F.lit(1 / topics), topics))
+    one_row_per_topic = mixtures.selectExpr("topic_no AS main_topic", f"slice(terms, 1, {LEADING_TERMS}) topic_terms")
+    main_topic = F.expr("if(array_max(shares) > 0, int(array_position(shares, array_max(shares))) - 1, NULL)")
+    shares = F.when(F.col("main_topic").isNull(), equal_shares).otherwise(F.col("shares"))
     return (
         model.transform(corpus)
         .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .select("record_id", "doc_id", shares.alias("topic_shares"))
-        .withColumn("main_topic", F.expr("int(array_position(topic_shares, array_max(topic_shares)) - 1)"))
-        .withColumn("topic_terms", F.lit(labels)[F.col("main_topic")])
+        .withColumn("main_topic", main_topic)
+        .join(F.broadcast(one_row_per_topic), "main_topic", "left")
+        .select("record_id", "doc_id", shares.alias("topic_shares"), "main_topic", "topic_terms")
     )

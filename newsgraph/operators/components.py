@@ -3,42 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgraph.operators.materialise import Measured, materialise_as_table, measure
+from newsgraph.operators.materialise import Measured, materialise, materialise_as_table, measure
 from newsgraph.operators.skew import join_lookup
 
-# A link brings at most two nodes, and a node with its parent is at most twice as wide as one of its links.
-_PARENTS_PER_LINK = 4
+_STEPS_PER_TABLE = 4
 
 
-def _distinct_links(links: DataFrame, first: str, second: str) -> Measured:
+def _distinct_links(links: DataFrame, first: str, second: str) -> DataFrame:
     ends = F.least(first, second).alias("first"), F.greatest(first, second).alias("second")
-    return measure(links.where(F.col(first) != F.col(second)).select(*ends).distinct(), materialise_as_table)
+    return links.where(F.col(first) != F.col(second)).select(*ends).distinct()
 
 
-def _parents(links: DataFrame) -> DataFrame:
-    lower = "least(struct(xxhash64(first), first AS parent), struct(xxhash64(second), second AS parent))"
-    ends = links.selectExpr("explode(array(first, second)) AS node", f"{lower} AS lower")
-    return ends.groupBy("node").agg(F.expr("min(lower).parent AS parent"))
+def _renamed(links: DataFrame, new_names: Measured, step: int) -> Measured:
+    """The links that are left when both ends take their new names."""
+    for end in ("first", "second"):
+        links = join_lookup(links, new_names.named(end, f"new_{end}"), [end])
+    store = materialise if step % _STEPS_PER_TABLE else materialise_as_table
+    return measure(_distinct_links(links, "new_first", "new_second"), store)
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.selectExpr("explode(array(first, second)) AS node", "first AS lower")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each node that ``links`` (``first``, ``second``) tie to another: (``node``, ``component``).
+    """For each node that ``links`` (``first``, ``second``) tie to another: (``node``, ``component``), a number.
 
-    A component is named after an arbitrary one of its nodes. In each step every node merges into the member of its
-    neighbourhood with the lowest hash. That collapses a star at once, and shortens a chain by a constant factor
-    however its nodes are named, so the number of steps is logarithmic and each works on fewer links than the last.
+    Nodes are numbered in the order of their hashes, and in each step every node merges into the lowest member of
+    its neighbourhood. That collapses a star at once, and shortens a chain by a constant factor however its nodes
+    are named, so the number of steps is logarithmic and each works on fewer links than the last.
     """
-    merges = []
-    remaining = _distinct_links(links, "first", "second")
+    links = materialise(_distinct_links(links, "first", "second"))
+    nodes = _ends(links).select("node").distinct().sortWithinPartitions(F.xxhash64("node"), "node")
+    merges = [measure(nodes.withColumn("parent", F.monotonically_increasing_id()))]
+    remaining = _renamed(links, merges[0], len(merges))
     while remaining.count:
-        parents = remaining.derive(_parents(remaining.rows), _PARENTS_PER_LINK)
-        merges.append(parents.rows)
-        moved = join_lookup(remaining.rows, parents.named("first", "first_parent"), ["first"])
-        moved = join_lookup(moved, parents.named("second", "second_parent"), ["second"])
-        remaining = _distinct_links(moved, "first_parent", "second_parent")
+        parents = _ends(remaining.rows).groupBy("node").agg(F.min("lower").alias("parent"))
+        merges.append(remaining.derive(parents, at_most_times=2))
+        remaining = _renamed(remaining.rows, merges[-1], len(merges))
 
-    components = (merges.pop() if merges else remaining.rows).toDF("node", "component")
+    components = merges.pop()
     for parents in reversed(merges):
-        joined = join_lookup(parents, components.toDF("parent", "component"), ["parent"], "left")
-        components = joined.selectExpr("node", "nvl(component, parent) AS component")
-    return components
+        joined = join_lookup(parents.rows, components.named("parent", "component"), ["parent"], "left")
+        components = parents.derive(joined.selectExpr("node", "nvl(component, parent) AS parent"), at_most_times=1)
+    return components.rows.toDF("node", "component")

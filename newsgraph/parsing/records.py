@@ -68,13 +68,13 @@ def quarantine_bad_lines(spark: SparkSession, tables: Tables, output: str | None
     return publish(faults.select("line_id", "field_no", "reason", "file_name", "line").hint("rebalance"), output)
 
 
-def _parsed(spark: SparkSession, tables: Tables, *columns: str) -> DataFrame:
-    return parse_lines(read_table(spark, tables, "feed_lines", spread=True), columns).drop("file_name", "line")
+def _parsed(spark: SparkSession, tables: Tables, *columns: str, is_costly: bool = False) -> DataFrame:
+    return parse_lines(read_table(spark, tables, "feed_lines", spread=is_costly), columns).drop("file_name", "line")
 
 
 def parse_records(spark: SparkSession, tables: Tables) -> DataFrame:
     """All 27 typed columns of each raw line."""
-    return _parsed(spark, tables, *RECORD.names)
+    return _parsed(spark, tables, *RECORD.names, is_costly=True)
 
 
 def parse_header_fields(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -89,22 +89,22 @@ def parse_counts(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def parse_themes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's theme codes and positioned theme mentions."""
-    return _parsed(spark, tables, "themes_v1", "themes_v2")
+    return _parsed(spark, tables, "themes_v1", "themes_v2", is_costly=True)
 
 
 def parse_locations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's geocoded places and positioned place mentions."""
-    return _parsed(spark, tables, "locations_v1", "locations_v2")
+    return _parsed(spark, tables, "locations_v1", "locations_v2", is_costly=True)
 
 
 def parse_named_entities(spark: SparkSession, tables: Tables) -> DataFrame:
     """The people, organisations and other proper names of each raw line."""
-    return _parsed(spark, tables, "persons_v1", "persons_v2", "orgs_v1", "orgs_v2", "all_names")
+    return _parsed(spark, tables, "persons_v1", "persons_v2", "orgs_v1", "orgs_v2", "all_names", is_costly=True)
 
 
 def parse_tone_and_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each raw line's tone measures and content-analysis scores."""
-    return _parsed(spark, tables, "tone", "scores")
+    return _parsed(spark, tables, "tone", "scores", is_costly=True)
 
 
 def parse_dates_and_amounts(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -129,4 +129,4 @@ def parse_translation_info(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def parse_page_extras(spark: SparkSession, tables: Tables) -> DataFrame:
     """The title, author, links, alternative URLs and own time of each raw line's page."""
-    return _parsed(spark, tables, "extras")
+    return _parsed(spark, tables, "extras", is_costly=True)

@@ -31,6 +31,7 @@ ORIGIN = struct(file_name=TEXT, claimed_file=TEXT, faulty_fields=ArrayType(INT),
 
 FAULT = struct(file_name=TEXT, field_no=INT, reason=TEXT, line=TEXT)
 
+_WHOLE_FOLDER = [""]
 _ANY_DAY = "/".join(f"{name}=*" for name in DAY_FOLDER.names)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -109,13 +110,14 @@ class RecordStore:
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All records, or those in some :func:`day_folders` without listing the others."""
         counts = _is_current(self.log.snapshot())
-        folders = [""] if days is None else sorted(days)
+        folders = filter(self._records.has, _WHOLE_FOLDER if days is None else sorted(days))
         return read_folders(self._records, self.schema, folders).where(counts).drop(WRITE_NO)
 
     def quarantine(self) -> DataFrame:
         """One row per loaded line and faulty field, with the file's name and the line's original text."""
         counts = _is_finished(self.log.snapshot())
-        return read_folders(self._quarantine, FAULT, [""]).where(counts).drop(WRITE_NO)
+        folders = filter(self._quarantine.has, _WHOLE_FOLDER)
+        return read_folders(self._quarantine, FAULT, folders).where(counts).drop(WRITE_NO)
 
     def superseded(self) -> list[str]:
         """The URIs of the folders that the owner may expire once their last readers have finished."""
@@ -147,6 +149,6 @@ class RecordStore:
 
     def _set_faults_aside(self, write: str) -> None:
         """Reading three columns back is far cheaper than parsing the lines again or caching the records."""
-        written = read_folders(self._records, ORIGIN, [f"{_ANY_DAY}/{write}"])
+        written = read_folders(self._records, ORIGIN, self._records.find(f"{_ANY_DAY}/{write}"))
         faults = list_faults(written.withColumnRenamed("faulty_line", "line").where(F.col("line").isNotNull()))
         faults.select(FAULT.names).hint("rebalance").write.parquet(self._quarantine.child(write).uri)

@@ -1,6 +1,6 @@
 """Parquet tables that can be replaced while they are being read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,10 +15,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {c.dataType.simpleString()}) {c.name}" for c in schema)).limit(0)
 
 
-def read_folders(root: Folder, schema: StructType, names: Sequence[str]) -> DataFrame:
-    """The rows in those of the named folders below ``root`` that exist, with the number of their write."""
+def read_folders(root: Folder, schema: StructType, names: Iterable[str]) -> DataFrame:
+    """The rows in some folders below ``root``, with the number of their write."""
     schema = combined(schema, struct(**{WRITE_NO: INT}))
-    uris = [root.child(name).uri for name in names if root.has(name)]
+    uris = [root.child(name).uri for name in names]
     if not uris:
         return empty_frame(root.spark, schema)
     return root.spark.read.schema(schema).option("basePath", root.uri).parquet(*uris).selectExpr(*schema.names)

@@ -11,6 +11,7 @@ from newsgraph.models.outlets import cluster_sources, similar_sources
 from newsgraph.models.scoring import TRAIN_BEFORE, predict_tone, tag_hazard_articles
 from newsgraph.models.topics import discover_topics
 from newsgraph.sources.tables import read_articles
+from newsgraph.sources.versioned import read_published
 from tests.support import assert_same_rows, rows_of, run_sql, tables_of, tuples_of, utc
 
 TONED = "tone.tone BETWEEN -100 AND 100 AND tone.word_count > 0 AND len(scores) > 0"
@@ -98,21 +99,23 @@ def test_without_anything_to_learn_the_models_are_neutral(spark, past_records, t
     assert tuples_of(tag_hazard_articles(spark, tables).select("hazard_score")) == [(0.5,)]
 
 
-def test_planted_topics_are_recovered(spark):
+def test_planted_topics_are_recovered(spark, tmp_path):
     rng = random.Random(5)
     subjects = {subject: [f"{subject}_{number}" for number in range(10)] for subject in ("FLOOD", "TRADE", "VOTE")}
     rows = [{"doc_id": subject, "themes_v1": rng.sample(subjects[subject], 6)} for subject in list(subjects) * 60]
-    found = rows_of(discover_topics(spark, tables_of(spark, articles=rows), topics=3))
+    found = rows_of(discover_topics(spark, tables_of(spark, articles=rows), str(tmp_path), topics=3))
     assert len(found) == len(rows)
     for row in found:
         assert set(row["topic_terms"]) <= set(subjects[row["doc_id"]])
         assert row["topic_shares"][row["main_topic"]] > 0.7
+    learnt = rows_of(read_published(spark, str(tmp_path)))
+    assert sorted(sorted(topic["terms"][:10]) for topic in learnt) == sorted(subjects.values())
+    assert all(sum(topic["weights"][:10]) > 0.9 for topic in learnt)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
-def test_every_article_with_a_term_gets_shares_that_sum_to_one(spark, request, folder):
+def test_every_article_gets_shares_that_sum_to_one(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     found = rows_of(discover_topics(spark, data_dir, topics=4, vocabulary_size=5, updates=3))
-    has_term = "len([1 FOR t IN themes_v1 IF t <> '']) > 0 OR len([1 FOR n IN all_names IF n.proper_name <> '']) > 0"
-    assert len(found) == first_value(f"SELECT count(*) FROM articles WHERE {has_term}", data_dir)
+    assert len(found) == first_value("SELECT count(*) FROM articles", data_dir)
     assert all(len(row["topic_shares"]) == 4 and math.isclose(sum(row["topic_shares"]), 1) for row in found)

@@ -24,12 +24,14 @@ from newsgraph.sources.warehouse import Warehouse
 from newsgraph.streaming.ingest import ingest_landing_folder
 from newsgraph.streaming.runner import Pace
 
+JOB_PACKAGES = ("analytics", "models", "parsing", "plans", "search", "streaming")
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that turn input tables into a DataFrame, by name."""
+    """The public functions that turn the feed's tables into a DataFrame, by name."""
     found = {}
-    for module in pkgutil.walk_packages(newsgraph.__path__, "newsgraph."):
-        if module.name.count(".") == 2 and not module.name.startswith("newsgraph.sources."):
+    for package in (importlib.import_module(f"newsgraph.{name}") for name in JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
                     found[name] = function

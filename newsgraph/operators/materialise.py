@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from newsgraph.settings import broadcast_bytes, rows_per_key, shuffle_partitions
+from newsgraph.settings import broadcast_bytes, rows_per_key, shuffle_partitions, with_defaults
 from newsgraph.sources.filesystem import checkpoint_folder, scratch_folder
 
 
@@ -21,10 +21,12 @@ def materialise(rows: DataFrame) -> DataFrame:
 def materialise_as_table(rows: DataFrame) -> DataFrame:
     """The same through Parquet files, which take longer to set up but give the optimiser their real size.
 
-    A checkpoint keeps the estimate of its plan. In a loop of self-joins that soon has millions of digits.
+    A checkpoint keeps the estimate of its plan. In a loop of self-joins that soon has millions of digits. The
+    shuffle files that led to the table are freed at once, as nothing will read them again.
     """
     uri = scratch_folder(rows.sparkSession).child("rows").uri
-    rows.write.parquet(uri)
+    with with_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(uri)
 
 

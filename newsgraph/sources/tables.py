@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from newsgraph import schema
 from newsgraph.sources.filesystem import Folder
@@ -28,15 +29,20 @@ _MIN_TASK_BYTES = 256 * 1024
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str, spread: bool = False) -> DataFrame:
-    """Read one of :data:`TABLES` with its declared schema.
+    """Read one of :data:`TABLES` with its declared schema."""
+    return read_columns(spark, tables, name, TABLES[name], spread)
+
+
+def read_columns(spark: SparkSession, tables: Tables, name: str, columns: StructType, spread: bool) -> DataFrame:
+    """Read the given columns of a table.
 
     A Parquet row group is read by a single task. Jobs with much work per row ask to ``spread`` the rows, which
     shuffles them only if the table has too few row groups to keep half of the cores busy.
     """
     if isinstance(tables, Mapping):
-        return tables[name].select(TABLES[name].names)
+        return tables[name].select(columns.names)
     folder = Folder(spark, f"{tables}/{name}.parquet")
-    rows = spark.read.schema(TABLES[name]).parquet(folder.uri)
+    rows = spark.read.schema(columns).parquet(folder.uri)
     if not spread:
         return rows
     cores = spark.sparkContext.defaultParallelism

@@ -153,8 +153,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = Fal
     counted = join_lookup(candidates, crowds, ["anchor"], "left")
 
     # Every join below takes these same columns by the same key, so Spark shuffles the texts only once.
-    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text"))
-    texts = docs.select(*identity(), content, others.alias("others"))
+    texts = docs.select(*identity(), content, F.struct("*").dropFields("text").alias("others"))
     ordinary = _with_bytes(texts, counted.where("count IS NULL"), length)
     crowded = _with_bytes(texts, counted.where("count IS NOT NULL"), length)
     originals = (

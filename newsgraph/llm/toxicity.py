@@ -2,8 +2,8 @@
 
 A sentence is toxic with a probability that is logistic in its character n-grams, and a document is toxic unless none
 of its sentences is (noisy-or). Training maximises the likelihood of the documents' labels, which makes the model work
-out for itself which sentences are to blame. Weights are sparse and never negative, so no amount of harmless text
-around an insult hides it.
+out for itself which sentences are to blame. Weights are never negative, so no amount of harmless text around an
+insult hides it, and the bias is very low, so no amount of harmless text adds up to one.
 """
 
 from collections.abc import Iterator
@@ -23,26 +23,37 @@ from newsgraph.operators.materialise import materialise
 
 # Added to an n-gram's count in clean documents, so that being absent from them is not enough to rank first.
 _CLEAN_PSEUDOCOUNT = 5
-_INITIAL_BIAS = -7.0
-_STEPS, _STEP_SIZE = 1000, 0.2
+
+# One in 160,000 sentences without a suspect n-gram is toxic.
+_BIAS = -12.0
+
+# Noisy-or learns nothing about an insult that always comes with others. Each weight therefore has a prior, centred on
+# a multiple of the logarithm of its n-gram's leaning, which is weak downwards and costs an L1 penalty upwards.
+_PRIOR_SCALE, _GREATEST_PRIOR, _PRIOR_PRECISION, _PENALTY = 4.0, 8.0, 0.05, 1.5
+_STEPS, _STEP_SIZE = 400, 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a sentence is ``bias`` plus the ``weights`` of those of the sorted ``grams`` that it has."""
+    """The logit of a sentence is a fixed bias plus the ``weights`` of those of the sorted ``grams`` that it has."""
 
     grams: np.ndarray
     weights: np.ndarray
-    bias: float
 
 
 def _training_sample(examples: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
-    """The distinct labelled texts with the lowest hashes, as many as both bounds allow."""
+    """The distinct labelled texts with the lowest hashes, as many as both bounds allow.
+
+    Of texts with the same MinHash only one stays, since near copies of a toxic text would incriminate all its words.
+    """
     keyed = examples.withColumn("key", F.xxhash64("text", "label")).where(F.octet_length("text") <= max_bytes)
     lowest = keyed.select("key", F.octet_length("text")).distinct().orderBy("key").limit(max_texts).collect()
     keys, sizes = np.array(lowest, np.int64).reshape(-1, 2).T
     last = keys[np.cumsum(sizes) <= max_bytes].max(initial=np.iinfo(np.int64).min)
-    return materialise(keyed.where(F.col("key") <= int(last)).dropDuplicates(["key"]))
+    sample = keyed.where(F.col("key") <= int(last)).withColumn("words", F.split("text", " "))
+    min_hash = F.expr("array_min(transform(words, (word, at) -> xxhash64(word, get(words, at + 1), get(words, at + 2))))")
+    first = F.min(F.struct("key", "text")).alias("first")
+    return materialise(sample.groupBy("label", min_hash).agg(first).select("label", "first.*"))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,8 +62,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(counts), names=["gram", "toxic", "clean"])
 
 
-def _suspect_grams(sample: DataFrame, count: int) -> np.ndarray:
-    """The n-grams that lean most towards the toxic documents."""
+def _suspect_grams(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that lean most towards the toxic documents, in order, and the centres of their priors."""
     totals = (
         sample.mapInArrow(_count_grams, "gram bigint, toxic bigint, clean bigint")
         .groupBy("gram")
@@ -60,7 +71,9 @@ def _suspect_grams(sample: DataFrame, count: int) -> np.ndarray:
         .where("toxic > 1")
     )
     leaning = F.col("toxic") / (F.col("clean") + _CLEAN_PSEUDOCOUNT)
-    return np.sort(np.array([row.gram for row in totals.orderBy(leaning.desc(), "gram").take(count)], np.int64))
+    suspects = totals.withColumn("leaning", leaning).orderBy(F.desc("leaning"), "gram").limit(count)
+    suspects = suspects.toArrow().sort_by("gram")
+    return suspects["gram"].to_numpy(), (_PRIOR_SCALE * np.log(suspects["leaning"].to_numpy())).clip(0, _GREATEST_PRIOR)
 
 
 def _make_bags(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -77,8 +90,8 @@ def _make_bags(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator
         )
 
 
-def _maximise_likelihood(bags: pa.Table, n_grams: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Weights and bias by projected Adam steps on the noisy-or log loss with an L1 penalty.
+def _fit_weights(bags: pa.Table, priors: np.ndarray) -> np.ndarray:
+    """The likeliest weights given the bags' labels, by projected Adam steps on the noisy-or log loss.
 
     A sentence's *hazard* is -log(1 - p), so a document is clean with the probability exp(-sum of hazards). The
     sentences without any of the n-grams all have the same hazard, and are only counted.
@@ -88,25 +101,22 @@ def _maximise_likelihood(bags: pa.Table, n_grams: int, penalty: float) -> tuple[
     bag_of_pair, gram_of_pair = sentences.value_parent_indices().to_numpy(), grams.flatten().to_numpy()
     opens = run_starts(bag_of_pair) | run_starts(sentences.flatten().to_numpy())
     sentence_of_pair, bag_of = np.cumsum(opens) - 1, bag_of_pair[opens]
-    plain = bags["size"].to_numpy() - np.bincount(bag_of, minlength=n_bags)
+    plain_hazards = (bags["size"].to_numpy() - np.bincount(bag_of, minlength=n_bags)) * np.logaddexp(0, _BIAS)
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentence_of_pair, weights[gram_of_pair]))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag_of, hazards, n_bags) + plain * plain_hazard
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        hazards = np.logaddexp(0, _BIAS + np.bincount(sentence_of_pair, weights[gram_of_pair]))
+        totals = np.bincount(bag_of, hazards, n_bags) + plain_hazards
         by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
         by_logit = by_total[bag_of] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() - by_total @ plain * np.expm1(-plain_hazard)
-        return np.append(np.bincount(gram_of_pair, by_logit[sentence_of_pair], n_grams) + penalty, by_bias)
+        by_prior = _PRIOR_PRECISION * (weights - priors) + _PENALTY * (weights >= priors)
+        return np.bincount(gram_of_pair, by_logit[sentence_of_pair], len(priors)) + by_prior
 
-    point = np.append(np.zeros(n_grams), _INITIAL_BIAS)
-    momentum = scale = np.zeros_like(point)
+    weights, momentum, scale = priors, 0, 0
     for step in range(_STEPS):
-        slope = gradient(point[:-1], point[-1])
+        slope = gradient(weights)
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
-        point -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-8)
-        point[:-1] = point[:-1].clip(min=0)
-    return point[:-1], float(point[-1])
+        weights = (weights - _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1)).clip(min=0)
+    return weights
 
 
 def fit_toxicity_model(
@@ -116,7 +126,6 @@ def fit_toxicity_model(
     max_texts: int = 20_000,
     max_bytes: int = 48 * 1024 * 1024,
     n_grams: int = 2000,
-    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the ``docs`` (``doc_id``, ``text``) that ``labels`` marks 1 (toxic) or 0 in the column ``label``.
 
@@ -125,18 +134,18 @@ def fit_toxicity_model(
     examples no n-gram gets a weight.
     """
     sample = _training_sample(labelled_texts(docs, labels, label), max_texts, max_bytes)
-    grams = _suspect_grams(sample, n_grams)
+    grams, priors = _suspect_grams(sample, n_grams)
     schema = "key bigint, label double, size bigint, sentences array<bigint>, grams array<bigint>"
     bags = sample.mapInArrow(partial(_make_bags, grams=grams), schema).toArrow().sort_by("key")
-    weights, bias = _maximise_likelihood(bags, len(grams), penalty)
-    return ToxicityModel(grams[weights > 0], weights[weights > 0], bias)
+    weights = _fit_weights(bags, priors)
+    return ToxicityModel(grams[weights > 0], weights[weights > 0])
 
 
 def _judge(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.StructArray:
     sentences = Sentences(texts)
     text_of, (holders, found) = sentences.text_of, sentences.occurrences(model.grams)
     evidence = np.bincount(holders, model.weights[found], len(text_of))
-    hazards = np.logaddexp(0, model.bias + evidence)
+    hazards = np.logaddexp(0, _BIAS + evidence)
     scores, chances = -np.expm1(-np.bincount(text_of, hazards, len(texts))), -np.expm1(-hazards)
 
     worst = np.zeros(len(texts))

@@ -43,16 +43,16 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORDS = re.compile(r"[A-Za-z]+"), re.compile(r"[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names that differ between the pages of one template, or describe the article rather than the element.
-_VARYING_NAME = re.compile(r"[-_]?[^-_]*\d.*|^(?:author|category|has|no|tag|with)-.*")
+_VARYING_NAME = re.compile(r"(?:[-_][a-f]*)?\d.*|^(?:author|category|has|no|tag|with)-.*")
 
 # Browsers, too, stop nesting at some depth.
 _DEEPEST = 200
-# The share of a container's score that its parent inherits: enough for two like sections to outscore either one.
-_INHERITED = 0.7
-_ARTICLE_BONUS = 1.5
+# A container inherits this share of the scores within it, so it cannot win just by holding an article and a box.
+_INHERITED = 0.5
+_BONUS_FOR_NAME, _BONUS_FOR_TITLE, _BONUS_FOR_TAG = 1.5, 2.0, 3.0
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
@@ -79,7 +79,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool, boo
         sorted({_VARYING_NAME.sub("", name[:100]) for name in values.get(attribute, "").split()} - {""})
         for attribute in ("class", "id", "role")
     )
-    words = frozenset(word.lower() for word in _NAME_WORD.findall(" ".join(classes + ids + roles)))
+    names = " ".join(classes + ids + roles)
+    words = frozenset(word.lower() for pattern in _NAME_WORDS for word in pattern.findall(names))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
     step = ".".join([tag, *classes]) if classes else "#".join([tag, *ids])
     return step, words, tag in _BOILERPLATE_TAGS or bool(words & _REGION_WORDS), bool(hidden or words & _OTHER_TEXT_WORDS)
@@ -181,8 +182,8 @@ def _sum_up(element: _Element) -> None:
 class Page:
     """A parsed page. ``scores`` has the generalised tag-and-class path of each container that could be the article.
 
-    A container scores the characters of its own blocks outside links, plus a share of its inner containers' scores.
-    Containers with one path count together.
+    A container scores the characters of its own blocks outside links, plus a share of its inner containers' scores,
+    and more if its tag, its name or a title speak for it. Further containers with the same path add a share too.
     """
 
     def __init__(self, html: str):
@@ -197,17 +198,32 @@ class Page:
         """A region counts as a wrapper of the article only if it has most of the page's text."""
         return not element.is_excluded and (not element.is_region or 2 * element.chars > self._chars)
 
-    def _score(self, element: _Element) -> float:
-        score = element.chars - element.link_chars
+    def _parts(self, element: _Element) -> Iterator[_Element]:
+        """The nearest containers below an element, and the headings outside them."""
         for child in _children(element):
-            if not child.is_excluded:
-                score += (self._score(child) if self._keeps(child) else 0) - (child.chars - child.link_chars)
-        if element.tag not in _CONTAINERS and element.tag != "body":
-            return score
-        bonus = _ARTICLE_BONUS ** (bool(element.words & _ARTICLE_WORDS) + 2 * (element.tag == "article"))
-        self.scores[element.path] = self.scores.get(element.path, 0) + score * bonus
-        self._containers.setdefault(element.path, []).append(element)
-        return score * _INHERITED
+            if child.is_excluded:
+                continue
+            if child.tag in _CONTAINERS or child.tag in _HEADINGS:
+                yield child
+            else:
+                yield from self._parts(child)
+
+    def _score(self, container: _Element) -> float:
+        parts = list(self._parts(container))
+        inner, headings = [part for part in parts if part.tag in _CONTAINERS], {part.tag for part in parts} & _HEADINGS
+        # Like sections under a heading are one text.
+        share = 1 if headings and container.tag != "body" and len({part.path for part in inner}) == 1 else _INHERITED
+        own = container.chars - container.link_chars - sum(part.chars - part.link_chars for part in inner)
+        score = own + share * sum(self._score(part) for part in inner if self._keeps(part))
+
+        merit = container.chars - container.link_chars if container.tag == "article" else score
+        merit *= _BONUS_FOR_TAG if container.tag == "article" else 1
+        merit *= _BONUS_FOR_NAME if container.words & _ARTICLE_WORDS else 1
+        merit *= _BONUS_FOR_TITLE if "h1" in headings and container.tag != "body" else 1
+        earlier = self.scores.get(container.path, 0)
+        self.scores[container.path] = max(earlier, merit) + _INHERITED * min(earlier, merit)
+        self._containers.setdefault(container.path, []).append(container)
+        return score
 
     def best_path(self) -> str:
         """The path that the page by itself speaks for; on a tie, the inner or earlier one."""

@@ -11,11 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsgraph.functions.literals import read_stamp
+from newsgraph.settings import record_suffixes
 
 ENGLISH = "eng"
 TRANSLINGUAL = "translingual"
-ENGLISH_SUFFIX = ".kg.csv"
-TRANSLINGUAL_SUFFIX = ".translation.kg.csv"
 ARCHIVE_SUFFIX = ".zip"
 STAMP_DIGITS = 14
 FEED_INTERVAL_SECONDS = 15 * 60
@@ -24,7 +23,7 @@ FEED_INTERVAL_SECONDS = 15 * 60
 BATCH_KEY_DIGITS = {"15min": 12, "hourly": 10, "daily": 8}
 PERIOD_SECONDS = {"15min": FEED_INTERVAL_SECONDS, "hourly": 60 * 60, "daily": 24 * 60 * 60}
 
-_NAME_SHAPE = re.compile(f"[0-9]{{14}}(?:{re.escape(ENGLISH_SUFFIX)}|{re.escape(TRANSLINGUAL_SUFFIX)})")
+_NAME_SHAPE = re.compile(r"[0-9]{14}[\w.-]+")
 
 
 def check_period(period: str) -> str:
@@ -51,12 +50,12 @@ def file_time() -> Column:
 
 def is_record_file() -> Column:
     """Holds if the whole name is that of a record file."""
-    return file_suffix().isin(ENGLISH_SUFFIX, TRANSLINGUAL_SUFFIX) & file_time().isNotNull()
+    return file_suffix().isin(*record_suffixes()) & file_time().isNotNull()
 
 
 def is_translingual() -> Column:
     """Whether the file holds machine-translated articles."""
-    return F.col("file_name").endswith(TRANSLINGUAL_SUFFIX)
+    return file_suffix() == record_suffixes()[1]
 
 
 def family_name(translingual: Column) -> Column:

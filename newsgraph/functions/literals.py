@@ -6,7 +6,7 @@ one string per column is much quicker than building the same tree call by call.
 
 from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, TimestampType
 
-# Spark's casts also accept Java spellings such as 1d and 0x1p3, and digits of other scripts. The feed has none.
+# Spark's casts also accept Java spellings such as 1d and 0x1p3, digits of other scripts, and control characters.
 _PLAIN = "(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)"
 _EXPONENT = "[eE][+-]?[0-9]++"
 
@@ -48,7 +48,7 @@ def read_value(text: str, kind: DataType) -> str:
         return _read_double(text)
     if isinstance(kind, DecimalType):
         return _read_coordinate(text, kind.simpleString())
-    return f"try_cast({text} AS {kind.simpleString()})"
+    return f"CASE WHEN {_is_spelt(text, '[0-9]++')} THEN try_cast({text} AS {kind.simpleString()}) END"
 
 
 def default_value(kind: DataType) -> str:

@@ -13,7 +13,8 @@ from newsgraph.sources.versioned import publish
 
 def read_codebook_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one codebook file, with a ``line_id`` that rises in reading order."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
 
 
 def without_header(lines: DataFrame) -> DataFrame:

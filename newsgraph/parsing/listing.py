@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgraph.functions.filenames import ARCHIVE_SUFFIX, ENGLISH_SUFFIX, is_record_file
+from newsgraph.functions.filenames import ARCHIVE_SUFFIX, is_record_file
+from newsgraph.settings import record_suffixes
 
 MASTER = "master"
 LAST_UPDATE = "last_update"
@@ -28,8 +29,9 @@ def listed_archives(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the ``url`` and ``file_name`` of the record file it offers, skipping all other lines."""
     has_three_pieces = F.col("line").rlike(r"^[^ ]*+ [^ ]*+ [^ /]*+/[^ ]*+\z")
     file_name = F.expr(f"substring_index(left(line, length(line) - {len(ARCHIVE_SUFFIX)}), '/', -1)")
+    english, translated = (F.col("line").endswith(suffix + ARCHIVE_SUFFIX) for suffix in record_suffixes())
     return (
-        lines.where(F.col("line").endswith(ENGLISH_SUFFIX + ARCHIVE_SUFFIX) & has_three_pieces)
+        lines.where((english | translated) & has_three_pieces)
         .withColumns({"url": F.substring_index("line", " ", -1), "file_name": file_name})
         .where(is_record_file())
         .drop("line")

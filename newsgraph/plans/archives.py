@@ -4,6 +4,7 @@ Spark decides which files are missing and spreads them over tasks; a task stream
 returns one row per file with its ``status``, and has run by the time it returns.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -15,14 +16,13 @@ from pyspark.sql.types import StructType
 from newsgraph.functions.filenames import ARCHIVE_SUFFIX, is_record_file
 from newsgraph.operators.materialise import materialise
 from newsgraph.parsing.listing import MASTER, ListReader
-from newsgraph.reporting import report_rows, report_totals
+from newsgraph.reporting import report_each, report_totals
 from newsgraph.schema import LONG, TEXT, struct
 from newsgraph.sources import transfer
 from newsgraph.sources.filesystem import Folder, OwnFolder, scratch_folder
 from newsgraph.sources.landing import list_files
 
 HELD, FETCHED, UNPACKED, FAILED = "held", "fetched", "unpacked", "failed"
-REPORTED_FAILURES = 200
 
 _OUTCOME = struct(file_name=TEXT, size_bytes=LONG, error=TEXT)
 _FINGERPRINT = struct(file_name=TEXT, size_bytes=LONG, line_count=LONG, content_md5=TEXT)
@@ -44,16 +44,11 @@ def _per_file(files: DataFrame, action: Callable, arguments: Sequence[Column], r
 def _transfer(files: DataFrame, move: Callable[..., dict], arguments: Sequence[Column], status: str) -> DataFrame:
     outcome = _per_file(files, move, arguments, _OUTCOME)
     report_totals(f"Files {status}", outcome, files=F.count("size_bytes"), failures=F.count("error"))
-    report_rows("Failures", outcome.where(F.col("error").isNotNull()).orderBy("file_name"), REPORTED_FAILURES)
+    report_each("Failed", outcome.select("file_name", "error").dropna().orderBy("file_name"), logging.WARNING)
     succeeded = F.when(F.col("error").isNull(), status).otherwise(FAILED)
     return outcome.select("file_name", succeeded.alias("status"), "size_bytes", "error")
 
 
-def _held_files(spark: SparkSession, landing_dir: str, held_elsewhere: DataFrame | None) -> DataFrame:
-    present = list_files(spark, landing_dir).select("file_name")
-    return present if held_elsewhere is None else present.union(held_elsewhere.select("file_name"))
-
-
 def _with_held(outcome: DataFrame, files: DataFrame, held: DataFrame) -> DataFrame:
     skipped = files.join(held, "file_name", "semi").select("file_name", F.lit(HELD).alias("status"))
     return outcome.unionByName(skipped, allowMissingColumns=True)
@@ -68,51 +63,49 @@ def _archive_name() -> Column:
     return F.concat("file_name", F.lit(ARCHIVE_SUFFIX))
 
 
-def fetch_archives(chosen: DataFrame, held: DataFrame, archive_dir: str, mirror: str | None = None) -> DataFrame:
-    """Download the archive of each chosen (``url``, ``file_name``) that is not held. Failed requests are skipped.
-
-    ``mirror`` is a web address or folder to take the archives from instead.
-    """
-    spark = chosen.sparkSession
-    files = chosen.where(is_record_file()).groupBy("file_name").agg(F.max("url").alias("url"))
-    source, download = F.col("url"), transfer.download_from_web
-    if mirror:
-        source, download = F.concat(F.lit(f"{_base_uri(spark, mirror)}/"), _archive_name()), transfer.download
-    arguments = [source, F.lit(_base_uri(spark, archive_dir)), _archive_name()]
-    outcome = _transfer(files.join(held, "file_name", "anti"), download, arguments, FETCHED)
-    return _with_held(outcome, files, held)
-
-
 def unpack_archives(
-    spark: SparkSession, archive_dir: str, landing_dir: str, held: DataFrame | None = None
+    spark: SparkSession, archives: str | OwnFolder, landing_dir: str, held: DataFrame | None = None
 ) -> DataFrame:
-    """Unpack the archives of record files into the landing folder, but for files that are there or ``held``."""
+    """Unpack the archives of record files into the landing folder, but for files that are there or ``held``.
+
+    Each archive in the run's own :func:`archive_folder` is removed as soon as it is unpacked. Any other stays.
+    """
+    archive_dir, unpack = archives, transfer.unpack
+    if isinstance(archives, OwnFolder):
+        archive_dir, unpack = archives.uri, transfer.unpack_own
     files = (
         list_files(spark, archive_dir)
         .select(F.regexp_extract("file_name", rf"^(.*)\Q{ARCHIVE_SUFFIX}\E\z", 1).alias("file_name"))
         .where(is_record_file())
     )
-    held = _held_files(spark, landing_dir, held)
+    present = list_files(spark, landing_dir).select("file_name")
+    held = present if held is None else present.union(held.select("file_name"))
     archive = F.concat(F.lit(f"{_base_uri(spark, archive_dir)}/"), _archive_name())
     arguments = [archive, F.lit(_base_uri(spark, landing_dir)), F.col("file_name")]
-    outcome = _transfer(files.join(held, "file_name", "anti"), transfer.unpack, arguments, UNPACKED)
-    return _with_held(outcome, files, held)
+    return _with_held(_transfer(files.join(held, "file_name", "anti"), unpack, arguments, UNPACKED), files, held)
 
 
 def archive_folder(spark: SparkSession, landing_dir: str) -> OwnFolder:
-    """A hidden folder in the landing folder for one run's archives. Leaving its ``with`` block removes them."""
+    """A hidden folder in the landing folder for one run's archives. Leaving its ``with`` block removes it."""
     return OwnFolder(Folder(spark, landing_dir), "_archives")
 
 
 def download_files(
     chosen: DataFrame, landing_dir: str, mirror: str | None = None, held: DataFrame | None = None
 ) -> DataFrame:
-    """Fetch and unpack the chosen files and remove their archives. A file that fails stays missing for a backfill."""
+    """Land each chosen (``url``, ``file_name``) that is not ``held``, which by default is what the folder lists.
+
+    A task fetches, unpacks and removes one archive at a time. A failed request or a damaged archive is skipped and
+    reported, but a failure to write raises. ``mirror`` is a web address or folder to take the archives from instead.
+    """
     spark = chosen.sparkSession
-    with archive_folder(spark, landing_dir) as archives:
-        fetched = fetch_archives(chosen, _held_files(spark, landing_dir, held), archives.uri, mirror)
-        unpacked = unpack_archives(spark, archives.uri, landing_dir)
-    return fetched.where(F.col("status") != FETCHED).unionByName(unpacked)
+    held = list_files(spark, landing_dir) if held is None else held
+    files = chosen.where(is_record_file()).groupBy("file_name").agg(F.max("url").alias("url"))
+    source, land = F.col("url"), transfer.land_from_web
+    if mirror:
+        source, land = F.concat(F.lit(f"{_base_uri(spark, mirror)}/"), _archive_name()), transfer.land
+    arguments = [source, F.lit(_base_uri(spark, landing_dir)), F.col("file_name")]
+    return _with_held(_transfer(files.join(held, "file_name", "anti"), land, arguments, UNPACKED), files, held)
 
 
 def fingerprint_files(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -11,13 +11,16 @@ from newsgraph.functions.filenames import check_period
 from newsgraph.functions.values import sum_or_zero
 from newsgraph.operators.materialise import measure
 from newsgraph.parsing.listing import saved_lists
-from newsgraph.plans.archives import download_files, served_lists
+from newsgraph.plans.archives import FAILED, UNPACKED, download_files, served_lists
 from newsgraph.plans.ingest import load_pending_files
 from newsgraph.plans.metrics import refresh_download_metrics
 from newsgraph.plans.selection import DownloadRange, choose_downloads
 from newsgraph.sources.landing import list_files
 from newsgraph.sources.warehouse import Warehouse
 
+# A file that has failed in this many cycles is left to a backfill.
+MAX_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class CycleOptions:
@@ -40,6 +43,27 @@ class CycleOptions:
         check_period(self.period)
 
 
+def _download(warehouse: Warehouse, options: CycleOptions, chosen: DataFrame, landed: DataFrame) -> bool:
+    """Land the chosen files and those that failed before, store the failures, and say whether any file came."""
+    earlier = warehouse.failed_downloads.read()
+    retried = earlier.where(F.col("attempts") < MAX_ATTEMPTS)
+    wanted = chosen.select("file_name", "url").union(retried.select("file_name", "url"))
+    if wanted.isEmpty():
+        return False
+    outcome = download_files(wanted, options.landing_dir, options.mirror, landed)
+    failures = (
+        outcome.where(F.col("status") == FAILED)
+        .join(wanted.groupBy("file_name").agg(F.max("url").alias("url")), "file_name")
+        .join(earlier.select("file_name", "attempts"), "file_name", "left")
+        .selectExpr("file_name", "url", "error", "nvl(attempts, 0) + 1 AS attempts")
+    )
+    warehouse.failed_downloads.replace(failures.unionByName(earlier.join(outcome, "file_name", "anti")))
+    has_landed = not outcome.where(F.col("status") == UNPACKED).isEmpty()
+    if not has_landed and not failures.where("attempts = 1").isEmpty():
+        raise OSError(f"every download failed; see {warehouse.failed_downloads.root.uri}")
+    return has_landed
+
+
 def run_cycle(
     spark: SparkSession, options: CycleOptions, run_at: datetime | None = None, inventory: DataFrame | None = None
 ) -> DataFrame:
@@ -54,8 +78,8 @@ def run_cycle(
 
     lists = (served_lists if isinstance(options.lists, Mapping) else saved_lists)(spark, options.lists)
     chosen = measure(choose_downloads(lists, landed, options.wanted, run_at))
-    if options.download and chosen.count:
-        download_files(chosen.rows, options.landing_dir, options.mirror)
+    warehouse.chosen_downloads.replace(chosen.rows)
+    if options.download and _download(warehouse, options, chosen.rows, landed):
         landed = list_files(spark, options.landing_dir)
 
     metrics = refresh_download_metrics(warehouse, landed)

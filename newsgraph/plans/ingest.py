@@ -1,9 +1,10 @@
 """The load: from landed text files to stored records and a published ledger.
 
-A write to the store is all or nothing, and each record notes the file it came from. A run can therefore tell from
+A write to the store is all or nothing, and includes a receipt for each of its files. A run can therefore tell from
 the store alone which pending files an earlier run stored before it stopped, and may be repeated at any point.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,16 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgraph.functions.filenames import (
-    ENGLISH_SUFFIX,
-    STAMP_DIGITS,
-    TRANSLINGUAL_SUFFIX,
-    batch_key,
-    check_period,
-    file_family,
-    is_among,
-    is_record_file,
-)
+from newsgraph.functions.filenames import STAMP_DIGITS, batch_key, check_period, is_among, is_record_file
 from newsgraph.functions.values import empty_as_null, sum_or_zero
 from newsgraph.operators.materialise import materialise
 from newsgraph.operators.skew import join_lookup
@@ -28,36 +20,42 @@ from newsgraph.parsing.records import has_bad_value, parse_and_check_lines
 from newsgraph.plans.batches import pending_files, plan_batches
 from newsgraph.plans.metrics import ledger_entries
 from newsgraph.reporting import log, report_each
-from newsgraph.schema import TEXT, struct
+from newsgraph.settings import record_suffixes
 from newsgraph.sources.filesystem import output_folder
 from newsgraph.sources.landing import read_landed_lines
 from newsgraph.sources.ledger import report_ledger
-from newsgraph.sources.store import RecordStore, day_folder, file_day, filed_by_name, share_out
+from newsgraph.sources.store import RecordStore, day_folder, file_day, filed_by_name, share_out_by_size
 from newsgraph.sources.tables import Tables, read_table
-from newsgraph.sources.versioned import empty_frame
 from newsgraph.sources.warehouse import Warehouse
 
 # One job loads many batches at once, so that it fills the cluster; a long backfill commits after this many files.
 FILES_PER_WRITE = 20_000
 
+_TYPICAL_LINE_BYTES = 1500
+
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The number of files that awaited loading, the lines of theirs that the store now holds, and the new ledger."""
+    """The number of files that awaited loading, the lines of theirs that have been stored, and the new ledger.
+
+    ``refused`` has the family and key of each batch that strict mode turned away.
+    """
 
     files_pending: int
     lines_stored: int
     ledger: DataFrame
+    refused: list[tuple[str, str]]
 
 
 def to_records(lines: DataFrame, period: str) -> DataFrame:
-    """Turn (``file_name``, ``line``) into rows for the store, each batch together and large batches split.
+    """Turn (``file_name``, ``file_size``, ``line``) into rows for the store, in one pass over the lines.
 
     The lines are shuffled before they are parsed, while they are still compact.
     """
-    filed = filed_by_name(lines.select("file_name", "line"))
-    checked = parse_and_check_lines(share_out(filed, lines.count(), batch_key(period)))
-    suffix = F.when(F.col("record_id.translingual"), TRANSLINGUAL_SUFFIX).otherwise(ENGLISH_SUFFIX)
+    filed = filed_by_name(lines.select("file_name", "file_size", "line"))
+    checked = parse_and_check_lines(share_out_by_size(filed, period))
+    english, translingual = record_suffixes()
+    suffix = F.when(F.col("record_id.translingual"), translingual).otherwise(english)
     names_file = F.col("record_id").isNotNull() & F.left("line", F.lit(STAMP_DIGITS + 1)).rlike("^[0-9]{14}-")
     origin = {
         "claimed_file": F.when(names_file, F.concat(F.left("line", F.lit(STAMP_DIGITS)), suffix)),
@@ -66,24 +64,22 @@ def to_records(lines: DataFrame, period: str) -> DataFrame:
     return checked.withColumns(origin).drop("line")
 
 
-def check_batches(lines: DataFrame, period: str) -> DataFrame:
-    """Count the lines of each batch and those with an unreadable value, any of which refuses the batch."""
-    return (
-        parse_and_check_lines(lines)
-        .groupBy(file_family().alias("family"), batch_key(period).alias("batch_key"))
+def check_batches(records: DataFrame, period: str) -> DataFrame:
+    """Count the parsed lines of each batch and those with an unreadable value, any of which refuses the batch."""
+    verdicts = materialise(
+        records.groupBy("family", batch_key(period).alias("batch_key"))
         .agg(F.count("*").alias("line_count"), F.count_if(has_bad_value()).alias("bad_lines"))
         .withColumn("accepted", F.col("bad_lines") == 0)
     )
+    refused = verdicts.where("NOT accepted").select("family", "batch_key", "bad_lines")
+    report_each("Refused batch", refused, logging.WARNING)
+    return verdicts
 
 
-def store_clean_batches(store: RecordStore, lines: DataFrame, period: str) -> DataFrame:
-    """Strict mode: store the batches without an unreadable value, report the others, and return all verdicts."""
-    verdicts = materialise(check_batches(lines, period))
-    report_each("Refused batch", verdicts.where("NOT accepted").select("family", "batch_key", "bad_lines"))
-    batch = {"family": file_family(), "batch_key": batch_key(period)}
-    clean = join_lookup(lines.withColumns(batch), verdicts.where("accepted").select(*batch), list(batch), "semi")
-    store.append(to_records(clean, period))
-    return verdicts
+def _accepted(records: DataFrame, verdicts: DataFrame, period: str) -> DataFrame:
+    batch = ["family", "batch_key"]
+    keyed = records.withColumn("batch_key", batch_key(period))
+    return join_lookup(keyed, verdicts.where("accepted").select(batch), batch, "semi").select(records.columns)
 
 
 def _writes(pending: DataFrame, period: str) -> Iterator[dict[str, str]]:
@@ -100,20 +96,23 @@ def _writes(pending: DataFrame, period: str) -> Iterator[dict[str, str]]:
         yield files
 
 
-def _stored_records(store: RecordStore, files: Mapping[str, str]) -> DataFrame:
-    return store.read(set(files.values())).where(is_among(files))
-
-
-def _store_files(store: RecordStore, landing_dir: str, files: Mapping[str, str], period: str, strict: bool) -> None:
-    stored = {row.file_name for row in _stored_records(store, files).select("file_name").distinct().collect()}
+def _store_files(
+    store: RecordStore, landing_dir: str, files: Mapping[str, str], period: str, strict: bool
+) -> list[tuple[str, str]]:
+    """Store the files without a receipt, and return the batches that were refused."""
+    stored = {row.file_name for row in store.receipts().where(is_among(files)).select("file_name").distinct().collect()}
     log.info("Loading %d files, of which an earlier run stored %d", len(files), len(stored))
     lines = read_landed_lines(store.root.spark, landing_dir, files.keys() - stored)
     if lines.isEmpty():
-        return
+        return []
+    records, refused = to_records(lines, period), []
     if strict:
-        store_clean_batches(store, lines, period)
-    else:
-        store.append(to_records(lines, period))
+        records = materialise(records)
+        verdicts = check_batches(records, period)
+        records = _accepted(records, verdicts, period)
+        refused = sorted((row.family, row.batch_key) for row in verdicts.where("NOT accepted").collect())
+    store.append(records, days=set(files.values()))
+    return refused
 
 
 def load_pending_files(
@@ -129,19 +128,19 @@ def load_pending_files(
     entered = ledger.published.read(), ledger.staging.read()
     pending = materialise(pending_files(warehouse.download_metrics.read(), *entered))
 
-    files_pending, stored = 0, empty_frame(warehouse.spark, struct(file_name=TEXT))
+    files_pending, refused = 0, []
     for files in _writes(pending, period):
-        _store_files(store, landing_dir, files, period, strict)
+        refused += _store_files(store, landing_dir, files, period, strict)
         files_pending += len(files)
-        stored = stored.union(_stored_records(store, files).select("claimed_file"))
 
-    counts = stored.groupBy("file_name").agg(F.count("*").alias("total_rows"))
+    receipts = store.receipts().join(pending, "file_name", "semi")
+    counts = receipts.groupBy(F.col("claimed_file").alias("file_name")).agg(F.sum("lines").alias("total_rows"))
     claims = materialise(counts.join(pending, "file_name", "left"))
     lines_stored, new_entries = claims.agg(sum_or_zero("total_rows"), F.count("file_ts")).first()
     if new_entries:
         ledger.stage(ledger_entries(claims.dropna(subset="file_ts"), run_at))
     ledger.publish()
-    return LoadReport(files_pending, lines_stored, report_ledger(ledger.published.read()))
+    return LoadReport(files_pending, lines_stored, report_ledger(ledger.published.read()), refused)
 
 
 def summarise_store(store: RecordStore, *by: str) -> DataFrame:
@@ -160,10 +159,17 @@ def summarise_store(store: RecordStore, *by: str) -> DataFrame:
 def strict_batch_load(
     spark: SparkSession, tables: Tables, output: str | None = None, period: str = "15min"
 ) -> DataFrame:
-    """Append a table of raw lines to a store in strict mode; return each batch's verdict and what is stored of it."""
+    """Append a table of raw lines to a store in strict mode; return each batch's verdict and what is stored of it.
+
+    Files that the store has received before are judged again, but not stored again.
+    """
     store = RecordStore(output_folder(spark, output))
     lines = read_table(spark, tables, "feed_lines", spread=True).where(is_record_file())
-    verdicts = store_clean_batches(store, lines, period)
+    sizes = lines.groupBy("file_name").agg((F.count("*") * _TYPICAL_LINE_BYTES).alias("file_size"))
+    records = materialise(to_records(join_lookup(lines, sizes, ["file_name"]), period))
+    verdicts = check_batches(records, period)
+    received = store.receipts().select("file_name").distinct()
+    store.append(join_lookup(_accepted(records, verdicts, period), received, ["file_name"], "anti"))
     stored = store.read().groupBy("family", batch_key(period).alias("batch_key")).count()
     return verdicts.join(stored, ["family", "batch_key"], "left").selectExpr(
         "family", "batch_key", "line_count", "bad_lines", "accepted", "coalesce(count, 0) AS stored_rows"

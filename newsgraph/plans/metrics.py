@@ -57,7 +57,7 @@ def snapshot_download_metrics(spark: SparkSession, tables: Tables, output: str |
 def record_file_metrics(
     spark: SparkSession, tables: Tables, output: str | None = None, run_at: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Recount the stored records of every landed file, stage the entries, and return the staging area.
+    """Recount the stored records of every landed file, stage the entries, and return them.
 
     This rebuilds a lost ledger from the record store alone.
     """
@@ -71,7 +71,7 @@ def record_file_metrics(
     counted = metrics.withColumn("stamp_no", F.col("file_stamp").try_cast("bigint")).join(counts, counts.columns[:2])
     ledger = Warehouse(spark, output).ledger
     ledger.stage(ledger_entries(counted, run_at))
-    return ledger.staging.read()
+    return ledger.staging.read_last_write()
 
 
 def publish_ledger(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

@@ -18,13 +18,13 @@ from newsgraph.functions.filenames import (
     is_record_file,
 )
 from newsgraph.functions.times import in_utc
+from newsgraph.operators.materialise import materialise
 from newsgraph.parsing.listing import LAST_UPDATE, MASTER, ListReader, listed_archives, tabled_lists
-from newsgraph.reporting import report_rows, report_totals
+from newsgraph.reporting import log, report_each
 from newsgraph.sources.tables import Tables, read_table
 
 FEED_INTERVAL = timedelta(seconds=FEED_INTERVAL_SECONDS)
 NOW = "now"
-REPORTED_URLS = 200
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def choose_downloads(lists: ListReader, landed: DataFrame, wanted: DownloadRange
     run_at = in_utc(run_at)
     start = (wanted.resume and newest_file_time(landed)) or wanted.start()
     list_name = LAST_UPDATE if wanted.resume and run_at - start < FEED_INTERVAL else MASTER
-    chosen = (
+    chosen = materialise(
         listed_archives(lists(list_name))
         .where(file_time().between(start, wanted.end(run_at)))
         .join(landed, "file_name", "anti")
@@ -83,8 +83,8 @@ def choose_downloads(lists: ListReader, landed: DataFrame, wanted: DownloadRange
         )
         .distinct()
     )
-    report_rows("New URLs", chosen.orderBy("numeric_date_time", "url").select("url"), REPORTED_URLS)
-    report_totals("Selection", chosen, urls=F.count("*"))
+    count = report_each("New", chosen.orderBy("numeric_date_time", "url").select("url"))
+    log.info("Selection: %d urls", count)
     return chosen
 
 

@@ -1,12 +1,26 @@
-"""Run reports, written to the ``newsgraph`` logger at level INFO."""
+"""Run reports. They go to the ``newsgraph`` logger, and to standard error where no logging has been set up.
+
+``logging.getLogger("newsgraph").setLevel("WARNING")`` saves their cost, and leaves only refusals and failures.
+"""
 
 import logging
+import sys
 
 from pyspark.sql import Column, DataFrame
 
 log = logging.getLogger("newsgraph")
 
 
+class _UnlessHandled(logging.Handler):
+    def emit(self, record: logging.LogRecord) -> None:
+        if log.handlers == [self] and not logging.root.handlers:
+            print(self.format(record), file=sys.stderr)
+
+
+log.addHandler(_UnlessHandled())
+log.setLevel(log.level or logging.INFO)
+
+
 def report_totals(title: str, rows: DataFrame, **totals: Column) -> None:
     """Log named aggregates of ``rows`` on one line."""
     if log.isEnabledFor(logging.INFO):
@@ -21,8 +35,11 @@ def report_rows(title: str, ordered: DataFrame, limit: int) -> None:
         log.info("%s:\n%s", title, "none" if shown.empty else shown.to_string(index=False))
 
 
-def report_each(title: str, rows: DataFrame) -> None:
-    """Log every row on a line of its own, fetching one partition at a time."""
-    if log.isEnabledFor(logging.INFO):
+def report_each(title: str, rows: DataFrame, level: int = logging.INFO) -> int:
+    """Log every row on a line of its own, fetching one partition at a time, and return the number of lines."""
+    count = 0
+    if log.isEnabledFor(level):
         for row in rows.toLocalIterator():
-            log.info("%s: %s", title, ", ".join(f"{name} {value}" for name, value in row.asDict().items()))
+            log.log(level, "%s: %s", title, ", ".join(f"{name} {value}" for name, value in row.asDict().items()))
+            count += 1
+    return count

@@ -91,6 +91,8 @@ DOWNLOAD_METRIC = struct(
     file_name=TEXT, file_stamp=TEXT, file_ts=TIME, translingual=FLAG, size_mb=MEGABYTES, downloaded_at=TIME
 )
 
+FAILED_DOWNLOAD = struct(file_name=TEXT, url=TEXT, error=TEXT, attempts=INT)
+
 LEDGER_ENTRY = struct(
     file_name=TEXT,
     file_stamp=TEXT,

@@ -1,4 +1,4 @@
-"""Size limits of the operators. Each can be overridden as a Spark setting; none changes a result."""
+"""The Spark settings of this library: how the feed names its files, and size limits that change no result."""
 
 import re
 from collections.abc import Iterator, Mapping
@@ -8,6 +8,17 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.newsgraph.broadcastBytes"
 ROWS_PER_KEY = "spark.newsgraph.rowsPerKey"
+ENGLISH_SUFFIX = "spark.newsgraph.englishSuffix"
+TRANSLINGUAL_SUFFIX = "spark.newsgraph.translingualSuffix"
+
+
+def record_suffixes() -> tuple[str, str]:
+    """What follows the stamp in the names of English and of translated record files, in the active session."""
+    settings = SparkSession.active().conf
+    suffixes = settings.get(ENGLISH_SUFFIX, ".kg.csv"), settings.get(TRANSLINGUAL_SUFFIX, ".translation.kg.csv")
+    if suffixes[0] == suffixes[1] or not all(re.fullmatch(r"[\w.-]+", suffix) for suffix in suffixes):
+        raise ValueError(f"the file suffixes {suffixes} must differ, and hold only letters, digits and . _ -")
+    return suffixes
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -2,12 +2,13 @@
 
 Spark moves the files of a write into place one by one, and deletes a folder before it overwrites it, so a stop can
 leave half a write or nothing at all. Here each write goes to folders named by its number, and counts only once an
-empty marker file exists, which appears atomically on HDFS and on object stores alike. Nothing is ever deleted.
-A table expects one writer at a time, and a write that notices another fails rather than undo it.
+empty marker file exists, which appears atomically on HDFS and on object stores alike. A table expects one writer at
+a time, and a write that notices another fails rather than undo it.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -21,59 +22,72 @@ class ConcurrentWriteError(RuntimeError):
     """A write overlapped with another one and does not count. Its job can be run again."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class Snapshot:
     """The writes that make up a table: those from ``first`` to ``last`` that were not ``abandoned`` halfway.
 
-    ``rewritten`` gives a later first write for single folders, and ``batch_id`` the last micro-batch stored.
+    ``batch_id`` is the last micro-batch stored. A table of several ``folders`` notes the writes that count in each.
     """
 
     first: int = 0
     last: int = -1
     abandoned: list[int] = field(default_factory=list)
-    rewritten: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, list[int]] = field(default_factory=dict)
     batch_id: int = -1
 
     def writes(self) -> list[int]:
         """The numbers of the writes that count."""
         return [number for number in range(self.first, self.last + 1) if number not in self.abandoned]
 
-    def supersedes(self, path: str) -> bool:
-        """Whether the folder of a write, given by its path in the table, can never count again."""
-        folder, _, number = path.rpartition(f"{WRITE_NO}=")
-        return int(number) in self.abandoned or int(number) < self.rewritten.get(folder.rstrip("/"), self.first)
+
+def write_number(path: str) -> int:
+    """The number of the write that a folder belongs to."""
+    return int(path.rpartition(f"{WRITE_NO}=")[2])
 
 
 class CommitLog:
-    """The markers of one table, kept in a folder that Spark's readers skip."""
+    """The markers of one table, kept in a folder that Spark's readers skip.
+
+    Writes are numbered without gaps, so the last is found by a few probes, and the growing folder is never listed.
+    """
 
     def __init__(self, root: Folder):
         self._folder = root.child("_commits")
 
-    def _last(self, suffix: str) -> int:
-        name = self._folder.last_name(f"*{suffix}")
-        return -1 if name is None else int(name.removesuffix(suffix))
+    def _is(self, state: str, number: int) -> bool:
+        return self._folder.has(f"{number:010d}.{state}")
+
+    def _next_number(self) -> int:
+        bound = 1
+        while self._is("begun", bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not self._is("begun", number))
+
+    def _snapshot_before(self, number: int) -> Snapshot:
+        last = next((earlier for earlier in reversed(range(number)) if self._is("done", earlier)), None)
+        return Snapshot() if last is None else Snapshot(**json.loads(self._folder.read_file(f"{last:010d}.json")))
 
     def snapshot(self) -> Snapshot:
         """The table as of its last finished write."""
-        number = self._last(".done")
-        return Snapshot() if number < 0 else Snapshot(**json.loads(self._folder.read_file(f"{number:010d}.json")))
+        return self._snapshot_before(self._next_number())
+
+    def has_stored(self, batch_id: int | None) -> bool:
+        """Whether a micro-batch is a replay of one that the table holds."""
+        return batch_id is not None and batch_id <= self.snapshot().batch_id
 
     @contextmanager
-    def commit(
-        self, replaces_all: bool = False, replaces: Iterable[str] = (), batch_id: int | None = None
-    ) -> Iterator[int]:
-        """Reserve a write number, and make that write count if the block ends without an error."""
-        before, number = self.snapshot(), self._last(".json") + 1
-        after = Snapshot(
-            first=number if replaces_all else before.first,
-            last=number,
-            abandoned=[*before.abandoned, *range(before.last + 1, number)],
-            rewritten={} if replaces_all else before.rewritten | dict.fromkeys(replaces, number),
-            batch_id=before.batch_id if batch_id is None else batch_id,
-        )
-        self._folder.create_file(f"{number:010d}.json", json.dumps(asdict(after)))
-        yield number
-        if (self._last(".json"), self._last(".done")) != (number, before.last):
+    def commit(self, replaces_all: bool = False, batch_id: int | None = None) -> Iterator[Snapshot]:
+        """Reserve the write ``last`` of a new snapshot, which counts if the block ends without an error."""
+        number = self._next_number()
+        snapshot = self._snapshot_before(number)
+        overtaken = range(snapshot.last + 1, number)
+        snapshot.first, snapshot.last = number if replaces_all else snapshot.first, number
+        snapshot.abandoned += overtaken
+        if batch_id is not None:
+            snapshot.batch_id = batch_id
+        self._folder.create_file(f"{number:010d}.begun")
+        yield snapshot
+        if self._is("begun", number + 1) or any(self._is("done", other) for other in overtaken):
             raise ConcurrentWriteError(f"another job has written to {self._folder.uri} since write {number} began")
+        self._folder.create_file(f"{number:010d}.json", json.dumps(asdict(snapshot)))
         self._folder.create_file(f"{number:010d}.done")

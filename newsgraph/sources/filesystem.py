@@ -83,16 +83,25 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder with a unique name that this run creates, and the only kind that the library ever removes."""
+    """A folder that this run creates, and the only kind that the library ever removes.
 
-    def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid.uuid4().hex}")
+    Its ``name`` is made unique, unless the caller has ``reserved`` it; even then the folder must not exist yet.
+    """
+
+    def __init__(self, parent: Folder, name: str, reserved: bool = False):
+        super().__init__(parent.spark, f"{parent.uri}/{name}" + ("" if reserved else f"-{uuid.uuid4().hex}"))
+        if self._system.exists(self._path):
+            raise FileExistsError(self.uri)
         self.create()
 
     def __enter__(self) -> OwnFolder:
         return self
 
     def __exit__(self, *failure) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
         self._system.delete(self._path, True)
 
     def until_exit(self) -> OwnFolder:

@@ -7,14 +7,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from newsgraph.functions.filenames import ENGLISH_SUFFIX, is_among, is_record_file
+from newsgraph.functions.filenames import is_among, is_record_file
 from newsgraph.schema import LANDED_FILE
+from newsgraph.settings import record_suffixes
 from newsgraph.sources.filesystem import Folder
 from newsgraph.sources.transfer import locate
 
-# Only a line feed ends a record; by default a stray carriage return inside a quotation would end it too.
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{ENGLISH_SUFFIX}"}
-
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The name, size and modification time of each file in a folder; none if the folder is missing.
@@ -28,11 +26,13 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(reader, landing_dir: str) -> DataFrame:
-    return reader.options(**_TEXT_OPTIONS).text(landing_dir).selectExpr("_metadata.file_name", "value AS line")
+    # Only a line feed ends a record; by default a stray carriage return inside a quotation would end it too.
+    text = reader.options(lineSep="\n", pathGlobFilter=f"*{{{','.join(record_suffixes())}}}").text(landing_dir)
+    return text.selectExpr("_metadata.file_name", "_metadata.file_size", "value AS line")
 
 
 def read_landed_lines(spark: SparkSession, landing_dir: str, file_names: Iterable[str]) -> DataFrame:
-    """The lines of some record files as (``file_name``, ``line``). Other files are not opened."""
+    """The lines of some record files as (``file_name``, ``file_size``, ``line``). Other files are not opened."""
     return _lines(spark.read, landing_dir).where(is_among(file_names))
 
 

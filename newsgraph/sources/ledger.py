@@ -39,6 +39,7 @@ class Ledger:
         if self.staging.folders():
             self.published.replace(latest_entries(self.published.read().unionByName(self.staging.read())))
             self.staging.clear()
+            self.staging.remove_own_superseded()
 
 
 def report_ledger(entries: DataFrame) -> DataFrame:

@@ -1,19 +1,17 @@
 """The record store: Parquet in folders ``family=/year=/month=/day=/write_no=``, with a quarantine beside them."""
 
-import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from newsgraph.functions.filenames import family_name, file_family, file_time
+from newsgraph.functions.filenames import FEED_INTERVAL_SECONDS, batch_key, family_name, file_family, file_time
 from newsgraph.functions.literals import read_stamp
 from newsgraph.functions.times import utc_date
 from newsgraph.parsing.records import list_faults
-from newsgraph.schema import INT, RECORD, TEXT, combined, struct
-from newsgraph.settings import shuffle_partitions
-from newsgraph.sources.commits import ANY_WRITE, WRITE_NO, CommitLog, Snapshot
+from newsgraph.schema import INT, LONG, RECORD, TEXT, combined, struct
+from newsgraph.sources.commits import ANY_WRITE, WRITE_NO, CommitLog, Snapshot, write_number
 from newsgraph.sources.filesystem import Folder
 from newsgraph.sources.versioned import read_folders
 
@@ -23,6 +21,7 @@ RECORDS_PER_FILE = 30_000
 _LINES_PER_TASK = 25_000
 _MIN_LINES_PER_TASK = 1_000
 _SMALL_LOAD_TASKS = 8
+BYTES_PER_SHARE = 32 * 1024 * 1024
 
 DAY_FOLDER = struct(family=TEXT, year=INT, month=INT, day=INT)
 
@@ -31,7 +30,10 @@ ORIGIN = struct(file_name=TEXT, claimed_file=TEXT, faulty_fields=ArrayType(INT),
 
 FAULT = struct(file_name=TEXT, field_no=INT, reason=TEXT, line=TEXT)
 
-_WHOLE_FOLDER = [""]
+# How many lines of a file were loaded, by the file that their ids name. It outlasts the removal of their records.
+RECEIPT = struct(file_name=TEXT, claimed_file=TEXT, lines=LONG)
+
+_RECORDS, _QUARANTINE, _RECEIPTS = "records", "quarantine", "receipts"
 _ANY_DAY = "/".join(f"{name}=*" for name in DAY_FOLDER.names)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -52,16 +54,30 @@ def filed_by_id(records: DataFrame) -> DataFrame:
     return _filed_under(records, family_name(F.col("record_id.translingual")), time)
 
 
-def share_out(lines: DataFrame, line_count: int, *within_day: Column) -> DataFrame:
+def share_out(lines: DataFrame, line_count: int) -> DataFrame:
     """Divide filed raw lines evenly among tasks, keeping each folder in as few of them as its size allows.
 
     Ranges are cut by rows, which is what parsing costs. Adaptive execution goes by compressed bytes, and would leave
     a large file of similar lines to one task.
     """
-    wanted = max(line_count // _LINES_PER_TASK + 1, min(line_count // _MIN_LINES_PER_TASK, _SMALL_LOAD_TASKS))
-    tasks = min(wanted, shuffle_partitions(lines.sparkSession))
+    tasks = max(line_count // _LINES_PER_TASK + 1, min(line_count // _MIN_LINES_PER_TASK, _SMALL_LOAD_TASKS))
     drawn = lines.withColumn("draw", F.xxhash64("line", F.spark_partition_id()))
-    return drawn.repartitionByRange(tasks, *DAY_FOLDER.names, *within_day, "draw").drop("draw")
+    return drawn.repartitionByRange(tasks, *DAY_FOLDER.names, "draw").drop("draw")
+
+
+def share_out_by_size(lines: DataFrame, period: str) -> DataFrame:
+    """The same for lines that know their ``file_size``, without a first pass to count or sample them.
+
+    No share exceeds :data:`BYTES_PER_SHARE`: a larger file is dealt into several, and a smaller one goes with as
+    many neighbours of its size and batch as fit. There are as many tasks as the scan has, which follows its bytes.
+    """
+    fitting = F.lit(BYTES_PER_SHARE) / F.col("file_size")
+    # A day has fewer than 2 ** 7 files of a family.
+    doublings = F.least(F.greatest(F.floor(F.log2(fitting)), F.lit(0)), F.lit(7))
+    neighbours = F.floor(F.pmod(F.unix_seconds(file_time()), 24 * 60 * 60) / FEED_INTERVAL_SECONDS / 2**doublings)
+    part = F.pmod(F.xxhash64("line", F.spark_partition_id()), F.ceil(1 / fitting))
+    shares = lines.withColumn("share", F.xxhash64("family", batch_key(period), doublings, neighbours, part))
+    return shares.repartition(max(lines.rdd.getNumPartitions(), 1), "share").drop("share", "file_size")
 
 
 def day_folder() -> Column:
@@ -80,16 +96,11 @@ def day_folders(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(*DAY_FOLDER.names).distinct().select(day_folder()).collect()]
 
 
-def _is_finished(snapshot: Snapshot) -> Column:
-    return (F.col(WRITE_NO) <= snapshot.last) & ~F.col(WRITE_NO).isin(snapshot.abandoned)
-
-
-def _is_current(snapshot: Snapshot) -> Column:
-    """A filter on folder names alone, so the files of other writes are never opened."""
-    first = F.lit(snapshot.first)
-    if snapshot.rewritten:
-        first = F.coalesce(F.from_json(F.lit(json.dumps(snapshot.rewritten)), "map<string, int>")[day_folder()], first)
-    return _is_finished(snapshot) & (F.col(WRITE_NO) >= first)
+def _live_writes(snapshot: Snapshot, table: str, days: Iterable[str] | None = None) -> list[str]:
+    """The folders below ``table`` that count, in all days or in some."""
+    folders = sorted(snapshot.folders if days is None else (f"{table}/{day}" for day in days))
+    paths = (f"{folder}/{WRITE_NO}={number}" for folder in folders for number in snapshot.folders.get(folder, ()))
+    return [path.removeprefix(f"{table}/") for path in paths if path.startswith(f"{table}/")]
 
 
 class RecordStore:
@@ -104,51 +115,72 @@ class RecordStore:
         self.records_per_file = records_per_file
         self.schema = combined(RECORD, ORIGIN, extra or struct(), DAY_FOLDER)
         self.log = CommitLog(root)
-        self._records = root.child("records")
-        self._quarantine = root.child("quarantine")
+        self._records, self._quarantine, self._receipts = map(root.child, (_RECORDS, _QUARANTINE, _RECEIPTS))
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All records, or those in some :func:`day_folders` without listing the others."""
-        counts = _is_current(self.log.snapshot())
-        folders = filter(self._records.has, _WHOLE_FOLDER if days is None else sorted(days))
-        return read_folders(self._records, self.schema, folders).where(counts).drop(WRITE_NO)
+        """All records, or those in some :func:`day_folders`. Only the folders that hold them are listed."""
+        folders = _live_writes(self.log.snapshot(), _RECORDS, days)
+        return read_folders(self._records, self.schema, folders).drop(WRITE_NO)
 
     def quarantine(self) -> DataFrame:
         """One row per loaded line and faulty field, with the file's name and the line's original text."""
-        counts = _is_finished(self.log.snapshot())
-        folders = filter(self._quarantine.has, _WHOLE_FOLDER)
-        return read_folders(self._quarantine, FAULT, folders).where(counts).drop(WRITE_NO)
+        finished = set(self.log.snapshot().writes())
+        folders = [name for name in self._quarantine.find(ANY_WRITE) if write_number(name) in finished]
+        return read_folders(self._quarantine, FAULT, folders).drop(WRITE_NO)
+
+    def receipts(self) -> DataFrame:
+        """The :data:`RECEIPT` rows of all files ever appended outside a stream, even if their records have gone."""
+        return read_folders(self._receipts, RECEIPT, _live_writes(self.log.snapshot(), _RECEIPTS)).drop(WRITE_NO)
 
     def superseded(self) -> list[str]:
         """The URIs of the folders that the owner may expire once their last readers have finished."""
-        is_superseded, writes = self.log.snapshot().supersedes, self._records.find(f"{_ANY_DAY}/{ANY_WRITE}")
-        return [self._records.child(path).uri for path in writes if is_superseded(path)]
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add records and quarantine their faulty lines, all or nothing. A micro-batch stored already is skipped."""
-        if batch_id is not None and batch_id <= self.log.snapshot().batch_id:
+        snapshot, found = self.log.snapshot(), []
+        for table, pattern in ((_RECORDS, f"{_ANY_DAY}/{ANY_WRITE}"), (_RECEIPTS, ANY_WRITE)):
+            dead = sorted(set(self.root.child(table).find(pattern)) - set(_live_writes(snapshot, table)))
+            found += [f"{self.root.uri}/{table}/{path}" for path in dead if write_number(path) <= snapshot.last]
+        return found
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, days: Collection[str] | None = None) -> None:
+        """Add records with their faulty lines and receipts, all or nothing. A micro-batch stored already is skipped.
+
+        Naming all the ``days`` that the rows can belong to saves searching the other folders for them.
+        """
+        if self.log.has_stored(batch_id):
             return
-        with self.log.commit(batch_id=batch_id) as number:
-            self._write(rows, number)
-            self._set_faults_aside(f"{WRITE_NO}={number}")
+        with self.log.commit(batch_id=batch_id) as snapshot:
+            write = f"{WRITE_NO}={snapshot.last}"
+            # Reading a few columns back is far cheaper than parsing the lines again or caching the records.
+            written = read_folders(self._records, ORIGIN, self._write(rows, snapshot, days))
+            self._set_faults_aside(written, write)
+            if batch_id is None:
+                receipts = self.receipts().union(written.groupBy("file_name", "claimed_file").count())
+                receipts.hint("rebalance").write.parquet(self._receipts.child(write).uri)
+                snapshot.folders[_RECEIPTS] = [snapshot.last]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the whole store, in one step."""
-        with self.log.commit(replaces_all=True) as number:
-            self._write(rows, number)
+        with self.log.commit() as snapshot:
+            snapshot.folders = {_RECEIPTS: snapshot.folders.get(_RECEIPTS, [])}
+            self._write(rows, snapshot)
 
     def rewrite(self, days: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the records of some :func:`day_folders` by what ``change`` makes of them, in one step."""
         if days:
-            with self.log.commit(replaces=days) as number:
-                self._write(change(self.read(days)), number)
-
-    def _write(self, rows: DataFrame, number: int) -> None:
-        writer = rows.withColumn(WRITE_NO, F.lit(number)).write.partitionBy(*DAY_FOLDER.names, WRITE_NO)
+            with self.log.commit() as snapshot:
+                for day in days:
+                    snapshot.folders.pop(f"{_RECORDS}/{day}", None)
+                self._write(change(self.read(days)), snapshot)
+
+    def _write(self, rows: DataFrame, snapshot: Snapshot, days: Collection[str] | None = None) -> list[str]:
+        """Write the rows, note their folders in the snapshot, and return those."""
+        writer = rows.withColumn(WRITE_NO, F.lit(snapshot.last)).write.partitionBy(*DAY_FOLDER.names, WRITE_NO)
         writer.mode("append").option("maxRecordsPerFile", self.records_per_file).parquet(self._records.uri)
+        patterns = (f"{day}/{WRITE_NO}={snapshot.last}" for day in days or [_ANY_DAY])
+        written = [path for pattern in patterns for path in self._records.find(pattern)]
+        for path in written:
+            snapshot.folders.setdefault(f"{_RECORDS}/{path.rpartition('/')[0]}", []).append(snapshot.last)
+        return written
 
-    def _set_faults_aside(self, write: str) -> None:
-        """Reading three columns back is far cheaper than parsing the lines again or caching the records."""
-        written = read_folders(self._records, ORIGIN, self._records.find(f"{_ANY_DAY}/{write}"))
+    def _set_faults_aside(self, written: DataFrame, write: str) -> None:
         faults = list_faults(written.withColumnRenamed("faulty_line", "line").where(F.col("line").isNotNull()))
         faults.select(FAULT.names).hint("rebalance").write.parquet(self._quarantine.child(write).uri)

@@ -8,12 +8,13 @@ import hashlib
 import http.client
 import shutil
 import sys
+import time
 import urllib.request
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -23,6 +24,10 @@ CHUNK_BYTES = 1024 * 1024
 TIMEOUT_SECONDS = 60
 WEB_SCHEMES = ("http://", "https://")
 
+# The seconds to wait before each further attempt at a web request whose failure may pass.
+RETRY_DELAYS = (1, 4)
+_PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+
 # Tasks receive this module with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,22 +60,33 @@ def _open_url(url: str) -> BinaryIO:
     return system.open_input_stream(path, compression=None)
 
 
-def download(url: str, folder_uri: str, name: str) -> dict:
-    """Copy a URL into a folder. Returns ``size_bytes``, or the ``error`` of a failed request."""
+class _RequestFailed(Exception):
+    """The source of a download failed, as opposed to the storage that it is written to."""
+
+
+def _chunks_of(url: str) -> Iterator[bytes]:
     try:
-        with _open_url(url) as source, create_file(folder_uri, name) as target:
-            shutil.copyfileobj(source, target, CHUNK_BYTES)
+        with _open_url(url) as source:
+            while chunk := source.read(CHUNK_BYTES):
+                yield chunk
             # A web response that breaks off just ends, with some of its announced length still outstanding.
             if getattr(source, "length", None):
                 raise http.client.IncompleteRead(b"", source.length)
-            return {"size_bytes": target.tell()}
     except (OSError, ValueError, http.client.HTTPException) as error:
-        return {"error": f"{type(error).__name__} {getattr(error, 'code', '')}".strip()}
+        raise _RequestFailed(f"{type(error).__name__} {getattr(error, 'code', '')}".strip()) from error
 
 
-def download_from_web(url: str, folder_uri: str, name: str) -> dict:
-    """The same for a URL that comes from outside, and so must not make the cluster read its own storage."""
-    return download(url, folder_uri, name) if url.startswith(WEB_SCHEMES) else {"error": "NotAWebAddress"}
+def download(url: str, folder_uri: str, name: str) -> dict:
+    """Copy a URL into a folder. Returns ``size_bytes``, or the ``error`` of a failed request; storage errors raise."""
+    delays = list(RETRY_DELAYS) if url.startswith(WEB_SCHEMES) else []
+    while True:
+        try:
+            with create_file(folder_uri, name) as target:
+                return {"size_bytes": sum(map(target.write, _chunks_of(url)))}
+        except _RequestFailed as failure:
+            if not delays or getattr(failure.__cause__, "code", None) not in (None, *_PASSING_STATUSES):
+                return {"error": str(failure)}
+        time.sleep(delays.pop(0))
 
 
 def unpack(archive_uri: str, folder_uri: str, name: str) -> dict:
@@ -90,6 +106,38 @@ def unpack(archive_uri: str, folder_uri: str, name: str) -> dict:
         return {"error": "BadZipFile"}
 
 
+def _remove(uri: str) -> None:
+    system, path = locate(uri)
+    with suppress(FileNotFoundError):
+        system.delete_file(path)
+
+
+def unpack_own(archive_uri: str, folder_uri: str, name: str) -> dict:
+    """Unpack an archive that this run made, and remove it. A retried task may find that both have been done."""
+    try:
+        outcome = unpack(archive_uri, folder_uri, name)
+    except FileNotFoundError:
+        return {"size_bytes": fingerprint(f"{folder_uri}/{name}")["size_bytes"]}
+    if "error" not in outcome:
+        _remove(archive_uri)
+    return outcome
+
+
+def land(url: str, folder_uri: str, name: str) -> dict:
+    """Download an archive under a hidden name of its own, unpack its member ``name`` beside it, and remove it."""
+    archive = f".archive-{uuid.uuid4().hex}"
+    fetched = download(url, folder_uri, archive)
+    try:
+        return fetched if "error" in fetched else unpack(f"{folder_uri}/{archive}", folder_uri, name)
+    finally:
+        _remove(f"{folder_uri}/{archive}")
+
+
+def land_from_web(url: str, folder_uri: str, name: str) -> dict:
+    """The same for a URL that comes from outside, and so must not make the cluster read its own storage."""
+    return land(url, folder_uri, name) if url.startswith(WEB_SCHEMES) else {"error": "NotAWebAddress"}
+
+
 def fingerprint(uri: str) -> dict:
     """The ``size_bytes``, ``line_count`` and ``content_md5`` of a file."""
     size, lines, digest = 0, 0, hashlib.md5(usedforsecurity=False)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsgraph.schema import INT, combined, struct
-from newsgraph.sources.commits import ANY_WRITE, WRITE_NO, CommitLog
-from newsgraph.sources.filesystem import Folder, output_folder
+from newsgraph.sources.commits import ANY_WRITE, WRITE_NO, CommitLog, write_number
+from newsgraph.sources.filesystem import Folder, OwnFolder, output_folder
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,6 +32,7 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.log = CommitLog(root)
+        self._own_writes: dict[int, OwnFolder] = {}
 
     def folders(self) -> list[str]:
         """The names of the plain Parquet folders that hold the table now."""
@@ -40,21 +41,34 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The URIs of the folders that the owner may expire once their last readers have finished."""
-        return [self.root.child(name).uri for name in filter(self.log.snapshot().supersedes, self.root.find(ANY_WRITE))]
+        snapshot = self.log.snapshot()
+        dead = {*range(snapshot.first), *snapshot.abandoned}
+        return [self.root.child(name).uri for name in self.root.find(ANY_WRITE) if write_number(name) in dead]
+
+    def remove_own_superseded(self) -> None:
+        """Delete the folders that this very object wrote and that no longer count."""
+        first = self.log.snapshot().first
+        for number in [number for number in self._own_writes if number < first]:
+            self._own_writes.pop(number).remove()
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
         return read_folders(self.root, self.schema, self.folders()).drop(WRITE_NO)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        with self.log.commit() as number:
-            self._write(rows, number)
+    def read_last_write(self) -> DataFrame:
+        """The rows that were written last."""
+        return read_folders(self.root, self.schema, self.folders()[-1:]).drop(WRITE_NO)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, unless they are a micro-batch that is stored already."""
+        if not self.log.has_stored(batch_id):
+            with self.log.commit(batch_id=batch_id) as snapshot:
+                self._write(rows, snapshot.last)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this very table, its whole content."""
-        with self.log.commit(replaces_all=True) as number:
-            self._write(rows, number)
+        with self.log.commit(replaces_all=True) as snapshot:
+            self._write(rows, snapshot.last)
 
     def clear(self) -> None:
         """Make the table empty."""
@@ -62,8 +76,8 @@ class VersionedTable:
             pass
 
     def _write(self, rows: DataFrame, number: int) -> None:
-        writer = rows.selectExpr(*self.schema.names).write.partitionBy(self.partition_by)
-        writer.parquet(self.root.child(f"{WRITE_NO}={number}").uri)
+        folder = self._own_writes[number] = OwnFolder(self.root, f"{WRITE_NO}={number}", reserved=True)
+        rows.selectExpr(*self.schema.names).write.partitionBy(self.partition_by).mode("append").parquet(folder.uri)
 
 
 def publish(rows: DataFrame, output: str | None) -> DataFrame:

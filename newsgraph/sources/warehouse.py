@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsgraph.schema import DOWNLOAD_METRIC
+from newsgraph.schema import DOWNLOAD_METRIC, FAILED_DOWNLOAD, TEXT, struct
 from newsgraph.sources.filesystem import output_folder
 from newsgraph.sources.ledger import Ledger
 from newsgraph.sources.store import RecordStore
@@ -10,7 +10,7 @@ from newsgraph.sources.versioned import VersionedTable
 
 
 class Warehouse:
-    """The record store, the ledger and the download metrics at ``uri``, or in a scratch folder without one."""
+    """The record store, the ledger and the download tables at ``uri``, or in a scratch folder without one."""
 
     def __init__(self, spark: SparkSession, uri: str | None = None):
         self.spark = spark
@@ -18,6 +18,14 @@ class Warehouse:
         self.store = RecordStore(self.root)
         self.ledger = Ledger(self.root)
         self.download_metrics = VersionedTable(self.root.child("download_metrics"), DOWNLOAD_METRIC)
+        self.chosen_downloads = VersionedTable(self.root.child("chosen_downloads"), struct(file_name=TEXT, url=TEXT))
+        self.failed_downloads = VersionedTable(self.root.child("failed_downloads"), FAILED_DOWNLOAD)
+
+    def superseded(self) -> list[str]:
+        """The URIs of the folders of all tables that no longer count, and that their owner may delete."""
+        downloads = self.download_metrics, self.chosen_downloads, self.failed_downloads
+        tables = self.store, self.ledger.published, self.ledger.staging, *downloads
+        return [uri for table in tables for uri in table.superseded()]
 
     def tables(self) -> dict[str, DataFrame]:
         """The warehouse as input tables, for any job that takes ``tables``."""
@@ -27,4 +35,6 @@ class Warehouse:
             "landed_files": self.download_metrics.read().selectExpr(*landed),
             "load_ledger": self.ledger.published.read(),
             "ledger_staging": self.ledger.staging.read(),
+            "chosen_downloads": self.chosen_downloads.read(),
+            "failed_downloads": self.failed_downloads.read(),
         }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsgraph.functions.values import non_empty
 from newsgraph.search.saved import match_searches
 from newsgraph.sources.tables import read_table
-from newsgraph.streaming.runner import CATCH_UP, Pace, keep_current, read_table_stream
+from newsgraph.streaming.runner import CATCH_UP, Pace, keep_appending, read_table_stream
 
 
 def stream_search_alerts(
@@ -29,4 +29,4 @@ def stream_search_alerts(
         .where("raised_at = seen_at")
         .drop("seen_at")
     )
-    return keep_current(alerts, key, output, pace).select(key)
+    return keep_appending(alerts, output, pace).select(key)

@@ -94,6 +94,14 @@ def read_current(spark: SparkSession, output: str, key: Sequence[str]) -> DataFr
     return UpsertTable(Folder(spark, output), read_published(spark, output).schema, key).read()
 
 
+def keep_appending(news: DataFrame, output: str | None, pace: Pace) -> DataFrame:
+    """Append what each micro-batch of an aggregation changes to the table at ``output``, once, and return that."""
+    root = output_folder(news.sparkSession, output)
+    table = VersionedTable(root, news.schema)
+    run_stream(news.writeStream.outputMode("update").foreachBatch(table.append), root, pace)
+    return table.read()
+
+
 def keep_current(aggregate: DataFrame, key: Sequence[str], output: str | None, pace: Pace) -> DataFrame:
     """Run a streaming aggregation into the :class:`UpsertTable` at ``output``, and return the stored rows."""
     root = output_folder(aggregate.sparkSession, output)

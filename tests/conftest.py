@@ -25,8 +25,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples():
+    """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +53,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def reports(caplog):
-    """The log, with the run reports switched on."""
-    caplog.set_level("INFO", "newsgraph")
-    return caplog
-
-
 @pytest.fixture
 def as_if_large(spark):
     """Lower the size limits until small tables take the code paths meant for large, skewed ones."""

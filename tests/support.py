@@ -154,6 +154,22 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark):
+    """How many rows each of the session's latest stages has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, spark._jvm.java.util.ArrayList())
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(min(stages.size(), 200)))}
+
+
+def full_scans(spark, action, rows):
+    """The number of stages of an action that read at least so many rows from files."""
+    earlier = max(rows_read(spark), default=-1)
+    action()
+    return sum(stage > earlier and count >= rows for stage, count in rows_read(spark).items())
+
+
 def job_name(value):
     """Test ids for (job, SQL) parameters."""
     return getattr(value, "__name__", "sql")

@@ -2,9 +2,11 @@
 
 import hashlib
 import io
+import logging
 import urllib.error
 import urllib.request
 import zipfile
+from pathlib import Path
 
 import pytest
 
@@ -61,14 +63,14 @@ def test_job_agrees_with_sql(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
 
-def test_the_short_list_is_read_for_under_fifteen_minutes(lists, landed, reports):
+def test_the_short_list_is_read_for_under_fifteen_minutes(lists, landed, caplog):
     fresh, stale = utc(2024, 3, 1, 12, 14, 59), utc(2024, 3, 1, 12, 15)
     assert tuples_of(selection.choose_downloads_at(lists, landed, [fresh, stale])) == [
         (fresh, url(TWIN), "last_update", 20240301120000, ".translation.kg.csv.zip"),
         (stale, url(TWIN), "master", 20240301120000, ".translation.kg.csv.zip"),
         (stale, url(NEXT), "master", 20240301121500, ".kg.csv.zip"),
     ]
-    assert reports.text.rindex(url(TWIN)) < reports.text.index(url(NEXT)) < reports.text.index("2 urls")
+    assert caplog.text.rindex(url(TWIN)) < caplog.text.index(url(NEXT)) < caplog.text.index("2 urls")
 
 
 @pytest.mark.parametrize(
@@ -138,11 +140,20 @@ class Response(io.BytesIO):
 
 
 @pytest.mark.parametrize(
-    ("status", "outstanding", "outcome"),
-    [(200, 0, {"size_bytes": 4}), (200, 9, {"error": "IncompleteRead"}), (404, 0, {"error": "HTTPError 404"})],
+    ("statuses", "outstanding", "outcome"),
+    [
+        ([200], 0, {"size_bytes": 4}),
+        ([503, 429, 200], 0, {"size_bytes": 4}),
+        ([200] * 3, 9, {"error": "IncompleteRead"}),
+        ([404, 200], 0, {"error": "HTTPError 404"}),
+    ],
 )
-def test_only_a_complete_web_response_leaves_a_file(tmp_path, monkeypatch, status, outstanding, outcome):
+def test_only_a_complete_web_response_leaves_a_file(tmp_path, monkeypatch, statuses, outstanding, outcome):
+    answers = iter(statuses)
+    monkeypatch.setattr(transfer, "RETRY_DELAYS", (0, 0))
+
     def respond(address, timeout):
+        status = next(answers)
         if status != 200:
             raise urllib.error.HTTPError(address, status, "", None, None)
         response = Response(b"body")
@@ -162,3 +173,29 @@ def test_only_the_list_that_is_needed_is_downloaded_and_all_of_it_must_arrive(sp
     assert tuples_of(lists("master")) == [("english",), ("translated",)]
     with pytest.raises(OSError, match="gone"):
         lists("last_update")
+
+
+def test_a_failure_to_write_is_not_taken_for_a_failed_request(tmp_path):
+    write_lines(tmp_path / "a file", ["in the way"])
+    with pytest.raises(OSError):
+        transfer.download((tmp_path / "a file").as_uri(), (tmp_path / "a file/below").as_uri(), "copy")
+
+
+def test_the_runs_own_archives_go_as_they_are_unpacked_even_if_a_task_is_repeated(spark, tmp_path):
+    with archives.archive_folder(spark, str(tmp_path)) as own:
+        write_archive(Path(own.uri), NEXT, ["line"])
+        archives.unpack_archives(spark, own, str(tmp_path))
+        assert files_under(tmp_path) == [NEXT]
+        assert transfer.unpack_own(f"{own.qualified_uri()}/{NEXT}.zip", tmp_path.as_uri(), NEXT) == {"size_bytes": 5}
+
+
+def test_all_new_urls_and_failures_are_reported_without_any_logging_setup(spark, tmp_path, landed, monkeypatch, capsys):
+    names = [f"202402{day:02}{hour:02}0000.kg.csv" for day in range(1, 11) for hour in range(24)]
+    write_lines(tmp_path / "list_name=master/all.txt", [f"1 ab {url(name)}" for name in names])
+    wanted = DownloadRange("2024-02-01", resume=False)
+    with monkeypatch.context() as patch:
+        patch.setattr(logging.root, "handlers", [])
+        chosen = selection.choose_downloads(saved_lists(spark, str(tmp_path)), landed, wanted, utc(2024, 3, 1))
+        archives.download_files(chosen, str(tmp_path / "landing"), str(tmp_path / "no mirror"))
+    report = capsys.readouterr().err
+    assert all(report.count(name) == 2 for name in names) and "Selection: 240 urls" in report

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from newsgraph import settings
 from newsgraph.parsing.records_sql import PARSE_RECORDS_SQL
 from newsgraph.plans import audit, audit_sql, batches, batches_sql, cycle, ingest, ingest_sql, metrics, metrics_sql
+from newsgraph.plans.maintenance import remove_repeats
 from newsgraph.plans.selection import DownloadRange
 from newsgraph.schema import RECORD
-from newsgraph.sources.landing import list_files
+from newsgraph.sources import store
+from newsgraph.sources.landing import list_files, read_landed_lines
 from newsgraph.sources.ledger import Ledger
 from newsgraph.sources.store import RecordStore
 from newsgraph.sources.tables import available_tables
@@ -18,9 +21,11 @@ from tests.support import (
     assert_matches_sql,
     feed_line,
     files_under,
+    full_scans,
     job_name,
     own_lines,
     run_sql,
+    spark_settings,
     stop,
     tables_of,
     tuples_of,
@@ -80,7 +85,7 @@ def test_job_agrees_with_sql(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
 
-def test_a_load_stores_quarantines_and_enters_files_once(landing, warehouse, load, tmp_path, reports):
+def test_a_load_stores_quarantines_and_enters_files_once(landing, warehouse, load, tmp_path, caplog):
     bad_value = feed_line(record_id="20240301000000-9", tone="loud", doc_id="carriage\rreturn")
     write_lines(landing / FIRST, [*own_lines(FIRST, 2) * 2, bad_value, *own_lines(TRANSLATED, 1)])
     write_lines(landing / TRANSLATED, own_lines(TRANSLATED, 2))
@@ -99,8 +104,9 @@ def test_a_load_stores_quarantines_and_enters_files_once(landing, warehouse, loa
         (SECOND, 0, "field_count", ""),
         (SECOND, 0, "field_count", "cut\tshort"),
     ]
-    assert warehouse.ledger.staging.read().isEmpty() and "Ledger: 3 files, 9 records" in reports.text
+    assert warehouse.ledger.staging.read().isEmpty() and "Ledger: 3 files, 9 records" in caplog.text
     assert (tmp_path / "warehouse/records/family=eng/year=2023/month=12/day=31").is_dir()
+    assert not list((tmp_path / "warehouse/ledger_staging").rglob("*.parquet"))
 
     def written():
         return [name for name in files_under(tmp_path) if "download_metrics" not in name]
@@ -157,19 +163,55 @@ def test_a_long_backfill_commits_in_several_writes(landing, warehouse, load, mon
     assert entered(warehouse) == {LATE: 1, FIRST: 1, SECOND: 1, THIRD: 5}
 
 
-def test_a_refused_batch_is_loaded_once_it_is_repaired(landing, warehouse, load, reports, any_size):
+def test_a_refused_batch_is_loaded_once_it_is_repaired(landing, warehouse, load, caplog, any_size):
     write_lines(landing / FIRST, own_lines(FIRST, 2))
     write_lines(landing / SECOND, [feed_line(published_at="yesterday")])
     write_lines(landing / THIRD, [*own_lines(THIRD, 1), "cut"])
-    load(period="hourly", strict=True)
+    assert load(period="hourly", strict=True).refused == [("eng", "2024030100")]
     assert stored(warehouse) == {THIRD: 2} and entered(warehouse) == {THIRD: 1}
-    assert "Refused batch: family eng, batch_key 2024030100, bad_lines 1" in reports.text
+    assert "Refused batch: family eng, batch_key 2024030100, bad_lines 1" in caplog.text
 
     write_lines(landing / SECOND, own_lines(SECOND, 1))
     load(period="hourly", strict=True)
     assert stored(warehouse) == {FIRST: 2, SECOND: 1, THIRD: 2}
 
 
+def test_a_load_reads_its_text_once(spark, landing, warehouse):
+    write_lines(landing / FIRST, own_lines(FIRST, 500))
+
+    def parse():
+        records = ingest.to_records(read_landed_lines(spark, str(landing), [FIRST]), "daily")
+        records.write.format("noop").mode("append").save()
+
+    assert full_scans(spark, parse, 500) == 1
+
+
+def test_tasks_follow_the_bytes_and_a_large_file_is_divided(spark, landing, monkeypatch):
+    monkeypatch.setattr(store, "BYTES_PER_SHARE", 5000)
+    write_lines(landing / FIRST, own_lines(FIRST, 1000))
+    write_lines(landing / SECOND, own_lines(SECOND, 4000))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        for name, tasks in ((FIRST, 4), (SECOND, 16)):
+            records = ingest.to_records(read_landed_lines(spark, str(landing), [name]), "daily")
+            sizes = dict(tuples_of(records.select(F.spark_partition_id().alias("task")).groupBy("task").count()))
+            assert 0.7 * tasks <= len(sizes) <= tasks and max(sizes.values()) < 700
+
+
+def test_a_file_is_not_loaded_again_after_its_records_were_removed_as_repeats(landing, warehouse, load):
+    write_lines(landing / FIRST, own_lines(FIRST, 2))
+    write_lines(landing / SECOND, [feed_line(record_id="20240301000000-0", doc_id="later copy")])
+    load()
+    remove_repeats(warehouse.store)
+    assert load().files_pending == 1 and stored(warehouse) == {FIRST: 2}
+
+
+def test_an_integer_beside_a_control_character_is_null_and_quarantined(landing, warehouse, load):
+    write_lines(landing / FIRST, [feed_line(themes_v2="A,12\r;B,\x017;C, +3 ;")])
+    load()
+    assert tuples_of(warehouse.store.read().select("themes_v2.char_offset")) == [([None, None, 3],)]
+    assert tuples_of(warehouse.store.quarantine().select("field_no", "reason")) == [(9, "bad_value")]
+
+
 def test_other_periods_are_refused(spark, odd_dir, load):
     for refuse in (
         lambda: load(period="weekly"),
@@ -198,7 +240,10 @@ def test_a_folder_without_record_files_writes_no_metrics(spark, tmp_path):
     assert files_under(tmp_path) == []
 
 
-@pytest.mark.parametrize("job", [metrics.snapshot_download_metrics, metrics.publish_ledger])
+@pytest.mark.parametrize(
+    "job",
+    [metrics.snapshot_download_metrics, metrics.publish_ledger, metrics.record_file_metrics, ingest.strict_batch_load],
+)
 def test_publishing_again_gives_the_same_rows(spark, odd_dir, tmp_path, job):
     tables = available_tables(spark, odd_dir)
     assert tuples_of(job(spark, tables, str(tmp_path))) == tuples_of(job(spark, tables, str(tmp_path)))
@@ -221,3 +266,24 @@ def test_cycles_download_and_load_and_can_be_retried(spark, tmp_path, landing, w
     assert tuples_of(cycle.run_cycle(spark, options, RUN_AT)) == [(0, 4, 0, 0, 4, 8)]
     statuses = audit.reconcile_files(spark, warehouse.tables()).groupBy("status").agg(F.sum("stored_rows"))
     assert tuples_of(statuses) == [("ok", 8)]
+
+
+def test_failed_downloads_are_stored_and_tried_again_under_any_suffix(spark, tmp_path, landing, warehouse):
+    missing, present = "20240301000000.en.tsv", "20240301001500.mt.tsv"
+    listed = [f"1 ab http://feed.example/{name}.zip" for name in (missing, present)]
+    write_lines(tmp_path / "lists/list_name=master/all", listed)
+    folders = str(tmp_path / "lists"), str(landing), warehouse.root.uri
+    options = cycle.CycleOptions(*folders, DownloadRange("2024-03-01"), mirror=str(tmp_path / "mirror"))
+
+    def failures():
+        return dict(tuples_of(warehouse.failed_downloads.read().select("file_name", "attempts")))
+
+    with spark_settings(spark, {settings.ENGLISH_SUFFIX: ".en.tsv", settings.TRANSLINGUAL_SUFFIX: ".mt.tsv"}):
+        with pytest.raises(OSError, match="every download failed"):
+            cycle.run_cycle(spark, options, RUN_AT)
+        assert failures() == {missing: 1, present: 1} and warehouse.chosen_downloads.read().count() == 2
+        for name, remaining in ((present, {missing: 2}), (missing, {})):
+            write_archive(tmp_path / "mirror", name, own_lines(name.replace("mt", "translation"), 1))
+            cycle.run_cycle(spark, options, RUN_AT)
+            assert failures() == remaining
+    assert entered(warehouse) == {missing: 1, present: 1}

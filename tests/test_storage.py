@@ -85,6 +85,20 @@ def test_failed_and_stopped_writes_never_count(spark, table, stop_before_marking
     assert [Path(uri).name for uri in table.superseded()] == ["write_no=1", "write_no=2", "write_no=3"]
 
 
+def test_the_last_write_is_found_however_many_there_were(table):
+    for number in range(35):
+        table.clear()
+        assert table.log.snapshot().last == number
+
+
+def test_only_superseded_folders_of_the_same_writer_are_removed(spark, table):
+    VersionedTable(table.root, table.schema).append(spark.range(1))
+    table.append(spark.range(1))
+    table.replace(spark.range(2))
+    table.remove_own_superseded()
+    assert table.root.find("write_no=*") == ["write_no=0", "write_no=2"]
+
+
 def test_the_store_ignores_the_files_of_stopped_writes(spark, store, stop_before_marking):
     store.append(filed(spark, a=MARCH_1))
     stop_before_marking(store.append, filed(spark, x=MARCH_1))
@@ -107,7 +121,8 @@ def test_single_days_are_read_and_replaced_without_the_others(spark, store, tmp_
 
     assert documents(store.read()) == "bde"
     assert set(before) <= set(files_under(tmp_path))
-    assert documents(spark.read.parquet(*store.superseded())) == "ac"
+    assert documents(spark.read.parquet(*(uri for uri in store.superseded() if "/records/" in uri))) == "ac"
+    assert len(store.read().inputFiles()) == 3
 
 
 def test_a_rewrite_does_not_undo_a_load_that_overtakes_it(spark, store):

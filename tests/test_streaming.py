@@ -22,6 +22,7 @@ from tests.support import (
     files_under,
     job_name,
     own_lines,
+    spark_settings,
     tuples_of,
     utc,
     write_lines,
@@ -100,6 +101,18 @@ def test_a_document_that_comes_again_is_not_written_again(spark, tmp_path):
     assert tuples_of(written) == [("a", 0), ("b", 0), ("c", 1)]
 
 
+def test_no_alert_is_written_twice_over_many_micro_batches(spark, tmp_path):
+    search, batches = {"search_id": 1, "kind": "theme", "term": "TRADE"}, runner.UPDATES_PER_REWRITE + 8
+    pq.write_table(arrow_table(TABLES["saved_searches"], [search]), tmp_path / "saved_searches.parquet")
+    (tmp_path / "articles.parquet").mkdir()
+    for arrival in range(batches):
+        rows = [{"doc_id": str(number), "themes_v2": [{"theme": "TRADE"}]} for number in (0, arrival)]
+        pq.write_table(arrow_table(TABLES["articles"], rows), tmp_path / f"articles.parquet/{arrival}.parquet")
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        alerts.stream_search_alerts(spark, str(tmp_path), str(tmp_path / "output"), Pace(files_per_batch=1))
+    assert spark.read.parquet(str(tmp_path / "output")).count() == batches
+
+
 def test_too_many_searches_to_broadcast_raise_the_same_alerts(spark, odd_dir, as_if_large):
     assert_matches_sql(alerts.stream_search_alerts(spark, odd_dir), alerts_sql.STREAM_SEARCH_ALERTS_SQL, odd_dir)
 

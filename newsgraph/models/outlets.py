@@ -1,22 +1,18 @@
 """Comparing outlets by the mix of themes they write about."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.functions.values import distinct_values, non_empty
-from newsgraph.functions.vectors import dense_array
 from newsgraph.operators.materialise import materialise, measure
 from newsgraph.operators.neighbours import nearest_neighbours
 from newsgraph.operators.skew import join_lookup
+from newsgraph.operators.vectors import with_sparse_features
 from newsgraph.sources.tables import Tables, read_articles
 
 MIN_RECORDS = 5
 
-# Clustering sees themes hashed to this many features, which bounds the size of a centre whatever the vocabulary.
-HASHED_FEATURES = 4096
-
 
 def theme_profiles(records: DataFrame) -> DataFrame:
     """For each outlet with enough themed ``records``: its themes as ``terms``, with counts of length 1 as ``weights``.
@@ -51,26 +47,17 @@ def _entries(profiles: DataFrame) -> DataFrame:
     return profiles.select("*", entries).drop("terms", "weights")
 
 
-def _hashed_features(profiles: DataFrame) -> DataFrame:
-    return (
-        _entries(profiles)
-        .groupBy("source_name", F.pmod(F.hash("term"), HASHED_FEATURES).alias("slot"))
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("source_name")
-        .agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
-        .select("source_name", array_to_vector(dense_array("entries", HASHED_FEATURES)).alias("features"))
-    )
-
-
 def cluster_sources(spark: SparkSession, tables: Tables, clusters: int = 12, seed: int = 0) -> DataFrame:
     """Segment the outlets by k-means, giving each its exact distance from the mean profile of its segment."""
     profiles = measure(theme_profiles(read_articles(spark, tables)))
     if not profiles.count:
         return profiles.rows.selectExpr("source_name", "records", "0 AS cluster_no", "0D AS centre_distance")
-    features = materialise(_hashed_features(profiles.rows))
-    # The row solver, unlike the default for dense vectors, copes with fewer distinct profiles than clusters.
+    entries = F.arrays_zip(F.col("terms").alias("term"), F.col("weights").alias("weight"))
+    themes = _entries(profiles.rows).select("term")
+    features, _ = with_sparse_features(profiles.rows.withColumn("entries", entries), themes)
+    # The row solver copes with fewer distinct profiles than clusters.
     model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_no").fit(features)
-    members = materialise(profiles.rows.join(model.transform(features).drop("features"), "source_name"))
+    members = materialise(model.transform(features).drop("features"))
 
     sums = measure(_entries(members).groupBy("cluster_no", "term").agg(F.sum("weight").alias("term_sum")))
     norms = sums.rows.groupBy("cluster_no").agg(F.sum(F.col("term_sum") ** 2).alias("squared_sum"))

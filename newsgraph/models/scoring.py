@@ -1,28 +1,27 @@
 """Models that assess an article by its content-analysis scores. They learn from the past and score later ones.
 
-Of the thousands of dimensions, one pass over all training rows picks those most correlated with the target. The
-model is then fitted to all training rows on short vectors, so nothing that is broadcast grows with the data.
+Both are fitted to all training rows, on sparse vectors of all dimensions. An elastic net decides which of them count.
 """
 
+import math
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgraph.functions.scores import WORD_COUNT_PREFIX
+from newsgraph.functions.scores import WORD_COUNT_PREFIX, score_per_dimension
 from newsgraph.functions.times import in_utc
-from newsgraph.functions.values import is_finite, non_empty
-from newsgraph.operators.correlation import sparse_correlations
-from newsgraph.operators.materialise import materialise
+from newsgraph.operators.vectors import with_sparse_features
 from newsgraph.sources.tables import Tables, read_articles
 
 TRAIN_BEFORE = datetime(2024, 3, 4, tzinfo=UTC)
 HAZARD_PREFIX = "HAZARD_"
 TONE_LIMIT = 100.0
+_L1_SHARE = 0.9
 
 # Turns a dimension's id and score into a feature, which must be 0 for a score of 0.
 Scale = Callable[[Column, Column], Column]
@@ -47,80 +46,57 @@ def _split(records: DataFrame, train_before: datetime) -> tuple[DataFrame, DataF
     return records.where(is_past), records.where(~is_past)
 
 
-def _strongest_dimensions(training: DataFrame, scale: Scale, count: int) -> list[str]:
-    """The dimensions most correlated with ``target``; none if the target is constant."""
-    cells = (
-        training.select("*", F.inline("scores"))
-        .where(non_empty("dim_id") & is_finite("score"))
-        .withColumn("value", scale(F.col("dim_id"), F.col("score")))
+def _examples(records: DataFrame, scale: Scale, train_before: datetime) -> tuple[DataFrame, DataFrame, int]:
+    """The training rows and the later rows with their ``features``, and the number of dimensions seen in training."""
+    entries = F.transform(
+        score_per_dimension(),
+        lambda entry: F.struct(entry["dim_id"].alias("term"), scale(entry["dim_id"], entry["score"]).alias("weight")),
     )
-    strongest = sparse_correlations(cells, training, "dim_id").dropna().orderBy(F.abs("correlation").desc(), "dim_id")
-    return [row.dim_id for row in strongest.take(count)]
+    dimensions = _split(records, train_before)[0].select(F.explode("scores.dim_id"))
+    examples, width = with_sparse_features(records.withColumn("entries", entries).drop("scores"), dimensions)
+    return *_split(examples, train_before), width
 
 
-def _with_features(records: DataFrame, scale: Scale, dimensions: list[str]) -> DataFrame:
-    """Add the list ``features``, from a record's first finite score for each of the dimensions."""
-
-    def features(known: Column) -> Column:
-        def feature(dim_id: Column) -> Column:
-            position = F.array_position(known["ids"], dim_id).cast("int")
-            return F.coalesce(F.get(known["values"], position - 1), F.lit(0.0))
-
-        return F.transform(F.lit(dimensions), feature)
-
-    usable = F.filter("scores", lambda entry: entry["dim_id"].isin(dimensions) & is_finite(entry["score"]))
-    values = F.transform("usable", lambda entry: scale(entry["dim_id"], entry["score"]))
-    # The list of one element has the scores scaled once per record rather than once per dimension.
-    known = F.array(F.struct(F.col("usable.dim_id").alias("ids"), values.alias("values")))
-    return records.withColumn("usable", usable).withColumn("features", F.transform(known, features)[0])
-
-
-def _examples(training: DataFrame) -> DataFrame:
-    """Materialised, since every fit passes over them at least twice."""
-    return materialise(training.select("target", array_to_vector(F.col("features"))).toDF("label", "features"))
-
-
-def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """The model as an expression, which runs in generated code rather than as a function per row."""
-    terms = (f"features[{at}] * {weight!r}D" for at, weight in enumerate(model.coefficients.toArray().tolist()))
-    return F.expr(" + ".join(terms)) + model.intercept
+def _label_statistics(training: DataFrame, width: int) -> tuple[float, float]:
+    """The mean label, and the covariance with it that some of ``width`` useless standardised features would reach."""
+    count, mean, spread = training.selectExpr("count(*)", "nvl(avg(label), 0)", "nvl(stddev_pop(label), 0)").first()
+    return mean, spread * math.sqrt(2 * math.log(width + 1) / max(count, 1))
 
 
 def predict_tone(
-    spark: SparkSession, tables: Tables, train_before: datetime = TRAIN_BEFORE, dimensions: int = 24
+    spark: SparkSession, tables: Tables, train_before: datetime = TRAIN_BEFORE, shrinkage: float = 0.2
 ) -> DataFrame:
-    """Estimate the tone of later articles from their scores and length, by ridge regression."""
+    """Estimate the tone of later articles from their scores and length, by linear regression."""
     eligible = (
         read_articles(spark, tables, spread=True)
-        .select("record_id", "doc_id", "published_at", "scores", "tone.word_count", F.col("tone.tone").alias("target"))
-        .where(F.col("target").between(-TONE_LIMIT, TONE_LIMIT) & (F.col("word_count") > 0))
+        .select("record_id", "doc_id", "published_at", "scores", "tone.word_count", F.col("tone.tone").alias("label"))
+        .where(F.col("label").between(-TONE_LIMIT, TONE_LIMIT) & (F.col("word_count") > 0))
         .where(F.array_size("scores") > 0)
     )
-    training, later = _split(eligible, train_before)
-    if chosen := _strongest_dimensions(training, _per_word, dimensions):
-        training, later = _split(_with_features(eligible, _per_word, chosen), train_before)
-        model = LinearRegression(solver="normal", regParam=0.001).fit(_examples(training))
-        estimate = _clipped(_linear_score(model), TONE_LIMIT)
-    else:
-        estimate = training.agg(F.coalesce(F.avg("target"), F.lit(0.0))).scalar()
-    return later.select("record_id", "doc_id", F.col("target").alias("actual_tone"), estimate.alias("predicted_tone"))
+    training, later, width = _examples(eligible, _per_word, train_before)
+    mean, noise = _label_statistics(training, width)
+    estimate = F.lit(mean)
+    if noise:
+        later = LinearRegression(regParam=shrinkage * noise, elasticNetParam=_L1_SHARE).fit(training).transform(later)
+        estimate = _clipped(F.col("prediction"), TONE_LIMIT)
+    return later.select("record_id", "doc_id", F.col("label").alias("actual_tone"), estimate.alias("predicted_tone"))
 
 
 def tag_hazard_articles(
-    spark: SparkSession, tables: Tables, train_before: datetime = TRAIN_BEFORE, dimensions: int = 48
+    spark: SparkSession, tables: Tables, train_before: datetime = TRAIN_BEFORE, shrinkage: float = 0.5
 ) -> DataFrame:
     """Score how likely later articles are to be about a natural hazard, by logistic regression on their scores."""
     is_hazard = F.coalesce(F.exists("themes_v1", lambda theme: theme.startswith(HAZARD_PREFIX)), F.lit(False))
     eligible = (
         read_articles(spark, tables, spread=True)
         .where((F.array_size("themes_v1") > 0) & (F.array_size("scores") > 0))
-        .select("record_id", "doc_id", "published_at", "scores", is_hazard.cast("double").alias("target"))
+        .select("record_id", "doc_id", "published_at", "scores", is_hazard.cast("double").alias("label"))
     )
-    training, later = _split(eligible, train_before)
-    if chosen := _strongest_dimensions(training, _damped, dimensions):
-        training, later = _split(_with_features(eligible, _damped, chosen), train_before)
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(_examples(training))
-        likelihood = 1 / (1 + F.exp(-_linear_score(model)))
-    else:
-        likelihood = F.lit(0.5)
-    return later.select("record_id", "doc_id", F.expr("target = 1 AS is_hazard"), likelihood.alias("hazard_score"))
+    training, later, width = _examples(eligible, _damped, train_before)
+    _, noise = _label_statistics(training, width)
+    likelihood = F.lit(0.5)
+    if noise:
+        model = LogisticRegression(regParam=shrinkage * noise, elasticNetParam=_L1_SHARE, maxIter=30, tol=1e-4)
+        later = model.fit(training).transform(later)
+        likelihood = vector_to_array(F.col("probability"))[1]
+    return later.select("record_id", "doc_id", F.expr("label = 1 AS is_hazard"), likelihood.alias("hazard_score"))

@@ -1,36 +1,26 @@
 """Broad topics, learnt as mixtures of themes and names by latent Dirichlet allocation."""
 
-import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from newsgraph.functions.mentions import terms_of
 from newsgraph.functions.values import distinct_values
 from newsgraph.operators.materialise import materialise
-from newsgraph.schema import DOUBLE, INT, TEXTS, struct
+from newsgraph.operators.ranks import top_per_group
 from newsgraph.sources.tables import Tables, read_articles
 from newsgraph.sources.versioned import publish
 
-# The updates of online variational Bayes (Hoffman, Blei and Bach, 2010) draw as many articles as there are, but each
-# draws at least this many, so a small table is passed over several times.
-MIN_BATCH = 2000
 LEADING_TERMS = 6
 
-TOPIC = struct(topic_no=INT, terms=TEXTS, weights=ArrayType(DOUBLE))
 
-
-def _mixtures(spark: SparkSession, model: LDAModel, vocabulary: list[str]) -> DataFrame:
-    """One row per topic with all terms and their weights, heaviest first."""
-    mixtures = []
-    for topic_no, counts in enumerate(model.topicsMatrix().toArray().T):
-        order = (-counts).argsort(kind="stable")
-        terms = [vocabulary[index] for index in order]
-        mixtures.append({"topic_no": topic_no, "terms": terms, "weights": counts[order] / counts.sum()})
-    return spark.createDataFrame(pa.Table.from_pylist(mixtures), TOPIC)
+def _term_masses(articles: DataFrame, topics: int) -> DataFrame:
+    """For each ``topic_no`` and ``term``, the ``mass``: the topic's shares summed over the articles with the term."""
+    masses = F.array(*(F.sum(F.col("shares")[topic_no]) for topic_no in range(topics))).alias("masses")
+    by_term = articles.select(F.explode("terms").alias("term"), "shares").groupBy("term").agg(masses)
+    return by_term.select(F.posexplode("masses").alias("topic_no", "mass"), "term")
 
 
 def discover_topics(
@@ -38,39 +28,40 @@ def discover_topics(
     tables: Tables,
     output: str | None = None,
     topics: int = 12,
-    vocabulary_size: int = 10_000,
-    updates: int = 20,
+    slots: int = 1 << 15,
+    passes: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """Give each article its ``topic_shares``, its ``main_topic`` and that topic's leading terms.
 
-    The model knows the ``vocabulary_size`` most common terms. An article with none of them has equal shares and no
-    main topic. With an ``output``, the topics themselves are published there.
+    Every pass of variational Bayes goes over all articles, and every term counts, hashed into one of ``slots``. An
+    article without terms has equal shares and no main topic. With an ``output``, the topics themselves are published
+    there as (``topic_no``, ``term``, ``weight``).
     """
     lists = (F.coalesce(terms, F.array()) for terms in (distinct_values("themes_v1"), terms_of("name")))
     listed = read_articles(spark, tables, spread=True).withColumn("terms", F.array_union(*lists))
-    articles = materialise(listed.select("record_id", "doc_id", "terms"))
-    usage = articles.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").take(vocabulary_size)]
-    equal_shares = F.array_repeat(F.lit(1 / topics), topics)
-    if not vocabulary:
-        no_topic = F.lit(None).cast(INT).alias("main_topic"), F.lit(None).cast(TEXTS).alias("topic_terms")
-        return articles.select("record_id", "doc_id", equal_shares.alias("topic_shares"), *no_topic)
+    hashing = HashingTF(numFeatures=slots, inputCol="terms", outputCol="features")
+    corpus = materialise(hashing.transform(listed.select("record_id", "doc_id", "terms")))
+    has_terms, shares = F.size("terms") > 0, F.array_repeat(F.lit(1 / topics), topics)
+    if not corpus.where(has_terms).isEmpty():
+        learner = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
+        corpus = learner.fit(corpus).transform(corpus)
+        shares = F.when(has_terms, vector_to_array(F.col("topicDistribution"))).otherwise(shares)
+    articles = materialise(corpus.select("record_id", "doc_id", "terms", shares.alias("shares")))
 
-    corpus = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(articles)
-    share = min(max(1 / updates, MIN_BATCH / articles.count()), 1.0)
-    model = LDA(k=topics, maxIter=updates, seed=seed, subsamplingRate=share, learningOffset=1.0).fit(corpus)
-    mixtures = _mixtures(spark, model, vocabulary)
+    # Both broadcasts have one row per topic.
+    masses = _term_masses(articles, topics)
     if output:
-        publish(mixtures, output)
-
-    one_row_per_topic = mixtures.selectExpr("topic_no AS main_topic", f"slice(terms, 1, {LEADING_TERMS}) topic_terms")
-    main_topic = F.expr("if(array_max(shares) > 0, int(array_position(shares, array_max(shares))) - 1, NULL)")
-    shares = F.when(F.col("main_topic").isNull(), equal_shares).otherwise(F.col("shares"))
+        totals = F.broadcast(masses.groupBy("topic_no").agg(F.sum("mass").alias("total")))
+        publish(masses.join(totals, "topic_no").selectExpr("topic_no", "term", "mass / total AS weight"), output)
+    leading = (
+        top_per_group(masses, ["topic_no"], [F.desc("mass"), "term"], LEADING_TERMS)
+        .groupBy(F.col("topic_no").alias("main_topic"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"].alias("topic_terms"))
+    )
+    largest_share = F.expr("int(array_position(shares, array_max(shares))) - 1")
     return (
-        model.transform(corpus)
-        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .withColumn("main_topic", main_topic)
-        .join(F.broadcast(one_row_per_topic), "main_topic", "left")
-        .select("record_id", "doc_id", shares.alias("topic_shares"), "main_topic", "topic_terms")
+        articles.withColumn("main_topic", F.when(has_terms, largest_share))
+        .join(F.broadcast(leading), "main_topic", "left")
+        .select("record_id", "doc_id", F.col("shares").alias("topic_shares"), "main_topic", "topic_terms")
     )

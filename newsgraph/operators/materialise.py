@@ -18,7 +18,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_as_table(rows: DataFrame) -> DataFrame:
+def materialise_as_table(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """The same through Parquet files, which take longer to set up but give the optimiser their real size.
 
     A checkpoint keeps the estimate of its plan. In a loop of self-joins that soon has millions of digits. The
@@ -27,7 +27,7 @@ def materialise_as_table(rows: DataFrame) -> DataFrame:
     uri = scratch_folder(rows.sparkSession).child("rows").uri
     with with_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(uri)
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,10 @@
 """Nearest neighbours among sparse unit vectors, by cosine similarity, with a guaranteed error.
 
-Vectors are grouped into cells around a few pivots, and cells into blocks of limited size. Each vector first
-searches its own block. It then visits only the cells that, by the triangle inequality for angles, could hold a
-neighbour better by more than the tolerance than the worst it has. A task multiplies one block with one batch of
-visitors and emits only the best few of each.
+Vectors are grouped into cells around k-means centres, whose number grows with the root of theirs. A cell is divided
+into rings by the angle from its centre, which keeps outliers apart, and a ring into blocks of limited size. Each
+vector first searches a block's worth of its own cell. It then visits only the rings that, by the triangle inequality
+for angles, could hold a neighbour better by more than the tolerance than the worst it has. A task multiplies one
+block with one batch of visitors and emits only the best few of each.
 """
 
 import math
@@ -13,18 +14,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Accumulator, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgraph.operators.materialise import materialise, measure
+from newsgraph.operators.materialise import Measured, materialise, measure
 from newsgraph.operators.ranks import top_per_group
+from newsgraph.operators.skew import join_lookup
 
 BLOCK_SIZE = 512
-MAX_PIVOTS = 256
-PIVOT_TERMS = 256
+CENTRE_TERMS = 256
+_CENTRE_ROUNDS = 5
+_RING_RADIANS = 0.15
 _VISITORS_PER_MEMBER = 8
 
+_VECTOR, _RING = ["key", "terms", "weights"], ["cell", "ring"]
 _PLACED = "key string, terms array<string>, weights array<double>, angles array<double>"
 _MATCH = "key string, neighbour string, similarity double"
 
@@ -56,66 +60,100 @@ def _best_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table
     return pa.table(matches, names=["key", "neighbour", "similarity"]).filter(pc.field("key") != pc.field("neighbour"))
 
 
-def _with_pivot_angles(vectors: DataFrame, pivot_count: int) -> DataFrame:
-    """Add each vector's ``angles`` to some pivots. Any unit vectors will do, so pivots keep only their main terms."""
-    pivots = (
-        vectors.orderBy(F.xxhash64("key"))
-        .limit(pivot_count)
-        .selectExpr(f"slice(sort_array(arrays_zip(weights, terms), false), 1, {PIVOT_TERMS}) AS main")
-        .selectExpr("main.terms", "main.weights")
+def _centres(members: DataFrame) -> pa.Table:
+    """The sum of the vectors of each ``cell``. Any direction will do for the bound, so only the main terms are kept."""
+    return (
+        members.select("cell", F.inline(F.arrays_zip("terms", "weights")))
+        .groupBy("cell", "terms")
+        .agg(F.sum("weights").alias("weights"))
+        .transform(top_per_group, ["cell"], [F.desc("weights"), "terms"], CENTRE_TERMS)
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct("terms", "weights")).alias("main"))
+        .select("main.terms", "main.weights")
         .toArrow()
     )
-    lengths = np.array([math.hypot(*weights) for weights in pivots["weights"].to_pylist()])
+
+
+def _in_cells(vectors: DataFrame, centres: pa.Table) -> DataFrame:
+    """Add each vector's ``angles`` to the centres, and the number of the nearest as its ``cell``."""
+    lengths = np.array([math.hypot(*weights) for weights in centres["weights"].to_pylist()])
 
     def add_angles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            angles = np.arccos(np.clip(_dot_products(pa.table(batch), pivots) / lengths, -1, 1))
+            angles = np.arccos(np.clip(_dot_products(pa.table(batch), centres) / lengths, -1, 1))
             yield batch.append_column("angles", pa.array(list(angles)))
 
-    return vectors.mapInArrow(add_angles, _PLACED)
+    nearest = F.expr("int(array_position(angles, array_min(angles)) - 1)")
+    return vectors.mapInArrow(add_angles, _PLACED).withColumn("cell", nearest)
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, tolerance: float, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each (``key``, ``terms``, ``weights``), ``count`` other keys as ``neighbour``, ranked by ``similarity``.
+def _clustered(vectors: Measured, block_size: int, least_members: int) -> DataFrame:
+    """The vectors with their ``angles``, ``cell`` and ``ring``.
 
-    Similarities are exact, and that at each ``rank_no`` is at most ``tolerance`` below the best possible.
+    Each round moves the centres to the middle of their cells, and seeds new ones at the vectors worst served.
+    Centres that have drawn too few members are then given up.
     """
-    measured = measure(vectors.select("key", "terms", "weights"))
-    placed = materialise(_with_pivot_angles(measured.rows, min(math.ceil(measured.count / block_size), MAX_PIVOTS)))
-    placed = placed.withColumn("cell", F.expr("int(array_position(angles, array_min(angles)) - 1)"))
-    cells = placed.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_size).alias("blocks"), F.max(F.array_min("angles")).alias("radius")
+    placed = vectors.rows.withColumns({"angles": F.array(F.lit(0.0)), "cell": F.lit(0)})
+    if vectors.count > block_size:
+        per_round = math.ceil(min(vectors.count / block_size / 2, math.sqrt(vectors.count)))
+        for _ in range(_CENTRE_ROUNDS):
+            strays = placed.orderBy(F.round(F.array_min("angles"), 1).desc(), F.xxhash64("key")).limit(per_round)
+            placed = _in_cells(vectors.rows, _centres(placed.union(strays.withColumn("cell", F.xxhash64("key")))))
+        viable = measure(placed.groupBy("cell").count().where(F.col("count") >= least_members))
+        if viable.count:
+            placed = _in_cells(vectors.rows, _centres(join_lookup(placed, viable, ["cell"], "semi")))
+    return materialise(placed.withColumn("ring", F.floor(F.array_min("angles") / _RING_RADIANS)))
+
+
+def _visits(members: DataFrame, rings: Measured, worst: DataFrame, tolerance: float) -> DataFrame:
+    """A row for each vector and each ring that may hold a neighbour clearly better than its ``worst`` so far."""
+    gap = F.greatest(F.col("angle") - F.col("outer"), F.col("inner") - F.col("angle"), F.lit(0.0))
+    seekers = (
+        members.join(worst.select("key", "similarity"), "key", "left")
+        .withColumn("searched", F.expr("if(blocks = 1, cell, -1)"))
+        .select(*_VECTOR, "similarity", "searched", F.posexplode("angles").alias("cell", "angle"))
+        .where("cell != searched")
     )
-    # This and the later broadcasts have one row per pivot.
-    members = placed.join(F.broadcast(cells), "cell").withColumn("block", F.expr("pmod(xxhash64(key, 1), blocks)"))
-    vector = ["key", "terms", "weights"]
+    may_improve = F.col("similarity").isNull() | (F.cos(gap) > F.col("similarity") + tolerance)
+    return join_lookup(seekers, rings, ["cell"]).where(may_improve)
 
-    def search_own_block(block: pa.Table) -> pa.Table:
-        return _best_matches(block, block, count)
 
-    def search_other_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
+def nearest_neighbours(
+    vectors: DataFrame, count: int, tolerance: float, block_size: int = BLOCK_SIZE, products: Accumulator | None = None
+) -> DataFrame:
+    """For each (``key``, ``terms``, ``weights``), ``count`` other keys as ``neighbour``, ranked by ``similarity``.
+
+    Similarities are exact, and that at each ``rank_no`` is at most ``tolerance`` below the best possible. The pairs
+    multiplied are added to ``products``, which shows how well the bound suits the data.
+    """
+
+    def search_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        if products is not None:
+            products.add(len(visitors) * len(block))
         return _best_matches(visitors, block, count)
 
-    at_home = materialise(members.groupBy("cell", "block").applyInArrow(search_own_block, _MATCH))
+    def search_own_block(block: pa.Table) -> pa.Table:
+        return search_block(block, block)
+
+    placed = _clustered(measure(vectors.select(_VECTOR)), block_size, count + 1)
+    blocks, block = F.ceil(F.count("*") / block_size).alias("blocks"), F.expr("pmod(xxhash64(key, 1), blocks)")
+    in_cells = join_lookup(placed, placed.groupBy("cell").agg(blocks), ["cell"]).withColumn("block", block)
+    at_home = materialise(in_cells.drop("angles").groupBy("cell", "block").applyInArrow(search_own_block, _MATCH))
     worst = top_per_group(at_home, ["key"], [F.desc("similarity")], count).where(F.col("rank_no") == count)
-    best_possible = F.cos(F.greatest(F.col("angle") - F.col("radius"), F.lit(0.0)))
-    visits = (
-        members.selectExpr(*vector, "angles", "cell AS home_cell", "block AS home_block")
-        .join(worst.select("key", "similarity"), "key", "left")
-        .select("*", F.posexplode("angles").alias("cell", "angle"))
-        .join(F.broadcast(cells), "cell")
-        .where(F.col("similarity").isNull() | (best_possible > F.col("similarity") + tolerance))
-    )
-    batches = visits.groupBy("cell").agg(F.ceil(F.count("*") / (block_size * _VISITORS_PER_MEMBER)).alias("batches"))
-    batches = F.broadcast(materialise(batches))
-    task = ["cell", "block", "batch"]
-    visitors = (
-        visits.join(batches, "cell")
-        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block", "pmod(xxhash64(key, 2), batches) AS batch")
-        .where("cell <> home_cell OR block <> home_block")
+
+    extent = F.min(F.array_min("angles")).alias("inner"), F.max(F.array_min("angles")).alias("outer")
+    rings = measure(placed.groupBy(_RING).agg(*extent, blocks))
+    members = join_lookup(placed, rings, _RING).withColumn("block", block)
+    visits = _visits(in_cells, rings, worst, tolerance)
+    batch_count = F.ceil(F.count("*") / (block_size * _VISITORS_PER_MEMBER)).alias("batches")
+    batches = measure(visits.groupBy(_RING).agg(batch_count))
+    task = [*_RING, "block", "batch"]
+    visitors = join_lookup(visits, batches, _RING).selectExpr(
+        "*", "explode(sequence(0L, blocks - 1)) AS block", "pmod(xxhash64(key, 2), batches) AS batch"
     )
-    hosts = members.join(batches, "cell").withColumn("batch", F.expr("explode(sequence(0L, batches - 1))"))
+    hosts = join_lookup(members, batches, _RING).withColumn("batch", F.expr("explode(sequence(0L, batches - 1))"))
     # Renaming gives the two sides columns of their own, although both derive from ``members``.
-    visitors, hosts = (side.select(*task, *vector).toDF(*task, *vector).groupBy(task) for side in (visitors, hosts))
-    away = visitors.cogroup(hosts).applyInArrow(search_other_block, _MATCH)
-    return top_per_group(at_home.unionByName(away), ["key"], [F.desc("similarity"), "neighbour"], count)
+    visitors, hosts = (side.select(*task, *_VECTOR).toDF(*task, *_VECTOR).groupBy(task) for side in (visitors, hosts))
+    away = visitors.cogroup(hosts).applyInArrow(search_block, _MATCH)
+    matches = at_home.unionByName(away).dropDuplicates(["key", "neighbour"])
+    return top_per_group(matches, ["key"], [F.desc("similarity"), "neighbour"], count)

@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsgraph.operators.materialise import materialise
+
 # Values are ranked within bands whose ends differ by about one part in this many.
 _BAND_RESOLUTION = 256
 
@@ -34,7 +36,7 @@ def values_at_ranks(
     rank falls, and only those bands are sorted.
     """
     band = (F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BAND_RESOLUTION)).cast("int")
-    counted = rows.where(F.col(value).isNotNull()).groupBy(key, value).count().withColumn("band", band)
+    counted = materialise(rows.where(F.col(value).isNotNull()).groupBy(key, value).count().withColumn("band", band))
 
     whole_key = Window.partitionBy(key)
     before = F.sum("in_band").over(whole_key.orderBy("band")) - F.col("in_band")

@@ -20,7 +20,7 @@ _STREAM_TASKS = 32
 
 
 class HotKeys:
-    """The overfull keys of some rows, found by a frequent-items sketch in one pass without a shuffle.
+    """The overfull keys of some rows, found by a frequent-items sketch in one pass that shuffles no rows.
 
     Keys are told apart by their hash. The choice only affects how work is divided, never a result.
     """
@@ -33,8 +33,14 @@ class HotKeys:
 
     def _count_tasks(self, rows: DataFrame) -> dict[int, int]:
         limit, width = rows_per_key(self._spark), shuffle_partitions(self._spark)
-        hashes = rows.select(self._hash.alias("key_hash")).coalesce(width)
-        frequent = hashes.selectExpr(f"approx_top_k(key_hash, {_HOT_KEYS}, {4 * _HOT_KEYS})").first()[0]
+        # The tasks' sketches are merged in two levels, so that no task's work grows with the size of the scan.
+        sketches = (
+            rows.select(self._hash.alias("key_hash"), (F.spark_partition_id() % width).alias("lane"))
+            .groupBy("lane")
+            .agg(F.expr(f"approx_top_k(key_hash, {_HOT_KEYS}, {4 * _HOT_KEYS})").alias("keys"))
+        )
+        totals = sketches.select(F.inline("keys")).groupBy("item").agg(F.sum("count").alias("count"))
+        frequent = totals.orderBy(F.desc("count")).take(_HOT_KEYS)
         return {key_hash: min(math.ceil(count / limit), width) for key_hash, count in frequent if count > limit}
 
     def __bool__(self) -> bool:

@@ -65,8 +65,8 @@ def test_tone_is_predicted_far_better_than_by_the_mean(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("sample", "area_under_curve"), [("sf0.01", 0.75), ("sf0.1", 0.85)])
-def test_hazards_are_ranked_above_other_articles(spark, sample, area_under_curve):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], sample)
+def test_hazards_are_ranked_above_other_articles(spark, samples, sample, area_under_curve):
+    data_dir = os.path.join(samples, sample)
     scored = tuples_of(tag_hazard_articles(spark, data_dir).drop("record_id", "doc_id"))
     hazards, others = (np.array([score for label, score in scored if label is wanted]) for wanted in (True, False))
     assert (np.sign(hazards[:, None] - others).mean() + 1) / 2 >= area_under_curve
@@ -108,14 +108,37 @@ def test_planted_topics_are_recovered(spark, tmp_path):
     for row in found:
         assert set(row["topic_terms"]) <= set(subjects[row["doc_id"]])
         assert row["topic_shares"][row["main_topic"]] > 0.7
-    learnt = rows_of(read_published(spark, str(tmp_path)))
-    assert sorted(sorted(topic["terms"][:10]) for topic in learnt) == sorted(subjects.values())
-    assert all(sum(topic["weights"][:10]) > 0.9 for topic in learnt)
+    weighted = sorted(tuples_of(read_published(spark, str(tmp_path))), key=lambda row: -row[2])
+    learnt = [[row for row in weighted if row[0] == topic_no][:10] for topic_no in range(3)]
+    assert sorted(sorted(term for _, term, _ in topic) for topic in learnt) == sorted(subjects.values())
+    assert all(sum(weight for _, _, weight in topic) > 0.9 for topic in learnt)
+
+
+def test_every_term_of_a_large_vocabulary_counts(spark, tmp_path):
+    rows = [{"themes_v1": [f"T{article}_{number}" for number in range(40)]} for article in range(300)]
+    found = discover_topics(spark, tables_of(spark, articles=rows), str(tmp_path), topics=2, passes=1)
+    assert found.where("main_topic IS NOT NULL").count() == 300
+    assert read_published(spark, str(tmp_path)).select("term").distinct().count() == 12_000
+
+
+def test_a_signal_spread_over_many_repeated_dimensions_is_learnt(spark):
+    rng, rows = random.Random(6), []
+    for number in range(3000):
+        dimensions = rng.choices(range(150), k=30)
+        signal = sum(1 if dimension % 2 else -1 for dimension in dimensions)
+        labels = {"tone": {"tone": signal, "word_count": 100}, "themes_v1": ["HAZARD_X" if signal > 0 else "TRADE"]}
+        scores = [{"dim_id": f"c{dimension}", "score": 1} for dimension in dimensions]
+        rows.append({**labels, "scores": scores, "published_at": utc(2024, 3, 1) if number % 6 else TRAIN_BEFORE})
+    tables = tables_of(spark, articles=rows)
+    actual, predicted = np.array(tuples_of(predict_tone(spark, tables).drop("record_id", "doc_id"))).T
+    assert np.linalg.norm(actual - predicted) <= 0.25 * np.linalg.norm(actual)
+    tagged = rows_of(tag_hazard_articles(spark, tables))
+    assert np.mean([row["is_hazard"] == (row["hazard_score"] > 0.5) for row in tagged]) > 0.8
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_every_article_gets_shares_that_sum_to_one(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    found = rows_of(discover_topics(spark, data_dir, topics=4, vocabulary_size=5, updates=3))
+    found = rows_of(discover_topics(spark, data_dir, topics=4, slots=5, passes=3))
     assert len(found) == first_value("SELECT count(*) FROM articles", data_dir)
     assert all(len(row["topic_shares"]) == 4 and math.isclose(sum(row["topic_shares"]), 1) for row in found)

@@ -144,3 +144,21 @@ def test_neighbours_are_within_the_tolerance_of_brute_force(spark, size, toleran
     for key, neighbour, similarity, rank_no in found:
         assert similarity == pytest.approx(truth[int(key), int(neighbour)])
         assert similarity >= np.sort(truth[int(key)])[-rank_no] - tolerance - 1e-7
+
+
+def test_the_pairs_multiplied_grow_far_more_slowly_than_all_pairs(spark):
+    def products(size):
+        rng = np.random.default_rng(4)
+        tastes = rng.dirichlet([0.01] * 600, size // 50)
+        lengths = (rng.choice([20, 60, 400]) for _ in range(size))
+        counts = np.array([rng.multinomial(length, tastes[row % len(tastes)]) for row, length in enumerate(lengths)])
+        matrix = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+        rows = [(str(key), [f"t{at}" for at in np.flatnonzero(v)], v[v > 0].tolist()) for key, v in enumerate(matrix)]
+        vectors = spark.createDataFrame(rows, "key string, terms array<string>, weights array<double>")
+        counter = spark.sparkContext.accumulator(0)
+        best = np.sort(matrix @ matrix.T)
+        for key, _, similarity, rank_no in tuples_of(nearest_neighbours(vectors, 5, 0.04, 32, counter)):
+            assert similarity >= best[int(key), -1 - rank_no] - 0.04 - 1e-7
+        return counter.value
+
+    assert products(2000) < min(8 * products(500), 0.1 * 2000**2)

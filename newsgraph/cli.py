@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 import newsgraph
 from newsgraph.functions.filenames import BATCH_KEY_DIGITS
+from newsgraph.parsing.codebook import publish_codebook, read_codebook_file
 from newsgraph.parsing.listing import LAST_UPDATE, MASTER
 from newsgraph.plans.cycle import CycleOptions, run_cycle
+from newsgraph.plans.flat_tables import publish_flat_tables, register_flat_tables
 from newsgraph.plans.maintenance import compact_days, fragmented_days, remove_repeats
 from newsgraph.plans.selection import DownloadRange
 from newsgraph.reporting import log
@@ -79,7 +81,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    register_views(spark, _tables(spark, options))
+    if options.flat:
+        register_flat_tables(spark, options.flat)
+    else:
+        register_views(spark, _tables(spark, options))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -109,6 +114,19 @@ def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
     compact_days(store, fragmented_days(store))
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for uri in Warehouse(spark, options.warehouse).superseded():
+        print(uri)
+
+
+def _codebook(spark: SparkSession, options: argparse.Namespace) -> None:
+    publish_codebook(read_codebook_file(spark, options.file), options.output)
+
+
+def _flatten(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(publish_flat_tables(spark, _tables(spark, options), options.codebook, options.output), options)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "newsgraph",
@@ -116,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         epilog="@FILE reads further arguments from a file, one per line.",
         fromfile_prefix_chars="@",
     )
+    parser.add_argument("--quiet", action="store_true", help="report only refusals and failures")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable | None, purpose: str, *shared: argparse.ArgumentParser):
@@ -155,11 +174,25 @@ def _parser() -> argparse.ArgumentParser:
     tidy.add_argument("--warehouse", required=True)
     tidy.add_argument("--remove-repeats", action="store_true", help="first keep only one record per id")
 
+    superseded = command("superseded", _superseded, "print the folders that no table needs any more")
+    superseded.add_argument("--warehouse", required=True)
+
+    codebook = command("codebook", _codebook, "load the codebook from its tab-separated text file")
+    codebook.add_argument("file")
+    codebook.add_argument("--output", required=True, help="folder for the typed table and the invalid lines")
+
+    flatten = command("flatten", _flatten, "publish the records as flat tables for SQL users", querying)
+    flatten.add_argument("--codebook", required=True, help="the codebook's text file")
+    flatten.add_argument("--output", required=True, help="folder of the flat tables")
+
     run = command("run", _run, "run one job", querying)
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
-    command("sql", _sql, "run a Spark SQL statement over the tables", querying).add_argument("statement")
+    sql = command("sql", _sql, "run a Spark SQL statement over the tables", querying)
+    sql.add_argument("statement")
+    sql.add_argument("--flat", help="query the flat tables in this folder instead")
+
     command("jobs", None, "list the jobs")
     return parser
 
@@ -172,5 +205,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
-    log.setLevel(logging.INFO)
+    log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     options.action(SparkSession.getActiveSession() or build_session(), options)

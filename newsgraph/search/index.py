@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from newsgraph.functions.mentions import MENTION_LISTS, mentions_of
 from newsgraph.functions.values import non_empty
 from newsgraph.operators.lists import explode_kinds
+from newsgraph.operators.materialise import materialise
+from newsgraph.operators.ranks import top_per_group
+from newsgraph.operators.skew import join_lookup
 from newsgraph.schema import INT, RECORD_ID, TEXT, combined, struct
 from newsgraph.sources.filesystem import output_folder
-from newsgraph.sources.tables import Tables, read_articles
+from newsgraph.sources.tables import Tables, read_articles, read_table
 from newsgraph.sources.versioned import VersionedTable
 
 INDEX_ENTRY = combined(struct(kind=TEXT, term=TEXT), RECORD_ID, struct(first_offset=INT))
@@ -43,3 +46,38 @@ def build_entity_index(spark: SparkSession, tables: Tables, output: str | None =
 def look_up(spark: SparkSession, index_dir: str, kind: str, term: str) -> DataFrame:
     """The index entries of one term."""
     return _index_table(spark, index_dir).read().where((F.col("kind") == kind) & (F.col("term") == term))
+
+
+def _stored_index(spark: SparkSession, tables: Tables, index_dir: str | None) -> VersionedTable:
+    """The index at ``index_dir``, which is built first if there is none."""
+    index = _index_table(spark, index_dir)
+    if not index.folders():
+        build_entity_index(spark, tables, index.root.uri)
+    return index
+
+
+def records_by_index(
+    spark: SparkSession, tables: Tables, index_dir: str | None = None, kind: str = "place", term: str = "Kirrowen"
+) -> DataFrame:
+    """The ids of the records that mention a term, and where they first do, from the stored index."""
+    return look_up(spark, _stored_index(spark, tables, index_dir).root.uri, kind, term).drop("kind", "term")
+
+
+def rank_search_hits(spark: SparkSession, tables: Tables, index_dir: str | None = None, hits: int = 20) -> DataFrame:
+    """The most relevant records for each standing search, from the stored index. Partial matches count.
+
+    A condition that n of the N indexed records meet weighs ln(1 + N / n), and a record scores the sum of the weights
+    of the conditions it meets. Among equal scores the newest file comes first.
+    """
+    index, term = _stored_index(spark, tables, index_dir).read(), ["kind", "term"]
+    indexed = index.select(RECORD_ID.names).distinct().count()
+    conditions = read_table(spark, tables, "saved_searches").distinct()
+    entries = materialise(join_lookup(index.drop("first_offset"), conditions.select(term).distinct(), term, "semi"))
+    weights = entries.groupBy(term).agg(F.log(1 + indexed / F.count("*")).alias("weight"))
+    scored = (
+        join_lookup(entries, conditions.join(weights, term), term)
+        .groupBy("search_id", *RECORD_ID.names)
+        .agg(F.count("*").cast("int").alias("conditions_met"), F.round(F.sum("weight"), 6).alias("score"))
+    )
+    order = [F.desc("score"), F.desc("file_stamp"), "translingual", "number_in_batch"]
+    return top_per_group(scored, ["search_id"], order, hits).select("search_id", "rank_no", *scored.columns[1:])

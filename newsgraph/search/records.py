@@ -6,7 +6,7 @@ single scan of just the columns it needs. The default arguments are examples fro
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from newsgraph.functions.geo import distance_km, is_point, may_be_within, named_points
 from newsgraph.functions.values import holds
 from newsgraph.schema import RECORD
-from newsgraph.sources.tables import Tables, read_articles
+from newsgraph.sources.tables import Tables, read_articles, register_views
 
 # For each kind of media link, the list of a record's URLs.
 MEDIA_LISTS = {
@@ -31,6 +31,10 @@ _EXAMPLE_LINKS = {
     "social_video": "https://video.reelbay.example/embed/surge",
 }
 _EXAMPLE_PLACES = {"one_place": ("Ostravel",), "two_places": ("Ostravel", "Kirrowen")}
+_EXAMPLE_STATEMENT = """
+SELECT record_id, doc_id, locations_v1, locations_v2 FROM articles
+WHERE array_contains(locations_v2.full_name, 'Kirrowen')
+"""
 
 
 def _find(spark: SparkSession, tables: Tables, condition: Column, *columns: Column | str) -> DataFrame:
@@ -42,8 +46,11 @@ def _find_in_either(spark: SparkSession, tables: Tables, v1: Column, v2: Column,
 
 
 def _sorted(found: DataFrame, order: Column) -> DataFrame:
-    """Ties are broken by document and by input partition, so that even many copies are sorted by many tasks."""
-    return found.orderBy(order, "doc_id", F.spark_partition_id())
+    """Sort the matches after a shuffle of their own, so that sampling their ranges does not repeat the scan.
+
+    Ties are broken by document and by partition, so that even many copies are sorted by many tasks.
+    """
+    return found.hint("rebalance").orderBy(order, "doc_id", F.spark_partition_id())
 
 
 def _most_charged_first(found: DataFrame) -> DataFrame:
@@ -141,9 +148,13 @@ def records_by_media_link(spark: SparkSession, tables: Tables, links: Mapping[st
         F.when(holds(urls, links[kind]), F.struct(F.lit(kind).alias("media_kind"), urls.alias("urls")))
         for kind, urls in lists.items()
     )
-    found = read_articles(spark, tables).select(
-        "record_id", "doc_id", "tone.polarity", F.inline(F.array_compact(F.array(*hits)))
+    # Parquet can skip row groups by the plain equality, though not by a test on a list.
+    uses = (
+        F.col(kind) == links[kind] if kind == "share_image" else F.array_contains(urls, links[kind])
+        for kind, urls in lists.items()
     )
+    users = read_articles(spark, tables).where(reduce(or_, uses))
+    found = users.select("record_id", "doc_id", "tone.polarity", F.inline(F.array_compact(F.array(*hits))))
     return _most_charged_first(found.select("media_kind", "record_id", "doc_id", "urls", "polarity"))
 
 
@@ -174,6 +185,12 @@ def translated_records(spark: SparkSession, tables: Tables) -> DataFrame:
     return _find(spark, tables, F.col("translation_info.source_lang").isNotNull(), "translation_info.*")
 
 
+def records_by_sql(spark: SparkSession, tables: Tables, statement: str = _EXAMPLE_STATEMENT) -> DataFrame:
+    """The answer to an analyst's own Spark SQL statement, in which the tables go by their names."""
+    register_views(spark, tables)
+    return spark.sql(statement)
+
+
 def records_near_point(
     spark: SparkSession, tables: Tables, latitude: float = 12.25, longitude: float = 41.1, radius_km: float = 150
 ) -> DataFrame:

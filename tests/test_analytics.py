@@ -9,6 +9,8 @@ from newsgraph.analytics import (
     dimensions_sql,
     headlines,
     headlines_sql,
+    names,
+    names_sql,
     outlets,
     outlets_sql,
     people,
@@ -47,6 +49,7 @@ JOBS = [
     (dimensions.max_score_per_dimension, dimensions_sql.MAX_SCORE_PER_DIMENSION_SQL),
     (dimensions.named_dimension_rates, dimensions_sql.NAMED_DIMENSION_RATES_SQL),
     (dimensions.dimension_tone_correlation, dimensions_sql.DIMENSION_TONE_CORRELATION_SQL),
+    (names.resolve_name_variants, names_sql.RESOLVE_NAME_VARIANTS_SQL),
     (outlets.source_profiles, outlets_sql.SOURCE_PROFILES_SQL),
     (outlets.publication_lag, outlets_sql.PUBLICATION_LAG_SQL),
     (outlets.source_link_graph, outlets_sql.SOURCE_LINK_GRAPH_SQL),

@@ -11,7 +11,7 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "quarter-hours" in listed["feed_gaps"] and "stream_theme_tone" in listed and "read_articles" not in listed
 
 
-def test_a_feed_is_loaded_tidied_and_queried(spark, tmp_path, capsys, reports):
+def test_a_feed_is_loaded_tidied_and_queried(spark, tmp_path, capsys):
     names = ["20240301000000.kg.csv", "20240301001500.kg.csv"]
     warehouse = f"--warehouse={tmp_path}/warehouse"
     folders = [f"--{name}={tmp_path}/{name}" for name in ("landing", "mirror")]
@@ -27,9 +27,17 @@ def test_a_feed_is_loaded_tidied_and_queried(spark, tmp_path, capsys, reports):
 
     assert [found["file_stamp"] for found in pq.read_table(tmp_path / "found")[0].to_pylist()] == [20240301001500]
     assert "|2 stored|" in capsys.readouterr().out.replace("  ", "").replace("| ", "|")
+    main(["superseded", warehouse])
+    assert f"{tmp_path}/warehouse/load_ledger/write_no=0" in capsys.readouterr().out.split()
 
 
-def test_parameters_are_read_by_their_type(spark, odd_dir, tmp_path, reports):
+def test_the_codebook_is_loaded_from_its_file(spark, tmp_path, caplog):
+    write_lines(tmp_path / "codebook.txt", ["header", "c1.1\t1\t1\tCOUNT\teng\tMoods\tCalm\tnone", "cut"])
+    main(["codebook", f"{tmp_path}/codebook.txt", f"--output={tmp_path}/codebook"])
+    assert "Codebook: 2 lines, 1 valid" in caplog.text
+
+
+def test_parameters_are_read_by_their_type(spark, odd_dir, tmp_path):
     main(["run", "top_entities_per_day", f"--data={odd_dir}", "--set=count=2", f"--save={tmp_path}/top"])
     assert max(pq.read_table(tmp_path / "top")["rank_no"].to_pylist()) == 2
     with pytest.raises(SystemExit, match="count"):

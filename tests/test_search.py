@@ -7,6 +7,7 @@ from newsgraph.search import index, index_sql, profile, profile_sql, records, re
 from tests.support import (
     assert_is_quantile,
     assert_matches_sql,
+    full_scans,
     job_name,
     physical_plan,
     record_id,
@@ -36,6 +37,8 @@ JOBS = [
     (profile.export_scores, profile_sql.EXPORT_SCORES_SQL),
     (profile.column_fill_counts, profile_sql.COLUMN_FILL_COUNTS_SQL),
     (index.build_entity_index, index_sql.BUILD_ENTITY_INDEX_SQL),
+    (index.records_by_index, index_sql.RECORDS_BY_INDEX_SQL),
+    (index.rank_search_hits, index_sql.RANK_SEARCH_HITS_SQL),
     (saved.run_saved_searches, saved_sql.RUN_SAVED_SEARCHES_SQL),
 ]
 
@@ -96,6 +99,20 @@ def test_searches_read_only_what_they_need(spark, odd_dir):
     assert "locations_v2:array<struct<full_name:string>>" in read and "scores" not in read
 
 
+def test_a_sorted_search_scans_once_and_pushes_down_a_share_image(spark, sample_dir):
+    articles = run_sql("SELECT count(*) FROM articles", sample_dir)[0][0].as_py()
+    assert full_scans(spark, records.records_by_name(spark, sample_dir).collect, articles) == 1
+    by_image = records.records_by_media_link(spark, sample_dir, {"share_image": "x"})
+    assert "EqualTo(share_image,x)" in physical_plan(by_image)
+
+
+def test_sql_views_and_the_index_find_what_the_plain_search_does(spark, sample_dir):
+    plain = records.records_by_location(spark, sample_dir)
+    assert tuples_of(records.records_by_sql(spark, sample_dir)) == tuples_of(plain) != []
+    indexed = index.records_by_index(spark, sample_dir).drop("first_offset")
+    assert tuples_of(indexed) == tuples_of(plain.select("record_id.*").dropna().distinct())
+
+
 def test_summary_equals_brute_force(spark, data_dir):
     summaries = rows_of(profile.numeric_summary(spark, data_dir))
     assert len(summaries) == 7

@@ -8,12 +8,13 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # Elements that may hold an article, and the other elements that start a new block of text.
-_CONTAINERS = {*"article aside center dialog div footer form header main menu nav section table td".split()}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCKS = _CONTAINERS | _HEADINGS | {
-    *"address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre summary th tr ul".split()
-}
-_EMPTY = {*"area base body br col embed head hr html img input link meta param source track wbr".split()}
+_CONTAINERS = set("article aside center dialog div footer form header main menu nav section table td".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS | _HEADINGS | set(
+    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre summary th tr ul".split()
+)
+# Tags that open no element here: the void ones, and those of the page as a whole.
+_EMPTY = set("area base body br col embed head hr html img input link meta param source track wbr".split())
 
 # The open elements that a start tag closes, because their end tags are optional.
 _CELLS = {"td", "th"}
@@ -21,16 +22,16 @@ _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "
 
 # What marks an element as no part of an article: its tag, or a word in its class, id or role. The names for regions
 # of a page also appear on wrappers around the article, as in "with-sidebar"; the names for other texts do not.
-_BOILERPLATE_TAGS = {*"aside audio button canvas dialog footer form header menu nav object select svg video".split()}
-_REGION_WORDS = {
-    *"ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary".split(),
-    *"contentinfo footer header masthead menu menubar nav navbar navigation pager pagination promo rail share".split(),
-    *"sharing sidebar skip social sponsor sponsored toolbar topbar widget".split(),
-}
-_OTHER_TEXT_WORDS = {
-    *"alert alertdialog comment commentlist comments consent cookie cookies dialog disqus gdpr modal newsletter".split(),
-    *"notice popup recommended related replies reply respond signup subscribe".split(),
-}
+_BOILERPLATE_TAGS = set("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+_REGION_WORDS = set(
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary
+    contentinfo footer header masthead menu menubar nav navbar navigation pager pagination promo rail share sharing
+    sidebar skip social sponsor sponsored toolbar topbar widget""".split()
+)
+_OTHER_TEXT_WORDS = set(
+    """alert alertdialog comment commentlist comments consent cookie cookies dialog disqus gdpr modal newsletter notice
+    popup recommended related replies reply respond signup subscribe""".split()
+)
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
 _MARKUP = re.compile(
@@ -83,7 +84,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool, boo
     words = frozenset(word.lower() for pattern in _NAME_WORDS for word in pattern.findall(names))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
     step = ".".join([tag, *classes]) if classes else "#".join([tag, *ids])
-    return step, words, tag in _BOILERPLATE_TAGS or bool(words & _REGION_WORDS), bool(hidden or words & _OTHER_TEXT_WORDS)
+    is_region = tag in _BOILERPLATE_TAGS or bool(words & _REGION_WORDS)
+    return step, words, is_region, bool(hidden or words & _OTHER_TEXT_WORDS)
 
 
 class _TreeBuilder:
@@ -145,7 +147,7 @@ class _TreeBuilder:
 
 
 def _parse(html: str) -> _Element:
-    builder, parts = _TreeBuilder(), _MARKUP.split(html.removeprefix("﻿"))
+    builder, parts = _TreeBuilder(), _MARKUP.split(html.removeprefix("\ufeff"))
     builder.text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
         if closing:

@@ -51,7 +51,7 @@ def _training_sample(examples: DataFrame, max_texts: int, max_bytes: int) -> Dat
     keys, sizes = np.array(lowest, np.int64).reshape(-1, 2).T
     last = keys[np.cumsum(sizes) <= max_bytes].max(initial=np.iinfo(np.int64).min)
     sample = keyed.where(F.col("key") <= int(last)).withColumn("words", F.split("text", " "))
-    min_hash = F.expr("array_min(transform(words, (word, at) -> xxhash64(word, get(words, at + 1), get(words, at + 2))))")
+    min_hash = F.expr("array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))))")
     first = F.min(F.struct("key", "text")).alias("first")
     return materialise(sample.groupBy("label", min_hash).agg(first).select("label", "first.*"))
 

@@ -150,6 +150,7 @@ def filter_urls(
     rule = F.get(F.filter("rules", lambda rule: F.startswith("path", rule["prefix"])), 0)
     by_reputation = F.when(F.col("lower_bound") > policy.max_bad_share, "block").otherwise("allow")
     judged = join_lookup(located, hosts, ["host"], "left").withColumn("fitting", rule)
-    judged = judged.withColumns({"rule": F.col("fitting.text"), "verdict": F.coalesce("fitting.verdict", by_reputation)})
+    verdict = F.coalesce("fitting.verdict", by_reputation)
+    judged = judged.withColumns({"rule": F.col("fitting.text"), "verdict": verdict})
     results = ["host", "path", "rule", "verdict", "bad_share", "lower_bound"]
     return judged.withColumn("row", F.col("row").dropFields(*results)).select("row.*", *results)

@@ -106,12 +106,14 @@ def write_archives(
     records = (
         join_lookup(keyed, holders, ["digest", "check"], "left")
         .withColumn("holder", F.nullif("holder", "page_id"))
-        .select("page_id", whole_text("url"), F.expr("nvl2(holder, X'', payload) AS payload"), "size", "digest", "holder")
+        .withColumn("payload", F.when(F.col("holder").isNull(), F.col("payload")).otherwise(b""))
+        .select("page_id", whole_text("url").alias("url"), "payload", "size", "digest", "holder")
     )
     folder = Folder(pages.sparkSession, output)
     folder.create()
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, folder=folder.qualified_uri(), date=date, level=level, archive_bytes=archive_bytes)
+    uri = folder.qualified_uri()
+    write = partial(_write_partition, folder=uri, date=date, level=level, archive_bytes=archive_bytes)
     records.mapInArrow(write, "name string, bytes bigint").write.parquet(folder.child(_MANIFEST).uri)
     return list_archives(pages.sparkSession, output)
 

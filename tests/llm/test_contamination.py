@@ -56,19 +56,18 @@ def test_overlaps_equal_brute_force(spark, any_size):
     assert sorted(listed, key=repr) == sorted(expected, key=repr) and 50 < sum(row[1] for row in expected) < 350
 
 
-def test_the_samples_are_flagged_as_by_brute_force(spark, sample_dir):
+def test_verbatim_leaks_in_the_samples_are_flagged_and_every_flag_is_right(spark, sample_dir):
     items = [tuple(row.values()) for row in sample_rows(sample_dir, "benchmark")]
-    long_words = {word for _, text in items for word in text.split() if len(word) > 5}
-    suspects = [row for row in sample_rows(sample_dir, "documents") if len(long_words & set(row["text"].split())) > 1]
+    texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
     flagged = {row["doc_id"] for row in rows_of(benchmark_contamination(spark, sample_dir)) if row["contaminated"]}
-    verbatim = {row["doc_id"] for row in suspects if any(text in row["text"] for _, text in items)}
-    assert verbatim and verbatim <= flagged
-    assert flagged == {row["doc_id"] for row in suspects if row["doc_id"] in flagged and brute_force(row["text"], items)}
+    assert set() < {doc_id for doc_id, text in texts.items() if any(item in text for _, item in items)} <= flagged
+    assert all(brute_force(texts[doc_id], items) for doc_id in flagged)
 
 
 def test_clean_documents_stay_unchanged(spark):
     item = " ".join(words(random.Random(10), 20))
-    docs = with_clashes(table(spark, DOCUMENT, [(1, f"See: {item}."), (1, "clean"), (None, item), (2, None), (2, None)]))
+    rows = [(1, f"See: {item}."), (1, "clean"), (None, item), (2, None), (2, None)]
+    docs = with_clashes(table(spark, DOCUMENT, rows))
     kept = drop_contaminated(docs, table(spark, ITEM, [(0, item)]))
     assert kept.columns == docs.columns
     assert tuples_of(kept.select("doc_id", "text")) == [(1, "clean"), (2, None), (2, None)]

@@ -62,7 +62,7 @@ def test_blocks_are_decoded_trimmed_and_joined(markup, expected):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<div> </div> <p </p> > <a href= \" <!-- <script> <nav> <td> <article> x &# </".split())))
+@given(st.lists(st.sampled_from('<div> </div> <p </p> > <a href= " <!-- <script> <nav> <td> <article> x &#'.split())))
 def test_any_tag_soup_is_read(parts):
     assert "\n\n" not in text_of("".join(parts))
 

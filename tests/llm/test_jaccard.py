@@ -21,10 +21,11 @@ def shingles(text, size):
 
 def brute_force(rows, similarity):
     sets = [shingles(text, similarity.words) for _, text in rows]
-    links = [
-        [other for other, b in enumerate(sets) if a and other != row and 100 * len(a & b) >= similarity.percent * len(a | b)]
-        for row, a in enumerate(sets)
-    ]
+
+    def is_linked(first, second):
+        return first and 100 * len(first & second) >= similarity.percent * len(first | second)
+
+    links = [[other for other, b in enumerate(sets) if other != row and is_linked(a, b)] for row, a in enumerate(sets)]
     results = []
     for row, (doc_id, _) in enumerate(rows):
         reached = [row]

@@ -44,4 +44,5 @@ def test_differing_branches_lead_to_the_edits(spark):
 
 @pytest.mark.parametrize("rows", [[], odd_documents()], ids=["empty", "odd"])
 def test_every_row_gets_a_fingerprint(spark, rows):
-    assert [len(row["fingerprint"]) for row in rows_of(fingerprint_documents(table(spark, DOCUMENT, rows)))] == [32] * len(rows)
+    found = rows_of(fingerprint_documents(table(spark, DOCUMENT, rows)))
+    assert [len(row["fingerprint"]) for row in found] == [32] * len(rows)

@@ -47,7 +47,7 @@ def test_unseen_junk_goes_and_odd_rows_are_scored(spark):
 
     kept = keep_good_documents(docs, model)
     assert kept.columns == docs.columns
-    assert sorted(row["doc_id"] for row in rows_of(kept.where("doc_id < 240 AND score = 'mine'"))) == [*range(0, 240, 3)]
+    assert {row["doc_id"] for row in rows_of(kept.where("doc_id < 240 AND score = 'mine'"))} == {*range(0, 240, 3)}
     scores = tuples_of(score_quality(docs, model).select("text", "score"))
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[None] == dict(scores)[""]

@@ -82,10 +82,10 @@ def test_cuts_equal_brute_force(spark, length, crowd):
 
 def test_the_report_on_the_samples_equals_brute_force(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir, "documents")]
-    expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), spans)
-        for (doc_id, text), (kept, spans) in brute_force(rows, 100).items()
-    ]
+    expected = []
+    for (doc_id, text), (kept, spans) in brute_force(rows, 100).items():
+        size = len(text.encode())
+        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), spans))
     assert tuples_of(suffix_array_dedup(spark, sample_dir)) == sorted(expected, key=repr)
 
 

@@ -24,13 +24,13 @@ _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "
 # of a page also appear on wrappers around the article, as in "with-sidebar"; the names for other texts do not.
 _BOILERPLATE_TAGS = set("aside audio button canvas dialog footer form header menu nav object select svg video".split())
 _REGION_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary
-    contentinfo footer header masthead menu menubar nav navbar navigation pager pagination promo rail share sharing
-    sidebar skip social sponsor sponsored toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs complementary
+    contentinfo copyright foot footer header masthead menu menubar nav navbar navigation pager pagination promo rail
+    share sharing side sidebar skip social sponsor sponsored toolbar topbar widget""".split()
 )
 _OTHER_TEXT_WORDS = set(
     """alert alertdialog comment commentlist comments consent cookie cookies dialog disqus gdpr modal newsletter notice
-    popup recommended related replies reply respond signup subscribe""".split()
+    popup recommended related replies reply respond responses signup subscribe""".split()
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
@@ -62,7 +62,7 @@ class _Element:
     """``content`` holds the child elements and the runs of text in page order, with None where a block ends."""
 
     tag: str
-    path: str
+    step: str
     words: frozenset[str] = frozenset()
     is_region: bool = False
     is_excluded: bool = False
@@ -84,6 +84,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool, boo
     words = frozenset(word.lower() for pattern in _NAME_WORDS for word in pattern.findall(names))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
     step = ".".join([tag, *classes]) if classes else "#".join([tag, *ids])
+    if tag in _HEADINGS or tag in ("th", "tr"):
+        words -= {"header"}
     is_region = tag in _BOILERPLATE_TAGS or bool(words & _REGION_WORDS)
     return step, words, is_region, bool(hidden or words & _OTHER_TEXT_WORDS)
 
@@ -114,10 +116,12 @@ class _TreeBuilder:
             self.open[-1].content.append(None)
         if tag in _EMPTY or len(self.open) > _DEEPEST or (not is_block and attributes.endswith((" /", '"/'))):
             return
-        step, *traits = _describe(tag, attributes) if attributes else (tag, frozenset(), tag in _BOILERPLATE_TAGS)
-        parent = self.open[-1]
-        element = _Element(tag, f"{parent.path}>{step}" if tag in _CONTAINERS else parent.path, *traits)
-        parent.content.append(element)
+        # Within code, names such as "comment" are those of syntax.
+        if attributes and not any(element.tag in ("code", "pre") for element in self.open[-3:]):
+            element = _Element(tag, *_describe(tag, attributes))
+        else:
+            element = _Element(tag, tag, is_region=tag in _BOILERPLATE_TAGS)
+        self.open[-1].content.append(element)
         self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -185,7 +189,8 @@ class Page:
     """A parsed page. ``scores`` has the generalised tag-and-class path of each container that could be the article.
 
     A container scores the characters of its own blocks outside links, plus a share of its inner containers' scores,
-    and more if its tag, its name or a title speak for it. Further containers with the same path add a share too.
+    and more if its tag, its name or a title speak for it. Containers with the same path are parts of one text, and
+    count together. Unnamed boxes of several blocks are not: their path says nothing, so only the best one counts.
     """
 
     def __init__(self, html: str):
@@ -194,7 +199,7 @@ class Page:
         body = _parse(html)
         _sum_up(body)
         self._chars = body.chars
-        self._score(body)
+        self._score(body, "")
 
     def _keeps(self, element: _Element) -> bool:
         """A region counts as a wrapper of the article only if it has most of the page's text."""
@@ -210,22 +215,31 @@ class Page:
             else:
                 yield from self._parts(child)
 
-    def _score(self, container: _Element) -> float:
+    def _score(self, container: _Element, above: str) -> tuple[str, float]:
+        """Enter a container and those within it, and return its path and what its parent may inherit."""
         parts = list(self._parts(container))
         inner, headings = [part for part in parts if part.tag in _CONTAINERS], {part.tag for part in parts} & _HEADINGS
-        # Like sections under a heading are one text.
-        share = 1 if headings and container.tag != "body" and len({part.path for part in inner}) == 1 else _INHERITED
+        is_box = container.step in ("div", "td") and None in container.content
+        path = above + container.step + ("" if not is_box else ":titled" if "h1" in headings else ":box")
+        inherited = [self._score(part, f"{path}>") for part in inner if self._keeps(part)]
+
+        # Like sections under a heading, or under the name of an article, are one text.
+        unites = container.tag != "body" and (headings or container.words & _ARTICLE_WORDS)
+        share = 1 if unites and len(dict(inherited)) == 1 else _INHERITED
         own = container.chars - container.link_chars - sum(part.chars - part.link_chars for part in inner)
-        score = own + share * sum(self._score(part) for part in inner if self._keeps(part))
+        score = own + share * sum(score for _, score in inherited)
 
         merit = container.chars - container.link_chars if container.tag == "article" else score
         merit *= _BONUS_FOR_TAG if container.tag == "article" else 1
         merit *= _BONUS_FOR_NAME if container.words & _ARTICLE_WORDS else 1
         merit *= _BONUS_FOR_TITLE if "h1" in headings and container.tag != "body" else 1
-        earlier = self.scores.get(container.path, 0)
-        self.scores[container.path] = max(earlier, merit) + _INHERITED * min(earlier, merit)
-        self._containers.setdefault(container.path, []).append(container)
-        return score
+        earlier = self.scores.get(path, 0)
+        if not is_box:
+            self.scores[path] = max(earlier, merit) + _INHERITED * min(earlier, merit)
+            self._containers.setdefault(path, []).append(container)
+        elif merit >= earlier:
+            self.scores[path], self._containers[path] = merit, [container]
+        return path, score
 
     def best_path(self) -> str:
         """The path that the page by itself speaks for; on a tie, the inner or earlier one."""
@@ -237,7 +251,7 @@ class Page:
                 yield item
             elif self._keeps(item):
                 yield from self._runs(item)
-            elif element.tag == "article" and (item.tag == "header" or "header" in item.words):
+            elif "header" in {item.tag, *item.words} and _ARTICLE_WORDS & {element.tag, *element.words}:
                 for title in (child for child in _children(item) if child.tag in _HEADINGS):
                     yield from (*self._runs(title), None)
 

@@ -54,6 +54,10 @@ def test_boilerplate_goes_from_around_and_inside_the_article(boilerplate):
         (f"<title>T</title><nav>{LONG}</nav><footer>{LONG}</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("just text", "just text"),
+        ("<div><p>Notice.</div><div><h1>T</h1><p>The article.</div><div><p>A comment.<p>Another.</div><div>Foot</div>",
+         "T\nThe article."),
+        ("<table><tr><td>Home<br>Help<td>The article.<br>More of it.<tr><td>Foot</table>", "The article.\nMore of it."),
+        ('<main><h2 class="header">A</h2><pre>x <span class="comment"># y</span></pre></main>', "A\nx # y"),
     ],
     ids=lambda text: text[:30],
 )

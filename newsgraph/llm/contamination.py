@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgraph.llm.corpus import IDENTITY, identity, whole_text, with_identity
-from newsgraph.operators.materialise import measure
+from newsgraph.operators.materialise import Measured, measure
 from newsgraph.operators.skew import join_lookup
 
+# The Bloom filter of a large benchmark has at most 2 ** this rows of 64 bits.
+_FILTER_ROW_BITS = 21
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -56,6 +59,17 @@ def _seeds(texts: DataFrame, keys: list[str], masks: tuple[str, ...]) -> DataFra
     return placed.select(*keys, "place", F.explode(F.array(*map(seed, masks))).alias("seed")).where("seed IS NOT NULL")
 
 
+def _matching(seeds: DataFrame, item_seeds: Measured) -> DataFrame:
+    """Join seeds with the items'. If those are too many to broadcast, a Bloom filter keeps most from the shuffle."""
+    if not item_seeds.fits_broadcast:
+        row = F.shiftrightunsigned("seed", 64 - _FILTER_ROW_BITS)
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12)))
+        bloom = item_seeds.rows.groupBy(row.alias("filter_row")).agg(F.bit_or(bits).alias("set_bits"))
+        passes = (row == F.col("filter_row")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
+        seeds = seeds.join(F.broadcast(bloom), passes, "semi")
+    return join_lookup(seeds, item_seeds, ["seed"])
+
+
 def _verify(alignments: DataFrame, rule: OverlapRule) -> DataFrame:
     """Slide the window along each alignment, from just before its first hit to just after its last."""
     around_hits = alignments.withColumns(
@@ -91,7 +105,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
     doc_seeds = _seeds(docs.select(*identity(), _words().alias("words")), IDENTITY, rule.masks)
     hits = (
-        join_lookup(doc_seeds, item_seeds, ["seed"])
+        _matching(doc_seeds, measure(item_seeds))
         .groupBy(*IDENTITY, "item", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.min("item_place").alias("first_hit"), F.max("item_place").alias("last_hit"))
         .groupBy(*IDENTITY)

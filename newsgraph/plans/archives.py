@@ -108,6 +108,14 @@ def download_files(
     return _with_held(_transfer(files.join(held, "file_name", "anti"), land, arguments, UNPACKED), files, held)
 
 
+def download_queue(
+    queue: DataFrame, landing_dir: str, mirror: str | None = None, held: DataFrame | None = None
+) -> DataFrame:
+    """:func:`download_files` for a backfill's queue of ``url`` values. Those that name no record file are ignored."""
+    file_name = F.regexp_extract("url", rf"/([^/]*)\Q{ARCHIVE_SUFFIX}\E\z", 1)
+    return download_files(queue.select("url", file_name.alias("file_name")), landing_dir, mirror, held)
+
+
 def fingerprint_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The size, number of lines and MD5 checksum of each record file in the landing folder, to verify copies by."""
     uri = F.concat(F.lit(f"{_base_uri(spark, landing_dir)}/"), "file_name")

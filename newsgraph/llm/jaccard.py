@@ -2,8 +2,9 @@
 
 Documents with equal sets are merged first. :mod:`newsgraph.llm.signatures` then lists the sets under subsets and
 shingles, so that linked sets share a list. The lists are not expanded into pairs of sets. Sets that keep meeting are
-gathered in *blocks* of bounded size, the lists name the pairs of blocks that may hold a link, and each such *tile* is
-verified by one matrix product. A tile returns a row per set, so a group of near copies is never listed pair by pair.
+gathered in *blocks* of bounded size, and the lists name the blocks that may share a link. The smaller of two such
+blocks *visits* the larger. A *tile*, one block with a bounded number of its visitors, is verified by a matrix product
+and returns a row per set, so a group of near copies is never listed pair by pair.
 """
 
 from collections.abc import Iterator
@@ -28,13 +29,16 @@ from newsgraph.settings import shuffle_partitions
 # A set takes one seat in a block for each so many shingles.
 _SHINGLES_PER_SEAT = 500
 
+# The parts that a block plays in a tile. A host's sets are compared with each other in only one of its tiles.
+_HOST_AND_SELF, _HOST, _VISITOR = range(3)
+
 
 def _sizes_allow(similarity: Similarity, larger: str, smaller: str) -> Column:
     return similarity.percent * F.col(larger) <= 100 * F.col(smaller)
 
 
 def _form_blocks(entries: DataFrame, similarity: Similarity, block_seats: int) -> DataFrame:
-    """The ``block`` of each ``set_id``. The choice affects only the cost of the join.
+    """The ``block`` of each ``set_id``, and about how many ``seats`` that has. The choice affects only the cost.
 
     The leader of a list is its least set. A set joins the leader of its longest list if that is long, and otherwise
     the leader of like size that it meets most often. A following too large for one block is dealt into several.
@@ -53,30 +57,45 @@ def _form_blocks(entries: DataFrame, similarity: Similarity, block_seats: int) -
     chosen = F.max(F.when(is_long | (alike & (F.col("evidence") >= ENOUGH_EVIDENCE)), appeal))
     homes = materialise(met.groupBy("set_id", "size").agg(F.coalesce(chosen["leader"], "set_id").alias("home")))
 
-    parts = F.ceil(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SEAT)) / block_seats).alias("parts")
-    divided = join_lookup(homes, homes.groupBy("home").agg(parts).where("parts > 1"), ["home"], "left")
-    return divided.select("set_id", F.xxhash64("home", F.pmod("set_id", "parts")).alias("block"))
+    seats = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SEAT))
+    followings = homes.groupBy("home").agg(F.least(seats, F.lit(block_seats)), F.ceil(seats / block_seats))
+    divided = join_lookup(homes, followings.toDF("home", "seats", "parts"), ["home"])
+    return divided.select("set_id", F.xxhash64("home", F.pmod("set_id", "parts")).alias("block"), "seats")
 
 
-def _plan_tiles(entries: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The one or two rows (``tile``, ``block``) of each tile that may hold a link."""
+def _find_visits(entries: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Scan the lists by block: each ``host`` with each smaller ``visitor`` that may share a link, and its ``seats``."""
     lists = materialise(
         entries.join(blocks, "set_id")
-        .groupBy("signature", "evidence", "block")
+        .groupBy("signature", "evidence", "seats", "block")
         .agg(F.min("size").alias("least"), F.max("size").alias("most"))
     )
-    others = lists.drop("evidence").toDF("signature", "other", "other_least", "other_most")
-    alike = _sizes_allow(similarity, "least", "other_most") & _sizes_allow(similarity, "other_least", "most")
-    between = (
-        lists.join(others, "signature")
-        .where((F.col("block") < F.col("other")) & alike)
-        .groupBy("block", "other")
+    hosts = lists.drop("evidence").toDF("signature", "host_seats", "host", "host_least", "host_most")
+    alike = _sizes_allow(similarity, "least", "host_most") & _sizes_allow(similarity, "host_least", "most")
+    return (
+        lists.join(hosts, "signature")
+        .where(F.expr("seats < host_seats OR seats = host_seats AND block < host") & alike)
+        .groupBy("host", F.col("block").alias("visitor"), "seats")
         .agg(F.sum("evidence").alias("evidence"))
         .where(F.col("evidence") >= ENOUGH_EVIDENCE)
-        .select(F.xxhash64("block", "other").alias("tile"), F.explode(F.array("block", "other")).alias("member"))
+        .drop("evidence")
+    )
+
+
+def _plan_tiles(visits: DataFrame, blocks: DataFrame, block_seats: int) -> DataFrame:
+    """The ``role`` of each ``block`` in each ``tile``. A host has as many tiles as its visitors fill."""
+    at_home = blocks.groupBy("block").count().where("count > 1").select("block", "block", F.lit(0))
+    visits = materialise(visits.union(at_home))
+    sittings = visits.groupBy("host").agg((1 + F.floor(F.sum("seats") / block_seats)).alias("sittings"))
+    own_role = F.when(F.col("visitor") == F.col("host"), _HOST_AND_SELF).otherwise(_VISITOR)
+    roles = F.create_map(F.lit(_HOST), "host", own_role, "visitor")
+    tile = F.xxhash64("host", F.pmod("visitor", "sittings")).alias("tile")
+    return materialise(
+        join_lookup(visits, sittings, ["host"])
+        .select(tile, F.explode(roles).alias("role", "block"))
+        .groupBy("tile", "block")
+        .agg(F.min("role").alias("role"))
     )
-    within = blocks.groupBy("block").count().where("count > 1").select(F.xxhash64("block").alias("tile"), "block")
-    return materialise(within.union(between))
 
 
 def _least_connected(linked: np.ndarray, rows: slice, columns: slice, size: int) -> np.ndarray:
@@ -90,27 +109,29 @@ def _least_connected(linked: np.ndarray, rows: slice, columns: slice, size: int)
     return roots
 
 
-def _verify_tile(sets: list[np.ndarray], blocks: np.ndarray, copies: np.ndarray, similarity: Similarity):
+def _verify_tile(
+    sets: list[np.ndarray], roles: np.ndarray, copies: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
     """For each set of a tile: the least set connected with it there, and the number of documents it links with."""
-    size, first_block = len(sets), int(np.count_nonzero(blocks == blocks[0]))
-    rows, columns = slice(first_block), slice(first_block % size, size)
+    size, hosted = len(sets), int(np.count_nonzero(roles != _VISITOR))
+    rows, columns = slice(hosted), slice(0 if roles[0] == _HOST_AND_SELF else hosted, size)
     sizes = sizes_of(sets)
     linked = similarity.links(overlaps(sets, rows, columns), sizes[rows, None], sizes[columns])
-    if first_block == size:
-        np.fill_diagonal(linked, False)
-    partners = np.empty(size, np.int64)
-    partners[rows], partners[columns] = linked @ copies[columns], copies[rows] @ linked
+    linked = np.triu(linked, 1 - columns.start)
+    partners = np.zeros(size, np.int64)
+    partners[rows] += linked @ copies[columns]
+    partners[columns] += copies[rows] @ linked
     return _least_connected(linked, rows, columns, size), partners
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile", "text", SLICE_BYTES):
         sets = shingle_sets(batch["text"], similarity.words)
-        tiles, blocks, ids, copies = (batch[name].to_numpy() for name in ("tile", "block", "set_id", "copies"))
+        tiles, roles, ids, copies = (batch[name].to_numpy() for name in ("tile", "role", "set_id", "copies"))
         roots, partners = np.empty_like(ids), np.empty_like(ids)
         for bounds in pairwise([*np.flatnonzero(run_starts(tiles)), len(tiles)]):
             tile = slice(*bounds)
-            least, partners[tile] = _verify_tile(sets[tile], blocks[tile], copies[tile], similarity)
+            least, partners[tile] = _verify_tile(sets[tile], roles[tile], copies[tile], similarity)
             roots[tile] = ids[tile][least]
         yield pa.record_batch({"set_id": ids, "root": roots, "partners": partners}).filter(partners > 0)
 
@@ -122,9 +143,9 @@ def _link_sets(docs: DataFrame, sets: DataFrame, blocks: DataFrame, tiles: DataF
     members = join_lookup(texts, wanted.select("first.*", "set_id", "copies", "block").drop("doc_id"), IDENTITY)
     links = materialise(
         join_lookup(members.dropDuplicates(["set_id"]), tiles, ["block"])
-        .select("tile", "block", "set_id", "copies", "text")
+        .select("tile", "role", "set_id", "copies", "text")
         .repartition(shuffle_partitions(docs.sparkSession), "tile")
-        .sortWithinPartitions("tile", "block", "set_id")
+        .sortWithinPartitions("tile", "role", "set_id")
         .mapInArrow(partial(_verify, similarity=similarity), "set_id bigint, root bigint, partners bigint")
     )
     components = connected_components(links.selectExpr("set_id AS first", "root AS second"))
@@ -142,7 +163,8 @@ def _classify(docs: DataFrame, similarity: Similarity, boundary: int | None, blo
         .groupBy("set_id")
         .agg(F.count("*").alias("copies"), F.min(F.struct(*IDENTITY, "doc_id")).alias("first"))
     )
-    links = _link_sets(docs, sets, blocks, _plan_tiles(entries, blocks, similarity), similarity)
+    tiles = _plan_tiles(_find_visits(entries, blocks, similarity), blocks, block_seats)
+    links = _link_sets(docs, sets, blocks, tiles, similarity)
     linked = materialise(
         sets.join(links, "set_id", "left")
         .selectExpr("set_id", "first", "nvl(component, set_id) AS class", "copies - 1 + nvl(partners, 0) AS n_links")

@@ -48,10 +48,13 @@ class LoadReport:
 
 
 def to_records(lines: DataFrame, period: str) -> DataFrame:
-    """Turn (``file_name``, ``file_size``, ``line``) into rows for the store, in one pass over the lines.
+    """Turn (``file_name``, ``line``) into rows for the store. They are shuffled before parsing, while still compact.
 
-    The lines are shuffled before they are parsed, while they are still compact.
+    Lines read from files carry their ``file_size``. For those of a table it is estimated from the names alone.
     """
+    if "file_size" not in lines.columns:
+        sizes = lines.groupBy("file_name").agg((F.count("*") * _TYPICAL_LINE_BYTES).alias("file_size"))
+        lines = join_lookup(lines, sizes, ["file_name"])
     filed = filed_by_name(lines.select("file_name", "file_size", "line"))
     checked = parse_and_check_lines(share_out_by_size(filed, period))
     english, translingual = record_suffixes()
@@ -165,8 +168,7 @@ def strict_batch_load(
     """
     store = RecordStore(output_folder(spark, output))
     lines = read_table(spark, tables, "feed_lines", spread=True).where(is_record_file())
-    sizes = lines.groupBy("file_name").agg((F.count("*") * _TYPICAL_LINE_BYTES).alias("file_size"))
-    records = materialise(to_records(join_lookup(lines, sizes, ["file_name"]), period))
+    records = materialise(to_records(lines, period))
     verdicts = check_batches(records, period)
     received = store.receipts().select("file_name").distinct()
     store.append(join_lookup(_accepted(records, verdicts, period), received, ["file_name"], "anti"))

@@ -60,10 +60,9 @@ class VersionedTable:
         return read_folders(self.root, self.schema, self.folders()[-1:]).drop(WRITE_NO)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, unless they are a micro-batch that is stored already."""
-        if not self.log.has_stored(batch_id):
-            with self.log.commit(batch_id=batch_id) as snapshot:
-                self._write(rows, snapshot.last)
+        """Add rows, and note the micro-batch that they are, if any."""
+        with self.log.commit(batch_id=batch_id) as snapshot:
+            self._write(rows, snapshot.last)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this very table, its whole content."""

@@ -98,7 +98,15 @@ def keep_appending(news: DataFrame, output: str | None, pace: Pace) -> DataFrame
     """Append what each micro-batch of an aggregation changes to the table at ``output``, once, and return that."""
     root = output_folder(news.sparkSession, output)
     table = VersionedTable(root, news.schema)
-    run_stream(news.writeStream.outputMode("update").foreachBatch(table.append), root, pace)
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        if table.log.has_stored(batch_id):
+            # A replayed micro-batch must still be computed, to bring the aggregation's state up to date.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, batch_id)
+
+    run_stream(news.writeStream.outputMode("update").foreachBatch(store), root, pace)
     return table.read()
 
 

@@ -52,7 +52,9 @@ def by_day(store):
 
 
 def rewritten_days(store):
-    return sorted(int(folder.rpartition("=")[2]) for folder in store.log.snapshot().rewritten)
+    """The days that no longer have a folder of the first write."""
+    folders = store.log.snapshot().folders.items()
+    return sorted(int(folder.partition("day=")[2]) for folder, live in folders if "day=" in folder and 0 not in live)
 
 
 @pytest.mark.parametrize(("job", "sql"), JOBS, ids=job_name)

@@ -3,13 +3,17 @@
 import os
 from array import array
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgraph.llm.arrays import offsets_of
 from newsgraph.llm.batches import list_array, slices
 from newsgraph.llm.corpus import whole_text
 from newsgraph.llm.transducer import Merges, StreamDecoder, Transducer
@@ -20,10 +24,9 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pieces within which that vocabulary merges: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 1_000_000
 _LONGEST_REMEMBERED_PIECE = 64
 _IDS_PER_FEED = 4096
-_ROWS_PER_DECODED_BATCH = 500
 
 
 class _PackedIds(dict):
@@ -42,12 +45,41 @@ class _PackedIds(dict):
         return packed
 
 
+class _Codec:
+    """The two machines of a vocabulary, applied to batches."""
+
+    def __init__(self, ids: dict, halves: dict, pattern: str):
+        merges = Merges(ids, halves)
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._packed_ids, self._decoder = _PackedIds(Transducer(merges)), StreamDecoder(merges)
+
+    @classmethod
+    def of(cls, vocabulary: Broadcast) -> "_Codec":
+        """A worker keeps a broadcast value between tasks, and with it the states that it has determinised."""
+        if "codec" not in vocabulary.value:
+            vocabulary.value["codec"] = cls(**vocabulary.value)
+        return vocabulary.value["codec"]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        packed = [b"".join(map(self._packed_ids.__getitem__, self._split(text))) for text in texts.to_pylist()]
+        return list_array([len(ids) // 4 for ids in packed], np.frombuffer(b"".join(packed), np.int32))
+
+    def _stream(self, ids: np.ndarray) -> Iterator[str]:
+        for start in range(0, len(ids), _IDS_PER_FEED):
+            yield self._decoder.feed(ids[start : start + _IDS_PER_FEED])
+        yield self._decoder.finish()
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+        return pa.array(["".join(self._stream(ids[start:end])) for start, end in pairwise(offsets)], pa.string())
+
+
 class Tokenizer:
     """Column functions for one vocabulary, which is compiled once and sent to each executor."""
 
     def __init__(self, spark: SparkSession, merges: Merges, pattern: str = SPLIT_PATTERN):
-        self._tables = spark.sparkContext.broadcast((merges.ids, merges.halves))
-        self._pattern = pattern
+        vocabulary = {"ids": merges.ids, "halves": merges.halves, "pattern": pattern}
+        self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -59,38 +91,48 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without special tokens. A null text has none."""
-        tables, pattern = self._tables, self._pattern
+        vocabulary = self._vocabulary
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split, packed_ids = regex.compile(pattern).findall, _PackedIds(Transducer(Merges(*tables.value)))
             for texts in batches:
                 for rows in slices(texts):
-                    packed = [b"".join(map(packed_ids.__getitem__, split(text))) for text in texts[rows].to_pylist()]
-                    yield list_array([len(ids) // 4 for ids in packed], np.frombuffer(b"".join(packed), np.int32))
+                    yield _Codec.of(vocabulary).encode(texts[rows])
 
         return encode(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids. A null list is empty; null or unknown ids and malformed bytes give U+FFFD."""
-        tables = self._tables
+        vocabulary = self._vocabulary
 
         @F.arrow_udf("string")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decoder = StreamDecoder(Merges(*tables.value))
-            for lists in batches:
-                for start in range(0, len(lists), _ROWS_PER_DECODED_BATCH):
-                    rows = lists[start : start + _ROWS_PER_DECODED_BATCH]
-                    yield pa.array([_decode(decoder, row.values.fill_null(-1).to_numpy()) for row in rows], pa.string())
+        def decode(lists: pa.Array) -> pa.Array:
+            return _Codec.of(vocabulary).decode(lists)
 
         return decode(F.coalesce(ids, F.array()))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``token_ids`` of a text and the text ``decoded`` from them, in one exchange with a worker."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("token_ids array<int>, decoded string")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                codec = _Codec.of(vocabulary)
+                for ids in (codec.encode(texts[rows]) for rows in slices(texts)):
+                    yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+        return round_trip(whole_text(text))
 
-def _decode(decoder: StreamDecoder, ids: np.ndarray) -> str:
-    parts = [decoder.feed(ids[start : start + _IDS_PER_FEED].tolist()) for start in range(0, len(ids), _IDS_PER_FEED)]
-    return "".join(parts) + decoder.finish()
 
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
+    """Add to every row the ``token_ids`` of its ``text``, ``n_tokens`` and, if asked to ``decode``, ``decoded``.
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add to every row the ``token_ids`` of its ``text`` and their number ``n_tokens``, overwriting such columns."""
-    return docs.withColumn("token_ids", tokenizer.encode("text")).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    A null text is empty, a long one is encoded whole, and columns with the names of the results are overwritten.
+    """
+    if decode:
+        both = tokenizer.round_trip("text")
+        encoded = docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+    else:
+        encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))

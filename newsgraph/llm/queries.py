@@ -47,12 +47,11 @@ def quality_scores(spark: SparkSession, tables: Tables, threshold: float = 0.3)
 
 def bpe_round_trip(spark: SparkSession, tables: Tables, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding, to audit a tokenisation."""
-    tokenizer = Tokenizer.load(spark, rank_file)
-    return encode_documents(_texts(spark, tables), tokenizer).select(
+    return encode_documents(_texts(spark, tables), Tokenizer.load(spark, rank_file), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,6 +11,9 @@ import base64
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
+
+import numpy as np
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class Transducer:
     A state is the tuple of the guesses still possible. The last of them is that the input ends here.
     """
 
-    def __init__(self, merges: Merges, max_transitions: int = 300_000):
+    def __init__(self, merges: Merges, max_transitions: int = 500_000):
         self._merges, self._max_transitions = merges, max_transitions
         self._tokens = {token for token in merges.ids if len(token) == 1 or token in merges.halves}
         self._beginnings = {token[:end] for token in self._tokens for end in range(1, len(token))}
@@ -88,6 +91,7 @@ class Transducer:
         if len(self._transitions) >= self._max_transitions:
             self._states, self._numbers = [_START], {_START: 0}
             self._transitions.clear()
+            state = self._number(earlier)
         ending = None
         for done, begun in earlier:
             begun += symbol
@@ -97,13 +101,12 @@ class Transducer:
                 ending = ((*done, begun), b"")
         guesses.append(ending)
 
-        agreed = 0
-        while all(len(done) > agreed and done[agreed] == guesses[0][0][agreed] for done, _ in guesses):
-            agreed += 1
-        emitted = tuple(self._merges.ids[token] for token in ending[0][:agreed])
-        target = self._number(tuple((done[agreed:], begun) for done, begun in guesses))
-        self._transitions[self._number(earlier) << 8 | byte] = target, emitted
-        return target, emitted
+        emitted = ()
+        if guesses[0][0] and (agreed := commonprefix([done for done, _ in guesses])):
+            emitted = tuple(map(self._merges.ids.get, agreed))
+            guesses = [(done[len(agreed) :], begun) for done, begun in guesses]
+        step = self._transitions[state << 8 | byte] = self._number(tuple(guesses)), emitted
+        return step
 
     def feed(self, data: bytes, state: int = 0) -> tuple[list[int], int]:
         """Read more bytes: the ids that have become certain, and the state to give to the next call."""
@@ -147,13 +150,15 @@ class StreamDecoder:
     """
 
     def __init__(self, merges: Merges):
-        self._tokens = {number: token for token, number in merges.ids.items()}
+        self._tokens = np.full(max(merges.ids.values()) + 2, "\ufffd".encode(), object)
+        for token, number in merges.ids.items():
+            self._tokens[number] = token
         self._unfinished = b""
 
     def feed(self, ids: Sequence[int]) -> str:
         """The characters that these ids complete."""
-        replacements = ["�".encode()] * len(ids)
-        data = self._unfinished + b"".join(map(self._tokens.get, ids, replacements))
+        tokens = self._tokens.take(np.asarray(ids, np.int32).view(np.uint32), mode="clip")
+        data = self._unfinished + b"".join(tokens.tolist())
         # UTF-8 synchronises itself, so the machine's state depends on the last three bytes alone.
         expected, held = (), 0
         for byte in data[-3:]:

@@ -45,9 +45,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids`` and ``n_tokens``. ``round_trip`` says that they decode to the text again."""
-    tokenizer = Tokenizer.load(spark)
-    round_trip = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encode_documents(docs, tokenizer).withColumn("round_trip", round_trip).drop("text")
+    encoded = encode_documents(docs, Tokenizer.load(spark), decode=True)
+    return encoded.withColumn("round_trip", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
 
 
 STAGES = [

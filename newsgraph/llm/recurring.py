@@ -8,14 +8,21 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsgraph.llm.corpus import IDENTITY, identity
+
 _ALONE, _FIRST_OF_SEVERAL, _FURTHER = range(3)
 
 
+def in_stable_batches(docs: DataFrame, *columns: Column) -> DataFrame:
+    """The identity and some columns of documents, in an order that a retried task will batch as the lost one did."""
+    return docs.select(*identity(), *columns).sortWithinPartitions(*IDENTITY)
+
+
 def sightings(keys: np.ndarray, known_to_recur: np.ndarray | bool = False) -> np.ndarray:
-    """The column ``sighting`` for the keys of one batch."""
+    """The column ``sighting`` for the keys of one of the :func:`in_stable_batches`."""
     index = pd.Index(keys)
     first_rows = np.where(index.duplicated(keep=False) | known_to_recur, _FIRST_OF_SEVERAL, _ALONE)
     return np.where(index.duplicated(), _FURTHER, first_rows).astype(np.int8)

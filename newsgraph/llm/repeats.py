@@ -22,7 +22,7 @@ from newsgraph.llm.arrays import ranges, run_starts, true_runs
 from newsgraph.llm.batches import bytes_of, list_array, sliced, whole_groups
 from newsgraph.llm.corpus import IDENTITY, identity
 from newsgraph.llm.prefix_free import sort_suffixes
-from newsgraph.llm.recurring import keep_recurring, sightings
+from newsgraph.llm.recurring import in_stable_batches, keep_recurring, sightings
 from newsgraph.llm.stretches import find_stretches
 from newsgraph.operators.materialise import materialise_as_table
 from newsgraph.operators.skew import join_lookup
@@ -147,7 +147,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = Fal
         raise ValueError("repeats must be at least 2 bytes long")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes")
     schema = f"{_STRETCH}, anchor bigint, sighting tinyint"
-    stretches = docs.select(*identity(), content).mapInArrow(partial(_list_stretches, length=length), schema)
+    stretches = in_stable_batches(docs, content).mapInArrow(partial(_list_stretches, length=length), schema)
     candidates = materialise_as_table(keep_recurring(stretches, "anchor", IDENTITY))
     crowds = candidates.groupBy("anchor").count().where(F.col("count") > crowd)
     counted = join_lookup(candidates, crowds, ["anchor"], "left")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newsgraph.llm.arrays import combine_hashes, run_starts
 from newsgraph.llm.batches import list_array, sliced
 from newsgraph.llm.corpus import identity, whole_text
-from newsgraph.llm.recurring import keep_recurring, sightings
+from newsgraph.llm.recurring import in_stable_batches, keep_recurring, sightings
 from newsgraph.llm.shingles import Similarity, set_ids, shared_shingles, shingle_sets, sizes_of
 from newsgraph.operators.materialise import materialise_as_table
 
@@ -116,6 +116,6 @@ def shared_signatures(docs: DataFrame, profiles: DataFrame, similarity: Similari
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(profiles))
     sign = partial(_sign, similarity=similarity, commonness=commonness, boundary=boundary)
     schema = "signature bigint, set_id bigint, size bigint, sighting tinyint"
-    entries = docs.select(whole_text().alias("text")).mapInArrow(sign, schema)
+    entries = in_stable_batches(docs, whole_text().alias("text")).mapInArrow(sign, schema)
     shared = materialise_as_table(keep_recurring(entries, "signature", ["set_id"]).distinct())
     return shared.withColumn("evidence", 1 + F.col("signature").bitwiseAND(1))

@@ -70,31 +70,39 @@ def _matching(seeds: DataFrame, item_seeds: Measured) -> DataFrame:
     return join_lookup(seeds, item_seeds, ["seed"])
 
 
+def _around_hits(suspects: DataFrame, rule: OverlapRule) -> DataFrame:
+    """For each alignment, the document's ``passage`` around its hits, which faces the item's words from ``low``."""
+
+    def cut_out(hit: Column) -> Column:
+        low = F.greatest(hit["first_hit"] - rule.window, -hit["shift"], F.lit(0))
+        end = F.least(hit["last_hit"] + hit["shift"] + rule.window, F.size("words"))
+        passage = F.transform(F.sequence(low + hit["shift"], end - 1), lambda place: F.get("words", place))
+        return F.struct(hit["item"], hit["shift"], low, passage)
+
+    return suspects.select(*IDENTITY, F.inline(F.transform("hits", cut_out)).alias("item", "shift", "low", "passage"))
+
+
 def _verify(alignments: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Slide the window along each alignment, from just before its first hit to just after its last."""
-    around_hits = alignments.withColumns(
-        {
-            "width": F.expr(f"least({rule.window}, size(item_words))"),
-            "allowed": F.expr(f"if(size(item_words) < {rule.window}, 0, {rule.substitutions})"),
-            "low": F.expr(f"greatest(first_hit - {rule.window}, 0, -shift)"),
-            "high": F.expr(f"least(last_hit + {rule.window}, size(item_words), size(words) - shift)"),
-        }
-    )
-    compared = around_hits.withColumn(
-        "differs", F.expr("transform(sequence(low, high - 1), at -> get(item_words, at) != get(words, at + shift))")
-    )
-    starts = """filter(sequence(0, high - low), at ->
-        at + width <= high - low AND size(array_remove(slice(differs, at + 1, width), false)) <= allowed)"""
+    """Compare passages with their items. A match starts after one differing word, and ends where too many follow."""
+    changed = "filter(sequence(0, length - 1), at -> get(passage, at) != get(item_words, low + at))"
+    longest = "transform(concat(array(-1), changed), (at, n) -> array(at + 1, nvl(get(changed, n + allowed), length)))"
     # Unlike a filter, this generator is not moved into the join, where the words would be compared a second time.
-    extent = "inline(transform(slice(starts, 1, 1), at -> struct(at, array_max(starts) + width - at AS n_words)))"
-    spans = compared.withColumn("starts", F.expr(starts)).select("*", F.expr(extent).alias("at", "n_words"))
-    return spans.selectExpr(
-        *IDENTITY,
-        "item_id",
-        "low + at + shift AS doc_word",
-        "low + at AS item_word",
-        "n_words",
-        "size(array_remove(slice(differs, at + 1, n_words), false)) AS n_substituted",
+    extent = "inline(transform(slice(matches, 1, 1), span -> struct(span[0], element_at(matches, -1)[1])))"
+    return (
+        alignments.withColumn("length", F.expr("least(size(passage), size(item_words) - low)"))
+        .withColumn("allowed", F.expr(f"if(size(item_words) < {rule.window}, 0, {rule.substitutions})"))
+        .withColumn("changed", F.expr(changed))
+        .withColumn("width", F.expr(f"least(size(item_words), {rule.window})"))
+        .withColumn("matches", F.expr(f"filter({longest}, span -> span[1] - span[0] >= width)"))
+        .select("*", F.expr(extent).alias("start", "stop"))
+        .selectExpr(
+            *IDENTITY,
+            "item_id",
+            "low + start + shift AS doc_word",
+            "low + start AS item_word",
+            "stop - start AS n_words",
+            "size(filter(changed, at -> at >= start AND at < stop)) AS n_substituted",
+        )
     )
 
 
@@ -112,7 +120,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         .agg(F.collect_list(F.struct("item", "shift", "first_hit", "last_hit")).alias("hits"))
     )
     suspects = join_lookup(docs.select(*identity(), "text"), hits, IDENTITY).withColumn("words", _words())
-    alignments = suspects.select(*IDENTITY, "words", F.inline("hits"))
+    alignments = _around_hits(suspects, rule)
     return _verify(join_lookup(alignments, items.named("item", "item_id", "item_words"), ["item"]), rule)
 
 

@@ -83,3 +83,12 @@ def test_empty_tables_overlap_nothing(spark):
 def test_masks_that_could_miss_an_overlap_are_refused(options):
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(**options)
+
+
+def test_very_long_documents_and_items_are_compared_in_linear_time(spark):
+    rng = random.Random(17)
+    short, long = (" ".join(words(rng, size)) for size in (20, 100_000))
+    docs = table(spark, DOCUMENT, [(1, f"{short} " * 10_000), (2, f"Before. {long}")])
+    found = find_contamination(docs, table(spark, ITEM, [(1, short), (2, long)]))
+    sizes = found.selectExpr("doc_id", "size(`overlaps`)", "array_max(`overlaps`.n_words)")
+    assert tuples_of(sizes) == [(1, 10_000, 20), (2, 1, 100_000)]

@@ -43,6 +43,8 @@ _MARKUP = re.compile(
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# Python refuses to convert numbers of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORDS = re.compile(r"[A-Za-z]+"), re.compile(r"[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -151,7 +153,7 @@ class _TreeBuilder:
 
 
 def _parse(html: str) -> _Element:
-    builder, parts = _TreeBuilder(), _MARKUP.split(html.removeprefix("\ufeff"))
+    builder, parts = _TreeBuilder(), _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
         if closing:

@@ -1,33 +1,38 @@
 """Language-independent statistics of a whole text: its make-up, its layout and how much it repeats itself."""
 
 import math
-import operator
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
+from newsgraph.llm.arrays import combine_hashes, run_starts
 from newsgraph.llm.characters import ALL_KINDS, code_points, kinds
 
 _SHORT_WORD = 3
 _SENTENCE_ENDS = (".", "!", "?", '"', "。")
 
 
+def _repeats(hashes: np.ndarray) -> np.ndarray:
+    """How often each distinct value comes again."""
+    return np.bincount(np.cumsum(run_starts(np.sort(hashes))))[1:] - 1
+
+
 def statistics_of(text: str) -> list[float]:
     """Sizes as logarithms and shares as square roots, so that neither has a long tail. An empty text gives zeros."""
     words, lines = text.split(), [line for line in map(str.strip, text.split("\n")) if line]
     n_chars, n_words, n_lines = (max(len(parts), 1) for parts in (text, words, lines))
     word_lengths = np.fromiter(map(len, words), np.int64, len(words))
-    counts = Counter(words)
+    hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    repeats = _repeats(hashes)
     sizes = [len(words), word_lengths.sum() / n_words, len(words) / n_lines]
     shares = [
         *(np.bincount(kinds(code_points(text)), minlength=len(ALL_KINDS)) / n_chars).tolist(),
         np.count_nonzero(word_lengths <= _SHORT_WORD) / n_words,
         sum(map(str.isalpha, words)) / n_words,
-        (len(words) - len(counts)) / n_words,
-        (max(counts.values(), default=1) - 1) / n_words,
-        sum(map(operator.eq, words, words[1:])) / n_words,
-        (len(words[1:]) - len(set(zip(words, words[1:])))) / n_words,
+        repeats.sum() / n_words,
+        repeats.max(initial=0) / n_words,
+        np.count_nonzero(hashes[1:] == hashes[:-1]) / n_words,
+        _repeats(combine_hashes(hashes[:-1], hashes[1:])).sum() / n_words,
         (sum(map(len, lines)) - sum(map(len, set(lines)))) / n_chars,
         sum(line.endswith(_SENTENCE_ENDS) for line in lines) / n_lines,
     ]

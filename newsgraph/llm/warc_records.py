@@ -12,6 +12,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 16
 _LONGEST_HEADER = 1 << 20
+_DIGEST_BYTES = {"md5": 16, "sha1": 20, "sha256": 32, "sha512": 64}
 
 
 class Record(NamedTuple):
@@ -35,8 +36,8 @@ def labelled_digest(sha1: bytes) -> str:
 def digest_value(labelled: str) -> bytes | None:
     """The bytes of a digest header in Base32 or hexadecimal, or None if it cannot be read."""
     algorithm, _, spelt = labelled.partition(":")
-    with suppress(ValueError):
-        if len(spelt.rstrip("=")) == 2 * hashlib.new(algorithm).digest_size:
+    with suppress(KeyError, ValueError):
+        if len(spelt.rstrip("=")) == 2 * _DIGEST_BYTES[algorithm.lower()]:
             return bytes.fromhex(spelt)
         return base64.b32decode(spelt + "=" * (-len(spelt) % 8), casefold=True)
     return None

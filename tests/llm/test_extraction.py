@@ -53,6 +53,7 @@ def test_boilerplate_goes_from_around_and_inside_the_article(boilerplate):
          "A\nFirst part.\nNext part."),
         (f"<title>T</title><nav>{LONG}</nav><footer>{LONG}</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        (f"&#{'9' * 5000};", "\ufffd"),
         ("just text", "just text"),
         ("<div><p>Notice.</div><div><h1>T</h1><p>The article.</div><div><p>A comment.<p>Another.</div><div>Foot</div>",
          "T\nThe article."),

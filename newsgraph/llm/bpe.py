@@ -1,7 +1,6 @@
 """Byte-level BPE encoding and decoding of documents. Both are one pass without a shuffle."""
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.llm.arrays import offsets_of
-from newsgraph.llm.batches import list_array, slices
+from newsgraph.llm.batches import slices
 from newsgraph.llm.corpus import whole_text
 from newsgraph.llm.transducer import Merges, StreamDecoder, Transducer
 from newsgraph.sources.filesystem import Folder
@@ -24,34 +23,16 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pieces within which that vocabulary merges: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1_000_000
-_LONGEST_REMEMBERED_PIECE = 64
 _IDS_PER_FEED = 4096
 
 
-class _PackedIds(dict):
-    """The transducer's output for each piece, as 32-bit integers. Most pieces are words that it has just seen."""
-
-    def __init__(self, transducer: Transducer):
-        super().__init__()
-        self._encode = transducer.encode
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._encode(piece.encode())).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = packed
-        return packed
-
-
 class _Codec:
     """The two machines of a vocabulary, applied to batches."""
 
     def __init__(self, ids: dict, halves: dict, pattern: str):
         merges = Merges(ids, halves)
         self._split = partial(regex.compile(pattern).findall, concurrent=False)
-        self._packed_ids, self._decoder = _PackedIds(Transducer(merges)), StreamDecoder(merges)
+        self._transducer, self._decoder = Transducer(merges), StreamDecoder(merges)
 
     @classmethod
     def of(cls, vocabulary: Broadcast) -> "_Codec":
@@ -61,8 +42,10 @@ class _Codec:
         return vocabulary.value["codec"]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(self._packed_ids.__getitem__, self._split(text))) for text in texts.to_pylist()]
-        return list_array([len(ids) // 4 for ids in packed], np.frombuffer(b"".join(packed), np.int32))
+        pieces = [pa.array(self._split(text), pa.binary()) for text in texts.to_pylist()]
+        distinct = pa.concat_arrays(pieces).dictionary_encode()
+        ids = self._transducer.encode(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of([len(own) for own in pieces])), ids.values)
 
     def _stream(self, ids: np.ndarray) -> Iterator[str]:
         for start in range(0, len(ids), _IDS_PER_FEED):

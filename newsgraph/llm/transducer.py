@@ -9,11 +9,17 @@ bounds how long output is held back. That form is too large to build in full; it
 
 import base64
 import math
+from array import array
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from newsgraph.llm.arrays import ranges
+from newsgraph.llm.batches import bytes_of, list_array
 
 
 @dataclass(frozen=True)
@@ -65,67 +71,128 @@ class Merges:
 
 # A guess: the tokens that it has completed but not yet emitted, and the beginning of the token that it is reading.
 _Guess = tuple[tuple[bytes, ...], bytes]
-_START: tuple[_Guess, ...] = (((), b""),)
+
+# The input symbols are the bytes and the end of a piece.
+END = 256
+_BLOCK = 16
+
+# Fewer pieces than this are read faster one at a time.
+_LEAST_IN_STEP = 50
 
 
 class Transducer:
-    """The lazily determinised encoder. It forgets its states on reaching ``max_transitions``, to bound its memory.
+    """The lazily determinised encoder, which reads many pieces in step. It forgets its states at ``max_states``.
 
-    A state is the tuple of the guesses still possible. The last of them is that the input ends here.
+    A state stands for the guesses still possible, the last of which is that the piece ends here. All is kept in one
+    pool of integers. A state is a row that points, by a symbol's high bits, to a block that points, by its low bits,
+    to a transition: the next state, the number of ids emitted, and those ids. Unknown pointers are 0.
     """
 
-    def __init__(self, merges: Merges, max_transitions: int = 500_000):
-        self._merges, self._max_transitions = merges, max_transitions
-        self._tokens = {token for token in merges.ids if len(token) == 1 or token in merges.halves}
-        self._beginnings = {token[:end] for token in self._tokens for end in range(1, len(token))}
-        self._states, self._numbers, self._transitions = [_START], {_START: 0}, {}
-
-    def _number(self, guesses: tuple[_Guess, ...]) -> int:
-        number = self._numbers.setdefault(guesses, len(self._states))
-        if number == len(self._states):
-            self._states.append(guesses)
-        return number
-
-    def _determinise(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        earlier, guesses, symbol = self._states[state], [], bytes([byte])
-        if len(self._transitions) >= self._max_transitions:
-            self._states, self._numbers = [_START], {_START: 0}
-            self._transitions.clear()
-            state = self._number(earlier)
-        ending = None
+    START = _BLOCK
+
+    def __init__(self, merges: Merges, max_states: int = 200_000):
+        self._merges, self._max_states = merges, max_states
+        self._tokens = {token: token for token in merges.ids if len(token) == 1 or token in merges.halves}
+        self._beginnings = {start: start for token in self._tokens for start in _proper_prefixes(token)}
+        self._unmerged = pa.array(merges.ids.keys() - self._tokens.keys(), pa.binary())
+        self._forget()
+
+    def _forget(self, in_use: Iterable[int] = ()) -> list[int]:
+        """Start afresh, and return the new numbers of the states in use."""
+        kept = [self._guesses[state] for state in in_use]
+        self._pool, self._states, self._guesses = array("i", [0] * _BLOCK), {}, {}
+        self._state((((), b""),))
+        return [self._state(guesses) for guesses in kept]
+
+    def _append(self, numbers: Iterable[int]) -> int:
+        place = len(self._pool)
+        self._pool.extend(numbers)
+        return place
+
+    def _read(self, places: np.ndarray) -> np.ndarray:
+        return np.frombuffer(self._pool, np.int32)[places]
+
+    def _state(self, guesses: tuple[_Guess, ...]) -> int:
+        state = self._states.get(guesses)
+        if state is None:
+            state = self._states[guesses] = self._append([0] * (END // _BLOCK + 1))
+            self._guesses[state] = guesses
+        return state
+
+    def _advance(self, earlier: tuple[_Guess, ...], byte: bytes) -> tuple[int, tuple[bytes, ...]]:
+        """The state after one more byte, and the tokens on which all of its guesses agree."""
+        guesses, ending = [], None
         for done, begun in earlier:
-            begun += symbol
-            if begun in self._beginnings:
-                guesses.append((done, begun))
-            if not ending and begun in self._tokens and (not done or self._merges.stay_apart(done[-1], begun)):
-                ending = ((*done, begun), b"")
+            if longer := self._beginnings.get(begun + byte):
+                guesses.append((done, longer))
+            token = None if ending else self._tokens.get(begun + byte)
+            if token and (not done or self._merges.stay_apart(done[-1], token)):
+                ending = ((*done, token), b"")
         guesses.append(ending)
-
-        emitted = ()
-        if guesses[0][0] and (agreed := commonprefix([done for done, _ in guesses])):
-            emitted = tuple(map(self._merges.ids.get, agreed))
+        if agreed := guesses[0][0] and commonprefix([done for done, _ in guesses]):
             guesses = [(done[len(agreed) :], begun) for done, begun in guesses]
-        step = self._transitions[state << 8 | byte] = self._number(tuple(guesses)), emitted
-        return step
-
-    def feed(self, data: bytes, state: int = 0) -> tuple[list[int], int]:
-        """Read more bytes: the ids that have become certain, and the state to give to the next call."""
-        ids, known = [], self._transitions.get
-        for byte in data:
-            state, emitted = known(state << 8 | byte) or self._determinise(state, byte)
-            ids += emitted
-        return ids, state
-
-    def flush(self, state: int) -> list[int]:
-        """The ids that a state still holds back when the input ends."""
-        return [self._merges.ids[token] for token in self._states[state][-1][0]]
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of one piece of a split text. A piece that is a token is taken whole, as rank files intend."""
-        if piece in self._merges.ids and piece not in self._tokens:
-            return [self._merges.ids[piece]]
-        ids, state = self.feed(piece)
-        return ids + self.flush(state)
+        return self._state(tuple(guesses)), agreed
+
+    def _determinise(self, state: int, symbol: int) -> int:
+        guesses, (high, low) = self._guesses[state], divmod(symbol, _BLOCK)
+        target, tokens = (self.START, guesses[-1][0]) if symbol == END else self._advance(guesses, bytes([symbol]))
+        block = self._pool[state + high] = self._pool[state + high] or self._append([0] * _BLOCK)
+        self._pool[block + low] = self._append([target, len(tokens), *map(self._merges.ids.get, tokens)])
+        return self._pool[block + low]
+
+    def _transitions(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        return self._read(self._read(states + symbols // _BLOCK) + (symbols & _BLOCK - 1))
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Read one symbol in each of the states last returned: the next states, how many ids each emits, the ids."""
+        if len(self._states) > self._max_states + len(states):
+            states = np.array(self._forget(states.tolist()))
+        transitions = self._transitions(states, symbols)
+        if (unknown := transitions == 0).any():
+            for state, symbol in set(zip(states[unknown].tolist(), symbols[unknown].tolist(), strict=True)):
+                self._determinise(state, symbol)
+            transitions[unknown] = self._transitions(states[unknown], symbols[unknown])
+        counts = self._read(transitions + 1)
+        return self._read(transitions), counts, self._read(ranges(transitions + 2, counts))
+
+    def _finish(self, guesses: tuple[_Guess, ...], symbols: np.ndarray) -> array:
+        """The ids of the rest of one piece."""
+        state, ids = self._state(guesses), array("i")
+        for symbol in symbols.data:
+            if len(self._states) > self._max_states:
+                (state,) = self._forget([state])
+            pool = self._pool
+            at = pool[pool[state + symbol // _BLOCK] + symbol % _BLOCK] or self._determinise(state, symbol)
+            state = pool[at]
+            ids += pool[at + 2 : at + 2 + pool[at + 1]]
+        return ids
+
+    def encode(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each piece of a split text. One that is a token is taken whole, even if no merge makes it."""
+        data, offsets = bytes_of(pieces)
+        symbols = np.insert(data.astype(np.int16), offsets[1:], END)
+        is_whole = pc.is_in(pieces, self._unmerged).to_numpy(zero_copy_only=False)
+        owners = array("q", np.flatnonzero(is_whole))
+        ids = array("i", map(self._merges.ids.get, pieces.filter(is_whole).to_pylist()))
+
+        reading = np.flatnonzero(~is_whole)
+        places, states = offsets[reading] + reading, np.full(len(reading), self.START)
+        while len(reading) >= _LEAST_IN_STEP:
+            states, counts, emitted = self.step(states, symbols[places])
+            owners.frombytes(np.repeat(reading, counts).tobytes())
+            ids.frombytes(emitted.tobytes())
+            goes_on = symbols[places] != END
+            reading, places, states = reading[goes_on], places[goes_on] + 1, states[goes_on]
+        for piece, place, guesses in zip(reading, places, [self._guesses[state] for state in states], strict=True):
+            rest = self._finish(guesses, symbols[place : offsets[piece + 1] + piece + 1])
+            owners += array("q", [piece]) * len(rest)
+            ids += rest
+        owners, ids = np.asarray(owners), np.asarray(ids)
+        return list_array(np.bincount(owners, minlength=len(pieces)), ids[np.argsort(owners, kind="stable")])
+
+
+def _proper_prefixes(token: bytes) -> Iterable[bytes]:
+    return (token[:end] for end in range(1, len(token)))
 
 
 # Well-formed UTF-8 (Unicode, table 3-7). For each range of leading bytes, the ranges of the bytes that must follow.

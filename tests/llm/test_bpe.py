@@ -5,6 +5,8 @@ import random
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 
 from newsgraph.llm.bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, Tokenizer, encode_documents
 from newsgraph.llm.queries import bpe_round_trip
-from newsgraph.llm.transducer import Merges, StreamDecoder, Transducer
+from newsgraph.llm.transducer import END, Merges, StreamDecoder, Transducer
 from tests.llm.support import DOCUMENT, odd_documents, sample_rows, table, with_clashes
 from tests.support import rows_of, tuples_of
 
@@ -29,23 +31,29 @@ def merges():
     return Merges.from_ranks({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-@pytest.mark.parametrize("max_transitions", [300_000, 20])
-def test_the_transducer_equals_merging_and_holds_little_back(merges, max_transitions):
+@pytest.mark.parametrize("max_states", [200_000, 20])
+def test_the_transducer_equals_merging(merges, max_states):
     rng, tokens = random.Random(8), list(merges.ids)
-    transducer, whole = Transducer(merges, max_transitions), library(merges.ids, r"(?s).+")
+    transducer, whole = Transducer(merges, max_states), library(merges.ids, r"(?s).+")
     texts = [b"".join(rng.choices(tokens, k=6)).replace(b" ", b"").decode(errors="ignore") for _ in range(1500)]
     texts += [unit * times for unit in ("a", " ", ".", "ha", "0", "-", "中", "😀") for times in (*range(1, 40), 3000)]
-    for text in filter(None, texts):
-        certain, state = transducer.feed(text.encode())
-        assert certain + transducer.flush(state) == whole.encode_ordinary(text)
-        assert len(transducer.flush(state)) <= 12
+    assert transducer.encode(pa.array(texts, pa.binary())).to_pylist() == list(map(whole.encode_ordinary, texts))
+
+
+def test_tokens_are_emitted_after_a_short_lookahead(merges):
+    transducer = Transducer(merges)
+    for unit in ("a", " ", "-", "ha", "the", "中"):
+        states = np.array([Transducer.START])
+        for byte in (unit * 500).encode():
+            states, (_, held_back), _ = transducer.step(states[[0, 0]], np.array([byte, END]))
+            assert held_back <= 12
 
 
 def test_a_token_that_no_merge_makes_counts_only_as_a_whole_piece():
     ranks = BYTES | {b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259}
-    transducer = Transducer(Merges.from_ranks(ranks))
-    for piece in ("abcd", "abcde", "abab"):
-        assert transducer.encode(piece.encode()) == library(ranks).encode_ordinary(piece)
+    pieces = ["abcd", "", "abcde", "abab"]
+    found = Transducer(Merges.from_ranks(ranks)).encode(pa.array(pieces, pa.binary()))
+    assert found.to_pylist() == list(map(library(ranks).encode_ordinary, pieces))
 
 
 @pytest.mark.parametrize("ranks", [{b"a": 0}, BYTES | {b"abc": 256, b"ab": 257}])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsgraph.functions.geo import is_point, named_points
 from newsgraph.functions.mentions import countries
 from newsgraph.functions.offsets import mentions_around
+from newsgraph.functions.sketches import lane, merged_quantiles, quantile_sketch
 from newsgraph.functions.times import utc_day_number, utc_week_start
 from newsgraph.functions.values import (
     empty_as_null,
@@ -20,11 +21,9 @@ from newsgraph.operators.lists import explode_marking_first
 from newsgraph.operators.pairs import expand_tiles, tiles
 from newsgraph.operators.ranks import leading_value
 from newsgraph.parsing.fields import TRANSLATION_LABELS
-from newsgraph.settings import shuffle_partitions
 from newsgraph.sources.tables import Tables, read_articles
 
-# The rank of an approximate quantile is off by at most one value in this many.
-QUANTILE_ACCURACY = 1000
+QUANTILE_RANK_ERROR = 0.01
 
 
 def _country_tones(spark: SparkSession, tables: Tables, *columns: Column) -> DataFrame:
@@ -73,12 +72,14 @@ def language_tone_gap(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def approx_tone_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The approximate median and tails of the tone of each country's coverage, from mergeable sketches."""
-    quantiles = F.percentile_approx("tone", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
+    quantiles = F.expr(merged_quantiles("sketch", (0.05, 0.5, 0.95)))
     return (
         _country_tones(spark, tables)
-        .coalesce(shuffle_partitions(spark))
+        .select("*", lane(spark))
+        .groupBy("country_code", "lane")
+        .agg(F.count("*").alias("records"), F.expr(quantile_sketch("tone", QUANTILE_RANK_ERROR)).alias("sketch"))
         .groupBy("country_code")
-        .agg(F.count("*").alias("records"), quantiles.alias("quantiles"))
+        .agg(F.sum("records").alias("records"), quantiles.alias("quantiles"))
         .selectExpr("country_code", "records", "quantiles[0] AS p05", "quantiles[1] AS p50", "quantiles[2] AS p95")
     )
 

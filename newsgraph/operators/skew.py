@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsgraph.functions.sketches import lane
 from newsgraph.operators.materialise import Measured, measure
 from newsgraph.settings import rows_per_key, shuffle_partitions
 
@@ -35,7 +36,7 @@ class HotKeys:
         limit, width = rows_per_key(self._spark), shuffle_partitions(self._spark)
         # The tasks' sketches are merged in two levels, so that no task's work grows with the size of the scan.
         sketches = (
-            rows.select(self._hash.alias("key_hash"), (F.spark_partition_id() % width).alias("lane"))
+            rows.select(self._hash.alias("key_hash"), lane(self._spark))
             .groupBy("lane")
             .agg(F.expr(f"approx_top_k(key_hash, {_HOT_KEYS}, {4 * _HOT_KEYS})").alias("keys"))
         )

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from newsgraph.functions.sketches import lane, merged_quantiles, quantile_sketch
 from newsgraph.functions.values import is_finite
 from newsgraph.schema import RECORD, TONE
-from newsgraph.settings import shuffle_partitions
 from newsgraph.sources.tables import Tables, read_articles
 
-# The rank of an approximate quartile is off by at most one value in this many.
-QUARTILE_ACCURACY = 4000
+QUARTILE_RANK_ERROR = 0.001
 
 
 def export_record_headers(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -49,20 +48,34 @@ def column_fill_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     return lengths.selectExpr(f"inline(array({', '.join(profiles)}))")
 
 
+def _merged_summary(name: str) -> str:
+    """Spark SQL aggregate: the summary of one measure, from those of the lanes."""
+    count = f"nvl(sum({name}.n), 0)"
+    mean = f"try_divide(sum({name}.n * {name}.mean), {count})"
+    share = f"nvl(part.n * (part.variance + pow(part.mean - {mean}, 2)), 0)"
+    moments = f"collect_list(struct({name}.n, {name}.mean, {name}.variance))"
+    squares = f"aggregate({moments}, 0D, (total, part) -> total + {share})"
+    return (
+        f"struct('{name}' AS measure_name, {count} AS value_count, {mean} AS mean_value, "
+        f"if({count} > 1, sqrt({squares} / ({count} - 1)), NULL) AS stddev_value, "
+        f"min({name}.least) AS min_value, max({name}.most) AS max_value, "
+        f"if({count} > 0, {merged_quantiles(f'{name}.sketch', (0.25, 0.5, 0.75))}, NULL) AS quartiles)"
+    )
+
+
 def numeric_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count, mean, spread, extremes and approximate quartiles of the finite values of each tone measure."""
     values = {name: F.col(f"tone.{name}").cast("double") for name in TONE.names}
-    summaries = (
-        f"struct('{name}' AS measure_name, count({name}) AS value_count, avg({name}) AS mean_value, "
-        f"stddev_samp({name}) AS stddev_value, min({name}) AS min_value, max({name}) AS max_value, "
-        f"percentile_approx({name}, array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY}) AS quartiles)"
+    partials = (
+        f"struct(count({name}) AS n, avg({name}) AS mean, var_pop({name}) AS variance, min({name}) AS least, "
+        f"max({name}) AS most, {quantile_sketch(name, QUARTILE_RANK_ERROR)} AS sketch) AS {name}"
         for name in values
     )
-    # One task merges the sketches, so their number is tied to the size of the cluster, not to that of the data.
     return (
         read_articles(spark, tables)
-        .select(*(F.when(is_finite(value), value).alias(name) for name, value in values.items()))
-        .coalesce(shuffle_partitions(spark))
-        .selectExpr(f"inline(array({', '.join(summaries)}))")
+        .select(lane(spark), *(F.when(is_finite(value), value).alias(name) for name, value in values.items()))
+        .groupBy("lane")
+        .agg(*map(F.expr, partials))
+        .selectExpr(f"inline(array({', '.join(map(_merged_summary, values))}))")
         .selectExpr("* EXCEPT (quartiles)", "quartiles[0] AS p25", "quartiles[1] AS p50", "quartiles[2] AS p75")
     )

@@ -33,6 +33,8 @@ _OTHER_TEXT_WORDS = set(
     popup recommended related replies reply respond responses signup subscribe""".split()
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
+# Names that any part of a page may have.
+_LAYOUT_WORDS = set("block box cell col column container grid inner lg md panel row sm wrap wrapper xs".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -49,7 +51,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORDS = re.compile(r"[A-Za-z]+"), re.compile(r"[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names that differ between the pages of one template, or describe the article rather than the element.
-_VARYING_NAME = re.compile(r"(?:[-_][a-f]*)?\d.*|^(?:author|category|has|no|tag|with)-.*")
+_VARYING_NAME = re.compile(r"(?:[-_][a-f]*\d|\d{4}).*|^(?:author|category|has|no|tag|with)-.*")
 
 # Browsers, too, stop nesting at some depth.
 _DEEPEST = 200
@@ -192,7 +194,7 @@ class Page:
 
     A container scores the characters of its own blocks outside links, plus a share of its inner containers' scores,
     and more if its tag, its name or a title speak for it. Containers with the same path are parts of one text, and
-    count together. Unnamed boxes of several blocks are not: their path says nothing, so only the best one counts.
+    count together. Mere boxes of the layout are not: their path says nothing, so only the best one counts.
     """
 
     def __init__(self, html: str):
@@ -221,7 +223,7 @@ class Page:
         """Enter a container and those within it, and return its path and what its parent may inherit."""
         parts = list(self._parts(container))
         inner, headings = [part for part in parts if part.tag in _CONTAINERS], {part.tag for part in parts} & _HEADINGS
-        is_box = container.step in ("div", "td") and None in container.content
+        is_box = container.tag in ("div", "td") and container.words <= _LAYOUT_WORDS and None in container.content
         path = above + container.step + ("" if not is_box else ":titled" if "h1" in headings else ":box")
         inherited = [self._score(part, f"{path}>") for part in inner if self._keeps(part)]
 

@@ -141,7 +141,7 @@ def fit_toxicity_model(
     return ToxicityModel(grams[weights > 0], weights[weights > 0])
 
 
-def _judge(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.StructArray:
+def _assess(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.StructArray:
     sentences = Sentences(texts)
     text_of, (holders, found) = sentences.text_of, sentences.occurrences(model.grams)
     evidence = np.bincount(holders, model.weights[found], len(text_of))
@@ -166,9 +166,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """
 
     @F.arrow_udf("score double, offending array<struct<start int, end int, score double>>")
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(texts[rows], model, threshold) for rows in slices(texts)])
+    def assess(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_assess(texts[rows], model, threshold) for rows in slices(texts)])
 
-    verdict = judge(whole_text())
+    verdict = assess(whole_text())
     predicted = (verdict["score"] >= threshold).cast("int")
     return docs.withColumns({"score": verdict["score"], "predicted": predicted, "offending": verdict["offending"]})

@@ -57,6 +57,8 @@ def test_boilerplate_goes_from_around_and_inside_the_article(boilerplate):
         ("just text", "just text"),
         ("<div><p>Notice.</div><div><h1>T</h1><p>The article.</div><div><p>A comment.<p>Another.</div><div>Foot</div>",
          "T\nThe article."),
+        ('<div class="col-md-8"><p>The article.</p></div><div class="col-md-4"><p>Beside.</p></div>', "The article."),
+        ('<div class="c1"><p>Part one.</div><div class="c2"><p>Buy.</div><div class="c1"><p>Two.', "Part one.\nTwo."),
         ("<table><tr><td>Home<br>Help<td>The article.<br>More of it.<tr><td>Foot</table>", "The article.\nMore of it."),
         ('<main><h2 class="header">A</h2><pre>x <span class="comment"># y</span></pre></main>', "A\nx # y"),
     ],

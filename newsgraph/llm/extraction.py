@@ -5,74 +5,75 @@ templates, though. Each page therefore votes for the path of its best container
 Spark counts the votes by host, and each page is then extracted from the winning path that it has.
 """
 
-import heapq
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgraph.llm.batches import sliced
 from newsgraph.llm.corpus import whole_text
 from newsgraph.llm.html_page import Page
 from newsgraph.llm.urls import host_of
+from newsgraph.operators.materialise import materialise_as_table
 from newsgraph.operators.skew import join_lookup
 
-_CANDIDATES_PER_PAGE = 8
+
+def _page_key() -> Column:
+    return F.xxhash64("url", "html").alias("page")
 
 
 def _cast_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each path of each page. ``won`` says if it is the page's best, and is null if it holds no text."""
     for batch in sliced(batches, "html"):
-        votes = []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            scores = Page(html).scores
-            ranked = heapq.nlargest(_CANDIDATES_PER_PAGE, (path for path in scores if scores[path] > 0), scores.get)
-            votes += [{"host": host, "path": path, "won": path == ranked[0]} for path in ranked]
-        if votes:
-            yield pa.RecordBatch.from_pylist(votes)
-
+        rows, paths, won = [], [], []
+        for row, page in enumerate(map(Page, batch["html"].to_pylist())):
+            best = page.best_path()
+            rows += [row] * len(page.scores)
+            paths += page.scores
+            won += [path == best if score > 0 else None for path, score in page.scores.items()]
+        voters = batch.drop_columns("html").take(rows)
+        yield voters.append_column("path", pa.array(paths)).append_column("won", pa.array(won, pa.bool_()))
 
-def elect_paths(pages: DataFrame, min_votes: int = 3, paths_per_host: int = 32) -> DataFrame:
-    """The winning ``paths`` of each ``host``, the surest first.
 
-    A path wins if at least ``min_votes`` pages, and most of those on which it is a candidate, find it their best. The
-    ``paths_per_host`` with the most votes are listed; pages of rarer templates go by their own scores.
-    """
-    hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html")).where("host != ''")
+def _agreed_paths(pages: DataFrame, min_votes: int) -> DataFrame:
+    """For each ``page`` that has one of its host's winning paths, the surest of them as ``agreed``."""
+    hosted = pages.select(_page_key(), host_of("url").alias("host"), whole_text("html").alias("html"))
+    schema = "page bigint, host string, path string, won boolean"
+    votes = materialise_as_table(hosted.where("host != ''").mapInArrow(_cast_votes, schema))
     winners = (
-        hosted.mapInArrow(_cast_votes, "host string, path string, won boolean")
-        .groupBy("host", "path")
+        votes.groupBy("host", "path")
         .agg(F.count_if("won").alias("votes"), F.avg(F.col("won").cast("int")).alias("share"))
         .where((F.col("votes") >= min_votes) & (F.col("share") > 0.5))
-        .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path")))
-        .where(F.col("place") <= paths_per_host)
     )
-    surest_first = F.sort_array(F.collect_list(F.struct("share", "votes", "path")), asc=False)
-    return winners.groupBy("host").agg(surest_first["path"].alias("paths"))
+    surest = F.max(F.struct("share", "votes", "path"))["path"].alias("agreed")
+    return join_lookup(votes, winners, ["host", "path"]).groupBy("page").agg(surest)
 
 
-def extract_main_text(pages: DataFrame, elected: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 3) -> DataFrame:
     """Add to every row with ``url`` and ``html`` the article's ``text``, ``content_path`` and ``by_consensus``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out; an
     article keeps its own title. Character references are decoded, white space within a block becomes one space, and
-    the blocks, which ``<br>`` also ends, stand on one line each. ``elected`` is an earlier :func:`elect_paths`; by
-    default these pages vote. A page that has no winning path or no host goes by its own scores. Null html, or a page
-    without an article, gives an empty text. Columns with the names of the results are overwritten.
+    the blocks, which ``<br>`` also ends, stand on one line each. A path wins if at least ``min_votes`` pages of a host,
+    and most of those that have text there, find it their best.
+
+    A page that has no winning path or no host goes by its own scores. Null html, or a page without an article, gives
+    an empty text, and a page of any length is read whole. Repeated rows each vote and are each returned, and no pages
+    give no rows. Columns with the names of the results are overwritten.
     """
     results = ["text", "content_path", "by_consensus"]
 
     @F.arrow_udf("text string, content_path string, by_consensus boolean")
-    def extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, agreed_paths: pa.Array) -> pa.Array:
         rows = []
-        for html, paths in zip(htmls, winners, strict=True):
+        for html, agreed in zip(htmls, agreed_paths.to_pylist(), strict=True):
             page = Page(html.as_py())
-            agreed = next((path for path in paths.as_py() or () if path in page.scores), None)
-            path = agreed or page.best_path()
-            rows.append((page.text(path), path, agreed is not None))
+            path = agreed if agreed in page.scores else page.best_path()
+            rows.append((page.text(path), path, path == agreed))
         return pa.array(rows, pa.struct(zip(results, [pa.string(), pa.string(), pa.bool_()], strict=True)))
 
-    hosted = pages.select(F.struct("*").alias("row"), host_of("url").alias("host"))
-    joined = join_lookup(hosted, elect_paths(pages) if elected is None else elected, ["host"], "left")
+    keyed = pages.select(F.struct("*").alias("row"), _page_key())
+    joined = join_lookup(keyed, _agreed_paths(pages, min_votes), ["page"], "left")
     others = F.col("row").dropFields(*results).alias("row")
-    return joined.select(others, extract(whole_text("row.html"), "paths").alias("main")).select("row.*", "main.*")
+    return joined.select(others, extract(whole_text("row.html"), "agreed").alias("main")).select("row.*", "main.*")

@@ -111,7 +111,8 @@ class Tokenizer:
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
     """Add to every row the ``token_ids`` of its ``text``, ``n_tokens`` and, if asked to ``decode``, ``decoded``.
 
-    A null text is empty, a long one is encoded whole, and columns with the names of the results are overwritten.
+    A null text is empty, and one of any length is encoded whole. Repeated rows stay repeated, and no documents give no
+    rows. Columns with the names of the results are overwritten.
     """
     if decode:
         both = tokenizer.round_trip("text")

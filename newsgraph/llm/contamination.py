@@ -130,7 +130,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     There is one overlap for each alignment with an item of ``benchmark`` (``item_id``, ``text``), from its first
     matching window to its last: the ``item_id``, the first word in the document and in the item counted from 0, the
     number of words, and how many of them differ. Null texts overlap nothing, null ids are passed on, and a repeated
-    item counts once. Repeated documents each get their row. Other columns are ignored.
+    item counts once. Repeated documents each get their row, a text of any length is searched whole, and an empty
+    benchmark leaves every document clean. Other columns are ignored.
     """
     found = _overlaps(docs, benchmark, rule)
     overlap = F.struct(*(name for name in found.columns if name not in IDENTITY))

@@ -183,7 +183,8 @@ def jaccard_classes(
     ``component_id`` is the least id that links reach, the row's own included, and ``n_links`` counts the other rows
     linked with it directly. A text that is null or has no words is linked with nothing. Repeated rows link with each
     other like any copies. Rows without an id link as usual, and a class of only those has a null id. Other columns
-    are ignored. Shingles and sets are compared by 64-bit hashes.
+    are ignored, a text of any length counts whole, and no documents give no rows. A pair exactly at the threshold is
+    linked. Shingles and sets are compared by 64-bit hashes.
 
     ``boundary``, the least size of a large set, is chosen by cost unless given. Neither it nor ``block_seats``, the
     sets per block, affects the result.

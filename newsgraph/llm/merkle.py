@@ -138,7 +138,10 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """The ``doc_id``, ``fingerprint`` and ``tree`` of every row, repeated ones and those without an id included."""
+    """The ``doc_id``, ``fingerprint`` and ``tree`` of every row, repeated ones and those without an id included.
+
+    A null text is empty, one of any length is hashed whole, other columns are ignored, and no documents give no rows.
+    """
     trees = docs.select("doc_id", merkle_tree("text").alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 

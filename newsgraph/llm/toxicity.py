@@ -162,7 +162,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     ``predicted`` is 1 from ``threshold``. For such a text, ``offending`` lists the sentences that reach the threshold
     or half the score of its worst, by their spans in code points (end exclusive) and their scores. Only the text
-    counts, and one that is null or has no words scores 0. Columns with the names of the results are overwritten.
+    counts, and one that is null or has no words scores 0. A text of any length is read whole, repeated rows stay
+    repeated, and no documents give no rows. Columns with the names of the results are overwritten.
     """
 
     @F.arrow_udf("score double, offending array<struct<start int, end int, score double>>")

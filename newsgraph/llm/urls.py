@@ -141,8 +141,8 @@ def filter_urls(
     A row of ``rules`` (``host``, ``path``, ``verdict``: allow or block) fits its host and all subdomains where the
     URL's path starts with its own. The longest rule wins; on a tie the longer host, and then block. Where none fits,
     ``rule`` is null and :func:`host_reputation` decides. A null URL, or one without ``://``, has an empty host and
-    path. A rule's null path is empty, and one without a host or verdict is ignored. Columns with the names of the
-    results are overwritten.
+    path. A rule's null path is empty, and one without a host or verdict is ignored. Repeated rows stay repeated.
+    Without outcomes only rules block, and no pages give no rows. Columns with the names of the results are overwritten.
     """
     reputation = materialise(host_reputation(pages, outcomes, policy).select("host", "bad_share", "lower_bound"))
     hosts = reputation.join(_rules_by_host(reputation, rules), "host", "left")

@@ -92,7 +92,8 @@ def write_archives(
 
     Of equal payloads of ``least_revisit_bytes`` or more, the largest id gets the ``response`` and the other ids get
     a ``revisit`` of it. Null html is empty, a missing URL is ``about:blank``, and a null id counts as the smallest.
-    Repeated rows give repeated records. Other columns are ignored.
+    Repeated rows give repeated records, a page of any length is stored whole, and no pages give no archives. Other
+    columns are ignored.
 
     Each attempt of a task writes files of its own. Spark commits the names from the successful ones as a manifest,
     so the files of a lost executor are never read.

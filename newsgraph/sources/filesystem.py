@@ -47,11 +47,6 @@ class Folder:
         """Whether a file or folder below this one matches a relative path or glob pattern."""
         return bool(self._matches(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name among the entries that match a glob pattern."""
-        entries = self._matches(pattern)
-        return entries[-1].getPath().getName() if entries else None
-
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1

@@ -6,11 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from newsgraph.llm.arrays import offsets_of, run_starts
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one slice at a time from now on, unless the session's owner has chosen a batch size.
+
+    At the default size, the buffers on both sides take hundreds of megabytes outside an executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and the offsets of the values in them."""
@@ -36,7 +48,8 @@ def list_array(lengths, values) -> pa.ListArray:
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Divide texts into runs of about ``size`` bytes. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(run_starts(ends // size)).tolist()
+    total = ends.max(initial=0) + 1
+    cuts = np.flatnonzero(run_starts(ends * round(total / size) // total)).tolist()
     return (slice(start, end) for start, end in pairwise([*cuts, len(values)]))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsgraph.llm.batches import prefer_small_batches
 from newsgraph.operators.skew import join_lookup
 from newsgraph.sources.tables import Tables, read_columns
 
@@ -21,7 +22,8 @@ _LAST_ORDINAL = 2**63 - 1
 
 
 def read_corpus(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    """Read one of :data:`TABLES` with its declared schema."""
+    """Read one of :data:`TABLES` with its declared schema, in a session that will :func:`prefer_small_batches`."""
+    prefer_small_batches(spark)
     return read_columns(spark, tables, name, StructType.fromDDL(TABLES[name]), spread=name in ("documents", "pages"))
 
 

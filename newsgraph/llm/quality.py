@@ -82,10 +82,15 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, base_rate:
         total = np.zeros((count, count + 1))
         for mapped, labels in _mapped(batches, features):
             total += mapped.T @ np.column_stack((mapped, labels - base_rate))
-        yield pa.record_batch({"total": [total.tobytes()]})
+        yield pa.record_batch({"row": np.arange(count), "sums": list_array([count + 1] * count, total.ravel())})
 
-    totals = examples.mapInArrow(of_partition, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    return totals.treeReduce(np.add).reshape(count, count + 1)
+    def add_up(parts: pa.Table) -> pa.Table:
+        sums = parts["sums"].combine_chunks().flatten().to_numpy().reshape(-1, count + 1).sum(axis=0)
+        return pa.table({"row": parts["row"][:1], "sums": [sums]})
+
+    schema = "row bigint, sums array<double>"
+    rows = examples.mapInArrow(of_partition, schema).groupBy("row").applyInArrow(add_up, schema)
+    return np.stack(rows.toArrow().sort_by("row")["sums"].to_numpy())
 
 
 def _left_out_scores(

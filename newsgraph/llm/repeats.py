@@ -46,7 +46,7 @@ def _copy_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     for batch in sliced(batches, "bytes"):
         data, offsets = bytes_of(batch["bytes"])
         rows = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths().to_numpy())
-        start, windows, anchor = batch["stretches"].flatten().flatten()
+        start, windows, anchor, _ = batch["stretches"].flatten().flatten()
         begins = offsets[rows] + start.to_numpy()
         ends, text = begins + windows.to_numpy() + length - 1, data.tobytes()
         covered = pa.array([text[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
@@ -71,10 +71,11 @@ def _find_originals(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield pa.record_batch(columns | {"start": start.astype(np.int32), "windows": (ends - begins).astype(np.int32)})
 
 
-def _with_bytes(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    listed = stretches.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("stretches"))
+def _with_bytes(listed: DataFrame, crowded: bool, length: int) -> DataFrame:
+    """The crowded or the other stretches of documents, with their bytes."""
+    chosen = listed.withColumn("stretches", F.filter("stretches", lambda stretch: stretch["crowded"] == crowded))
     schema = "ordinal bigint, variant bigint, start int, anchor bigint, bytes binary"
-    return texts.join(listed, IDENTITY).mapInArrow(partial(_copy_out, length=length), schema)
+    return chosen.where("size(stretches) > 0").mapInArrow(partial(_copy_out, length=length), schema)
 
 
 def _earliest_copies(stretches: DataFrame) -> DataFrame:
@@ -89,13 +90,14 @@ def _as_single_windows(crowded: DataFrame, length: int) -> DataFrame:
     return _earliest_copies(windows).withColumn("anchor", F.xxhash64("bytes"))
 
 
-def _repeated_runs(candidates: DataFrame, originals: DataFrame) -> DataFrame:
-    """Per document, ``runs``: where the runs of candidate windows that are not original begin and end, in turn."""
-    begin, end = F.col("start"), F.col("start") + F.col("windows")
-    marks = candidates.select(*IDENTITY, F.array(begin, end).alias("ends")).union(
-        originals.select(*IDENTITY, F.array(end, begin))
-    )
-    return marks.groupBy(*IDENTITY).agg(F.sort_array(F.flatten(F.collect_set("ends"))).alias("runs"))
+def _repeated_runs() -> Column:
+    """Where the runs of windows that are in ``stretches`` but not in ``originals`` begin and end, in turn."""
+
+    def ends(runs: str) -> Column:
+        pairs = F.transform(runs, lambda run: F.array(run["start"], run["start"] + run["windows"]))
+        return F.coalesce(F.flatten(pairs), F.array())
+
+    return F.sort_array(F.concat(ends("stretches"), ends("originals")))
 
 
 def _removed_spans(text: bytes, runs: list[int], length: int, whole_characters: bool) -> list[list[int]]:
@@ -120,7 +122,7 @@ def _cut(length: int, whole_characters: bool) -> Column:
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         kept, removed = [], []
         for text, runs in zip(texts, repeated, strict=True):
-            text, runs = text.as_py(), runs.values.to_numpy().tolist() if runs.is_valid else []
+            text, runs = text.as_py(), runs.values.to_numpy().tolist()
             removed.append(_removed_spans(text, runs, length, whole_characters))
             edges = [0, *(edge for span in removed[-1] for edge in span), len(text)]
             kept.append(b"".join(text[begin:end] for begin, end in zip(edges[::2], edges[1::2])))
@@ -128,7 +130,7 @@ def _cut(length: int, whole_characters: bool) -> Column:
         lists = list_array([len(spans) for spans in removed], pa.StructArray.from_arrays(spans.T, ["start", "end"]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), lists], ["kept", "removed"])
 
-    return cut("bytes", "runs")
+    return cut("bytes", _repeated_runs())
 
 
 def cut_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False, crowd: int = 2000) -> DataFrame:
@@ -150,19 +152,23 @@ def cut_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = Fal
     stretches = in_stable_batches(docs, content).mapInArrow(partial(_list_stretches, length=length), schema)
     candidates = materialise_as_table(keep_recurring(stretches, "anchor", IDENTITY))
     crowds = candidates.groupBy("anchor").count().where(F.col("count") > crowd)
+    stretch = F.struct("start", "windows", "anchor", F.col("count").isNotNull().alias("crowded"))
     counted = join_lookup(candidates, crowds, ["anchor"], "left")
+    by_document = counted.groupBy(*IDENTITY).agg(F.collect_set(stretch).alias("stretches"))
 
-    # Every join below takes these same columns by the same key, so Spark shuffles the texts only once.
+    # All three uses of this join take the same columns by the same key, so Spark shuffles its sides only once.
     texts = docs.select(*identity(), content, F.struct("*").dropFields("text").alias("others"))
-    ordinary = _with_bytes(texts, counted.where("count IS NULL"), length)
-    crowded = _with_bytes(texts, counted.where("count IS NOT NULL"), length)
+    listed = texts.join(by_document, IDENTITY, "left")
+    ordinary, crowded = (_with_bytes(listed, is_crowded, length) for is_crowded in (False, True))
     originals = (
         ordinary.unionByName(_as_single_windows(crowded, length))
         .repartition(shuffle_partitions(docs.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_find_originals, length=length), _STRETCH)
+        .groupBy(*IDENTITY)
+        .agg(F.collect_list(F.struct("start", "windows")).alias("originals"))
     )
-    results = texts.join(_repeated_runs(candidates, originals), IDENTITY, "left").select(
+    results = listed.join(originals, IDENTITY, "left").select(
         "others", F.octet_length("bytes").cast("bigint").alias("n_bytes"), _cut(length, whole_characters).alias("cut")
     )
     rest = F.col("others").dropFields("n_bytes", "kept", "removed")
@@ -177,6 +183,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     # The columns travel in a struct, where none is overwritten, and the text travels once.
     row = F.struct("*").withField("text", F.substring("text", 1, 0))
     cut = cut_repeats(docs.select("doc_id", "text", row.alias("row")), length, whole_characters=True)
-    shortened = F.col("row").withField("text", F.concat("row.text", F.col("kept").cast("string")))
+    # Were doc_id left unused, Spark would prune it from one of the joins, and could no longer share their shuffle.
+    text = F.concat("row.text", F.col("kept").cast("string"))
+    shortened = F.col("row").withField("doc_id", F.col("doc_id")).withField("text", text)
     # A filter in place of this generator would have the texts cut twice.
     return cut.select(F.inline(F.when((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0), F.array(shortened))))

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from newsgraph.llm.batches import bytes_of, whole_groups
 from newsgraph.llm.prefix_free import sort_suffixes
 from newsgraph.llm.queries import suffix_array_dedup
+from newsgraph.llm.recurring import in_stable_batches
 from newsgraph.llm.repeats import cut_repeats, drop_repeated_passages
 from newsgraph.llm.stretches import find_stretches
 from tests.llm.support import DOCUMENT, odd_documents, prose, sample_rows, table, with_clashes
-from tests.support import rows_of, tuples_of
+from tests.support import physical_plan, rows_of, spark_settings, tuples_of
 
 
 def brute_force(rows, length):
@@ -97,5 +98,17 @@ def test_dropping_passages_keeps_whole_characters_and_all_columns(spark):
     assert dict(tuples_of(kept.select("doc_id", "text"))) == {1: rows[0][1], 2: "<>", 4: "", 5: None}
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(drop_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    assert plan.count("documents.parquet") == 1
+
+
+def test_a_retried_task_batches_its_rows_as_before(spark):
+    rows = odd_documents()
+    first, second = (rows_of(in_stable_batches(table(spark, DOCUMENT, own).coalesce(1))) for own in (rows, rows[::-1]))
+    assert first == second
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(cut_repeats(table(spark, DOCUMENT, []))) == []

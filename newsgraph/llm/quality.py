@@ -157,7 +157,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """Add to every row ``score``, the probability that its ``text`` is good, and ``predicted``, 1 from ``threshold``.
 
-    Only the text counts, and null is scored as empty. Columns with the names of the results are overwritten.
+    Only the text counts, whole whatever its length, and null is scored as empty. Repeated rows stay repeated, and no
+    documents give no rows. Columns with the names of the results are overwritten.
     """
 
     @F.arrow_udf("double")

@@ -143,7 +143,8 @@ def cut_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = Fal
 
     A null text is empty. Rows without an id come last, different texts under one id are ordered by their hashes, and
     rows equal in id and text are one document, which gives each the same result. ``crowd`` is the number of stretches
-    beyond which an anchor is spread over all shards; it does not affect the result.
+    beyond which an anchor is spread over all shards; it does not affect the result. A text of any length is searched
+    whole, and no documents give no rows.
     """
     if length < 2:
         raise ValueError("repeats must be at least 2 bytes long")

@@ -2,12 +2,10 @@
 
 import os
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 from newsgraph.llm.arrays import offsets_of
 from newsgraph.llm.batches import slices
 from newsgraph.llm.corpus import whole_text
+from newsgraph.llm.splitting import Splitter
 from newsgraph.llm.transducer import Merges, StreamDecoder, Transducer
 from newsgraph.sources.filesystem import Folder
 
@@ -31,7 +30,7 @@ class _Codec:
 
     def __init__(self, ids: dict, halves: dict, pattern: str):
         merges = Merges(ids, halves)
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._split = Splitter(pattern)
         self._transducer, self._decoder = Transducer(merges), StreamDecoder(merges)
 
     @classmethod
@@ -42,7 +41,7 @@ class _Codec:
         return vocabulary.value["codec"]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = [pa.array(self._split(text), pa.binary()) for text in texts.to_pylist()]
+        pieces = self._split(texts)
         distinct = pa.concat_arrays(pieces).dictionary_encode()
         ids = self._transducer.encode(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of([len(own) for own in pieces])), ids.values)

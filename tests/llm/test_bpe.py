@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from newsgraph.llm.bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, Tokenizer, encode_documents
 from newsgraph.llm.queries import bpe_round_trip
+from newsgraph.llm.splitting import Splitter
 from newsgraph.llm.transducer import END, Merges, StreamDecoder, Transducer
 from tests.llm.support import DOCUMENT, odd_documents, sample_rows, table, with_clashes
 from tests.support import rows_of, tuples_of
@@ -40,6 +41,21 @@ def test_the_transducer_equals_merging(merges, max_states):
     assert transducer.encode(pa.array(texts, pa.binary())).to_pylist() == list(map(whole.encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+", r"[^\s\p{L}\p{N}]{1,99}"])
+def test_every_character_is_classed_as_by_the_library(pattern):
+    characters = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    texts = [characters[start : start + 128] for start in range(0, len(characters), 128)]
+    found = [b"".join(pieces.to_pylist()) for pieces in Splitter(pattern)(pa.array(texts))]
+    assert found == list(map(bytes, map(library(BYTES, pattern).encode_ordinary, texts)))
+
+
+def test_recent_letters_end_a_word_and_groups_do_not_shorten_pieces():
+    (pieces,) = Splitter(SPLIT_PATTERN)(pa.array(["ab\ua7ce's"]))
+    assert pieces.to_pylist() == [b"ab", "\ua7ce'".encode(), b"s"]
+    (pieces,) = Splitter(r"'(s|t)|\w+")(pa.array(["it's"]))
+    assert pieces.to_pylist() == [b"it", b"'s"]
+
+
 def test_tokens_are_emitted_after_a_short_lookahead(merges):
     transducer = Transducer(merges)
     for unit in ("a", " ", "-", "ha", "the", "中"):

@@ -1,7 +1,7 @@
 """An index from people, organisations, themes, places and names to the records that mention them.
 
-Parquet cannot skip data for a test on a list. The index lies in one folder per kind, sorted by term, so a lookup
-reads a few row groups instead of the whole store.
+Parquet cannot skip data for a test on a list. The index lies in one folder per kind, and each of its files is sorted by
+term, so a lookup reads only the pages that can hold its term instead of the whole store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +38,8 @@ def build_entity_index(spark: SparkSession, tables: Tables, output: str | None =
         .agg(F.min("char_offset").alias("first_offset"))
     )
     index = _index_table(spark, output)
-    # The ranges include the record id, so the entries of a very common term are shared among writers.
-    index.replace(entries.orderBy(key))
+    # The entries are written where they were grouped. That key includes the record id, which spreads common terms.
+    index.replace(entries.sortWithinPartitions(key))
     return index.read()
 
 

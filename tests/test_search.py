@@ -1,6 +1,7 @@
 import math
 import statistics
 
+import pyarrow.parquet as pq
 import pytest
 
 from newsgraph.search import index, index_sql, profile, profile_sql, records, records_sql, saved, saved_sql
@@ -129,6 +130,12 @@ def test_summary_equals_brute_force(spark, data_dir):
             assert_is_quantile(estimate, values, quantile, 0.001)
 
 
+def test_every_file_of_the_index_is_sorted_by_term(spark, sample_dir, tmp_path):
+    index.build_entity_index(spark, sample_dir, str(tmp_path))
+    files = [pq.ParquetFile(path).read(["term"])["term"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert files and all(terms == sorted(terms) for terms in files)
+
+
 def test_the_index_is_replaced_and_read_by_kind_and_term(spark, odd_dir, tmp_path):
     index.build_entity_index(spark, odd_dir, str(tmp_path))
     mentions = [{"theme": "TRADE", "char_offset": offset} for offset in (9, None, 4)]

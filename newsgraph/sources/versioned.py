@@ -45,8 +45,13 @@ class VersionedTable:
         dead = {*range(snapshot.first), *snapshot.abandoned}
         return [self.root.child(name).uri for name in self.root.find(ANY_WRITE) if write_number(name) in dead]
 
+    def own_superseded(self) -> list[str]:
+        """The URIs of the folders that this very object wrote and that no longer count."""
+        first = self.log.snapshot().first
+        return [folder.uri for number, folder in self._own_writes.items() if number < first]
+
     def remove_own_superseded(self) -> None:
-        """Delete the folders that this very object wrote and that no longer count."""
+        """Delete the folders of :meth:`own_superseded`."""
         first = self.log.snapshot().first
         for number in [number for number in self._own_writes if number < first]:
             self._own_writes.pop(number).remove()

@@ -51,7 +51,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORDS = re.compile(r"[A-Za-z]+"), re.compile(r"[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names that differ between the pages of one template, or describe the article rather than the element.
-_VARYING_NAME = re.compile(r"(?:[-_][a-f]*\d|\d{4}).*|^(?:author|category|has|no|tag|with)-.*")
+_VARYING_NAME = re.compile(
+    r"(?:[-_][a-f]*\d|\d{4}).*|^(?:author|category|has|is|no|tag|with)-.*|^.*-(?:closed|disabled|enabled|open)$"
+)
+_SELF_CLOSING = {"/", " /", '"/', "'/"}
 
 # Browsers, too, stop nesting at some depth.
 _DEEPEST = 200
@@ -80,6 +83,9 @@ class _Element:
 def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool, bool]:
     """An element's step in a generalised path, the words that name it, and whether it is a region or excluded."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    # A heading's id is often an anchor that spells out its text, as in "market-share".
+    if tag in _HEADINGS and len(_NAME_WORDS[0].findall(values.get("id", ""))) > 1:
+        del values["id"]
     classes, ids, roles = (
         sorted({_VARYING_NAME.sub("", name[:100]) for name in values.get(attribute, "").split()} - {""})
         for attribute in ("class", "id", "role")
@@ -118,7 +124,7 @@ class _TreeBuilder:
             self.open[-1].links += self._in_link
         if is_block or tag in ("br", "hr"):
             self.open[-1].content.append(None)
-        if tag in _EMPTY or len(self.open) > _DEEPEST or (not is_block and attributes.endswith((" /", '"/'))):
+        if tag in _EMPTY or len(self.open) > _DEEPEST or (not is_block and attributes[-2:] in _SELF_CLOSING):
             return
         # Within code, names such as "comment" are those of syntax.
         if attributes and not any(element.tag in ("code", "pre") for element in self.open[-3:]):
@@ -171,10 +177,25 @@ def _children(element: _Element) -> list[_Element]:
     return [child for child in element.content if child.__class__ is _Element]
 
 
+def _titles(header: _Element) -> Iterator[_Element]:
+    """The headings of a header, however they are wrapped, but not those of its menus and notices."""
+    for child in _children(header):
+        if child.tag in _HEADINGS:
+            yield child
+        elif not child.is_excluded:
+            yield from _titles(child)
+
+
+def _looks_like_article(container: _Element) -> bool:
+    """Whether a container is named like an article, or has a title and several paragraphs."""
+    tags = [child.tag for child in _children(container)]
+    return bool(container.words & _ARTICLE_WORDS) or ("h1" in tags and tags.count("p") > 1)
+
+
 def _sum_up(element: _Element) -> None:
     """Add to each element the characters and links of what it may keep, and exclude regions and lists of links."""
     element.holds_article = element.tag in ("article", "main") or (
-        element.tag in _CONTAINERS and not element.is_region and bool(element.words & _ARTICLE_WORDS)
+        element.tag in _CONTAINERS and not element.is_region and _looks_like_article(element)
     )
     for child in _children(element):
         if not child.is_excluded:
@@ -256,7 +277,7 @@ class Page:
             elif self._keeps(item):
                 yield from self._runs(item)
             elif "header" in {item.tag, *item.words} and _ARTICLE_WORDS & {element.tag, *element.words}:
-                for title in (child for child in _children(item) if child.tag in _HEADINGS):
+                for title in _titles(item):
                     yield from (*self._runs(title), None)
 
     def text(self, path: str) -> str:

@@ -61,6 +61,11 @@ def test_boilerplate_goes_from_around_and_inside_the_article(boilerplate):
         ('<div class="c1"><p>Part one.</div><div class="c2"><p>Buy.</div><div class="c1"><p>Two.', "Part one.\nTwo."),
         ("<table><tr><td>Home<br>Help<td>The article.<br>More of it.<tr><td>Foot</table>", "The article.\nMore of it."),
         ('<main><h2 class="header">A</h2><pre>x <span class="comment"># y</span></pre></main>', "A\nx # y"),
+        ("<article><header><hgroup><h1>T</h1></hgroup><nav><h2>Go</h2></nav></header><p>Text.", "T\nText."),
+        ('<article class="post comments-open"><p>Text.</p><div class="comments is-open">Mine.</div>', "Text."),
+        ('<div class="sidebar-left"><div class="k"><h1>T</h1><p>One.<p>Two.</div></div>', "T\nOne.\nTwo."),
+        ("<p>Before <svg/>and <span class='share'/>after.", "Before and after."),
+        ('<main><h2 id="market-share">Market share</h2><p>Text.<h3 id="comments">3 replies', "Market share\nText."),
     ],
     ids=lambda text: text[:30],
 )

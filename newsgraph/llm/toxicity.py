@@ -22,14 +22,14 @@ from newsgraph.llm.sentences import Sentences
 from newsgraph.operators.materialise import materialise
 
 # Added to an n-gram's count in clean documents, so that being absent from them is not enough to rank first.
-_CLEAN_PSEUDOCOUNT = 5
+_CLEAN_PSEUDOCOUNT = 3
 
 # One in 160,000 sentences without a suspect n-gram is toxic.
 _BIAS = -12.0
 
 # Noisy-or learns nothing about an insult that always comes with others. Each weight therefore has a prior, centred on
 # a multiple of the logarithm of its n-gram's leaning, which is weak downwards and costs an L1 penalty upwards.
-_PRIOR_SCALE, _GREATEST_PRIOR, _PRIOR_PRECISION, _PENALTY = 4.0, 8.0, 0.05, 1.5
+_PRIOR_SCALE, _GREATEST_PRIOR, _PRIOR_PRECISION, _PENALTY = 2.0, 8.0, 0.05, 0.5
 _STEPS, _STEP_SIZE = 400, 0.3
 
 

@@ -5,6 +5,8 @@ shingles, so that linked sets share a list. The lists are not expanded into pair
 gathered in *blocks* of bounded size, and the lists name the blocks that may share a link. The smaller of two such
 blocks *visits* the larger. A *tile*, one block with a bounded number of its visitors, is verified by a matrix product
 and returns a row per set, so a group of near copies is never listed pair by pair.
+
+Each large step is stored as a table before the next begins, which frees its shuffles.
 """
 
 from collections.abc import Iterator
@@ -22,7 +24,7 @@ from newsgraph.llm.corpus import IDENTITY, identity, whole_text, with_identity
 from newsgraph.llm.shingles import Similarity, overlaps, shingle_sets, sizes_of
 from newsgraph.llm.signatures import ENOUGH_EVIDENCE, LONG_LIST, choose_boundary, profile_sets, shared_signatures
 from newsgraph.operators.components import connected_components
-from newsgraph.operators.materialise import materialise, measure
+from newsgraph.operators.materialise import materialise, materialise_as_table, measure
 from newsgraph.operators.skew import join_lookup
 from newsgraph.settings import shuffle_partitions
 
@@ -55,7 +57,8 @@ def _form_blocks(entries: DataFrame, similarity: Similarity, block_seats: int) -
     is_long = F.col("length") >= LONG_LIST
     appeal = F.struct(F.when(is_long, F.col("length")).otherwise(0), "evidence", "leader")
     chosen = F.max(F.when(is_long | (alike & (F.col("evidence") >= ENOUGH_EVIDENCE)), appeal))
-    homes = materialise(met.groupBy("set_id", "size").agg(F.coalesce(chosen["leader"], "set_id").alias("home")))
+    home = F.coalesce(chosen["leader"], "set_id").alias("home")
+    homes = materialise_as_table(met.groupBy("set_id", "size").agg(home))
 
     seats = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SEAT))
     followings = homes.groupBy("home").agg(F.least(seats, F.lit(block_seats)), F.ceil(seats / block_seats))
@@ -65,7 +68,7 @@ def _form_blocks(entries: DataFrame, similarity: Similarity, block_seats: int) -
 
 def _find_visits(entries: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Scan the lists by block: each ``host`` with each smaller ``visitor`` that may share a link, and its ``seats``."""
-    lists = materialise(
+    lists = materialise_as_table(
         entries.join(blocks, "set_id")
         .groupBy("signature", "evidence", "seats", "block")
         .agg(F.min("size").alias("least"), F.max("size").alias("most"))
@@ -85,7 +88,7 @@ def _find_visits(entries: DataFrame, blocks: DataFrame, similarity: Similarity)
 def _plan_tiles(visits: DataFrame, blocks: DataFrame, block_seats: int) -> DataFrame:
     """The ``role`` of each ``block`` in each ``tile``. A host has as many tiles as its visitors fill."""
     at_home = blocks.groupBy("block").count().where("count > 1").select("block", "block", F.lit(0))
-    visits = materialise(visits.union(at_home))
+    visits = materialise_as_table(visits.union(at_home))
     sittings = visits.groupBy("host").agg((1 + F.floor(F.sum("seats") / block_seats)).alias("sittings"))
     own_role = F.when(F.col("visitor") == F.col("host"), _HOST_AND_SELF).otherwise(_VISITOR)
     roles = F.create_map(F.lit(_HOST), "host", own_role, "visitor")
@@ -141,8 +144,8 @@ def _link_sets(docs: DataFrame, sets: DataFrame, blocks: DataFrame, tiles: DataF
     wanted = sets.join(blocks.join(tiles.select("block").distinct(), "block"), "set_id")
     texts = docs.select(*identity(), whole_text().alias("text"))
     members = join_lookup(texts, wanted.select("first.*", "set_id", "copies", "block").drop("doc_id"), IDENTITY)
-    links = materialise(
-        join_lookup(members.dropDuplicates(["set_id"]), tiles, ["block"])
+    links = materialise_as_table(
+        join_lookup(materialise_as_table(members.dropDuplicates(["set_id"])), tiles, ["block"])
         .select("tile", "role", "set_id", "copies", "text")
         .repartition(shuffle_partitions(docs.sparkSession), "tile")
         .sortWithinPartitions("tile", "role", "set_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from newsgraph.llm.corpus import IDENTITY, identity
 
 _ALONE, _FIRST_OF_SEVERAL, _FURTHER = range(3)
+_UNCOUNTED = 2**63 - 1
 
 
 def in_stable_batches(docs: DataFrame, *columns: Column) -> DataFrame:
@@ -29,8 +30,10 @@ def sightings(keys: np.ndarray, known_to_recur: np.ndarray | bool = False) -> np
 
 
 def keep_recurring(rows: DataFrame, key: str, holder: Sequence[str]) -> DataFrame:
-    """Of rows with a ``sighting``, those whose key occurs more than once."""
-    lane = F.when(F.col("sighting") == _FURTHER, F.hash(*holder))
-    together = F.count("*").over(Window.partitionBy(key, lane))
-    recurs = (F.col("sighting") != _ALONE) | (together > 1)
-    return rows.withColumn("recurs", recurs).where("recurs").drop("recurs", "sighting")
+    """Of rows with a ``sighting``, those whose key occurs more than once, with the key's ``frequency``.
+
+    All rows of a key have the same frequency: their number, or the greatest of all if some batch holds the key twice.
+    """
+    together = Window.partitionBy(key, F.when(F.col("sighting") == _FURTHER, F.hash(*holder)))
+    frequency = F.when(F.max("sighting").over(together) == _ALONE, F.count("*").over(together)).otherwise(_UNCOUNTED)
+    return rows.withColumn("frequency", frequency).where("frequency > 1").drop("sighting")

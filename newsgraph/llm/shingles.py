@@ -11,6 +11,9 @@ from newsgraph.llm.arrays import combine_hashes, offsets_of, ranges, run_starts
 
 _MATRIX_COLUMNS = 2048
 
+# A set has one spare shingle for so many that it must share. At the usual thresholds, that nearly doubles its prefix.
+SHARED_PER_SPARE = 6
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -31,6 +34,13 @@ class Similarity:
         """Linked sets share two of their first so many shingles in any common order, if they share two at all."""
         return np.minimum(size - self.least_overlap(size) + 2, size)
 
+    def spare_length(self, size):
+        """By how many shingles a prefix is extended. Linked sets then share that many more, by either's measure.
+
+        That holds for any number that rises with the least overlap, but no faster.
+        """
+        return np.maximum(self.least_overlap(size) - 2, 0) // SHARED_PER_SPARE
+
     def links(self, overlap, first_size, second_size):
         """Whether sets with these sizes and this overlap are linked."""
         return 100 * overlap >= self.percent * (first_size + second_size - overlap)

@@ -4,6 +4,10 @@ Linked sets share two shingles of their *prefixes*, their few rarest shingles. A
 subsets of its prefix: that is quadratic in its size, but one shared subset makes a candidate. A *large* set enters the
 inverted list of each prefix shingle: that is linear, but the lists must be scanned for sets that share two. The size
 that divides the two is the one at which their estimated costs add up to the least.
+
+Rarity is first estimated within batches, which in a large corpus misses a passage that some dozens of texts share. A
+large set therefore enters some *spare* lists too, and once all lists are counted it leaves as many of its longest.
+Texts that share only a minor passage then do not become candidates, and linked sets still meet in two lists.
 """
 
 from collections.abc import Iterator
@@ -12,14 +16,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgraph.llm.arrays import combine_hashes, run_starts
 from newsgraph.llm.batches import list_array, sliced
 from newsgraph.llm.corpus import identity, whole_text
 from newsgraph.llm.recurring import in_stable_batches, keep_recurring, sightings
-from newsgraph.llm.shingles import Similarity, set_ids, shared_shingles, shingle_sets, sizes_of
+from newsgraph.llm.shingles import SHARED_PER_SPARE, Similarity, set_ids, shared_shingles, shingle_sets, sizes_of
 from newsgraph.operators.materialise import materialise_as_table
 
 # The evidence that makes two sets candidates: one shared subset, or two shared lists.
@@ -96,14 +100,16 @@ def _sign(
         sets = shingle_sets(batch["text"], similarity.words)
         ids, rows = np.unique(set_ids(sets), return_index=True)
         sizes, signatures = sizes_of(sets)[rows], []
-        for row, size, length in zip(rows, sizes.tolist(), similarity.prefix_length(sizes).tolist(), strict=True):
-            prefix = sets[row][np.argsort(commonness.value[sets[row] & (_CELLS - 1)], kind="stable")[:length]]
+        lengths, spares = similarity.prefix_length(sizes).tolist(), similarity.spare_length(sizes).tolist()
+        for row, size, length, spare in zip(rows, sizes.tolist(), lengths, spares, strict=True):
+            rarest = sets[row][np.argsort(commonness.value[sets[row] & (_CELLS - 1)], kind="stable")[: length + spare]]
+            prefix = rarest[:length]
             # One shared shingle can be enough to link the very smallest sets.
             subsets = prefix if similarity.least_overlap(size) < 2 else prefix[:0]
             if size < boundary:
                 first, second = np.triu_indices(length, 1)
                 subsets = np.concatenate((subsets, combine_hashes(prefix[first], prefix[second])))
-            listed = prefix if size >= similarity.least_overlap(boundary) else prefix[:0]
+            listed = rarest if size >= similarity.least_overlap(boundary) else prefix[:0]
             # The lowest bit tells the two kinds of signature apart.
             signatures.append(np.concatenate((subsets | 1, listed >> 1 << 1)))
         counts, keys = sizes_of(signatures), np.concatenate(signatures).view(np.int64)
@@ -111,11 +117,22 @@ def _sign(
         yield pa.record_batch({"signature": keys, **holders, "sighting": sightings(keys)})
 
 
+def _needed_signatures(similarity: Similarity) -> Column:
+    """Aggregate: a set's distinct subsets, and its lists without the :meth:`Similarity.spare_length` longest ones."""
+    is_subset = F.col("signature").bitwiseAND(1) == 1
+    lists = F.sort_array(F.collect_set(F.when(~is_subset, F.struct("frequency", "signature"))))["signature"]
+    spare = F.expr(f"greatest((size * {similarity.percent} + 99) DIV 100 - 2, 0) DIV {SHARED_PER_SPARE}")
+    shortest = F.slice(lists, 1, F.greatest(F.size(lists) - spare, F.lit(0)).cast("int"))
+    return F.concat(F.collect_set(F.when(is_subset, F.col("signature"))), shortest)
+
+
 def shared_signatures(docs: DataFrame, profiles: DataFrame, similarity: Similarity, boundary: int) -> DataFrame:
-    """The ``set_id`` and ``size`` of each set under each ``signature`` that recurs, with that one's ``evidence``."""
+    """The ``set_id`` and ``size`` of each set under each recurring ``signature`` it needs, with its ``evidence``."""
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(profiles))
     sign = partial(_sign, similarity=similarity, commonness=commonness, boundary=boundary)
     schema = "signature bigint, set_id bigint, size bigint, sighting tinyint"
     entries = in_stable_batches(docs, whole_text().alias("text")).mapInArrow(sign, schema)
-    shared = materialise_as_table(keep_recurring(entries, "signature", ["set_id"]).distinct())
+    by_set = keep_recurring(entries, "signature", ["set_id"]).groupBy("set_id", "size")
+    needed = by_set.agg(_needed_signatures(similarity).alias("signatures"))
+    shared = materialise_as_table(needed.select(F.explode("signatures").alias("signature"), "set_id", "size"))
     return shared.withColumn("evidence", 1 + F.col("signature").bitwiseAND(1))

@@ -26,7 +26,7 @@ def materialise_as_table(rows: DataFrame, schema: StructType | None = None) -> D
     """
     uri = scratch_folder(rows.sparkSession).child("rows").uri
     with with_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(uri)
+        rows.write.parquet(uri, compression="zstd")
     return rows.sparkSession.read.schema(schema or rows.schema).parquet(uri)
 
 

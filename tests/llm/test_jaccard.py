@@ -9,9 +9,9 @@ from newsgraph.llm.jaccard import drop_near_duplicates, jaccard_classes
 from newsgraph.llm.queries import jaccard_join
 from newsgraph.llm.queries_sql import JACCARD_CLASSES_SQL
 from newsgraph.llm.shingles import Similarity, overlaps, shingle_sets
-from newsgraph.llm.signatures import choose_boundary
+from newsgraph.llm.signatures import choose_boundary, profile_sets, shared_signatures
 from tests.llm.support import DOCUMENT, assert_agrees_with_sql, odd_documents, table, with_clashes, words
-from tests.support import rows_of, tuples_of
+from tests.support import rows_of, spark_settings, tuples_of
 
 
 def shingles(text, size):
@@ -94,3 +94,20 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert rows_of(jaccard_classes(table(spark, DOCUMENT, []))) == []
+
+
+def test_texts_that_share_a_passage_but_no_batch_enter_no_lists(spark):
+    rng, similarity = random.Random(8), Similarity(4, 85)
+    passage = words(rng, 60)
+    rows = [(doc_id, " ".join(words(rng, 240) + passage)) for doc_id in range(40)]
+    docs = table(spark, DOCUMENT, [*rows, (40, f"{rows[0][1]} more")])
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        profiles = profile_sets(docs, similarity)
+        listed = shared_signatures(docs, profiles, similarity, 1)
+    assert tuples_of(profiles.join(listed, "set_id", "semi").select("doc_id")) == [(0,), (40,)]
+
+
+def test_no_link_is_lost_when_copies_share_no_batch(spark):
+    rows, similarity = near_copies(), Similarity(2, 70)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        assert tuples_of(jaccard_classes(table(spark, DOCUMENT, rows), similarity, 1)) == brute_force(rows, similarity)

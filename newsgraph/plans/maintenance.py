@@ -6,18 +6,27 @@ work in place and rewrite only the days concerned. Either way, readers see the o
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsgraph.functions.values import empty_as_null, sum_or_zero
-from newsgraph.operators.materialise import materialise_as_table
+from newsgraph.operators.materialise import Measured, materialise_as_table, measure
 from newsgraph.operators.ranks import top_per_group
-from newsgraph.operators.skew import join_lookup
+from newsgraph.operators.skew import SALT, HotKeys, join_lookup
 from newsgraph.parsing.fields import typed_value
 from newsgraph.parsing.records import has_all_fields, parse_lines
 from newsgraph.schema import TEXT, struct
+from newsgraph.settings import shuffle_partitions
 from newsgraph.sources.filesystem import output_folder
-from newsgraph.sources.store import DAY_FOLDER, RecordStore, day_folders, file_day, filed_by_id, share_out
+from newsgraph.sources.store import (
+    DAY_FOLDER,
+    RECORDS_PER_FILE,
+    RecordStore,
+    day_folders,
+    file_day,
+    filed_by_id,
+    share_out,
+)
 from newsgraph.sources.tables import Tables, read_articles, read_table
 from newsgraph.sources.versioned import publish
 
@@ -89,13 +98,38 @@ def newest_issues(lines: DataFrame) -> DataFrame:
     )
 
 
+def _without_outdated(stored: DataFrame, outdated: Measured) -> DataFrame:
+    """The filed records except those with an ``outdated`` id, distributed by folder in their one and only shuffle.
+
+    Ids that are too many to broadcast travel in that same shuffle, as marks that meet the records of their folder.
+    """
+    folder = DAY_FOLDER.names
+    if outdated.fits_broadcast:
+        return join_lookup(stored, outdated.named("record_id"), ["record_id"], "anti").hint("rebalance", *folder)
+    hot, folder_hash = HotKeys(stored, ["record_id"]), F.xxhash64(*folder).alias("folder_hash")
+    marks = hot.replicate(outdated.rows).withColumn("mark", F.lit(True))
+    rows = hot.scatter(stored).unionByName(marks, allowMissingColumns=True).select("*", folder_hash)
+    # This broadcast has at most three rows for each calendar day.
+    files = stored.groupBy(folder_hash).agg(F.ceil(F.count("*") / RECORDS_PER_FILE).alias("files"))
+    return (
+        rows.join(F.broadcast(files), "folder_hash")
+        .withColumn("share", F.xxhash64("folder_hash", F.pmod(F.xxhash64("record_id", SALT), "files")))
+        .repartition(max(stored.count() // RECORDS_PER_FILE, shuffle_partitions(stored.sparkSession)), "share")
+        .withColumn("marks", F.count("mark").over(Window.partitionBy("share", "record_id", SALT)))
+        .where("marks = 0")
+        .select(stored.columns)
+    )
+
+
 def merge_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
     """Replace or add to filed records by ``record_id``, noting each row's ``outcome``."""
-    stored_ids = stored.select("record_id", F.lit(REPLACED).alias("outcome")).distinct()
-    incoming = issues.join(stored_ids, "record_id", "left").fillna({"outcome": INSERTED})
+    stored_ids = stored.select("record_id", *DAY_FOLDER.names).distinct()
+    outdated = measure(stored_ids.join(issues.select("record_id").hint("merge"), "record_id", "semi"))
+    replaced = outdated.rows.select("record_id", F.lit(REPLACED).alias("outcome")).distinct()
+    incoming = join_lookup(issues, replaced, ["record_id"], "left").fillna({"outcome": INSERTED})
     parsed = parse_lines(share_out(filed_by_id(incoming).drop("record_id"), issues.count())).drop("line")
-    kept = join_lookup(stored, issues.select("record_id"), ["record_id"], "anti").withColumn("outcome", F.lit(KEPT))
-    return kept.hint("rebalance", *DAY_FOLDER.names).unionByName(parsed, allowMissingColumns=True)
+    kept = _without_outdated(stored, outdated).withColumn("outcome", F.lit(KEPT))
+    return kept.unionByName(parsed, allowMissingColumns=True)
 
 
 def upsert_lines(store: RecordStore, lines: DataFrame) -> None:

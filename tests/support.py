@@ -154,13 +154,24 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_read(spark):
-    """How many rows each of the session's latest stages has read from files."""
+def _latest_stages(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, spark._jvm.java.util.ArrayList())
-    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(min(stages.size(), 200)))}
+    return {stage.stageId(): stage for stage in map(stages.apply, range(min(stages.size(), 200)))}
+
+
+def rows_read(spark):
+    """How many rows each of the session's latest stages has read from files."""
+    return {number: stage.inputRecords() for number, stage in _latest_stages(spark).items()}
+
+
+def stages_of(spark, action):
+    """The figures of the stages that an action runs."""
+    earlier = max(_latest_stages(spark), default=-1)
+    action()
+    return [stage for number, stage in _latest_stages(spark).items() if number > earlier and stage.numCompleteTasks()]
 
 
 def full_scans(spark, action, rows):

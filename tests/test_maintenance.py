@@ -1,9 +1,11 @@
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from newsgraph import settings
 from newsgraph.plans import maintenance, maintenance_sql
 from newsgraph.plans.ingest import to_records
 from newsgraph.schema import FEED_LINE, RECORD
@@ -17,8 +19,11 @@ from tests.support import (
     feed_line,
     frame,
     job_name,
+    record_id,
     rows_of,
     spark_settings,
+    stages_of,
+    tables_of,
     tuples_of,
 )
 
@@ -124,3 +129,19 @@ def test_deduplication_accounts_for_every_row(spark, odd_dir, tmp_path):
     articles = read_articles(spark, odd_dir)
     assert report.agg(F.sum("copies")).first()[0] + unidentified.count() == articles.count()
     assert {repr(row) for row in rows_of(survivors.union(unidentified))} <= {repr(row) for row in rows_of(articles)}
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "2000"])
+def test_an_upsert_shuffles_the_stored_records_once_however_many_lines_come(spark, broadcast_bytes):
+    rng = random.Random(1)
+    articles = [{"record_id": record_id(20240301000000, at), "doc_id": rng.randbytes(5000).hex()} for at in range(200)]
+    lines = lines_of(spark, *((1, 1, number, "reissued") for number in range(195, 400)))
+    tables = tables_of(spark, articles=articles) | {"feed_lines": lines}
+
+    def merge():
+        outcomes = maintenance.upsert_reissued_records(spark, tables).groupBy("outcome").count()
+        assert tuples_of(outcomes) == [("inserted", 200), ("kept", 195), ("replaced", 5)]
+
+    with spark_settings(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        shuffled = sum(stage.shuffleWriteBytes() for stage in stages_of(spark, merge))
+    assert shuffled < 1.5 * sum(len(article["doc_id"]) for article in articles)

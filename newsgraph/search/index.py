@@ -4,22 +4,33 @@ Parquet cannot skip data for a test on a list. The index lies in one folder per
 term, so a lookup reads only the pages that can hold its term instead of the whole store.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.functions.mentions import MENTION_LISTS, mentions_of
 from newsgraph.functions.values import non_empty
 from newsgraph.operators.lists import explode_kinds
-from newsgraph.operators.materialise import materialise
+from newsgraph.operators.materialise import materialise, measure
 from newsgraph.operators.ranks import top_per_group
 from newsgraph.operators.skew import join_lookup
 from newsgraph.schema import INT, RECORD_ID, TEXT, combined, struct
+from newsgraph.settings import rows_per_key, rows_per_task, with_defaults
 from newsgraph.sources.filesystem import output_folder
 from newsgraph.sources.tables import Tables, read_articles, read_table
 from newsgraph.sources.versioned import VersionedTable
 
 INDEX_ENTRY = combined(struct(kind=TEXT, term=TEXT), RECORD_ID, struct(first_offset=INT))
 
+# Mentions take some twenty times more room in memory than in Parquet, so a task reads less than is usual.
+_SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
+
+def _grouped(rows: DataFrame, count: int, key: list[str]) -> GroupedData:
+    """Group ``count`` rows that seldom share a key. They are dealt out first, to more tasks the more they are."""
+    spark = rows.sparkSession
+    busy_cores = min(count // rows_per_key(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(count // rows_per_task(spark) + 1, busy_cores), *key).groupBy(key)
+
 
 def _index_table(spark: SparkSession, uri: str | None) -> VersionedTable:
     return VersionedTable(output_folder(spark, uri), INDEX_ENTRY, partition_by=["kind"])
@@ -29,17 +40,19 @@ def build_entity_index(spark: SparkSession, tables: Tables, output: str | None =
     """Replace the index at ``output`` and return it: one row per kind, term and record, with the first offset."""
     key = ["kind", "term", *RECORD_ID.names]
     mentions = {kind: mentions_of(kind) for kind in MENTION_LISTS}
-    entries = (
+    sizes = (F.coalesce(F.array_size(".".join(path)), F.lit(0)) for path in MENTION_LISTS.values())
+    count = read_articles(spark, tables).select(F.sum(sum(sizes))).first()[0] or 0
+    mentioned = (
         explode_kinds(read_articles(spark, tables, spread=True), mentions, "mention")
         .select("record_id.*", "kind", "mention.*")
         .dropna(subset=RECORD_ID.names)
         .where(non_empty("term"))
-        .groupBy(key)
-        .agg(F.min("char_offset").alias("first_offset"))
     )
+    entries = _grouped(mentioned, count, key).agg(F.min("char_offset").alias("first_offset"))
     index = _index_table(spark, output)
     # The entries are written where they were grouped. That key includes the record id, which spreads common terms.
-    index.replace(entries.sortWithinPartitions(key))
+    with with_defaults(spark, _SHORT_SCANS):
+        index.replace(entries.sortWithinPartitions(key))
     return index.read()
 
 
@@ -70,14 +83,16 @@ def rank_search_hits(spark: SparkSession, tables: Tables, index_dir: str | None
     of the conditions it meets. Among equal scores the newest file comes first.
     """
     index, term = _stored_index(spark, tables, index_dir).read(), ["kind", "term"]
-    indexed = index.select(RECORD_ID.names).distinct().count()
     conditions = read_table(spark, tables, "saved_searches").distinct()
-    entries = materialise(join_lookup(index.drop("first_offset"), conditions.select(term).distinct(), term, "semi"))
-    weights = entries.groupBy(term).agg(F.log(1 + indexed / F.count("*")).alias("weight"))
-    scored = (
-        join_lookup(entries, conditions.join(weights, term), term)
-        .groupBy("search_id", *RECORD_ID.names)
-        .agg(F.count("*").cast("int").alias("conditions_met"), F.round(F.sum("weight"), 6).alias("score"))
+    with with_defaults(spark, _SHORT_SCANS):
+        indexed = index.select(RECORD_ID.names).distinct().count()
+        entries = materialise(join_lookup(index.drop("first_offset"), conditions.select(term).distinct(), term, "semi"))
+    met = measure(conditions.join(entries.groupBy(term).count(), term))
+    count = met.rows.select(F.sum("count")).first()[0] or 0
+    key = ["search_id", *RECORD_ID.names]
+    matches = join_lookup(entries, met, term).select(*key, F.log(1 + indexed / F.col("count")).alias("weight"))
+    scored = _grouped(matches, count, key).agg(
+        F.count("*").cast("int").alias("conditions_met"), F.round(F.sum("weight"), 6).alias("score")
     )
     order = [F.desc("score"), F.desc("file_stamp"), "translingual", "number_in_batch"]
     return top_per_group(scored, ["search_id"], order, hits).select("search_id", "rank_no", *scored.columns[1:])

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.newsgraph.broadcastBytes"
 ROWS_PER_KEY = "spark.newsgraph.rowsPerKey"
+ROWS_PER_TASK = "spark.newsgraph.rowsPerTask"
 ENGLISH_SUFFIX = "spark.newsgraph.englishSuffix"
 TRANSLINGUAL_SUFFIX = "spark.newsgraph.translingualSuffix"
 
@@ -31,6 +32,11 @@ def rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY, "100000"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that one task may hold in memory when nearly every row is a group of its own."""
+    return int(spark.conf.get(ROWS_PER_TASK, "750000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width for shuffles that feed heavy work, which adaptive execution must not narrow by input size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -14,6 +14,8 @@ from tests.support import (
     record_id,
     rows_of,
     run_sql,
+    spark_settings,
+    stages_of,
     tables_of,
     tuples_of,
 )
@@ -147,3 +149,18 @@ def test_the_index_is_replaced_and_read_by_kind_and_term(spark, odd_dir, tmp_pat
     assert tuples_of(found) == [("theme", "TRADE", 1, False, 2, 4)]
     assert "EqualTo(term,TRADE)" in physical_plan(found)
     assert "= theme" in physical_plan(found).partition("PartitionFilters")[2]
+
+
+def test_more_mentions_and_matches_are_grouped_by_more_tasks(spark):
+    themes = [{"theme": f"T{number}"} for number in range(30)]
+    articles = [{"record_id": record_id(1, number), "themes_v2": themes} for number in range(200)]
+    searches = [{"search_id": number, "kind": "theme", "term": f"T{number}"} for number in range(30)]
+    tables = tables_of(spark, articles=articles, saved_searches=searches)
+
+    def rank():
+        best = index.rank_search_hits(spark, tables, hits=1).select("search_id", "number_in_batch")
+        assert dict(tuples_of(best)) == dict.fromkeys(range(30), 0)
+
+    with spark_settings(spark, {"spark.newsgraph.rowsPerTask": "500"}):
+        grouping = [stage for stage in stages_of(spark, rank) if stage.shuffleReadRecords() == 200 * 30]
+    assert len(grouping) == 2 and all(stage.shuffleReadRecords() / stage.numTasks() <= 500 for stage in grouping)

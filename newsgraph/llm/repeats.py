@@ -6,12 +6,14 @@
    its suffixes by prefix-free parsing (:mod:`newsgraph.llm.prefix_free`).
 3. Equal windows are now neighbours. The first of them in the corpus is original, and the others are cut out.
 
-An anchor with too many stretches for one shard is *crowded*. Its equal stretches, and then its equal windows, are
-merged by partial aggregation, and the remaining windows are dealt to all shards.
+An anchor with too many stretches for one shard is *crowded*. Its equal stretches are merged by partial aggregation,
+and the others are divided by ever wider anchors until none is crowded.
+
+Each step is stored before the next begins, so the disk never holds the shuffles of two steps.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,19 @@ from newsgraph.llm.batches import bytes_of, list_array, sliced, whole_groups
 from newsgraph.llm.corpus import IDENTITY, identity
 from newsgraph.llm.prefix_free import sort_suffixes
 from newsgraph.llm.recurring import in_stable_batches, keep_recurring, sightings
-from newsgraph.llm.stretches import find_stretches
-from newsgraph.operators.materialise import materialise_as_table
+from newsgraph.llm.stretches import anchor_widths, find_stretches
+from newsgraph.operators.materialise import materialise_as_table, measure
 from newsgraph.operators.skew import join_lookup
 from newsgraph.settings import shuffle_partitions
+from newsgraph.sources.filesystem import OwnFolder, scratch_folder
 
 _SHARD_BYTES = 256 * 1024
 _PLACE = [*IDENTITY, "start"]
 _STRETCH = "ordinal bigint, variant bigint, start int, windows int"
+_EXCERPT = f"{_STRETCH}, anchor bigint, bytes binary"
+
+# Stretches overlap and hold a byte three or four times, so one of this many waves of shards is smaller than the text.
+_WAVES = 4
 
 
 def _list_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -41,23 +48,41 @@ def _list_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield pa.record_batch(columns | {"anchor": found.anchor, "sighting": sightings(found.anchor, found.periodic)})
 
 
+def _excerpts(batch: pa.RecordBatch, rows: np.ndarray, stretches: list[np.ndarray], length: int) -> dict:
+    """The columns of stretches (start, windows, anchor) in some rows, with the bytes that their windows cover."""
+    start, windows, anchor = stretches
+    data, offsets = bytes_of(batch["bytes"])
+    begins = offsets[rows] + start
+    ends, text = begins + windows + length - 1, data.tobytes()
+    covered = pa.array([text[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
+    columns = {name: batch[name].take(rows) for name in IDENTITY} | {"start": start.astype(np.int32)}
+    return columns | {"windows": windows.astype(np.int32), "anchor": anchor, "bytes": covered}
+
+
 def _copy_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row for each of the ``stretches`` of each document, with the bytes that its windows cover."""
+    """One row for each of the ``stretches`` of each document."""
     for batch in sliced(batches, "bytes"):
-        data, offsets = bytes_of(batch["bytes"])
         rows = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths().to_numpy())
-        start, windows, anchor, _ = batch["stretches"].flatten().flatten()
-        begins = offsets[rows] + start.to_numpy()
-        ends, text = begins + windows.to_numpy() + length - 1, data.tobytes()
-        covered = pa.array([text[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
-        columns = {name: batch[name].take(rows) for name in IDENTITY}
-        yield pa.record_batch(columns | {"start": start, "anchor": anchor, "bytes": covered})
+        *stretches, crowded = batch["stretches"].flatten().flatten()
+        columns = _excerpts(batch, rows, [member.to_numpy() for member in stretches], length)
+        yield pa.record_batch(columns | {"crowded": crowded})
+
+
+def _divide(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
+    """The same windows in shorter stretches, under anchors of ``width`` bytes."""
+    for batch in sliced(batches, "bytes"):
+        found = find_stretches(*bytes_of(batch["bytes"]), length, width)
+        columns = _excerpts(batch, found.row, [found.start, found.windows, found.anchor], length)
+        columns["start"] += batch["start"].to_numpy()[found.row]
+        yield pa.record_batch(columns)
 
 
 def _find_originals(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows that no earlier window equals."""
     for shard in whole_groups(batches, "anchor", "bytes", _SHARD_BYTES):
         shard = shard.sort_by([(name, "ascending") for name in _PLACE])
+        # Of equal stretches, only the earliest can hold an original.
+        shard = shard.take(np.unique(shard["bytes"].dictionary_encode().indices, return_index=True)[1])
         text, offsets = bytes_of(shard["bytes"])
         suffixes = sort_suffixes(text, ranges(offsets[:-1], np.diff(offsets) - length + 1))
         windows = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=(1,))
@@ -71,23 +96,63 @@ def _find_originals(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield pa.record_batch(columns | {"start": start.astype(np.int32), "windows": (ends - begins).astype(np.int32)})
 
 
-def _with_bytes(listed: DataFrame, crowded: bool, length: int) -> DataFrame:
-    """The crowded or the other stretches of documents, with their bytes."""
-    chosen = listed.withColumn("stretches", F.filter("stretches", lambda stretch: stretch["crowded"] == crowded))
-    schema = "ordinal bigint, variant bigint, start int, anchor bigint, bytes binary"
-    return chosen.where("size(stretches) > 0").mapInArrow(partial(_copy_out, length=length), schema)
+def _marking_crowds(stretches: DataFrame, crowd: int, scratch: OwnFolder) -> DataFrame:
+    """Store the stretches, and add whether each one's anchor is ``crowded``."""
+    store = partial(materialise_as_table, under=scratch)
+    stored = store(stretches)
+    crowds = measure(stored.groupBy("anchor").count().where(F.col("count") > crowd), store)
+    counted = join_lookup(stored, crowds, ["anchor"], "left")
+    return counted.withColumn("crowded", F.col("count").isNotNull()).drop("count")
 
 
-def _earliest_copies(stretches: DataFrame) -> DataFrame:
-    return stretches.groupBy("bytes").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*", "bytes")
+def _recurring_stretches(docs: DataFrame, content: Column, length: int, crowd: int, scratch: OwnFolder) -> DataFrame:
+    """The stretches whose anchor recurs, with their bytes. They are stored in order, where overlaps compress."""
+    schema = f"{_STRETCH}, anchor bigint, sighting tinyint"
+    stretches = in_stable_batches(docs, content).mapInArrow(partial(_list_stretches, length=length), schema)
+    with scratch_folder(docs.sparkSession) as folder:
+        candidates = _marking_crowds(keep_recurring(stretches, "anchor", IDENTITY).drop("frequency"), crowd, folder)
+        in_order = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor", "crowded")))
+        by_document = candidates.groupBy(*IDENTITY).agg(in_order.alias("stretches"))
+        listed = docs.select(*identity(), content).join(by_document.hint("merge"), IDENTITY)
+        excerpts = listed.mapInArrow(partial(_copy_out, length=length), f"{_EXCERPT}, crowded boolean")
+        return materialise_as_table(excerpts, under=scratch)
 
 
-def _as_single_windows(crowded: DataFrame, length: int) -> DataFrame:
-    """The distinct windows of crowded stretches, each at its earliest place and under an anchor of its own."""
-    shifts = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("shift")
-    window = {"start": F.col("start") + F.col("shift"), "bytes": F.substring("bytes", F.col("shift") + 1, length)}
-    windows = _earliest_copies(crowded).select("*", shifts).withColumns(window)
-    return _earliest_copies(windows).withColumn("anchor", F.xxhash64("bytes"))
+def _earliest_copies(stretches: DataFrame) -> DataFrame:
+    content = ["anchor", "bytes", "windows"]
+    return stretches.groupBy(content).agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*", *content)
+
+
+def _without_crowds(stretches: DataFrame, length: int, crowd: int, scratch: OwnFolder) -> DataFrame:
+    """Stretches that hold the earliest copy of every window, under anchors that each fit into a shard."""
+    settled, crowded = stretches.where("NOT crowded"), stretches.where("crowded")
+    for width in anchor_widths(length)[1:]:
+        if crowded.isEmpty():
+            return settled.drop("crowded")
+        divided = _earliest_copies(crowded).mapInArrow(partial(_divide, length=length, width=width), _EXCERPT)
+        marked = _marking_crowds(divided, crowd, scratch)
+        settled, crowded = settled.unionByName(marked.where("NOT crowded")), marked.where("crowded")
+    # An anchor is now a whole window, so its crowd consists of copies.
+    return settled.drop("crowded").unionByName(materialise_as_table(_earliest_copies(crowded), under=scratch))
+
+
+def _original_runs(stretches: DataFrame, length: int, scratch: OwnFolder) -> DataFrame:
+    """Sort the shards, one wave after the other, for the runs of windows that no earlier window equals."""
+    waves = []
+    for wave in range(_WAVES):
+        originals = (
+            stretches.where(F.pmod(F.xxhash64("anchor"), _WAVES) == wave)
+            .drop("windows")
+            .repartition(shuffle_partitions(stretches.sparkSession), "anchor")
+            .sortWithinPartitions("anchor")
+            .mapInArrow(partial(_find_originals, length=length), _STRETCH)
+        )
+        waves.append(materialise_as_table(originals, under=scratch))
+    return reduce(DataFrame.unionByName, waves)
+
+
+def _runs_by_document(runs: DataFrame, name: str) -> DataFrame:
+    return runs.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "windows")).alias(name)).hint("merge")
 
 
 def _repeated_runs() -> Column:
@@ -130,7 +195,7 @@ def _cut(length: int, whole_characters: bool) -> Column:
         lists = list_array([len(spans) for spans in removed], pa.StructArray.from_arrays(spans.T, ["start", "end"]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), lists], ["kept", "removed"])
 
-    return cut("bytes", _repeated_runs())
+    return cut("bytes", F.coalesce("repeated", F.array()))
 
 
 def cut_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False, crowd: int = 2000) -> DataFrame:
@@ -149,27 +214,15 @@ def cut_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = Fal
     if length < 2:
         raise ValueError("repeats must be at least 2 bytes long")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes")
-    schema = f"{_STRETCH}, anchor bigint, sighting tinyint"
-    stretches = in_stable_batches(docs, content).mapInArrow(partial(_list_stretches, length=length), schema)
-    candidates = materialise_as_table(keep_recurring(stretches, "anchor", IDENTITY))
-    crowds = candidates.groupBy("anchor").count().where(F.col("count") > crowd)
-    stretch = F.struct("start", "windows", "anchor", F.col("count").isNotNull().alias("crowded"))
-    counted = join_lookup(candidates, crowds, ["anchor"], "left")
-    by_document = counted.groupBy(*IDENTITY).agg(F.collect_set(stretch).alias("stretches"))
+    with scratch_folder(docs.sparkSession) as scratch:
+        stretches = _recurring_stretches(docs, content, length, crowd, scratch)
+        originals = _original_runs(_without_crowds(stretches, length, crowd, scratch), length, scratch)
+        runs = _runs_by_document(stretches, "stretches")
+        runs = runs.join(_runs_by_document(originals, "originals"), IDENTITY, "left")
+        repeated = materialise_as_table(runs.select(*IDENTITY, _repeated_runs().alias("repeated")))
 
-    # All three uses of this join take the same columns by the same key, so Spark shuffles its sides only once.
     texts = docs.select(*identity(), content, F.struct("*").dropFields("text").alias("others"))
-    listed = texts.join(by_document, IDENTITY, "left")
-    ordinary, crowded = (_with_bytes(listed, is_crowded, length) for is_crowded in (False, True))
-    originals = (
-        ordinary.unionByName(_as_single_windows(crowded, length))
-        .repartition(shuffle_partitions(docs.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_find_originals, length=length), _STRETCH)
-        .groupBy(*IDENTITY)
-        .agg(F.collect_list(F.struct("start", "windows")).alias("originals"))
-    )
-    results = listed.join(originals, IDENTITY, "left").select(
+    results = texts.join(repeated.hint("merge"), IDENTITY, "left").select(
         "others", F.octet_length("bytes").cast("bigint").alias("n_bytes"), _cut(length, whole_characters).alias("cut")
     )
     rest = F.col("others").dropFields("n_bytes", "kept", "removed")
@@ -184,8 +237,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     # The columns travel in a struct, where none is overwritten, and the text travels once.
     row = F.struct("*").withField("text", F.substring("text", 1, 0))
     cut = cut_repeats(docs.select("doc_id", "text", row.alias("row")), length, whole_characters=True)
-    # Were doc_id left unused, Spark would prune it from one of the joins, and could no longer share their shuffle.
     text = F.concat("row.text", F.col("kept").cast("string"))
-    shortened = F.col("row").withField("doc_id", F.col("doc_id")).withField("text", text)
+    shortened = F.col("row").withField("text", text)
     # A filter in place of this generator would have the texts cut twice.
     return cut.select(F.inline(F.when((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0), F.array(shortened))))

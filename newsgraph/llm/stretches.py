@@ -2,7 +2,8 @@
 
 The *window* of a suffix is its first ``length`` bytes. The *anchor* of a window is the least rolling hash among its
 substrings of a quarter of that length, so equal windows have equal anchors. A *stretch* is a run of consecutive
-windows with one anchor; for windows of 100 bytes it has about 39 of them.
+windows with one anchor; for windows of 100 bytes it has about 39 of them. Wider anchors tell more windows apart, and
+give shorter stretches.
 """
 
 from typing import NamedTuple
@@ -25,9 +26,16 @@ class Stretches(NamedTuple):
     periodic: np.ndarray
 
 
-def _anchor_changes(data: np.ndarray, low: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchor_widths(length: int) -> list[int]:
+    """The usual width of an anchor, followed by ever wider ones up to the whole window."""
+    widths = [max(length // 4, 1)]
+    while widths[-1] < length:
+        widths.append(length - (length - widths[-1]) // 5)
+    return widths
+
+
+def _anchor_changes(data: np.ndarray, low: int, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the chunk of windows from ``low``: the windows where the anchor moves, its new place, and its hash."""
-    width = max(length // 4, 1)
     hashes = RollingHash(data[low : low + _CHUNK + length - 1]).windows(width)
     place_bits = np.uint64((1 << (_CHUNK + length).bit_length()) - 1)
     least = sliding_minimum(hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64), length - width + 1)
@@ -36,9 +44,10 @@ def _anchor_changes(data: np.ndarray, low: int, length: int) -> tuple[np.ndarray
     return low + changes, low + places, hashes[places].view(np.int64)
 
 
-def find_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretches:
+def find_stretches(data: np.ndarray, offsets: np.ndarray, length: int, width: int | None = None) -> Stretches:
     """Cover every window of the texts at ``offsets`` in ``data`` with one stretch, of at most ``length`` windows."""
-    chunks = [_anchor_changes(data, low, length) for low in range(0, max(len(data) - length + 1, 1), _CHUNK)]
+    width = width or anchor_widths(length)[0]
+    chunks = [_anchor_changes(data, low, length, width) for low in range(0, max(len(data) - length + 1, 1), _CHUNK)]
     changes, places, anchors = map(np.concatenate, zip(*chunks, strict=True))
     runs = np.flatnonzero(run_starts(anchors))
     periodic = places[runs] != places[runs + np.diff(runs, append=len(places)) - 1]

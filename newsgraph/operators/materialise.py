@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from newsgraph.settings import broadcast_bytes, rows_per_key, shuffle_partitions, with_defaults
-from newsgraph.sources.filesystem import checkpoint_folder, scratch_folder
+from newsgraph.sources.filesystem import OwnFolder, checkpoint_folder, scratch_folder
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -18,13 +18,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_as_table(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+def materialise_as_table(
+    rows: DataFrame, schema: StructType | None = None, under: OwnFolder | None = None
+) -> DataFrame:
     """The same through Parquet files, which take longer to set up but give the optimiser their real size.
 
     A checkpoint keeps the estimate of its plan. In a loop of self-joins that soon has millions of digits. The
-    shuffle files that led to the table are freed at once, as nothing will read them again.
+    shuffle files that led to the table are freed at once, as nothing will read them again. The table lasts until the
+    application ends, or as long as the folder that it is put ``under``.
     """
-    uri = scratch_folder(rows.sparkSession).child("rows").uri
+    uri = (OwnFolder(under, "table") if under else scratch_folder(rows.sparkSession)).child("rows").uri
     with with_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(uri, compression="zstd")
     return rows.sparkSession.read.schema(schema or rows.schema).parquet(uri)

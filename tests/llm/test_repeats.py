@@ -15,7 +15,7 @@ from newsgraph.llm.recurring import in_stable_batches
 from newsgraph.llm.repeats import cut_repeats, drop_repeated_passages
 from newsgraph.llm.stretches import find_stretches
 from tests.llm.support import DOCUMENT, odd_documents, prose, sample_rows, table, with_clashes
-from tests.support import physical_plan, rows_of, spark_settings, tuples_of
+from tests.support import physical_plan, rows_of, spark_settings, stages_of, tuples_of
 
 
 def brute_force(rows, length):
@@ -112,3 +112,22 @@ def test_a_retried_task_batches_its_rows_as_before(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert rows_of(cut_repeats(table(spark, DOCUMENT, []))) == []
+
+
+def most_rows_shuffled_at_once(spark, rows, crowd):
+    expected = [(doc_id, *result) for (doc_id, _), result in brute_force(rows, 100).items()]
+
+    def cut():
+        found = cut_repeats(table(spark, DOCUMENT, rows), crowd=crowd)
+        assert tuples_of(found.select("doc_id", "kept", "removed")) == sorted(expected, key=repr)
+
+    stages = stages_of(spark, cut)
+    return max(stage.shuffleWriteRecords() for stage in stages)
+
+
+def test_the_windows_around_a_common_line_are_not_shuffled_one_by_one(spark):
+    rng = random.Random(7)
+    line = rng.randbytes(40).hex()
+    rows = [(doc_id, f"{rng.randbytes(25).hex()}{line}{rng.randbytes(25).hex()}") for doc_id in range(400)]
+    windows = sum(len(text) - 99 for _, text in rows)
+    assert most_rows_shuffled_at_once(spark, rows, crowd=20) < windows / 6

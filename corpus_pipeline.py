@@ -21,6 +21,7 @@ from newsgraph.llm.repeats import drop_repeated_passages
 from newsgraph.llm.shingles import Similarity
 from newsgraph.operators.materialise import materialise_as_table
 from newsgraph.session import build_session
+from newsgraph.sources.filesystem import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the :data:`STAGES` to the documents in ``sf_dir``, storing each result under ``spark.checkpoint.dir``."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    """Apply the :data:`STAGES` to the documents in ``sf_dir``.
+
+    Each result is stored under ``spark.checkpoint.dir``, and removed once the next one is complete.
+    """
+    docs, earlier = read_corpus(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialise_as_table(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        docs = materialise_as_table(stage(spark, docs, sf_dir), under=folder)
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
 
 

@@ -1,9 +1,12 @@
 """The documents and the benchmark item in this module are made up for the tests."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from newsgraph.llm.corpus import TABLES
 from tests.llm.support import odd_documents, prose, table, with_clashes, words
@@ -45,3 +48,16 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, corpus, tmp_
 def test_no_documents_give_no_tokens(spark):
     tokens = run(spark, {name: table(spark, schema, []) for name, schema in TABLES.items()})
     assert "token_ids" in tokens.columns and tokens.isEmpty()
+
+
+def test_a_run_keeps_its_input_and_only_its_latest_result(spark, tmp_path, monkeypatch):
+    table(spark, TABLES["documents"], [(1, "text", None, None, 4)]).write.parquet(str(tmp_path / "documents.parquet"))
+    files = []
+
+    def stage(spark, docs, tables):
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    assert [row["text"] for row in rows_of(run(spark, str(tmp_path)))] == ["text"]
+    assert [path.exists() for path in files] == [True, False, False]

@@ -1,14 +1,13 @@
 """Broad topics, learnt as mixtures of themes and names by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgraph.functions.mentions import terms_of
 from newsgraph.functions.values import distinct_values
 from newsgraph.operators.materialise import materialise
+from newsgraph.operators.mixtures import learn_shares
 from newsgraph.operators.ranks import top_per_group
 from newsgraph.sources.tables import Tables, read_articles
 from newsgraph.sources.versioned import publish
@@ -34,9 +33,9 @@ def discover_topics(
 ) -> DataFrame:
     """Give each article its ``topic_shares``, its ``main_topic`` and that topic's leading terms.
 
-    Every pass of variational Bayes goes over all articles, and every term counts, hashed into one of ``slots``. An
-    article without terms has equal shares and no main topic. With an ``output``, the topics themselves are published
-    there as (``topic_no``, ``term``, ``weight``).
+    Every pass of variational Bayes goes over all articles, weighted by a bootstrap, and every term counts, hashed into
+    one of ``slots``. An article without terms has equal shares and no main topic. With an ``output``, the topics
+    themselves are published there as (``topic_no``, ``term``, ``weight``).
     """
     lists = (F.coalesce(terms, F.array()) for terms in (distinct_values("themes_v1"), terms_of("name")))
     listed = read_articles(spark, tables, spread=True).withColumn("terms", F.array_union(*lists))
@@ -44,9 +43,7 @@ def discover_topics(
     corpus = materialise(hashing.transform(listed.select("record_id", "doc_id", "terms")))
     has_terms, shares = F.size("terms") > 0, F.array_repeat(F.lit(1 / topics), topics)
     if not corpus.where(has_terms).isEmpty():
-        learner = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
-        corpus = learner.fit(corpus).transform(corpus)
-        shares = F.when(has_terms, vector_to_array(F.col("topicDistribution"))).otherwise(shares)
+        shares = F.coalesce(learn_shares(corpus, "features", topics, slots, passes, seed), shares)
     articles = materialise(corpus.select("record_id", "doc_id", "terms", shares.alias("shares")))
 
     # Both broadcasts have one row per topic.

@@ -5,14 +5,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from newsgraph.models.outlets import cluster_sources, similar_sources
 from newsgraph.models.scoring import TRAIN_BEFORE, predict_tone, tag_hazard_articles
 from newsgraph.models.topics import discover_topics
+from newsgraph.operators import mixtures
+from newsgraph.operators.materialise import materialise
 from newsgraph.sources.tables import read_articles
 from newsgraph.sources.versioned import read_published
-from tests.support import assert_same_rows, rows_of, run_sql, tables_of, tuples_of, utc
+from tests.support import assert_same_rows, rows_of, run_sql, spark_settings, stages_of, tables_of, tuples_of, utc
 
 TONED = "tone.tone BETWEEN -100 AND 100 AND tone.word_count > 0 AND len(scores) > 0"
 THEMED = "len(themes_v1) > 0 AND len(scores) > 0"
@@ -142,3 +146,39 @@ def test_every_article_gets_shares_that_sum_to_one(spark, request, folder):
     found = rows_of(discover_topics(spark, data_dir, topics=4, slots=5, passes=3))
     assert len(found) == first_value("SELECT count(*) FROM articles", data_dir)
     assert all(len(row["topic_shares"]) == 4 and math.isclose(sum(row["topic_shares"]), 1) for row in found)
+
+
+def with_shares_by_spark(articles, topics, slots, passes, seed):
+    hashing = HashingTF(numFeatures=slots, inputCol="themes_v1", outputCol="features")
+    corpus = materialise(hashing.transform(articles.select("doc_id", "themes_v1")))
+    learner = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
+    return materialise(learner.fit(corpus).transform(corpus))
+
+
+@pytest.mark.parametrize(
+    ("lengths", "topics", "slots", "seed"),
+    [([0, 1, 2, 3, 5, 9, 12, 14, 70] * 40, 12, 1 << 15, 0), ([4, 30] * 50, 3, 7, -5), ([0, 3], 2, 16, 1)],
+)
+def test_topic_shares_are_those_of_sparks_learner(spark, monkeypatch, lengths, topics, slots, seed):
+    rng, themes = random.Random(7), [f"T{number}" for number in range(200)]
+    rows = [{"doc_id": str(number), "themes_v1": rng.sample(themes, length)} for number, length in enumerate(lengths)]
+    articles = materialise(tables_of(spark, articles=rows)["articles"].repartition(3))
+    monkeypatch.setattr(mixtures, "_BLOCK_VALUES", 800)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = rows_of(discover_topics(spark, {"articles": articles}, topics=topics, slots=slots, seed=seed))
+    shares = {row["doc_id"]: row["topic_shares"] for row in found}
+    assert len(found) == len(shares) == len(rows)
+    for row in with_shares_by_spark(articles, topics, slots, 10, seed).collect():
+        expected = row.topicDistribution.toArray() if row.themes_v1 else [1 / topics] * topics
+        assert shares[row.doc_id] == pytest.approx(expected, abs=1e-9)
+
+
+def test_topics_take_far_less_work_than_inferring_article_by_article(spark):
+    def task_time(action):
+        return sum(stage.executorRunTime() for stage in stages_of(spark, action))
+
+    themes = F.expr("array_distinct(transform(sequence(1, 12), n -> concat(id % 12, '_', pmod(hash(id, n), 40))))")
+    blank = F.broadcast(tables_of(spark, articles=[{}])["articles"])
+    articles = materialise(spark.range(60_000, numPartitions=1).crossJoin(blank).withColumn("themes_v1", themes))
+    in_blocks = min(task_time(lambda: discover_topics(spark, {"articles": articles}, passes=4)) for _ in range(2))
+    assert in_blocks < 0.6 * task_time(lambda: with_shares_by_spark(articles, 12, 1 << 15, 4, 0))

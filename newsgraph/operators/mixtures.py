@@ -9,7 +9,7 @@ For a given seed and partitioning, the shares are those of ``pyspark.ml.clusteri
 
 import struct
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,31 +19,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from newsgraph.settings import with_defaults
+
 _LEARNING_OFFSET, _LEARNING_DECAY = 1.0, 0.01
 # A mixture has settled when a step changes it by no more than this per topic, on average.
 _TOLERANCE = 1e-3
 _START_SHAPE = 100.0
 # Spark's fitted models start their inference from this seed, whichever they were learnt with.
 _INFERENCE_SEED = 1421925485
-_BLOCK_VALUES = 1 << 21
-_DIGAMMA_SERIES = (-1 / 12, 691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12)
+# A block is read at every step, so it is kept small enough for the processor's cache.
+_BLOCK_VALUES = 1 << 18
+# A batch ends with hundreds of steps for its slowest rows, however few rows it has.
+_LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50000"}
+_DIGAMMA_SERIES = (8191 / 98304, -1414477 / 67092480, 511 / 67584, -127 / 30720, 31 / 8064, -7 / 960, 1 / 24)
 
 # Tasks receive this module with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _digamma(values: np.ndarray) -> np.ndarray:
-    """By eight steps of recurrence, and from there by the asymptotic series."""
-    raised, result = values + 8, np.zeros_like(values)
-    for step in range(8):
-        result -= 1 / (values + step)
-    inverse_square, series = 1 / (raised * raised), np.zeros_like(values)
-    for coefficient in _DIGAMMA_SERIES:
-        series += coefficient
-        series *= inverse_square
+def _polynomial(coefficients: Sequence[float], values: np.ndarray) -> np.ndarray:
+    """The polynomial with these coefficients, from the highest power down to the first, without temporary arrays."""
+    result = values * coefficients[0]
+    for coefficient in coefficients[1:]:
+        result += coefficient
+        result *= values
+    return result
+
+
+def _digamma_parts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Digamma as ``log(raised) + rest``, by eight steps of recurrence, and from there by the asymptotic series."""
+    raised, ends = values + 7.5, values * (values + 7)
+    rest = _polynomial(_DIGAMMA_SERIES, 1 / np.square(raised))
+    # The sum of 1 / (value + step) over the eight steps, as a single fraction.
+    rest -= (values + 3.5) * (_polynomial((8, 168, 1008), ends) + 1440) / _polynomial((1, 28, 252, 720), ends)
     # The last term is the error of Spark's digamma, at most 3e-9. The passes magnify it, so equal shares need it.
     far = 1 / np.square(np.maximum(values, values + np.ceil(49 - values)))
-    return result + np.log(raised) - 0.5 / raised + series - far * far * (1 / 60 - far / 126)
+    rest += far * _polynomial((1 / 126, -1 / 60), far)
+    return raised, rest
 
 
 def _trigamma(values: np.ndarray) -> np.ndarray:
@@ -53,53 +65,78 @@ def _trigamma(values: np.ndarray) -> np.ndarray:
 
 
 def _expected_logs(parameters: np.ndarray) -> np.ndarray:
-    """The expected logarithm of each share under the Dirichlet distributions along the last axis."""
-    logs = _digamma(np.concatenate([parameters, parameters.sum(axis=-1, keepdims=True)], axis=-1))
-    return logs[..., :-1] - logs[..., -1:]
+    """The expected logarithm of each share under the Dirichlet distributions along the first axis."""
+    raised, rest = _digamma_parts(np.concatenate([parameters, parameters.sum(axis=0, keepdims=True)]))
+    logs = np.log(raised) + rest
+    return logs[:-1] - logs[-1]
 
 
 def _likelihoods(topic_counts: np.ndarray) -> np.ndarray:
-    """For each slot, how likely each topic makes it."""
-    return np.ascontiguousarray(np.exp(_expected_logs(topic_counts)).T)
+    """For each topic, how likely it makes each slot."""
+    return np.ascontiguousarray(np.exp(_expected_logs(topic_counts.T)).T)
 
 
 def _blocks(vectors: pa.StructArray, topics: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The non-empty vectors in bounded blocks of similar length: positions, slots, and counts padded with zeros."""
+    """The non-empty vectors in bounded blocks, longest first: positions, slots, and counts padded with zeros.
+
+    Rows lie along the last axis, here and in all that is computed from a block, so that numpy's inner loops are long.
+    """
     slots, counts = (vectors.field(name).flatten().to_numpy() for name in ("indices", "values"))
     lengths = vectors.field("indices").value_lengths().to_numpy()
-    starts, length_bits = np.cumsum(lengths) - lengths, np.frexp(lengths)[1]
-    for bits in np.unique(length_bits[lengths > 0]):
-        members = np.flatnonzero(length_bits == bits)
-        places = np.arange(lengths[members].max())
-        step = max(1, _BLOCK_VALUES // (len(places) * topics))
-        for rows in np.split(members, range(step, len(members), step)):
-            is_filled = places < lengths[rows, None]
-            cells = starts[rows, None] + places * is_filled
-            yield rows, slots[cells], counts[cells] * is_filled
-
-
-def _ratios(weights: np.ndarray, likelihoods: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each count divided by its slot's likelihood under the row's weights of the topics."""
-    return counts / ((likelihoods @ weights[:, :, None])[:, :, 0] + 1e-100)
-
-
-def _infer(likelihoods: np.ndarray, counts: np.ndarray, prior: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The Dirichlet parameters of each row's mixture. Each is taken when it settles, whatever else is in the block."""
-    rows, is_open = np.arange(len(counts)), np.ones(len(counts), dtype=bool)
-    mixtures = np.tile(start, (len(counts), 1))
-    settled = np.empty_like(mixtures)
-    while len(rows):
-        previous, weights = mixtures, np.exp(_expected_logs(mixtures))
-        mixtures = weights * (_ratios(weights, likelihoods, counts)[:, None] @ likelihoods)[:, 0] + prior
-        moves = np.abs(mixtures - previous).mean(axis=1) > _TOLERANCE
-        settles = is_open & ~moves
-        settled[rows[settles]] = mixtures[settles]
+    starts, waiting = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    while len(waiting):
+        places = np.arange(lengths[waiting[0]])[:, None]
+        fitting = waiting[: max(1, _BLOCK_VALUES // (len(places) * topics))]
+        padding = np.cumsum(len(places) - lengths[fitting]) * topics
+        rows, waiting = np.split(waiting, [np.count_nonzero(padding <= _BLOCK_VALUES // 8)])
+        is_filled = places < lengths[rows]
+        cells = starts[rows] + places * is_filled
+        yield rows, slots[cells], counts[cells] * is_filled
+
+
+def _ratios(weights: np.ndarray, block: np.ndarray, counts: np.ndarray, scale: np.ndarray | float = 1.0) -> np.ndarray:
+    """Each count divided by its slot's likelihood under the row's weights of the topics, given times ``scale``."""
+    return counts / (np.einsum("tsr,tr->sr", block, weights) + 1e-100 * scale)
+
+
+def _advance(
+    block: np.ndarray, counts: np.ndarray, prior: np.ndarray, mixtures: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A block's mixtures once three quarters of them have settled, and the positions of those that have not."""
+    size, reached = counts.shape[1], np.empty_like(mixtures)
+    rows, is_open = np.arange(size), np.ones(size, dtype=bool)
+    while len(rows) > size // 4:
+        # A factor common to a row's weights cancels in the step, so they need neither a logarithm nor a division.
+        raised, rest = _digamma_parts(np.concatenate([mixtures, mixtures.sum(axis=0, keepdims=True)]))
+        raised *= np.exp(rest, out=rest)
+        previous, weights, scale = mixtures, raised[:-1], raised[-1]
+        mixtures = weights * np.einsum("tsr,sr->tr", block, _ratios(weights, block, counts, scale)) + prior[:, None]
+        moves = np.abs(mixtures - previous).mean(axis=0) > _TOLERANCE
+        settles = np.flatnonzero(is_open & ~moves)
+        reached[:, rows[settles]] = mixtures[:, settles]
         is_open &= moves
         # Dropping rows copies the block, which pays only once enough of them have settled.
         if np.count_nonzero(is_open) < 0.8 * len(rows):
-            rows, mixtures, likelihoods, counts = (part[is_open] for part in (rows, mixtures, likelihoods, counts))
-            is_open = is_open[is_open]
-    return settled
+            parts = rows, mixtures, block, counts, is_open
+            rows, mixtures, block, counts, is_open = [part.compress(is_open, axis=-1) for part in parts]
+    reached[:, rows] = mixtures
+    return reached, rows
+
+
+def _infer(vectors: pa.StructArray, likelihoods: np.ndarray, prior: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The Dirichlet parameters of each row's mixture. Each is taken when it settles, whatever else is in its block.
+
+    A few rows take many times the usual number of steps. They are gathered from all blocks and go on together.
+    """
+    mixtures, waiting = np.tile(start[:, None], len(vectors)), np.arange(len(vectors))
+    while len(waiting):
+        is_open = np.zeros(len(waiting), dtype=bool)
+        for members, slots, counts in _blocks(vectors.take(waiting), len(start)):
+            rows, block = waiting[members], likelihoods.take(slots, axis=1)
+            mixtures[:, rows], unsettled = _advance(block, counts, prior, mixtures.take(rows, axis=1))
+            is_open[members[unsettled]] = True
+        waiting = waiting[is_open]
+    return mixtures
 
 
 def _start_values(spark: SparkSession, seeds: Iterable[int], count: int) -> np.ndarray:
@@ -120,7 +157,7 @@ def _statistics(
     drawn: DataFrame, likelihoods: np.ndarray, prior: np.ndarray, starts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Summed over the non-empty rows: the expected counts by topic and slot, the expected log shares, and the rows."""
-    width, topics = likelihoods.shape
+    topics, width = likelihoods.shape
     columns = [f"topic_{topic_no}" for topic_no in range(topics)]
     # The two totals that are not by slot are summed as two further slots.
     logs_slot, rows_slot, shape = width, width + 1, (topics, width + 2)
@@ -130,24 +167,26 @@ def _statistics(
         sums, start = np.zeros(shape), starts[TaskContext.get().partitionId()]
         for batch in batches:
             _, firsts, times = np.unique(batch["row_no"], return_index=True, return_counts=True)
-            for rows, slots, counts in _blocks(batch["vector"].take(firsts), topics):
-                block = shared.value[slots]
-                logs = _expected_logs(_infer(block, counts, prior, start))
+            vectors = batch["vector"].take(firsts)
+            mixtures = _infer(vectors, shared.value, prior, start)
+            for rows, slots, counts in _blocks(vectors, topics):
+                logs = _expected_logs(mixtures.take(rows, axis=1))
                 weights = np.exp(logs)
-                ratios = _ratios(weights, block, counts) * times[rows, None]
-                for topic_sums, topic_weights in zip(sums, weights.T, strict=True):
-                    np.add.at(topic_sums, slots.ravel(), (ratios * topic_weights[:, None]).ravel())
-                sums[:, logs_slot] += (logs * times[rows, None]).sum(axis=0)
+                ratios = _ratios(weights, shared.value.take(slots, axis=1), counts) * times[rows]
+                for topic_sums, topic_weights in zip(sums, weights, strict=True):
+                    np.add.at(topic_sums, slots.ravel(), (ratios * topic_weights).ravel())
+                sums[:, logs_slot] += (logs * times[rows]).sum(axis=1)
                 sums[:, rows_slot] += times[rows].sum()
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([used, *sums[:, used]], names=["slot", *columns])
 
     schema = ", ".join(["slot long", *(f"{column} double" for column in columns)])
-    summed = drawn.mapInArrow(partial_sums, schema).groupBy("slot").sum(*columns).toArrow()
+    with with_defaults(drawn.sparkSession, _LARGE_BATCHES):
+        summed = drawn.mapInArrow(partial_sums, schema).groupBy("slot").sum(*columns).toArrow()
     shared.destroy()
     totals = np.zeros(shape)
     totals[:, summed["slot"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
-    return totals[:, :width] * likelihoods.T, totals[:, logs_slot], totals[0, rows_slot]
+    return totals[:, :width] * likelihoods, totals[:, logs_slot], totals[0, rows_slot]
 
 
 def _updated_prior(prior: np.ndarray, mean_logs: np.ndarray, rate: float) -> np.ndarray:
@@ -193,10 +232,8 @@ def learn_shares(corpus: DataFrame, features: str, topics: int, slots: int, pass
 
     @F.arrow_udf(ArrayType(DoubleType(), containsNull=False))
     def shares_of(batch: pa.Array) -> pa.Array:
-        mixtures = np.ones((len(batch), topics))
-        for rows, used, counts in _blocks(batch, topics):
-            mixtures[rows] = _infer(shared.value[used], counts, prior, start)
-        shares = mixtures / mixtures.sum(axis=1, keepdims=True)
+        mixtures = _infer(batch, shared.value, prior, start)
+        shares = (mixtures / mixtures.sum(axis=0)).T
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * topics
         is_empty = pc.equal(batch.field("indices").value_lengths(), 0)
         return pa.ListArray.from_arrays(offsets, shares.ravel(), mask=is_empty)

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
@@ -182,3 +183,28 @@ def test_topics_take_far_less_work_than_inferring_article_by_article(spark):
     articles = materialise(spark.range(60_000, numPartitions=1).crossJoin(blank).withColumn("themes_v1", themes))
     in_blocks = min(task_time(lambda: discover_topics(spark, {"articles": articles}, passes=4)) for _ in range(2))
     assert in_blocks < 0.6 * task_time(lambda: with_shares_by_spark(articles, 12, 1 << 15, 4, 0))
+
+
+def vectors_of(lengths, slots):
+    rng = random.Random(8)
+    return pa.array([{"indices": rng.sample(range(slots), length), "values": [1.0] * length} for length in lengths])
+
+
+def test_little_work_goes_into_padding_articles_of_unequal_length():
+    lengths = [*range(32)] * 400 + [900]
+    blocks = list(mixtures._blocks(vectors_of(lengths, 1000), 12))
+    assert sorted(row for rows, _, _ in blocks for row in rows) == np.flatnonzero(lengths).tolist()
+    assert sum(counts.sum() for _, _, counts in blocks) == sum(lengths)
+    assert sum(counts.size for _, _, counts in blocks) < 1.15 * sum(lengths)
+
+
+def test_slowly_settling_articles_of_all_blocks_share_their_steps(monkeypatch):
+    rng, vectors, steps, ratios = np.random.default_rng(9), vectors_of([10] * 2000, 300), [], mixtures._ratios
+    model = mixtures._likelihoods(rng.gamma(100, 0.01, (12, 300))), np.full(12, 1 / 12), rng.gamma(100, 0.01, 12)
+    monkeypatch.setattr(mixtures, "_BLOCK_VALUES", 100 * 10 * 12)
+    monkeypatch.setattr(mixtures, "_ratios", lambda *arrays: steps.append(1) or ratios(*arrays))
+    together, steps_together = mixtures._infer(vectors, *model), len(steps)
+    steps.clear()
+    apart = np.hstack([mixtures._infer(vectors.slice(first, 100), *model) for first in range(0, 2000, 100)])
+    assert together == pytest.approx(apart, abs=1e-9)
+    assert steps_together < 0.7 * len(steps)
